@@ -1,0 +1,48 @@
+"""Small numeric and calendar expressions that several reports share."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MANTISSA_BITS = 52
+_SECONDS_PER_DAY = 86_400
+
+
+def percent(part: Column, whole: Column) -> Column:
+    """``part`` as a percentage of ``whole``; null if ``whole`` is 0."""
+    return F.try_divide(100.0 * part, whole)
+
+
+def bin_start(value: Column, width: float) -> Column:
+    """The lower edge of the bin of the given width that holds ``value``."""
+    steps = value / width
+    # floor() returns a bigint and would saturate; doubles that large are whole already.
+    return width * F.when(F.abs(steps) < 2.0**_MANTISSA_BITS, F.floor(steps)).otherwise(steps)
+
+
+def hashed_uniform(columns: Sequence[str], seed: int) -> Column:
+    """A pseudo-random number strictly between 0 and 1 that only the values and the seed decide.
+
+    Unlike ``rand`` it is the same under any partitioning and after any task retry.
+    """
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _MANTISSA_BITS)
+    return (bits + 0.5) / 2.0**_MANTISSA_BITS
+
+
+def has_spread(column: str) -> Column:
+    """Aggregate: whether the column holds two distinct values.
+
+    A variance cannot tell, because floating-point error can leave it just above 0 for a constant.
+    """
+    return F.min(column) < F.max(column)
+
+
+def utc_date(moment: str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
+def week_start(day: Column) -> Column:
+    """The Monday on or before a date."""
+    return F.date_sub(day, F.weekday(day))

@@ -1,0 +1,98 @@
+"""Tables and working folders on any file system that Spark can reach."""
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wagepanel.errors import MissingTableError
+
+_SUCCESS_MARKER = "_SUCCESS"
+
+
+def child(folder: str, *names: str) -> str:
+    """A path below ``folder``, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where the table of that name lies in ``folder``: one Parquet file or a folder of them."""
+    return child(folder, f"{name}.parquet")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def require(spark: SparkSession, path: str) -> str:
+    """``path`` itself, after checking that something lies there."""
+    if not exists(spark, path):
+        raise MissingTableError(f"{path} does not exist")
+    return path
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write that made the folder at ``path`` ran to its end."""
+    return exists(spark, child(path, _SUCCESS_MARKER))
+
+
+def complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the completely written folders directly below ``folder``."""
+    file_system, markers = _resolve(spark, child(folder, "*", _SUCCESS_MARKER))
+    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """A Parquet table of ``folder``. Declaring its schema saves the job that would infer it."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(require(spark, table_path(folder, name)))
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows`` and return it as read back."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .parquet(path, partitionBy=list(partition_by))
+    )
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def write_report(lines: DataFrame, output_dir: str, name: str) -> None:
+    """Store a small side result of a job as one file in the ``reports`` of ``output_dir``."""
+    write_table(lines.repartition(1), table_path(child(output_dir, "reports"), name))
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a session that runs on one machine may leave the setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wagepanel-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """``output_dir`` if the caller names one, else a new folder for ``job`` in shared storage."""
+    return output_dir or child(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex}")
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in shared storage, where losing an executor costs nothing."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _resolve(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for ``path``; PySpark has no public equivalent."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
