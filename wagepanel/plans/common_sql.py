@@ -31,8 +31,9 @@ def number(cell: str) -> str:
     """A raw cell as a double."""
     decimal = r"[[:space:]]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[[:space:]]*"
     readable = f"typeof({cell}) <> 'VARCHAR' OR regexp_full_match({cell}::VARCHAR, '{decimal}')"
-    value = f"try_cast({cell} AS DOUBLE)"
-    return f"CASE WHEN ({readable}) AND NOT isnan({value}) THEN {value} END"
+    # Parquet statistics leave NaN out, which can mislead DuckDB into optimising isnan() away.
+    present = f"{cell}::VARCHAR NOT LIKE '%nan'"
+    return f"CASE WHEN ({readable}) AND {present} THEN try_cast({cell} AS DOUBLE) END"
 
 
 def at_rank(value: str, percent: int) -> str:
