@@ -1,5 +1,6 @@
 """What the person files hold and what the study does with it: columns, codes and periods."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -37,6 +38,19 @@ PERSON_KEY = (PERIOD, *PERSON)
 ANSWERS = tuple(field.name for field in FIELDS if field.name not in PERSON)
 LINEAGE = ("archivo_origen", "anio_archivo", "trimestre_calendario")
 
+# The type of each column that tables of loaded or delivered rows store.
+COLUMN_TYPES = {
+    PERIOD: "string",
+    **{field.name: "string" if field.kind == "code" else field.kind for field in FIELDS},
+    "antiguedad": "double",
+    "archivo_origen": "string",
+    "anio_archivo": "int",
+    "trimestre_calendario": "int",
+    "file_id": "bigint",
+    "line_no": "bigint",
+    "recibido": "timestamp",
+}
+
 SALARY = "salario_mensual"
 NUMERIC_PREDICTORS = ("edad", "antiguedad", "horas_semanales")
 CODE_PREDICTORS = ("nivel_educativo", "categoria_ocupacional", "dominio")
@@ -62,6 +76,11 @@ TOTAL = "total"
 SEED = 42
 
 
+def schema_of(columns: Iterable[str]) -> str:
+    """The DDL schema of a table with the given columns."""
+    return ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
+
+
 def year_of(period: str) -> int:
     """The year in a period's name: 2025 for ``2025T3``."""
     return int(period.partition("T")[0])

@@ -1 +1 @@
-"""Column expressions: how cells are read, and the arithmetic that reports share."""
+"""Column expressions: how cells are read, and the formulas that operators share."""

@@ -1,6 +1,6 @@
-"""Small numeric and calendar expressions that several reports share."""
+"""Small numeric, logical and calendar expressions that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,17 @@ def hashed_uniform(columns: Sequence[str], seed: int) -> Column:
     return (bits + 0.5) / 2.0**_MANTISSA_BITS
 
 
+def look_up(column: str, values: Mapping[str, Column | str | int]) -> Column:
+    """The entry of ``values`` that the column names; null if there is none."""
+    matches = (F.when(F.col(column) == name, value) for name, value in values.items())
+    return F.coalesce(*matches, F.lit(None))
+
+
+def none_null(columns: Sequence[str]) -> Column:
+    """Whether all the columns hold a value."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def has_spread(column: str) -> Column:
     """Aggregate: whether the column holds two distinct values.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from wagepanel.codebook import CODE_PREDICTORS, PERIOD
-from wagepanel.functions.arithmetic import percent
 from wagepanel.functions.cells import quoted, read_double
+from wagepanel.functions.expressions import percent
 from wagepanel.operators.frames import report
 from wagepanel.operators.population import EARNS_A_WAGE, IN_WORK, Rule, passes, validated_code
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS
 from wagepanel.operators.frames import collect_small, local_frame
-from wagepanel.sources.storage import write_table
+from wagepanel.storage import write_table
 
 INTERCEPT = "intercepto"
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import UNKNOWN
-from wagepanel.functions.arithmetic import has_spread
-from wagepanel.operators.frames import collect_small, pool, position
+from wagepanel.functions.expressions import has_spread
+from wagepanel.operators.frames import COPIES, collect_small, fold_copies, pool, position
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,10 @@ class Scale:
         """The column as a z-score."""
         return (F.col(name) - self.mean) / self.deviation if self.deviation else F.lit(0.0)
 
+    def restore(self, z: float) -> float:
+        """A z-score in the column's own units."""
+        return float(self.mean + z * self.deviation)
+
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """The scale of each column, in one pass."""
@@ -40,7 +44,7 @@ def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 
 def fit_folded_scales(folded: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """The same scales from distinct rows with ``n_copias``, in two passes for stable deviations."""
-    copies = F.col("n_copias")
+    copies = F.col(COPIES)
     found = folded.agg(
         *(F.when(has_spread(name), F.sum(copies * F.col(name)) / F.sum(copies)) for name in columns)
     ).first()
@@ -75,10 +79,9 @@ class Encoding:
         ]
 
 
-def fit_encoding(rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> Encoding:
-    """Learn the levels of validated code columns. ``copies`` counts rows that were folded."""
-    size = F.sum(copies) if copies else F.count("*")
-    cells = collect_small(rows.groupBy(*columns).agg(size), "the table of code combinations")
+def fit_encoding(rows: DataFrame, columns: Sequence[str]) -> Encoding:
+    """Learn the levels of validated code columns, all in one pass."""
+    cells = collect_small(fold_copies(rows, columns), "the table of code combinations")
     frequencies = {name: Counter() for name in columns}
     for *codes, n in cells:
         for name, code in zip(columns, codes):

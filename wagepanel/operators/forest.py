@@ -1,32 +1,38 @@
-"""Random forest salary models, grown by Spark ML on rows in a reproducible layout."""
+"""Random forest salary models, grown by Spark ML on a summary whose size the data cannot change.
+
+Spark ML cuts a numeric feature into 32 bins and chooses splits from the count and the salary sum
+on each side. Rows that share all their bins and codes are therefore never parted, and can be
+aggregated into one weighted cell beforehand. The codebook allows under five million cells, so the
+many passes of tree growing cost the same for any number of rows, and every row still counts.
+"""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS, SALARY, SEED
+from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS, PREDICTORS, SALARY, SEED
 from wagepanel.errors import NoTrainingRowsError
-from wagepanel.operators.duplicates import fold_copies
-from wagepanel.operators.features import Encoding, fit_encoding
+from wagepanel.operators.frames import in_fixed_layout
+from wagepanel.operators.quantiles import equal_frequency_edges
 from wagepanel.session import concurrently
-from wagepanel.sources.storage import checkpointed
+from wagepanel.storage import checkpointed
 
-# Sorted by these columns, neighbouring rows fall into the same tree nodes and share CPU caches.
-_TRAINING_COLUMNS = (*CODE_PREDICTORS, *NUMERIC_PREDICTORS, SALARY)
+BINS = 32
 
-# A cached training row takes about a kilobyte with its bootstrap weights and node numbers.
-_MAX_ROWS_PER_PARTITION = 500_000
+# The bootstrap draws cells. One that holds over 1/10,000 of the rows is drawn in several parts,
+# or else a third of the trees would never see a large group of copies.
+_BOOTSTRAP_UNITS = 10_000
 
-# Each partition ships statistics for every node, which costs as much as this many rows do.
-_PARTITION_OVERHEAD_ROWS = 2_500
+# Each partition ships statistics for every node, which costs as much as this many cells do.
+_PARTITION_OVERHEAD = 2_000
 
-_COPIES_PER_BLOCK = 1_000
+_BINNED = [f"{name}_bin" for name in NUMERIC_PREDICTORS]
+_CELL = [*CODE_PREDICTORS, *_BINNED]
 _PREDICTION = "forest_prediction"
 
 
@@ -40,7 +46,7 @@ class ForestShape:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest together with its category encoding, as a Spark ML pipeline."""
+    """A fitted forest together with its bins and category encoding, as a Spark ML pipeline."""
 
     pipeline: PipelineModel
 
@@ -61,62 +67,75 @@ class Forest:
 def fit_forests(
     rows: DataFrame, shapes: Mapping[str, ForestShape], seed: int = SEED
 ) -> tuple[dict[str, Forest], int]:
-    """One forest per shape, grown side by side on rows encoded once, and the number of rows."""
-    folded = checkpointed(fold_copies(rows, _TRAINING_COLUMNS))
-    n = folded.agg(F.sum("n_copias")).first()[0]
+    """One forest per shape, grown side by side on cells encoded once, and the number of rows."""
+    rows = rows.select(SALARY, *PREDICTORS)
+    binning = _binning(rows)
+    cells = checkpointed(_cells(binning.transform(rows)))
+    n_cells, n = cells.agg(F.count("*"), F.sum("n")).first()
     if not n:
         raise NoTrainingRowsError("there are no rows to grow a forest on")
-    encoder = _encoder(fit_encoding(folded, CODE_PREDICTORS, copies="n_copias")).fit(folded)
-    encoded = checkpointed(encoder.transform(_lay_out(folded, n)).select("features", SALARY))
+    encoder = _encoder().fit(cells)
+    units = in_fixed_layout(_units(cells, n), [*_CELL, "part"], n_cells, _PARTITION_OVERHEAD)
+    encoded = checkpointed(encoder.transform(units).select("features", SALARY, "weight"))
 
-    def grow(shape: ForestShape) -> Forest:
+    def grow(name: str) -> Forest:
         trees = RandomForestRegressor(
             labelCol=SALARY,
+            weightCol="weight",
             predictionCol=_PREDICTION,
-            numTrees=shape.num_trees,
-            maxDepth=shape.max_depth,
+            numTrees=shapes[name].num_trees,
+            maxDepth=shapes[name].max_depth,
+            maxBins=BINS,
             seed=seed,
             cacheNodeIds=True,
             checkpointInterval=-1,
             maxMemoryInMB=512,
         ).fit(encoded)
-        return Forest(PipelineModel([*encoder.stages, trees]))
+        return Forest(PipelineModel([binning, *encoder.stages, trees]))
+
+    return concurrently(rows.sparkSession, grow, shapes), n
+
+
+def _binning(rows: DataFrame) -> Bucketizer:
+    """Bins of about equal size. Their edges are exact, so they are the same in every run."""
+    edges = equal_frequency_edges(rows, NUMERIC_PREDICTORS, BINS)
+    # A Bucketizer insists on an inner edge, even for a constant column.
+    splits = [[-float("inf"), *(edges[name] or [0.0]), float("inf")] for name in edges]
+    return Bucketizer(splitsArray=splits, inputCols=list(edges), outputCols=_BINNED)
+
+
+def _cells(binned: DataFrame) -> DataFrame:
+    """The row count ``n`` and mean salary of each combination of codes and bins."""
+    # Without the Bucketizer's metadata the trees take a bin number as ordered, not as a category.
+    ordered = (F.col(name).alias(name, metadata={"ml_attr": {}}) for name in _BINNED)
+    return (
+        binned.groupBy(*_CELL)
+        .agg(F.count("*").alias("n"), F.avg(SALARY).alias(SALARY))
+        .select(*CODE_PREDICTORS, *ordered, "n", SALARY)
+    )
+
 
-    return dict(zip(shapes, concurrently(rows.sparkSession, grow, shapes.values()))), n
+def _units(cells: DataFrame, n: int) -> DataFrame:
+    """What the bootstrap draws: each cell in one or more parts that share its ``weight``."""
+    parts = F.least(F.ceil(F.col("n") * (_BOOTSTRAP_UNITS / n)), "n")
+    weighted = cells.withColumn("weight", F.col("n") / parts)
+    return weighted.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
 
 
-def _encoder(encoding: Encoding) -> Pipeline:
-    """Spark ML stages for the encoding; their metadata tells the trees which features are 0/1."""
-    indexes = [f"{name}_index" for name in encoding.levels]
-    blocks = [f"{name}_indicators" for name in encoding.levels]
-    indexers = (
-        StringIndexerModel.from_labels(list(levels), name, index, handleInvalid="keep")
-        for (name, levels), index in zip(encoding.levels.items(), indexes)
+def _encoder() -> Pipeline:
+    """The bin numbers, followed by one indicator for each training code."""
+    indexes = [f"{name}_index" for name in CODE_PREDICTORS]
+    blocks = [f"{name}_indicators" for name in CODE_PREDICTORS]
+    indexer = StringIndexer(
+        inputCols=list(CODE_PREDICTORS),
+        outputCols=indexes,
+        stringOrderType="alphabetAsc",
+        handleInvalid="keep",
     )
     return Pipeline(
         stages=[
-            *indexers,
+            indexer,
             OneHotEncoder(inputCols=indexes, outputCols=blocks),
-            VectorAssembler(inputCols=[*NUMERIC_PREDICTORS, *blocks], outputCol="features"),
+            VectorAssembler(inputCols=[*_BINNED, *blocks], outputCol="features"),
         ]
     )
-
-
-def _lay_out(folded: DataFrame, n: int) -> DataFrame:
-    """Unfold ``n`` rows into partitions whose content and order the data alone decides.
-
-    Bootstrap weights follow a row's place in its partition. With this layout the same rows give
-    the same forest on any cluster. Many copies of a row are dealt out in blocks, so that they do
-    not pile up in one partition.
-    """
-    partitions = math.ceil(max(math.sqrt(n / _PARTITION_OVERHEAD_ROWS), n / _MAX_ROWS_PER_PARTITION))
-    blocks = F.least(F.ceil(F.col("n_copias") / _COPIES_PER_BLOCK), F.lit(partitions))
-    copies_in_block = F.expr("int((n_copias + block) DIV blocks)")
-    return (
-        folded.withColumn("blocks", blocks)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .repartition(partitions, *_TRAINING_COLUMNS, "block")
-        .sortWithinPartitions(*_TRAINING_COLUMNS)
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies_in_block)))
-        .select(*_TRAINING_COLUMNS)
-    )

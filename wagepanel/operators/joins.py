@@ -1,15 +1,19 @@
 """Joins that stay balanced when one key, or the null key, holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
+
+from wagepanel.storage import checkpointed
 
 # A key is cut into slices of about this many rows, but into no more than MAX_SLICES.
 ROWS_PER_SLICE = 5_000
 MAX_SLICES = 20_000
 
-# Only the largest keys are cut, which bounds the broadcast. Every other key holds under
+# Only the largest keys are cut, which bounds their broadcast. Every other key holds under
 # 1/MAX_HOT_KEYS of the rows and is joined whole.
 MAX_HOT_KEYS = 10_000
 
@@ -19,7 +23,7 @@ def join_null_safe(
 ) -> DataFrame:
     """An equi-join on equally named columns in which null matches null."""
     aliases = {key: f"right_{key}" for key in keys}
-    matching = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matching = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
@@ -28,26 +32,44 @@ def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_filas"))
 
 
-def salted_join(
+def is_hot() -> Column:
+    """Whether a key's ``n_filas`` are too many to be joined in one piece."""
+    return F.col("n_filas") > ROWS_PER_SLICE
+
+
+def join_facts(
     rows: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    sizes: DataFrame | None = None,
+    counted: bool = False,
 ) -> DataFrame:
-    """Join skewed ``rows`` with ``facts`` that have one row per key and grow with the data.
+    """Join skewed ``rows`` with ``facts`` that have one row per key and may grow with the data.
 
-    The rows of a hot key are spread over slices, and only that key's fact is copied to each
-    slice. Adaptive skew handling is no substitute: it stands back whenever a later step could
-    reuse the join's partitioning.
+    The facts are computed once and measured. If they fit under the session's broadcast threshold
+    the rows are not shuffled at all; if not, the join is salted. ``counted`` says that the facts
+    list every hot key with its ``n_filas``, which spares counting the rows again.
 
-    ``how`` is "inner", "left", "left_semi" or "left_anti", and null matches null. ``sizes`` are
-    the ``key_sizes`` if the caller has them already; they affect the balance, never the result.
+    ``how`` is "inner", "left", "left_semi" or "left_anti", and null matches null.
+    """
+    facts = checkpointed(facts)
+    if _size_in_bytes(facts) <= _broadcast_threshold(facts.sparkSession):
+        return join_null_safe(rows, F.broadcast(facts), keys, how)
+    sizes = facts if counted else key_sizes(rows, keys)
+    return _salted_join(rows, facts, keys, how, sizes)
+
+
+def _salted_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame
+) -> DataFrame:
+    """Spread the rows of a hot key over slices, and copy only that key's fact to each slice.
+
+    Adaptive skew handling is no substitute: it stands back whenever a later step could reuse the
+    join's partitioning. ``sizes`` affect the balance, never the result.
     """
-    sizes = key_sizes(rows, keys) if sizes is None else sizes
     slices = F.least(F.ceil(F.col("n_filas") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
     hot = F.broadcast(
-        sizes.where(F.col("n_filas") > ROWS_PER_SLICE)
+        sizes.where(is_hot())
         .orderBy(F.desc("n_filas"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, slices.alias("slices"))
@@ -62,3 +84,21 @@ def salted_join(
         *facts.columns, every_slice.alias("slice")
     )
     return join_null_safe(spread, copied, [*keys, "slice"], how).drop("slice")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of all rows: a word per row and cell, plus the text of longer cells."""
+    lengths = (
+        f"coalesce(octet_length(string({column.name})), 0)"
+        for column in rows.schema
+        if not isinstance(column.dataType, NumericType | BooleanType | TimestampType)
+    )
+    row_size = " + ".join([f"{8 * (1 + len(rows.columns))}L", *lengths])
+    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit in bytes, from a setting like '10MB'; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)

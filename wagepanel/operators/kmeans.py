@@ -1,27 +1,26 @@
-"""K-means for many feature sets and cluster counts at once.
+"""K-means for several feature sets and cluster counts, fitted by Spark ML side by side.
 
-Fitting each configuration on its own costs some 25 passes over the data apiece. Here all
-configurations share every pass of Lloyd's iteration, and good starting centres keep the passes
-few. The starts come from a coreset of fixed size; the fit itself always uses every row.
+Each feature set is folded into weighted distinct points and standardised once, and all cluster
+counts share the result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import SEED
-from wagepanel.functions.arithmetic import hashed_uniform
-from wagepanel.operators.segments import Points, Segmentation, lloyd
+from wagepanel.operators.frames import COPIES, in_fixed_layout
+from wagepanel.operators.segments import Points, Segmentation
+from wagepanel.session import concurrently
+from wagepanel.storage import checkpointed
 
-MAX_ITERATIONS = 20
-
-# A fit has settled when no centre moves by more than this many standard deviations.
-TOLERANCE = 0.01
-
-_CORESET_SIZE = 2048
-_RESTARTS = 8
+# A fit launches one task per partition in each of some twenty passes. A task's fixed cost is that
+# of about this many points.
+_PARTITION_OVERHEAD = 20_000
 
 
 @dataclass(frozen=True)
@@ -35,72 +34,34 @@ class KMeansConfig:
 def fit_kmeans(
     points: Points, configs: Mapping[str, KMeansConfig], seed: int = SEED
 ) -> dict[str, Segmentation]:
-    """Cluster the points under each configuration; fewer than k distinct points give fewer centres.
+    """Cluster the points under each configuration.
 
-    Clusters are numbered from 0 in ascending order of their starting centres.
+    Clusters are numbered from 0 in ascending order of their centres. Fewer than k distinct points
+    give fewer centres.
     """
-    coordinates, weights = _coreset(points, seed)
-    starts = {}
-    for name, config in configs.items():
-        scales = [points.scales[feature] for feature in config.features]
-        z = np.column_stack([coordinates[feature] for feature in config.features])
-        found = _best_start(z, weights, config.k, np.random.default_rng(seed))
-        natural = found * [s.deviation for s in scales] + [s.mean for s in scales]
-        centres = sorted(map(tuple, natural.tolist()))
-        starts[name] = Segmentation(config.features, dict(enumerate(centres)))
-    return lloyd(points, starts, MAX_ITERATIONS, TOLERANCE)
-
-
-def _coreset(points: Points, seed: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """A weighted sample of z-scores that favours far-out points, which a uniform one would miss.
-
-    The importance is that of lightweight coresets (Bachem, Lucic and Krause, 2018). It is drawn
-    by priority sampling (Duffield, Lund and Thorup, 2007), which is a top-k in Spark.
-    """
-    features = list(points.scales)
-    scores = [scale.standardise(name) for name, scale in points.scales.items()]
-    importance = 1 + sum(z * z for z in scores) / len(scores)
-    priority = F.col("n_copias") * importance / hashed_uniform(features, seed)
-    drawn = (
-        points.folded.select(priority.alias("priority"), importance, "n_copias", *scores)
-        .orderBy(F.desc("priority"))
-        .take(_CORESET_SIZE + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > _CORESET_SIZE else 0.0
-    _, importances, copies, *columns = np.array(drawn, float).reshape(-1, 3 + len(features)).T
-    return dict(zip(features, columns)), np.maximum(copies, threshold / importances)
-
-
-def _best_start(z: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """The cheapest of several k-means++ solutions on the coreset."""
-    if not len(z):
-        return z
-    trials = [_settle(z, weights, _spread_out(z, weights, k, rng)) for _ in range(_RESTARTS)]
-    return min(trials, key=lambda centres: weights @ _squared_distances(z, centres).min(axis=0))
-
-
-def _spread_out(z: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Up to k distinct points, each drawn with odds by its distance from those before it."""
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.any():
-        chosen.append(rng.choice(len(z), p=odds / odds.sum()))
-        odds = weights * _squared_distances(z, z[chosen]).min(axis=0)
-    return z[chosen]
-
-
-def _settle(z: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Recentre on the coreset for as long as that leaves no centre without members."""
-    settled = centres
-    for _ in range(MAX_ITERATIONS):
-        nearest = _squared_distances(z, centres).argmin(axis=0)
-        membership = (nearest == np.arange(len(centres))[:, None]) * weights
-        sizes = membership.sum(axis=1, keepdims=True)
-        if not sizes.all():
-            break
-        settled, centres = centres, membership @ z / sizes
-    return settled
-
-
-def _squared_distances(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre and one column per point."""
-    return sum((at[:, None] - values) ** 2 for at, values in zip(centres.T, z.T))
+    if not points.count:
+        return {name: Segmentation(config.features, {}) for name, config in configs.items()}
+    spark = points.folded.sparkSession
+    feature_sets = {config.features for config in configs.values()}
+    vectors = concurrently(spark, lambda features: _vectors(points, features), feature_sets)
+
+    def fit(name: str) -> Segmentation:
+        features, k = configs[name].features, configs[name].k
+        model = KMeans(k=k, seed=seed, weightCol=COPIES).fit(vectors[features])
+        centres = sorted(
+            tuple(points.scales[feature].restore(z) for feature, z in zip(features, centre))
+            for centre in model.clusterCenters()
+        )
+        return Segmentation(features, dict(enumerate(centres)))
+
+    return concurrently(spark, fit, configs)
+
+
+def _vectors(points: Points, features: Sequence[str]) -> DataFrame:
+    """The distinct combinations of some of the features as weighted vectors of z-scores."""
+    folded = points.folded
+    if len(features) < len(points.scales):
+        folded = folded.groupBy(*features).agg(F.sum(COPIES).alias(COPIES))
+    scores = F.array(*(points.scales[name].standardise(name) for name in features))
+    laid_out = in_fixed_layout(folded, features, points.count, _PARTITION_OVERHEAD)
+    return checkpointed(laid_out.select(array_to_vector(scores).alias("features"), COPIES))

@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import PERIOD, PERSON, SALARY
-from wagepanel.functions.arithmetic import percent
+from wagepanel.functions.expressions import none_null, percent
 from wagepanel.operators.frames import pool
-from wagepanel.operators.joins import salted_join
+from wagepanel.operators.joins import is_hot, join_facts
 from wagepanel.operators.population import EARNS_A_WAGE, IN_WORK, passes
 from wagepanel.operators.quantiles import exact_quantiles, value_counts
-from wagepanel.sources.storage import checkpointed
 
 # One bit per labour state, so that the states of a person's rows combine by bitwise or.
 _STATE_BITS = {"asalariado": 1, "otro_ocupado": 2, "no_ocupado": 4}
@@ -30,7 +29,7 @@ def attendance_patterns(rows: DataFrame, periods: Sequence[str]) -> DataFrame:
     """Persons and records per ``patron``, which has a 1 for each period with an interview."""
     seen = [F.max(F.col(PERIOD) == period).cast("int") for period in periods]
     return (
-        _identified(rows)
+        rows.where(none_null(PERSON))
         .groupBy(*PERSON)
         .agg(
             F.concat(*(flag.cast("string") for flag in seen)).alias("patron"),
@@ -131,19 +130,11 @@ def distinct_units(
 
 def flag_overlap(rows: DataFrame, on_one_side: Column) -> DataFrame:
     """Add ``en_ambos``: whether the row's person also has a row on the other side of a split."""
-    persons = checkpointed(
-        rows.groupBy(*PERSON).agg(
-            F.count("*").alias("n_filas"),
-            (F.min(on_one_side) != F.max(on_one_side)).alias("en_ambos"),
-        )
-    )
-    on_both = _identified(persons).where("en_ambos").drop("n_filas")
-    return salted_join(rows, on_both, PERSON, "left", sizes=persons).fillna({"en_ambos": False})
-
-
-def _identified(rows: DataFrame) -> DataFrame:
-    """The rows that name both a household and a person in it."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in PERSON))
+    on_both = none_null(PERSON) & (F.min(on_one_side) != F.max(on_one_side))
+    persons = rows.groupBy(*PERSON).agg(F.count("*").alias("n_filas"), on_both.alias("en_ambos"))
+    notable = persons.where(F.col("en_ambos") | is_hot())
+    flagged = join_facts(rows, notable, PERSON, "left", counted=True)
+    return flagged.drop("n_filas").fillna({"en_ambos": False})
 
 
 def _during(period: str, column: str) -> Column:
@@ -161,5 +152,5 @@ def _steps(rows: DataFrame, slots: Mapping[str, Column]) -> DataFrame:
         )
         for first, second in pairwise(slots)
     )
-    per_person = _identified(rows).groupBy(*PERSON).agg(F.array(*pairs).alias("steps"))
-    return per_person.select(F.inline("steps"))
+    persons = rows.where(none_null(PERSON)).groupBy(*PERSON)
+    return persons.agg(F.array(*pairs).alias("steps")).select(F.inline("steps"))

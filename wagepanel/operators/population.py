@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import CODE_PREDICTORS, LISTED_CODES, UNKNOWN
-from wagepanel.functions.arithmetic import percent
+from wagepanel.functions.expressions import percent
 from wagepanel.operators.frames import filter_parsed
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from wagepanel.operators.joins import join_null_safe
-from wagepanel.sources.storage import checkpointed
+from wagepanel.storage import checkpointed
 
 # Sums of fractional weights that agree to this relative precision count as equal, so that an
 # exact tie is not decided by the order of summation.
@@ -104,6 +104,24 @@ def running_totals(
     return _accumulate(sliced, offsets, groups, value, weights)
 
 
+def equal_frequency_edges(
+    rows: DataFrame, columns: Sequence[str], bins: int
+) -> dict[str, list[float]]:
+    """Per column, the ascending values at which a new bin of about ``1/bins`` of the rows starts.
+
+    Equal values share a bin, so a heaped column has fewer bins, and a large heap one of its own.
+    """
+    counts = value_counts(rows.unpivot([], columns, "variable", "valor"), ["variable"], "valor")
+    middle_rank = F.col("running_n") - F.col("n") / 2
+    starts = (
+        running_totals(counts, ["variable"], "valor", ["n"])
+        .groupBy("variable", F.floor(bins * middle_rank / F.col("total_n")))
+        .agg(F.min("valor").alias("start"))
+        .collect()
+    )
+    return {name: sorted(s.start for s in starts if s.variable == name)[1:] for name in columns}
+
+
 def _slice(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Number even, ordered ranges of ``counts``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import SALARY
-from wagepanel.functions.arithmetic import bin_start, has_spread, percent
+from wagepanel.functions.expressions import bin_start, has_spread, percent
 from wagepanel.operators.frames import position, report
 from wagepanel.operators.quantiles import exact_quantiles, value_counts
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import PERSON_KEY, PREDICTORS, SALARY, SEED
-from wagepanel.functions.arithmetic import hashed_uniform
-from wagepanel.operators.duplicates import fold_copies
+from wagepanel.functions.expressions import hashed_uniform
+from wagepanel.operators.frames import COPIES, fold_copies
 
 VALIDATION_SHARE = 0.2
 
@@ -29,7 +29,7 @@ def repeatable_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame
     first ``size`` distinct rows to arrive can be drawn, so only those are unfolded again.
     """
     columns = rows.columns
-    copies, copy = F.col("n_copias"), F.col("copy")
+    copies, copy = F.col(COPIES), F.col("copy")
     wait = -F.log(hashed_uniform([*columns, "copy"], seed)) / (copies - copy)
     candidates = (
         fold_copies(rows, columns)

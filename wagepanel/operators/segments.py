@@ -1,20 +1,22 @@
 """Worker segments: assignment to the nearest centre, Lloyd's iteration and the silhouette.
 
-Every step takes any number of named segmentations and serves them all in one pass over the data.
-Distances are Euclidean, with each feature measured in standard deviations.
+Spark ML can neither start from given centres nor count a point's copies in a silhouette, so these
+are aggregations here. Each takes any number of named segmentations and serves them all in one
+pass. Distances are Euclidean, with each feature measured in standard deviations.
 """
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagepanel.operators.duplicates import fold_copies
 from wagepanel.operators.features import Scale, fit_folded_scales
-from wagepanel.sources.storage import checkpointed
+from wagepanel.operators.frames import COPIES, fold_copies
+from wagepanel.storage import checkpointed
 
 Point = tuple[float, ...]
 
@@ -44,7 +46,7 @@ class Segmentation:
     @property
     def cost(self) -> float:
         """The summed squared distance of all rows to their centres."""
-        return sum((members.cost for members in self.members.values()), 0.0)
+        return math.fsum(members.cost for members in self.members.values())
 
     def recentred(self) -> "Segmentation":
         """Each centre moved to the mean of its members; one without members stays."""
@@ -59,17 +61,20 @@ class Segmentation:
             for _, at in sorted(self.centres.items())
         ]
 
-    def squared_shift(self, segment: int, scales: Mapping[str, Scale]) -> float:
-        """The squared distance from a centre to the mean of its members."""
-        coordinates = zip(self.features, self.centres[segment], self.members[segment].mean)
-        return sum(((mean - at) * scales[name].factor) ** 2 for name, at, mean in coordinates)
+    def spread(self, segment: int, scales: Mapping[str, Scale]) -> float:
+        """The mean squared distance of a segment's members from their own mean."""
+        members = self.members[segment]
+        coordinates = zip(self.features, self.centres[segment], members.mean)
+        shift = sum(((mean - at) * scales[name].factor) ** 2 for name, at, mean in coordinates)
+        return max(members.cost / members.n - shift, 0.0)
 
 
 @dataclass(frozen=True)
 class Points:
-    """The distinct feature combinations of some rows, weighted by ``n_copias``, with the scales."""
+    """The ``count`` distinct feature combinations of some rows, their copies and their scales."""
 
     folded: DataFrame
+    count: int
     scales: Mapping[str, Scale]
 
 
@@ -82,7 +87,7 @@ def distinct_points(rows: DataFrame, features: Sequence[str]) -> Iterator[Points
     """
     folded = checkpointed(fold_copies(rows, features)).persist()
     try:
-        yield Points(folded, fit_folded_scales(folded, features))
+        yield Points(folded, folded.count(), fit_folded_scales(folded, features))
     finally:
         folded.unpersist()
 
@@ -92,53 +97,52 @@ def assign(
 ) -> DataFrame:
     """Each row once per ``esquema`` with its nearest ``segmento`` and ``squared_distance``.
 
-    Ties go to the lowest segment. Both are null under a segmentation without centres.
+    Ties go to the lowest segment. Without any centres each row appears once, with nulls.
     """
-    located = _locate(rows, segmentations, scales)
-    return located.select(*rows.columns, "esquema", "own.segmento", "squared_distance")
+    usable = _with_centres(segmentations)
+    if not usable:
+        nulls = "string(NULL) esquema", "int(NULL) segmento", "double(NULL) squared_distance"
+        return rows.selectExpr("*", *nulls)
+    name = F.lit(list(usable))[F.col("variant")].alias("esquema")
+    located = _locate(rows, list(usable.values()), scales)
+    return located.select(*rows.columns, name, "segmento", "squared_distance")
 
 
 def count_members(
     points: Points, segmentations: Mapping[str, Segmentation]
 ) -> dict[str, Segmentation]:
     """The segmentations with their members. One aggregation returns one row per centre."""
-    means = ", ".join(f"sum(n_copias * {name}) / sum(n_copias) AS {name}" for name in points.scales)
+    usable = _with_centres(segmentations)
+    if not usable:
+        return dict(segmentations)
+    means = ", ".join(f"{_weighted_mean(name)} AS {name}" for name in points.scales)
     per_centre = (
-        assign(points.folded, segmentations, points.scales)
-        .groupBy("esquema", "segmento")
-        .agg(
-            F.sum("n_copias"),
-            F.expr(f"struct({means})"),
-            F.expr("sum(n_copias * squared_distance)"),
-        )
+        _locate(points.folded, list(usable.values()), points.scales)
+        .groupBy("variant", "segmento")
+        .agg(F.sum(COPIES), F.expr(f"struct({means})"), F.expr(f"sum({COPIES} * squared_distance)"))
     )
-    members = {name: {} for name in segmentations}
-    for name, segment, n, mean, cost in per_centre.collect():
-        if segment is not None:
-            at = tuple(mean[feature] for feature in segmentations[name].features)
-            members[name][segment] = Members(n, at, cost)
+    names, members = list(usable), {name: {} for name in segmentations}
+    for variant, segment, n, mean, cost in per_centre.collect():
+        name = names[variant]
+        at = tuple(mean[feature] for feature in usable[name].features)
+        members[name][segment] = Members(n, at, cost)
     return {name: replace(found, members=members[name]) for name, found in segmentations.items()}
 
 
 def lloyd(
-    points: Points, starts: Mapping[str, Segmentation], iterations: int, tolerance: float = 0.0
+    points: Points, starts: Mapping[str, Segmentation], iterations: int
 ) -> dict[str, Segmentation]:
     """Alternate assigning and recentring; return each segmentation's last assignment.
 
-    A segmentation leaves the loop once no centre would move by more than ``tolerance`` standard
-    deviations. ``recentred()`` completes its last iteration.
+    A segmentation leaves the loop once no centre moves. ``recentred()`` completes its last
+    iteration.
     """
-    latest, moving = {}, dict(starts)
+    latest, moving = {}, starts
     for _ in range(iterations):
-        if not moving:
-            break
         counted = count_members(points, moving)
         latest.update(counted)
-        moving = {
-            name: found.recentred()
-            for name, found in counted.items()
-            if any(found.squared_shift(s, points.scales) > tolerance**2 for s in found.members)
-        }
+        moved = {name: found.recentred() for name, found in counted.items()}
+        moving = {name: to for name, to in moved.items() if to.centres != counted[name].centres}
     return latest
 
 
@@ -148,69 +152,100 @@ def silhouettes(points: Points, counted: Mapping[str, Segmentation]) -> dict[str
     A row's mean squared distance to a segment is its squared distance to the segment's mean plus
     the segment's spread around that mean, so no pair of rows is ever formed.
     """
-
-    def to_members(centre: str) -> str:
-        return f"({_squared_distance(f'{centre}.mean', points.scales)} + {centre}.spread)"
-
-    to_others = ", ".join(
-        f"if(place != {place}, {to_members(f'get(centres, {place})')}, NULL)"
-        for place in _places(counted)
+    scores = dict.fromkeys(counted)
+    names = [name for name, found in counted.items() if len(found.members) > 1]
+    if not names:
+        return scores
+    divided = [counted[name] for name in names]
+    slots = _slots(divided)
+    to_members = [
+        f"{_squared_distance(f'mean_{i}', points.scales)} + spread_{i} AS to_members_{i}"
+        for i in slots
+    ]
+    # A row is at distance 0 from itself, so only the divisor has to leave it out.
+    to_own = " ".join(
+        f"WHEN segment_{i} THEN try_divide(to_members_{i} * size_{i}, size_{i} - 1)" for i in slots
     )
-    score = "if(own.n > 1, coalesce(try_divide(b - a, greatest(a, b)), 0), 0)"
+    to_others = ", ".join(f"if(segmento = segment_{i}, NULL, to_members_{i})" for i in slots)
     means = (
-        _locate(points.folded, counted, points.scales)
-        .withColumn("a", F.expr(f"try_divide({to_members('own')} * own.n, own.n - 1)"))
-        .withColumn("b", F.expr(f"array_min(array({to_others}))"))
-        .groupBy("esquema")
-        .agg(F.expr(f"sum(n_copias * {score}) / sum(n_copias)"))
+        _locate(points.folded, divided, points.scales, with_members=True)
+        .selectExpr("*", *to_members)
+        .selectExpr("variant", COPIES, f"CASE segmento {to_own} END AS a", f"least({to_others}) b")
+        .groupBy("variant")
+        .agg(F.expr(_weighted_mean("coalesce(try_divide(b - a, greatest(a, b)), 0)")))
     )
-    found = dict(means.collect())
-    return {name: found[name] if len(s.members) > 1 else None for name, s in counted.items()}
+    return scores | {names[variant]: score for variant, score in means.collect()}
 
 
 def _locate(
-    rows: DataFrame, segmentations: Mapping[str, Segmentation], scales: Mapping[str, Scale]
+    rows: DataFrame,
+    segmentations: Sequence[Segmentation],
+    scales: Mapping[str, Scale],
+    with_members: bool = False,
 ) -> DataFrame:
-    """Pair each row with each segmentation and find its ``own`` centre, at index ``place``.
+    """Each row once per ``variant``, a segmentation's index, with its nearest centre.
 
-    The centres enter as one constant array instead of many number literals. The generated code is
-    then the same in every iteration and is compiled only once.
+    The centres enter as columns of one constant array, not as literals in the formulas. Spark
+    then generates the same code in every iteration and compiles it only once.
     """
-    vector = "struct<" + ", ".join(f"{name}: double" for name in scales) + ">"
-    centre = f"struct<segmento: int, at: {vector}, n: bigint, mean: {vector}, spread: double>"
-    schema = f"array<struct<esquema: string, factors: {vector}, centres: array<{centre}>>>"
-    described = [_describe(name, found, scales) for name, found in segmentations.items()]
-    distances = ", ".join(
-        _squared_distance(f"get(centres, {place}).at", scales) for place in _places(segmentations)
-    )
+    slots = _slots(segmentations)
+    variants = []
+    for variant, segmentation in enumerate(segmentations):
+        constants = {"variant": variant, **_constants(segmentation, slots, scales, with_members)}
+        fields = ", ".join(f"{_literal(value)} AS {name}" for name, value in constants.items())
+        variants.append(f"struct({fields})")
+    to_centres = [f"{_squared_distance(f'centre_{i}', scales)} AS to_centre_{i}" for i in slots]
+    least = "least(" + ", ".join(f"to_centre_{i}" for i in slots) + ")"
+    first_at_least = " ".join(f"WHEN to_centre_{i} THEN segment_{i}" for i in slots)
     return (
-        rows.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), schema)))
-        .selectExpr("*", f"array({distances}) AS distances")
-        .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS place")
-        .selectExpr("*", "get(centres, place) AS own", "get(distances, place) AS squared_distance")
+        rows.selectExpr("*", f"inline(array({', '.join(variants)}))")
+        .selectExpr("*", *to_centres)
+        .selectExpr("*", f"{least} AS squared_distance")
+        .selectExpr("*", f"CASE squared_distance {first_at_least} END AS segmento")
     )
 
 
-def _describe(name: str, segmentation: Segmentation, scales: Mapping[str, Scale]) -> dict:
-    """A segmentation as plain data. Features that it does not use get the factor 0."""
+def _constants(
+    segmentation: Segmentation, slots: range, scales: Mapping[str, Scale], with_members: bool
+) -> dict[str, float]:
+    """A segmentation as named numbers.
+
+    Features that it does not use weigh 0. Spare slots repeat its first centres, which can change
+    no minimum.
+    """
+
+    def vector(prefix: str, values: Iterable[float]) -> dict[str, float]:
+        own = dict(zip(segmentation.features, values))
+        return {f"{prefix}_{name}": float(own.get(name, 0)) for name in scales}
+
+    constants = vector("weight", (scales[name].factor ** 2 for name in segmentation.features))
+    for i, (segment, at) in zip(slots, cycle(sorted(segmentation.centres.items()))):
+        constants |= {f"segment_{i}": segment, **vector(f"centre_{i}", at)}
+        if with_members:
+            members = segmentation.members.get(segment, Members(0, at, 0.0))
+            spread = segmentation.spread(segment, scales) if members.n else math.inf
+            constants |= {f"size_{i}": float(members.n), f"spread_{i}": spread}
+            constants |= vector(f"mean_{i}", members.mean)
+    return constants
+
+
+def _with_centres(segmentations: Mapping[str, Segmentation]) -> dict[str, Segmentation]:
+    return {name: found for name, found in segmentations.items() if found.centres}
+
+
+def _slots(segmentations: Sequence[Segmentation]) -> range:
+    """One slot per centre of the largest segmentation, and the two that ``least`` needs."""
+    return range(max(2, *(len(found.centres) for found in segmentations)))
 
-    def vector(values: Sequence[float]) -> dict[str, float]:
-        return dict.fromkeys(scales, 0.0) | dict(zip(segmentation.features, values))
 
-    centres = []
-    for segment, at in sorted(segmentation.centres.items()):
-        centre = {"segmento": segment, "at": vector(at)}
-        if members := segmentation.members.get(segment):
-            spread = members.cost / members.n - segmentation.squared_shift(segment, scales)
-            centre |= {"n": members.n, "mean": vector(members.mean), "spread": max(spread, 0.0)}
-        centres.append(centre)
-    factors = vector([scales[feature].factor for feature in segmentation.features])
-    return {"esquema": name, "factors": factors, "centres": centres}
+def _squared_distance(point: str, features: Iterable[str]) -> str:
+    gaps = {name: f"({name} - {point}_{name})" for name in features}
+    return " + ".join(f"weight_{name} * {gap} * {gap}" for name, gap in gaps.items())
 
 
-def _places(segmentations: Mapping[str, Segmentation]) -> range:
-    return range(max([1, *(len(found.centres) for found in segmentations.values())]))
+def _weighted_mean(value: str) -> str:
+    return f"sum({COPIES} * {value}) / sum({COPIES})"
 
 
-def _squared_distance(point: str, features: Sequence[str]) -> str:
-    return " + ".join(f"pow(({name} - {point}.{name}) * factors.{name}, 2)" for name in features)
+def _literal(number: float) -> str:
+    return str(number) if isinstance(number, int) else f"double('{number}')"

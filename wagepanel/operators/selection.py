@@ -13,7 +13,7 @@ from wagepanel.operators.frames import local_frame
 from wagepanel.operators.linear import LeastSquares, Penalty
 from wagepanel.operators.residuals import SalaryModel, evaluate
 from wagepanel.operators.sampling import training_and_validation
-from wagepanel.sources.storage import child, is_complete, write_table
+from wagepanel.storage import child, is_complete, write_table
 
 # The configurations that compete in each family. Ties go to the one listed first.
 PENALTIES = {
@@ -89,6 +89,9 @@ def forest_contest(rows: DataFrame, shapes: Mapping[str, ForestShape] = FOREST_S
     return _judge("forest", n_train, validation, models, {})
 
 
+CONTESTS = {"linear": linear_contest, "forest": forest_contest}
+
+
 def _judge(
     family: str,
     n_train: int,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import TOTAL
-from wagepanel.functions.arithmetic import has_spread, percent
+from wagepanel.functions.expressions import has_spread, percent
 from wagepanel.operators.frames import position, report
 from wagepanel.operators.quantiles import exact_quantiles, sketched_quantiles, value_counts
 

@@ -17,7 +17,7 @@ from wagepanel.plans.training import winners
 from wagepanel.session import concurrently
 from wagepanel.sources.lookups import stored_equations
 from wagepanel.sources.prepared import population
-from wagepanel.sources.storage import checkpointed, output_folder, write_report
+from wagepanel.storage import checkpointed, output_folder, write_report
 
 __all__ = [
     "analyse_model_errors",
@@ -46,7 +46,8 @@ def analyse_model_errors(
 
     A plot sample, the salary percentiles and the bias among top earners go to ``reports``.
     """
-    models = {winner.family: winner.model for winner in winners(spark, data_dir, models_dir)}
+    chosen = winners(spark, data_dir, models_dir)
+    models = {family: winner.model for family, winner in chosen.items()}
     rows = population(spark, data_dir, TEST_YEAR).select(SALARY, *PREDICTORS)
     predicted, predictions = residuals.predict_all(rows, models)
     predicted = checkpointed(predicted)
@@ -103,7 +104,7 @@ def error_by_salary_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored equation's errors for each of the standard worker profiles."""
     assigned = with_standard_segment(population(spark, data_dir, TEST_YEAR), data_dir)
-    members = assigned.where(F.col("segmento").isNotNull())
+    members = assigned.where(F.col("esquema").isNotNull())
     scored = residuals.score(members, stored_equations(spark, data_dir))
     errors = residuals.error_summary(scored, ["segmento"], F.avg(SALARY).alias("salario_medio"))
     return errors.select("modelo", "segmento", "n", "salario_medio", "mae", "error_medio")

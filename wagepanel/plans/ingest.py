@@ -19,15 +19,10 @@ from wagepanel.codebook import (
     periods_of,
 )
 from wagepanel.operators.audits import missingness_lines
-from wagepanel.operators.duplicates import uniqueness_lines, version_counts
 from wagepanel.operators.frames import pool, report_per_part
-from wagepanel.operators.population import (
-    harmonise,
-    waterfall_lines,
-    with_rules_passed,
-    with_tenure,
-)
+from wagepanel.operators.population import waterfall_lines, with_rules_passed, with_tenure
 from wagepanel.operators.upsert import upsert
+from wagepanel.plans.quality import key_uniqueness
 from wagepanel.session import concurrently
 from wagepanel.sources import deliveries
 from wagepanel.sources.prepared import (
@@ -37,14 +32,8 @@ from wagepanel.sources.prepared import (
     replace_periods,
     write_prepared,
 )
-from wagepanel.sources.storage import (
-    checkpointed,
-    output_folder,
-    table_path,
-    write_report,
-    write_table,
-)
 from wagepanel.sources.waves import by_year, loaded_rows, loaded_waves, registered_waves
+from wagepanel.storage import checkpointed, output_folder, table_path, write_report, write_table
 
 __all__ = [
     "load_waves",
@@ -88,7 +77,7 @@ def prepare_population(
     years = by_year(registered_waves(spark, data_dir))
     output_dir = output_folder(spark, output_dir, "prepared")
     steps = [
-        lambda: _write_uniqueness_report(years, output_dir),
+        lambda: write_report(key_uniqueness(spark, data_dir), output_dir, "key_uniqueness"),
         lambda: _write_count_reports(years, output_dir),
         lambda: write_prepared(years[TRAINING_YEAR], prepared_path(output_dir, TRAINING_YEAR)),
         lambda: write_prepared(years[TEST_YEAR], prepared_path(output_dir, TEST_YEAR)),
@@ -183,12 +172,6 @@ def _record_counts(waves: dict[str, DataFrame]) -> DataFrame:
     return report_per_part(waves, PERIOD, F.array(F.struct(F.count("*").alias("n"))))
 
 
-def _write_uniqueness_report(years: dict[int, DataFrame], output_dir: str) -> None:
-    repeats = {y: version_counts(harmonise(rows), PERSON_KEY, ANSWERS) for y, rows in years.items()}
-    lines = report_per_part(repeats, "anio_archivo", uniqueness_lines())
-    write_report(lines, output_dir, "key_uniqueness")
-
-
 def _write_count_reports(years: dict[int, DataFrame], output_dir: str) -> None:
     """The reports that need no shuffle share one pass over each year."""
     reports = {

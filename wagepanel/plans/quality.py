@@ -12,10 +12,12 @@ from wagepanel.codebook import (
     PREDICTORS,
     SALARY,
     TRAINING_YEAR,
+    YEARS,
     periods_of,
 )
+from wagepanel.functions.expressions import none_null
 from wagepanel.operators import audits, duplicates
-from wagepanel.operators.frames import filter_parsed, pool, report_per_part
+from wagepanel.operators.frames import filter_parsed, local_frame, pool, report_per_part
 from wagepanel.operators.population import (
     exclusions,
     harmonise,
@@ -25,7 +27,6 @@ from wagepanel.operators.population import (
     with_tenure,
 )
 from wagepanel.session import concurrently
-from wagepanel.sources.storage import output_folder, table_path, write_table
 from wagepanel.sources.waves import (
     by_year,
     loaded_rows,
@@ -35,6 +36,7 @@ from wagepanel.sources.waves import (
     required_columns,
     wave_name,
 )
+from wagepanel.storage import output_folder, table_path, write_table
 
 __all__ = [
     "period_audit",
@@ -77,7 +79,7 @@ def numeric_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         numeric = {field.raw: column for field, column in columns.items() if field.kind != "code"}
         return audits.coercion_outcomes(raw, numeric).select(F.lit(period).alias(PERIOD), "*")
 
-    return pool(concurrently(spark, audit, PERIODS))
+    return pool(concurrently(spark, audit, PERIODS).values())
 
 
 def code_harmonisation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +101,15 @@ def missingness_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training year's records that have salary, age, tenure and hours, plausible or not."""
     rows = with_tenure(loaded_rows(spark, data_dir, periods_of(TRAINING_YEAR)))
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in MEASURES))
-    return filter_parsed(rows.select(*PERSON_KEY, *MEASURES), complete)
+    return filter_parsed(rows.select(*PERSON_KEY, *MEASURES), none_null(MEASURES))
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the repeated person keys and whether their rows are copies or contradict."""
-    repeats = {
-        year: duplicates.version_counts(harmonise(rows), PERSON_KEY, ANSWERS)
-        for year, rows in _loaded_years(spark, data_dir).items()
-    }
-    return report_per_part(repeats, "anio_archivo", duplicates.uniqueness_lines())
+    year = F.substring_index(PERIOD, "T", 1).cast("int").alias("anio_archivo")
+    totals = duplicates.uniqueness_totals(duplicate_keys(spark, data_dir), year)
+    years = local_frame(spark, zip(YEARS), "anio_archivo int")
+    return years.join(totals, "anio_archivo", "left").fillna(0)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

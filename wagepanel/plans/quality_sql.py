@@ -1,14 +1,6 @@
 """The results of the jobs in ``quality``, stated in DuckDB SQL."""
 
-from wagepanel.plans.common_sql import (
-    ANSWERS,
-    KEY,
-    LOADED,
-    POPULATION,
-    number,
-    per_wave,
-    statement,
-)
+from wagepanel.plans.common_sql import ANSWERS, KEY, LOADED, POPULATION, number, per_wave, statement
 
 _NUMERIC_COLUMNS = (
     "num_hogar num_persona p05d01 p02a03 p05c07a p05c07b p05h01a ocupados factor anio trimestre"

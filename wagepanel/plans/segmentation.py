@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import NUMERIC_PREDICTORS, PERSON_KEY, SALARY, TRAINING_YEAR
-from wagepanel.functions.arithmetic import percent
+from wagepanel.functions.expressions import percent
 from wagepanel.operators import segments
 from wagepanel.operators.features import fit_scales
 from wagepanel.operators.frames import local_frame
@@ -16,7 +16,7 @@ from wagepanel.operators.quantiles import exact_quantiles, value_counts
 from wagepanel.operators.segments import Points, Segmentation
 from wagepanel.sources.lookups import stored_segmentations
 from wagepanel.sources.prepared import population
-from wagepanel.sources.storage import output_folder, write_report
+from wagepanel.storage import output_folder, write_report
 
 __all__ = [
     "segment_workers",
@@ -91,11 +91,12 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = population(spark, data_dir, TRAINING_YEAR)
     scales = fit_scales(rows, NUMERIC_PREDICTORS)
     assigned = segments.assign(rows, stored_segmentations(spark, data_dir), scales)
+    members = assigned.where(F.col("esquema").isNotNull())
     groups, n = ["esquema", "segmento"], F.col("n")
     sums = (F.sum(name).alias(name) for name in NUMERIC_PREDICTORS)
     totals = {f"avg_{name}": F.col(name) for name in NUMERIC_PREDICTORS}
     totals[f"avg_{SALARY}"] = n * F.col(SALARY)
-    counts = value_counts(assigned, groups, SALARY, *sums)
+    counts = value_counts(members, groups, SALARY, *sums)
     return exact_quantiles(counts, groups, SALARY, {"mediana_salario": 50}, totals).select(
         *groups,
         n,
@@ -147,7 +148,7 @@ def _compare_candidates(
 ) -> tuple[dict[str, Segmentation], dict[str, float | None], DataFrame]:
     """Every candidate's fit and silhouette, and the table that compares them."""
     configs = {label: KMeansConfig(FEATURE_SETS[s], k) for label, (s, k) in _CANDIDATES.items()}
-    fits = fit_kmeans(points, configs)
+    fits = segments.count_members(points, fit_kmeans(points, configs))
     scores = segments.silhouettes(points, fits)
     comparison = local_frame(
         points.folded.sparkSession,

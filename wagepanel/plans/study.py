@@ -26,8 +26,8 @@ from wagepanel.plans.training import (
     train_linear_models,
 )
 from wagepanel.sources.prepared import population, prepared_path
-from wagepanel.sources.storage import child, is_complete, output_folder, table_path, write_table
 from wagepanel.sources.waves import registered_waves, wave_name
+from wagepanel.storage import child, is_complete, output_folder, table_path, write_table
 
 __all__ = ["run_full_study"]
 

@@ -15,12 +15,14 @@ from wagepanel.codebook import (
     TEST_YEAR,
     TRAINING_YEAR,
 )
+from wagepanel.functions.expressions import look_up
 from wagepanel.operators import residuals
 from wagepanel.operators.forest import fit_forests
 from wagepanel.operators.frames import local_frame, report
 from wagepanel.operators.linear import LeastSquares, Penalty, cell_moments
 from wagepanel.operators.quantiles import overall_quantiles
 from wagepanel.operators.selection import (
+    CONTESTS,
     FAMILIES,
     FOREST_SHAPES,
     PENALTIES,
@@ -31,7 +33,7 @@ from wagepanel.operators.selection import (
 )
 from wagepanel.session import concurrently
 from wagepanel.sources.prepared import population
-from wagepanel.sources.storage import child, output_folder
+from wagepanel.storage import child, output_folder
 
 __all__ = [
     "train_linear_models",
@@ -81,10 +83,9 @@ def evaluate_out_of_time(
 
 def final_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit both winning configurations on the whole training year, save them and test them."""
-    linear, forest = (winner.config for winner in winners(spark, data_dir))
-    refitted, n_train = _fit_on_training_year(spark, data_dir, linear, forest)
-    models_dir = models_folder(spark, output_dir)
-    concurrently(spark, lambda winner: winner.save(spark, models_dir), refitted)
+    configs = {family: winner.config for family, winner in winners(spark, data_dir).items()}
+    refitted, n_train = _fit_on_training_year(spark, data_dir, **configs)
+    _save(spark, refitted, models_folder(spark, output_dir))
     return _test(spark, data_dir, refitted).select(
         "modelo", "config", *_sizes(F.lit(n_train)), *_ACCURACY
     )
@@ -95,9 +96,9 @@ def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     training = overall_quantiles(population(spark, data_dir, TRAINING_YEAR), SALARY, [50])
     constants = {"media": training.mean, "mediana": training.quantiles[50]}
     predictions = {name: F.lit(value).cast("double") for name, value in constants.items()}
-    own = F.coalesce(*(F.when(F.col("modelo") == name, p) for name, p in predictions.items()))
+    own = look_up("modelo", predictions).alias("prediction")
     accuracy = report(population(spark, data_dir, TEST_YEAR), residuals.accuracy_lines(predictions))
-    return accuracy.select("modelo", own.alias("prediction"), *_sizes(F.lit(training.n)), *_ACCURACY)
+    return accuracy.select("modelo", own, *_sizes(F.lit(training.n)), *_ACCURACY)
 
 
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +124,10 @@ def model_save_reload(
     """
     fitted, _ = _fit_on_training_year(spark, data_dir, _RIDGE, "rf_50_8")
     models_dir = models_folder(spark, output_dir)
-    concurrently(spark, lambda winner: winner.save(spark, models_dir), fitted)
-    models = {f"pred_{saved.family}": saved.model for saved in winners(spark, data_dir, models_dir)}
-    models["pred_forest_original"] = fitted[-1].model
+    _save(spark, fitted, models_dir)
+    loaded = winners(spark, data_dir, models_dir)
+    models = {f"pred_{family}": winner.model for family, winner in loaded.items()}
+    models["pred_forest_original"] = fitted["forest"].model
     rows = _test_records(spark, data_dir)
     for column, model in models.items():
         rows = model.predict(rows, column)
@@ -146,7 +148,7 @@ def penalised_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def lasso_path(
     spark: SparkSession, data_dir: str, strengths: Sequence[int] = (1, 10, 100, 1000)
 ) -> DataFrame:
-    """Which terms survive ever stronger lasso penalties, with the objective that each fit reaches."""
+    """Which terms survive ever stronger lasso penalties, and the objective that a fit reaches."""
     problem = LeastSquares.of(population(spark, data_dir, TRAINING_YEAR))
     terms = []
     for strength in strengths:
@@ -165,28 +167,27 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = population(spark, data_dir)
     cells = cell_moments(rows, by=[PERIOD])
-    prediction = n_train = F.lit(None)
+    predictions, n_train = {}, {}
     for number, period in enumerate(PERIODS):
         if earlier := [cell for cell in cells if cell[PERIOD] in PERIODS[:number]]:
-            problem, now = LeastSquares(earlier), F.col(PERIOD) == period
-            equation = problem.fit(PENALTIES[_RIDGE])
-            prediction = F.when(now, equation.prediction()).otherwise(prediction)
-            n_train = F.when(now, problem.n).otherwise(n_train)
+            problem = LeastSquares(earlier)
+            predictions[period] = problem.fit(PENALTIES[_RIDGE]).prediction()
+            n_train[period] = problem.n
     return (
-        rows.where(n_train.isNotNull())
-        .withColumn("prediction", prediction.cast("double"))
+        rows.where(F.col(PERIOD).isin(list(predictions)))
+        .withColumn("prediction", look_up(PERIOD, predictions).cast("double"))
         .groupBy(PERIOD)
         .agg(F.inline(residuals.accuracy_lines({_RIDGE: F.col("prediction")})))
-        .select(PERIOD, *_sizes(n_train), *_ACCURACY)
+        .select(PERIOD, *_sizes(look_up(PERIOD, n_train)), *_ACCURACY)
     )
 
 
-def winners(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> list[Winner]:
-    """The best linear model and the best forest: those saved in ``models_dir``, or new ones."""
+def winners(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> dict[str, Winner]:
+    """Each family's best model: the one saved in ``models_dir`` or, without it, a new one."""
     if models_dir is not None:
         return concurrently(spark, lambda family: Winner.load(spark, models_dir, family), FAMILIES)
     rows = population(spark, data_dir, TRAINING_YEAR)
-    return concurrently(spark, lambda hold: hold(rows).winner, [linear_contest, forest_contest])
+    return concurrently(spark, lambda family: CONTESTS[family](rows).winner, FAMILIES)
 
 
 def models_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -196,21 +197,27 @@ def models_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def _fit_on_training_year(
     spark: SparkSession, data_dir: str, linear: str, forest: str
-) -> tuple[list[Winner], int]:
+) -> tuple[dict[str, Winner], int]:
     """The two named configurations fitted on all training rows, and the number of these."""
     rows = population(spark, data_dir, TRAINING_YEAR)
     equation = LeastSquares.of(rows).fit(PENALTIES[linear])
     forests, n = fit_forests(rows, {forest: FOREST_SHAPES[forest]})
-    return [Winner("linear", linear, equation), Winner("forest", forest, forests[forest])], n
+    fitted = Winner("linear", linear, equation), Winner("forest", forest, forests[forest])
+    return {winner.family: winner for winner in fitted}, n
+
+
+def _save(spark: SparkSession, chosen: Mapping[str, Winner], models_dir: str) -> None:
+    concurrently(spark, lambda family: chosen[family].save(spark, models_dir), chosen)
 
 
 def _test_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return population(spark, data_dir, TEST_YEAR).select(*PERSON_KEY, SALARY, *PREDICTORS)
 
 
-def _test(spark: SparkSession, data_dir: str, chosen: Sequence[Winner]) -> DataFrame:
-    config = F.coalesce(*(F.when(F.col("modelo") == w.family, w.config) for w in chosen))
-    accuracy = residuals.evaluate(_test_records(spark, data_dir), {w.family: w.model for w in chosen})
+def _test(spark: SparkSession, data_dir: str, chosen: Mapping[str, Winner]) -> DataFrame:
+    config = look_up("modelo", {family: winner.config for family, winner in chosen.items()})
+    models = {family: winner.model for family, winner in chosen.items()}
+    accuracy = residuals.evaluate(_test_records(spark, data_dir), models)
     return accuracy.select("modelo", config.alias("config"), "n", *_ACCURACY)
 
 

@@ -1,13 +1,13 @@
 """The Spark session that the jobs are tuned for, and a way to run several actions in it at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
+Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 # Results do not depend on these settings. Memory, executors and the shuffle width are the
@@ -34,11 +34,14 @@ def build_session(
 
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order.
+) -> dict[Item, Result]:
+    """Run an independent Spark action for each item, side by side; return the results by item.
 
     The actions inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item)
+            for item in dict.fromkeys(items)
+        }
+        return {item: future.result() for item, future in running.items()}

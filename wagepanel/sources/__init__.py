@@ -1 +1 @@
-"""Readers and writers: person files, deliveries, lookup tables and stored output."""
+"""Readers and writers: person files, deliveries, lookup tables and prepared tables."""

@@ -23,8 +23,8 @@ from wagepanel.operators.frames import collect_small, pool
 from wagepanel.session import concurrently
 from wagepanel.sources import sav, xlsx
 from wagepanel.sources.lookups import registered_periods
-from wagepanel.sources.storage import require
 from wagepanel.sources.waves import load_wave, required_names, with_lineage
+from wagepanel.storage import require
 
 # RFC 4180: cells may hold separators, doubled quotes and line breaks.
 CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
@@ -62,21 +62,27 @@ class WaveFile:
 def load_wave_files(
     spark: SparkSession, files: Sequence[WaveFile], registry: DataFrame
 ) -> DataFrame:
-    """The typed rows of all the files, with lineage.
+    """The typed rows of all the files, with lineage; fails on a period that is not registered."""
+    periods = registered_periods(registry, (file.period for file in files))
+    return pool(
+        with_lineage(load_wave(raw, file.period, file.name), file.name, periods[file.period])
+        for file, raw in read_wave_files(spark, files).items()
+    )
 
-    Fails on an unsupported suffix, an unregistered period, an absent file or absent columns.
-    """
+
+def read_wave_files(spark: SparkSession, files: Sequence[WaveFile]) -> dict[WaveFile, DataFrame]:
+    """Each file's raw rows. Fails on an unsupported suffix, an absent file or absent columns."""
     unsupported = [file.name for file in files if file.suffix not in _READERS]
     if unsupported:
         raise UnsupportedFormatError(f"no reader for {unsupported}; known are {list(_READERS)}")
-    periods = registered_periods(registry, (file.period for file in files))
 
-    def load(file: WaveFile) -> DataFrame:
+    def read(file: WaveFile) -> DataFrame:
         require(spark, file.path)
-        rows = load_wave(_READERS[file.suffix](spark, file), file.period, file.name)
-        return with_lineage(rows, file.name, periods[file.period])
+        raw = _READERS[file.suffix](spark, file)
+        required_names(raw.columns, file.name)
+        return raw
 
-    return pool(concurrently(spark, load, files))
+    return concurrently(spark, read, files)
 
 
 def _read_csv(spark: SparkSession, file: WaveFile) -> DataFrame:

@@ -10,7 +10,7 @@ from wagepanel.errors import UnknownPeriodError
 from wagepanel.operators.equations import WageEquation
 from wagepanel.operators.frames import collect_small
 from wagepanel.operators.segments import Segmentation
-from wagepanel.sources.storage import read_table
+from wagepanel.storage import read_table
 
 
 def period_registry(spark: SparkSession, data_dir: str) -> DataFrame:

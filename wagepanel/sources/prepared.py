@@ -4,24 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagepanel.codebook import FIELDS, PERIOD, YEARS, periods_of
+from wagepanel.codebook import ANSWERS, LINEAGE, PERIOD, PERSON_KEY, YEARS, periods_of, schema_of
 from wagepanel.errors import MissingTableError
 from wagepanel.operators.frames import pool
 from wagepanel.operators.population import wage_earners
 from wagepanel.session import concurrently
-from wagepanel.sources.storage import child, exists, is_complete, table_path, write_table
 from wagepanel.sources.waves import loaded_waves
+from wagepanel.storage import child, exists, is_complete, table_path, write_table
 
-PREPARED_TYPES = {
-    PERIOD: "string",
-    **{field.name: "string" if field.kind == "code" else field.kind for field in FIELDS},
-    "antiguedad": "double",
-    "archivo_origen": "string",
-    "anio_archivo": "int",
-    "trimestre_calendario": "int",
-}
-PREPARED_COLUMNS = tuple(PREPARED_TYPES)
-PREPARED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PREPARED_TYPES.items())
+PREPARED_COLUMNS = (*PERSON_KEY, *ANSWERS, "antiguedad", *LINEAGE)
 
 
 def prepared_path(folder: str, year: int) -> str:
@@ -50,7 +41,7 @@ def replace_periods(spark: SparkSession, waves: Mapping[str, DataFrame], path: s
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
     """A prepared table. A filter on the period reads only that period's files."""
-    return spark.read.schema(PREPARED_SCHEMA).parquet(path).select(*PREPARED_COLUMNS)
+    return spark.read.schema(schema_of(PREPARED_COLUMNS)).parquet(path).select(*PREPARED_COLUMNS)
 
 
 def population(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:

@@ -18,7 +18,7 @@ from wagepanel.functions.cells import quoted, read_field
 from wagepanel.operators.frames import pool
 from wagepanel.session import concurrently
 from wagepanel.sources.lookups import period_registry, registered_periods
-from wagepanel.sources.storage import read_table
+from wagepanel.storage import read_table
 
 
 def wave_name(period: str) -> str:
@@ -87,7 +87,7 @@ def loaded_waves(
             raw = with_possible_salary(raw, origin)
         return load_wave(raw, period, origin)
 
-    return dict(zip(periods, concurrently(spark, load, periods)))
+    return concurrently(spark, load, periods)
 
 
 def loaded_rows(spark: SparkSession, data_dir: str, periods: Sequence[str] = PERIODS) -> DataFrame:

@@ -7,13 +7,14 @@ returns its table. Given the same ``output_dir`` again, either goes on where the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagepanel.codebook import ANSWERS, PERSON, PERSON_KEY
-from wagepanel.operators.frames import filter_parsed, local_frame
+from wagepanel.codebook import ANSWERS, PERSON, PERSON_KEY, schema_of
+from wagepanel.functions.expressions import none_null
+from wagepanel.operators.frames import filter_parsed
 from wagepanel.operators.population import RULES, harmonise, passes
 from wagepanel.sources import deliveries
-from wagepanel.sources.deliveries import LINE_KEY, LINES_SCHEMA
+from wagepanel.sources.deliveries import DESTINATION, LINE_KEY, LINES_SCHEMA
 from wagepanel.sources.prepared import PREPARED_COLUMNS
-from wagepanel.sources.storage import checkpointed, child, output_folder
+from wagepanel.storage import checkpointed, child, output_folder
 from wagepanel.streaming.jobs import LARGE_STATE, StreamJob, arriving_rows
 from wagepanel.streaming.tables import AppendTable, UpsertTable
 
@@ -42,22 +43,21 @@ def preparation_job(spark: SparkSession, data_dir: str, output_dir: str) -> Stre
     A line may be sent again at any time, so there is no watermark: the state keeps the two numbers
     that identify each line, and nothing else.
     """
+    columns = (*LINE_KEY, *PREPARED_COLUMNS)
 
     def prepare(lines: DataFrame) -> DataFrame:
         rows = harmonise(deliveries.parse_lines(lines, _catalogue(lines, data_dir)))
         kept = filter_parsed(rows, F.col("motivo").isNotNull() | passes(RULES))
-        return deliveries.with_destination(
-            kept.select(*LINE_KEY, *PREPARED_COLUMNS, "motivo", "line_text")
-        )
+        return deliveries.with_destination(kept.select(*columns, "motivo", "line_text"))
 
-    schema = prepare(local_frame(spark, [], LINES_SCHEMA)).schema
+    schema = f"{schema_of(columns)}, motivo string, line_text string, {DESTINATION} string"
     path = child(output_dir, "prepared_deliveries")
     return StreamJob(
         _arriving_lines(spark, data_dir).dropDuplicates(list(LINE_KEY)),
         "append",
-        AppendTable(spark, path, schema, [deliveries.DESTINATION]),
+        AppendTable(spark, path, schema, [DESTINATION]),
         child(output_dir, "checkpoints", "prepared_deliveries"),
-        # Parsing reads its input twice, and the stateful step before it must run only once.
+        # Parsing may read its input twice, and the stateful step before it must run only once.
         per_batch=lambda lines: prepare(checkpointed(lines)),
         settings=LARGE_STATE,
     )
@@ -69,14 +69,13 @@ def latest_records_job(spark: SparkSession, data_dir: str, output_dir: str) -> S
     Taking the newest of a person's rows is idempotent and ignores order, so the stream needs no
     state of its own.
     """
+    columns = (*PERSON_KEY, *ANSWERS, *LINE_KEY, "recibido")
 
     def identified_rows(lines: DataFrame) -> DataFrame:
         rows = deliveries.parse_lines(lines, _catalogue(lines, data_dir))
-        identified = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in PERSON))
-        return filter_parsed(rows.select(*PERSON_KEY, *ANSWERS, *LINE_KEY, "recibido"), identified)
+        return filter_parsed(rows.select(*columns), none_null(PERSON))
 
-    schema = identified_rows(local_frame(spark, [], LINES_SCHEMA)).schema
-    log = AppendTable(spark, child(output_dir, "latest_records"), schema)
+    log = AppendTable(spark, child(output_dir, "latest_records"), schema_of(columns))
     return StreamJob(
         _arriving_lines(spark, data_dir),
         "append",

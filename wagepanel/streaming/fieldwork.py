@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import ANSWERS, PERIODS, PERSON, SALARY
-from wagepanel.functions.arithmetic import utc_date, week_start
+from wagepanel.functions.expressions import utc_date, week_start
 from wagepanel.operators.population import (
     harmonise,
     wage_earners,
@@ -24,8 +24,8 @@ from wagepanel.operators.population import (
 from wagepanel.operators.residuals import SalaryModel, error_summary, score
 from wagepanel.operators.summaries import QUANTILE_RANK_ERROR, sketched_medians
 from wagepanel.sources.lookups import stored_equations
-from wagepanel.sources.storage import child, output_folder
 from wagepanel.sources.waves import load_wave, raw_wave, wave_name
+from wagepanel.storage import child, output_folder
 from wagepanel.streaming.jobs import LARGE_STATE, StreamJob, arriving_rows
 from wagepanel.streaming.tables import AppendTable, UpsertTable
 
@@ -68,9 +68,8 @@ def stream_error_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each stored equation's error per interview day, which shows when a model goes stale."""
-    models = stored_equations(spark, data_dir)
-    job = errors_job(interviews(spark, data_dir), models, output_folder(spark, output_dir, "stream"))
-    return job.catch_up()
+    loaded, models = interviews(spark, data_dir), stored_equations(spark, data_dir)
+    return errors_job(loaded, models, output_folder(spark, output_dir, "stream")).catch_up()
 
 
 def interviews(spark: SparkSession, data_dir: str, period: str = IN_THE_FIELD) -> DataFrame:
@@ -132,6 +131,7 @@ def _dated_earners(loaded: DataFrame) -> DataFrame:
 
 def _monitor(aggregate: DataFrame, key: Sequence[str], output_dir: str, name: str) -> StreamJob:
     """A job that upserts the groups which each batch changes into the table ``name``."""
-    log = AppendTable(aggregate.sparkSession, child(output_dir, name), aggregate.schema)
+    schema = aggregate.schema.toNullable().toDDL()
+    log = AppendTable(aggregate.sparkSession, child(output_dir, name), schema)
     checkpoint = child(output_dir, "checkpoints", name)
     return StreamJob(aggregate, "update", UpsertTable(log, key), checkpoint)

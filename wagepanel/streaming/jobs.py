@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wagepanel.sources.storage import child, require, table_path
+from wagepanel.storage import child, require, table_path
 from wagepanel.streaming.tables import AppendTable, UpsertTable
 
 MAX_FILES_PER_BATCH = 10_000

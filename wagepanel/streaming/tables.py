@@ -9,10 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wagepanel.operators.frames import latest_per_key, local_frame
-from wagepanel.sources.storage import child, complete_children, write_table
+from wagepanel.storage import child, complete_children, write_table
 
 _BATCH = "batch"
 
@@ -23,7 +22,7 @@ class AppendTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: str
     partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -41,12 +40,13 @@ class AppendTable:
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch``."""
-        schema = f"{self.schema.toNullable().toDDL()}, {_BATCH} bigint"
+        schema = f"{self.schema}, {_BATCH} bigint"
+        no_rows = local_frame(self.spark, [], schema)
         if not batch_ids:
-            return local_frame(self.spark, [], schema)
+            return no_rows
         folders = [child(self.path, f"{_BATCH}={batch_id}") for batch_id in batch_ids]
         stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return stored.select(*self.schema.names, _BATCH)
+        return stored.select(no_rows.columns)
 
 
 @dataclass(frozen=True)
