@@ -36,6 +36,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(map(plain, row.values())) for row in result.toArrow().to_pylist()]
 
 
+def records_of(table: pd.DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """Some columns of a local table as rows, with None for what is missing."""
+    cells = table[list(columns)].astype(object)
+    return list(cells.where(cells.notna(), None).itertuples(index=False, name=None))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns and rows that the SQL gives."""
     expected = run_sql(data_dir, sql)

@@ -35,6 +35,8 @@ HEADER = list(EARNER)
 # The columns that each wave stores as text; it stores the others as numbers.
 TEXT_COLUMNS = {"2025T3": HEADER[2:], "2025T4": CODES}
 
+_NOT_LOADED = {"fecha_entrevista": pa.timestamp("us", "UTC"), "observaciones": pa.string()}
+
 _SCHEMAS = {
     "wave_periods": {
         "periodo_archivo": pa.string(),
@@ -119,7 +121,7 @@ def wave_table(records: list[dict], text_columns=()) -> pa.Table:
         else:
             numbers = [math.nan if isinstance(cell, str) else cell for cell in cells]
             columns[name] = pa.array(numbers, pa.float64())
-    for name, kind in (("fecha_entrevista", pa.timestamp("us", "UTC")), ("observaciones", "string")):
+    for name, kind in _NOT_LOADED.items():
         columns[name] = pa.array([record[name] for record in records], kind)
     return pa.table(columns)
 

@@ -26,6 +26,7 @@ from wagepanel.streaming import deliveries, deliveries_sql, fieldwork, fieldwork
 SQL = {
     ingest.load_waves: ingest_sql.LOADED_WAVES,
     ingest.records_per_wave: ingest_sql.RECORDS_PER_WAVE,
+    ingest.harmonised_records: ingest_sql.HARMONISED_RECORDS,
     ingest.prepare_population: ingest_sql.PREPARED_POPULATION,
     ingest.replace_wave: ingest_sql.STORE_TOTALS,
     ingest.validate_delivery_files: ingest_sql.FILE_VERDICTS,

@@ -23,3 +23,7 @@ class UnsupportedFormatError(InputError):
 
 class NoTrainingRowsError(InputError):
     """A model is to be fitted on no rows at all."""
+
+
+class LostCheckpointError(InputError):
+    """A stream would start over into a table that already holds its rows."""

@@ -5,7 +5,7 @@ expression. A wave's whole projection is then a single ``selectExpr``. No expres
 bad input, with or without ANSI mode.
 """
 
-from pyspark.sql.types import DataType, IntegralType, NumericType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
 from wagepanel.codebook import Field
 
@@ -13,11 +13,14 @@ from wagepanel.codebook import Field
 # it also takes '12d', 'inf' and hexadecimal floats.
 _DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-# A code between optional Unicode white space, less the '.0' that spreadsheets append.
-_CODE = r"(?sU)^\s*+(.*?)(?:\.0|(?<!\s)|\z)\s*+\z"
+# Unicode's White_Space characters, which may pad a code, as a SQL literal.
+_WHITE_SPACE = (
+    r"'\u0009\u000A\u000B\u000C\u000D \u0085      "
+    r"           　'"
+)
 
 # What exporting tools write for an empty cell.
-_EMPTY_MARKERS = "('', 'nan', 'None')"
+_EMPTY_MARKERS = ("", "nan", "None")
 
 _INTEGER_BITS = {"int": 32, "bigint": 64}
 
@@ -40,20 +43,19 @@ def read_double(cell: str, stored: DataType) -> str:
 
 def read_integer(cell: str, stored: DataType, target: str) -> str:
     """The cell cut toward zero as an ``int`` or ``bigint``; null if it does not fit."""
-    if isinstance(stored, IntegralType):
+    bound = 2 ** (_INTEGER_BITS[target] - 1)
+    if isinstance(stored, IntegralType | DecimalType):
         return f"try_cast({cell} AS {target})"
     if isinstance(stored, NumericType):
         # NaN sorts above every number, so the bound keeps it from the costly failing cast.
-        bound = 2 ** (_INTEGER_BITS[target] - 1)
-        return f"CASE WHEN {cell} < {bound} THEN try_cast({cell} AS {target}) END"
+        return f"CASE WHEN {cell} < {bound}D THEN try_cast({cell} AS {target}) END"
     text = f"CAST({cell} AS STRING)"
     as_double = f"try_cast({text} AS DOUBLE)"
-    as_decimal = f"try_cast({text} AS DECIMAL(38, 19))"
-    return _if_decimal(
-        text,
-        f"if(abs({as_double}) < {_EXACT_IN_DOUBLE},"
-        f" try_cast({as_double} AS {target}), try_cast({as_decimal} AS {target}))",
-    )
+    whole = f"try_cast({as_double} AS {target})"
+    if bound > _EXACT_IN_DOUBLE:
+        every_digit = f"try_cast(try_cast({text} AS DECIMAL(38, 19)) AS {target})"
+        whole = f"if(abs({as_double}) < {_EXACT_IN_DOUBLE}, {whole}, {every_digit})"
+    return _if_decimal(text, whole)
 
 
 def read_code(cell: str, stored: DataType) -> str:
@@ -67,10 +69,12 @@ def read_code(cell: str, stored: DataType) -> str:
             f" THEN CAST(try_cast({cell} AS BIGINT) AS STRING)"
             f" WHEN NOT isnan({cell}) THEN {text} END"
         )
-    code = f"regexp_extract({text}, r'{_CODE}', 1)"
+    code = f"btrim({text}, {_WHITE_SPACE})"
+    empty = ", ".join(f"'{marker}', '{marker}.0'" for marker in _EMPTY_MARKERS)
     return (
-        f"CASE WHEN octet_length({text}) = 1 AND {text} > ' ' THEN {text}"
-        f" WHEN {code} NOT IN {_EMPTY_MARKERS} THEN {code} END"
+        f"CASE WHEN {code} IN ({empty}) THEN NULL"
+        f" WHEN endswith({code}, '.0') THEN substring({code}, 1, length({code}) - 2)"
+        f" ELSE {code} END"
     )
 
 

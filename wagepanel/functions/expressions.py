@@ -30,10 +30,12 @@ def hashed_uniform(columns: Sequence[str], seed: int) -> Column:
     return (bits + 0.5) / 2.0**_MANTISSA_BITS
 
 
-def look_up(column: str, values: Mapping[str, Column | str | int]) -> Column:
-    """The entry of ``values`` that the column names; null if there is none."""
+def look_up(
+    column: str, values: Mapping[str, Column | str | int], default: str | int | None = None
+) -> Column:
+    """The entry of a few ``values`` that the column names, or ``default`` if there is none."""
     matches = (F.when(F.col(column) == name, value) for name, value in values.items())
-    return F.coalesce(*matches, F.lit(None))
+    return F.coalesce(*matches, F.lit(default))
 
 
 def none_null(columns: Sequence[str]) -> Column:

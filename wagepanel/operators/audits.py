@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from wagepanel.codebook import CODE_PREDICTORS, PERIOD
+from wagepanel.codebook import CODE_PREDICTORS, FIELDS, PERIOD
 from wagepanel.functions.cells import quoted, read_double
 from wagepanel.functions.expressions import percent
 from wagepanel.operators.frames import report
@@ -56,6 +56,35 @@ def nonresponse_lines(asked_if: Mapping[str, Sequence[Rule]] = ASKED_IF) -> Colu
     return F.array(*map(line, asked_if))
 
 
+def column_profile(raw: DataFrame) -> DataFrame:
+    """Each column of a raw wave: its place, its type, the name it is loaded as, and its fill."""
+    loaded_as = {field.raw: field.name for field in FIELDS}
+    lines = (
+        F.struct(
+            F.lit(column.name.lower()).alias("columna"),
+            F.lit(place).alias("posicion"),
+            F.lit(column.dataType.simpleString()).alias("tipo"),
+            F.lit(loaded_as.get(column.name.lower())).cast("string").alias("cargada_como"),
+            F.count("*").alias("n_filas"),
+            F.count(quoted(column.name)).alias("n_con_valor"),
+        )
+        for place, column in enumerate(raw.schema, start=1)
+    )
+    return report(raw, F.array(*lines))
+
+
+def with_layout_changes(profiles: DataFrame) -> DataFrame:
+    """Add to the profiles of several waves how many have each column, and whether they agree."""
+    waves = Window.partitionBy("columna")
+    return profiles.withColumns(
+        {
+            "n_periodos": F.count("*").over(waves).cast("int"),
+            "cambia_posicion": F.min("posicion").over(waves) < F.max("posicion").over(waves),
+            "cambia_tipo": F.min("tipo").over(waves) < F.max("tipo").over(waves),
+        }
+    )
+
+
 def coercion_outcomes(raw: DataFrame, columns: Mapping[str, StructField]) -> DataFrame:
     """Per named raw column: cells that are null, unreadable, infinite or finite, and the range."""
     cells, lines = [], []

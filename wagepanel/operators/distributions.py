@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagepanel.operators.frames import local_frame, pool
-from wagepanel.operators.quantiles import running_totals
+from wagepanel.operators.quantiles import Ranking
 
 # Values are pooled in cells of 1/200 bandwidth and kernels are cut off at nine bandwidths. Together
 # that moves a density by under 0.03% of the curve's peak.
@@ -121,7 +121,8 @@ def drift(
         F.sum(share_gap("")) / 2
     )
     found = (
-        running_totals(counts, ["variable"], "number", [first, second])
+        Ranking(counts, ["variable"], "number")
+        .running_totals([first, second])
         .groupBy("variable")
         .agg(
             *(F.sum(name).alias(name) for name in samples),

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS
 from wagepanel.operators.frames import collect_small, local_frame
 from wagepanel.storage import write_table
 
@@ -24,23 +23,16 @@ def indicator_term(column: str, code: str) -> str:
 class WageEquation:
     """Coefficients by term: the intercept, a numeric predictor or an indicator.
 
-    The terms carry the category encoding with them. A code without a term adds nothing, and
-    neither does a term that names no predictor.
+    The terms carry the category encoding with them: a code without a term adds nothing.
     """
 
     coefficients: Mapping[str, float]
 
     def prediction(self) -> Column:
         """The predicted salary as a plain expression, which needs no join and no model runtime."""
-        total = F.lit(self.coefficients.get(INTERCEPT, 0.0))
-        for name in NUMERIC_PREDICTORS:
-            if name in self.coefficients:
-                total += F.col(name) * self.coefficients[name]
-        for term, coefficient in self.coefficients.items():
-            name, separator, code = term.partition("=")
-            if separator and name in CODE_PREDICTORS:
-                total += F.when(F.col(name) == code, coefficient).otherwise(0.0)
-        return total
+        # A fixed order of summation keeps the last digit the same after saving and loading.
+        terms = sorted(self.coefficients, key=lambda term: (term != INTERCEPT, "=" in term, term))
+        return sum((self.coefficients[term] * _value(term) for term in terms), F.lit(0.0))
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """``rows``, batch or stream, with the predicted salary in ``column``."""
@@ -54,3 +46,10 @@ class WageEquation:
     def load(cls, spark: SparkSession, path: str) -> "WageEquation":
         """The equation that ``save`` stored at ``path``."""
         return cls(dict(collect_small(spark.read.schema(_SCHEMA).parquet(path), path)))
+
+
+def _value(term: str) -> Column:
+    if term == INTERCEPT:
+        return F.lit(1.0)
+    column, is_indicator, code = term.partition("=")
+    return F.col(column).eqNullSafe(code).cast("double") if is_indicator else F.col(column)

@@ -8,11 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagepanel.codebook import UNKNOWN
-from wagepanel.functions.expressions import has_spread
+from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS, UNKNOWN
+from wagepanel.functions.expressions import has_spread, look_up
 from wagepanel.operators.frames import COPIES, collect_small, fold_copies, pool, position
 
 
+@dataclass(frozen=True)
+class Predictors:
+    """The columns that a model learns from: finite numbers, and codes with few levels."""
+
+    numeric: tuple[str, ...]
+    codes: tuple[str, ...]
+
+
+ALL_PREDICTORS = Predictors(NUMERIC_PREDICTORS, CODE_PREDICTORS)
+
+
 @dataclass(frozen=True)
 class Scale:
     """A column's mean and sample standard deviation; the latter is 0 if it has no spread."""
@@ -66,9 +77,8 @@ class Encoding:
 
     def index(self, name: str) -> Column:
         """The number of a row's code. All unseen codes share the number after the last level."""
-        levels = self.levels[name]
-        matches = (F.when(F.col(name) == level, number) for number, level in enumerate(levels))
-        return F.coalesce(*matches, F.lit(len(levels)))
+        numbers = {level: number for number, level in enumerate(self.levels[name])}
+        return look_up(name, numbers, default=len(numbers))
 
     def indicators(self) -> list[Column]:
         """One 0/1 column per level of each code column; an unseen code sets none."""
@@ -114,11 +124,8 @@ def index_table(samples: Mapping[str, DataFrame], columns: Sequence[str]) -> Dat
     return counts.select("variable", "codigo", index.alias("indice"), *samples)
 
 
-def with_labels(rows: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_etiqueta`` for each code column; a code without a label is unknown."""
-    for name in columns:
-        own = labels.where(F.col("campo") == name).select("codigo", "etiqueta")
-        rows = rows.join(own, F.col(name) == F.col("codigo"), "left").select(
-            *rows.columns, F.coalesce("etiqueta", F.lit(UNKNOWN)).alias(f"{name}_etiqueta")
-        )
-    return rows
+def with_labels(rows: DataFrame, labels: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Add ``<column>_etiqueta`` for each labelled column; a code without a label is unknown."""
+    return rows.withColumns(
+        {f"{name}_etiqueta": look_up(name, own, default=UNKNOWN) for name, own in labels.items()}
+    )

@@ -6,7 +6,7 @@ aggregated into one weighted cell beforehand. The codebook allows under five mil
 many passes of tree growing cost the same for any number of rows, and every row still counts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,10 +15,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS, PREDICTORS, SALARY, SEED
+from wagepanel.codebook import SALARY, SEED
 from wagepanel.errors import NoTrainingRowsError
-from wagepanel.operators.frames import in_fixed_layout
+from wagepanel.operators.features import ALL_PREDICTORS, Predictors
+from wagepanel.operators.frames import COPIES
 from wagepanel.operators.quantiles import equal_frequency_edges
+from wagepanel.operators.units import WEIGHT, balanced_partitions, weighted_units
 from wagepanel.session import concurrently
 from wagepanel.storage import checkpointed
 
@@ -31,8 +33,10 @@ _BOOTSTRAP_UNITS = 10_000
 # Each partition ships statistics for every node, which costs as much as this many cells do.
 _PARTITION_OVERHEAD = 2_000
 
-_BINNED = [f"{name}_bin" for name in NUMERIC_PREDICTORS]
-_CELL = [*CODE_PREDICTORS, *_BINNED]
+# Beyond these decimals a mean salary depends on the order of summation, and so would the choice
+# between two equally good splits.
+_SALARY_DECIMALS = 6
+
 _PREDICTION = "forest_prediction"
 
 
@@ -65,23 +69,28 @@ class Forest:
 
 
 def fit_forests(
-    rows: DataFrame, shapes: Mapping[str, ForestShape], seed: int = SEED
+    rows: DataFrame,
+    shapes: Mapping[str, ForestShape],
+    predictors: Predictors = ALL_PREDICTORS,
+    seed: int = SEED,
 ) -> tuple[dict[str, Forest], int]:
     """One forest per shape, grown side by side on cells encoded once, and the number of rows."""
-    rows = rows.select(SALARY, *PREDICTORS)
-    binning = _binning(rows)
-    cells = checkpointed(_cells(binning.transform(rows)))
-    n_cells, n = cells.agg(F.count("*"), F.sum("n")).first()
+    rows = rows.select(SALARY, *predictors.numeric, *predictors.codes)
+    bins = [f"{name}_bin" for name in predictors.numeric]
+    binning = _binning(rows, predictors.numeric, bins)
+    cells = checkpointed(_cells(binning.transform(rows), predictors.codes, bins))
+    n_cells, n = cells.agg(F.count("*"), F.sum(COPIES)).first()
     if not n:
         raise NoTrainingRowsError("there are no rows to grow a forest on")
-    encoder = _encoder().fit(cells)
-    units = in_fixed_layout(_units(cells, n), [*_CELL, "part"], n_cells, _PARTITION_OVERHEAD)
-    encoded = checkpointed(encoder.transform(units).select("features", SALARY, "weight"))
+    encoder = _encoder(predictors.codes, bins).fit(cells)
+    partitions = balanced_partitions(n_cells, _PARTITION_OVERHEAD)
+    units = weighted_units(cells, [*predictors.codes, *bins], n / _BOOTSTRAP_UNITS, partitions)
+    encoded = checkpointed(encoder.transform(units).select("features", SALARY, WEIGHT))
 
     def grow(name: str) -> Forest:
         trees = RandomForestRegressor(
             labelCol=SALARY,
-            weightCol="weight",
+            weightCol=WEIGHT,
             predictionCol=_PREDICTION,
             numTrees=shapes[name].num_trees,
             maxDepth=shapes[name].max_depth,
@@ -91,51 +100,44 @@ def fit_forests(
             checkpointInterval=-1,
             maxMemoryInMB=512,
         ).fit(encoded)
-        return Forest(PipelineModel([binning, *encoder.stages, trees]))
+        return Forest(PipelineModel([*binning.stages, *encoder.stages, trees]))
 
     return concurrently(rows.sparkSession, grow, shapes), n
 
 
-def _binning(rows: DataFrame) -> Bucketizer:
+def _binning(rows: DataFrame, columns: Sequence[str], bins: list[str]) -> PipelineModel:
     """Bins of about equal size. Their edges are exact, so they are the same in every run."""
-    edges = equal_frequency_edges(rows, NUMERIC_PREDICTORS, BINS)
+    if not columns:
+        return PipelineModel([])
+    edges = equal_frequency_edges(rows, columns, BINS)
     # A Bucketizer insists on an inner edge, even for a constant column.
-    splits = [[-float("inf"), *(edges[name] or [0.0]), float("inf")] for name in edges]
-    return Bucketizer(splitsArray=splits, inputCols=list(edges), outputCols=_BINNED)
+    splits = [[-float("inf"), *(edges[name] or [0.0]), float("inf")] for name in columns]
+    return PipelineModel([Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=bins)])
 
 
-def _cells(binned: DataFrame) -> DataFrame:
-    """The row count ``n`` and mean salary of each combination of codes and bins."""
+def _cells(binned: DataFrame, codes: Sequence[str], bins: Sequence[str]) -> DataFrame:
+    """The number of rows and the mean salary of each combination of codes and bins."""
     # Without the Bucketizer's metadata the trees take a bin number as ordered, not as a category.
-    ordered = (F.col(name).alias(name, metadata={"ml_attr": {}}) for name in _BINNED)
+    ordered = (F.col(name).alias(name, metadata={"ml_attr": {}}) for name in bins)
+    mean = F.round(F.avg(SALARY), _SALARY_DECIMALS)
+    within_range = F.least(F.greatest(mean, F.min(SALARY)), F.max(SALARY))
     return (
-        binned.groupBy(*_CELL)
-        .agg(F.count("*").alias("n"), F.avg(SALARY).alias(SALARY))
-        .select(*CODE_PREDICTORS, *ordered, "n", SALARY)
+        binned.groupBy(*codes, *bins)
+        .agg(F.count("*").alias(COPIES), within_range.alias(SALARY))
+        .select(*codes, *ordered, COPIES, SALARY)
     )
 
 
-def _units(cells: DataFrame, n: int) -> DataFrame:
-    """What the bootstrap draws: each cell in one or more parts that share its ``weight``."""
-    parts = F.least(F.ceil(F.col("n") * (_BOOTSTRAP_UNITS / n)), "n")
-    weighted = cells.withColumn("weight", F.col("n") / parts)
-    return weighted.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-
-
-def _encoder() -> Pipeline:
+def _encoder(codes: Sequence[str], bins: Sequence[str]) -> Pipeline:
     """The bin numbers, followed by one indicator for each training code."""
-    indexes = [f"{name}_index" for name in CODE_PREDICTORS]
-    blocks = [f"{name}_indicators" for name in CODE_PREDICTORS]
+    indexes = [f"{name}_index" for name in codes]
+    blocks = [f"{name}_indicators" for name in codes]
     indexer = StringIndexer(
-        inputCols=list(CODE_PREDICTORS),
+        inputCols=list(codes),
         outputCols=indexes,
         stringOrderType="alphabetAsc",
         handleInvalid="keep",
     )
-    return Pipeline(
-        stages=[
-            indexer,
-            OneHotEncoder(inputCols=indexes, outputCols=blocks),
-            VectorAssembler(inputCols=[*_BINNED, *blocks], outputCol="features"),
-        ]
-    )
+    stages = [indexer, OneHotEncoder(inputCols=indexes, outputCols=blocks)] if codes else []
+    assembler = VectorAssembler(inputCols=[*bins, *blocks], outputCol="features")
+    return Pipeline(stages=[*stages, assembler])

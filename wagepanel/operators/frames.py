@@ -1,6 +1,5 @@
 """Moving between DataFrames and small local values, and reshaping DataFrames."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -18,8 +17,6 @@ MAX_LOCAL_ROWS = 100_000
 # The column that says how many identical rows were folded into one.
 COPIES = "n_copias"
 
-_MAX_ROWS_PER_PARTITION = 2_000_000
-
 
 def pool(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matching their columns by name and never by position."""
@@ -31,17 +28,6 @@ def fold_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
 
 
-def in_fixed_layout(rows: DataFrame, key: Sequence[str], count: int, overhead: int) -> DataFrame:
-    """About ``count`` rows with a unique ``key``, partitioned and ordered by their content alone.
-
-    Spark ML draws random numbers by a row's place in its partition. In this layout the same rows
-    and seed give the same model on any cluster. The number of partitions balances their size
-    against the ``overhead``, in rows, that each adds to a pass.
-    """
-    partitions = math.ceil(max(math.sqrt(count / overhead), count / _MAX_ROWS_PER_PARTITION))
-    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
-
-
 def collect_small(rows: DataFrame, what: str) -> list[Row]:
     """All rows of a frame that must not grow with the data; fails if it does."""
     found = rows.limit(MAX_LOCAL_ROWS + 1).collect()

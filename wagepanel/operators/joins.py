@@ -37,6 +37,15 @@ def is_hot() -> Column:
     return F.col("n_filas") > ROWS_PER_SLICE
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once, and marked for broadcast if they are measured to be small enough.
+
+    Adaptive execution would find that out only after it had shuffled the join's other side.
+    """
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows
+
+
 def join_facts(
     rows: DataFrame,
     facts: DataFrame,
@@ -53,7 +62,7 @@ def join_facts(
     ``how`` is "inner", "left", "left_semi" or "left_anti", and null matches null.
     """
     facts = checkpointed(facts)
-    if _size_in_bytes(facts) <= _broadcast_threshold(facts.sparkSession):
+    if _fits_broadcast(facts):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
     sizes = facts if counted else key_sizes(rows, keys)
     return _salted_join(rows, facts, keys, how, sizes)
@@ -86,6 +95,11 @@ def _salted_join(
     return join_null_safe(spread, copied, [*keys, "slice"], how).drop("slice")
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = _broadcast_threshold(rows.sparkSession)
+    return limit >= 0 and _size_in_bytes(rows) <= limit
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """The uncompressed size of all rows: a word per row and cell, plus the text of longer cells."""
     lengths = (

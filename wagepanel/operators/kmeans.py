@@ -4,7 +4,7 @@ Each feature set is folded into weighted distinct points and standardised once,
 counts share the result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -13,15 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import SEED
-from wagepanel.operators.frames import COPIES, in_fixed_layout
-from wagepanel.operators.segments import Points, Segmentation
+from wagepanel.operators.frames import COPIES
+from wagepanel.operators.segments import Point, Points, Segmentation, assign, count_members, lloyd
+from wagepanel.operators.units import WEIGHT, balanced_partitions, weighted_units
 from wagepanel.session import concurrently
 from wagepanel.storage import checkpointed
 
-# A fit launches one task per partition in each of some twenty passes. A task's fixed cost is that
-# of about this many points.
+MAX_ITERATIONS = 20
+
+# Starting centres are drawn from the points. One that holds over 1/100,000 of the rows takes part
+# in that draw several times.
+_STARTING_UNITS = 100_000
+
+# A fit launches one task per partition in each of its passes. A task's fixed cost is that of about
+# this many points.
 _PARTITION_OVERHEAD = 20_000
 
+# A point within this squared distance of a centre differs from it only by floating-point error.
+_SAME_POINT = 1e-18
+
 
 @dataclass(frozen=True)
 class KMeansConfig:
@@ -34,10 +44,9 @@ class KMeansConfig:
 def fit_kmeans(
     points: Points, configs: Mapping[str, KMeansConfig], seed: int = SEED
 ) -> dict[str, Segmentation]:
-    """Cluster the points under each configuration.
+    """Cluster the points under each configuration, and count the members of each cluster.
 
-    Clusters are numbered from 0 in ascending order of their centres. Fewer than k distinct points
-    give fewer centres.
+    No cluster is empty, so there are fewer than k only for lack of distinct points.
     """
     if not points.count:
         return {name: Segmentation(config.features, {}) for name, config in configs.items()}
@@ -47,14 +56,15 @@ def fit_kmeans(
 
     def fit(name: str) -> Segmentation:
         features, k = configs[name].features, configs[name].k
-        model = KMeans(k=k, seed=seed, weightCol=COPIES).fit(vectors[features])
-        centres = sorted(
+        kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol=WEIGHT)
+        centres = (
             tuple(points.scales[feature].restore(z) for feature, z in zip(features, centre))
-            for centre in model.clusterCenters()
+            for centre in kmeans.fit(vectors[features]).clusterCenters()
         )
-        return Segmentation(features, dict(enumerate(centres)))
+        return _numbered(features, centres)
 
-    return concurrently(spark, fit, configs)
+    fits = count_members(points, concurrently(spark, fit, configs))
+    return {name: _with_all_clusters(points, fits[name], configs[name].k) for name in configs}
 
 
 def _vectors(points: Points, features: Sequence[str]) -> DataFrame:
@@ -62,6 +72,31 @@ def _vectors(points: Points, features: Sequence[str]) -> DataFrame:
     folded = points.folded
     if len(features) < len(points.scales):
         folded = folded.groupBy(*features).agg(F.sum(COPIES).alias(COPIES))
+    partitions = balanced_partitions(points.count, _PARTITION_OVERHEAD)
+    units = weighted_units(folded, features, points.n / _STARTING_UNITS, partitions)
     scores = F.array(*(points.scales[name].standardise(name) for name in features))
-    laid_out = in_fixed_layout(folded, features, points.count, _PARTITION_OVERHEAD)
-    return checkpointed(laid_out.select(array_to_vector(scores).alias("features"), COPIES))
+    return checkpointed(units.select(array_to_vector(scores).alias("features"), WEIGHT))
+
+
+def _with_all_clusters(points: Points, fit: Segmentation, k: int) -> Segmentation:
+    """Start further clusters at the remotest points until k have members or all points are centres.
+
+    Spark ML returns too few clusters when a handful of outliers attract all of its draws.
+    """
+    for _ in range(k):
+        if len(fit.members) == k:
+            break
+        assigned = assign(points.folded, {"fit": fit}, points.scales)
+        remotest = assigned.orderBy(F.desc("squared_distance"), *fit.features).first()
+        centres = [fit.centres[segment] for segment in fit.members]
+        if remotest.squared_distance > _SAME_POINT:
+            centres.append(tuple(remotest[name] for name in fit.features))
+        elif len(centres) == len(fit.centres):
+            break
+        fit = lloyd(points, {"fit": _numbered(fit.features, centres)}, MAX_ITERATIONS)["fit"]
+    return fit
+
+
+def _numbered(features: tuple[str, ...], centres: Iterable[Point]) -> Segmentation:
+    """The centres numbered from 0 in ascending order."""
+    return Segmentation(features, dict(enumerate(sorted(centres))))

@@ -15,9 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wagepanel.codebook import CODE_PREDICTORS, MEASURES, NUMERIC_PREDICTORS
+from wagepanel.codebook import SALARY
 from wagepanel.errors import NoTrainingRowsError
 from wagepanel.operators.equations import INTERCEPT, WageEquation, indicator_term
+from wagepanel.operators.features import ALL_PREDICTORS, Predictors
 from wagepanel.operators.frames import collect_small
 
 _MAX_STEPS = 200_000
@@ -32,14 +33,17 @@ class Penalty:
     elastic_net_param: float
 
 
-def cell_moments(rows: DataFrame, by: Sequence[str] = ()) -> list[Row]:
-    """Count, range, means and covariances of the measures per combination of codes and ``by``."""
+def cell_moments(
+    rows: DataFrame, predictors: Predictors = ALL_PREDICTORS, by: Sequence[str] = ()
+) -> list[Row]:
+    """Count, range, means and covariances of the numbers per combination of codes and ``by``."""
+    measures = (SALARY, *predictors.numeric)
 
     def of_each(function: str) -> str:
-        return "array(" + ", ".join(f"{function}({name})" for name in MEASURES) + ")"
+        return "array(" + ", ".join(f"{function}({name})" for name in measures) + ")"
 
-    pairs = ", ".join(f"covar_pop({min(x, y)}, {max(x, y)})" for x in MEASURES for y in MEASURES)
-    groups = [*by, *CODE_PREDICTORS]
+    pairs = ", ".join(f"covar_pop({min(x, y)}, {max(x, y)})" for x in measures for y in measures)
+    groups = [*by, *predictors.codes]
     cells = rows.groupBy(*groups).agg(
         F.count("*").alias("n"),
         F.expr(of_each("min")).alias("lows"),
@@ -47,7 +51,7 @@ def cell_moments(rows: DataFrame, by: Sequence[str] = ()) -> list[Row]:
         F.expr(of_each("avg")).alias("means"),
         F.expr(f"array({pairs})").alias("covariances"),
     )
-    return sorted(collect_small(cells, "the table of code combinations"))
+    return sorted(collect_small(cells.where("n > 0"), "the table of code combinations"))
 
 
 class LeastSquares:
@@ -56,11 +60,11 @@ class LeastSquares:
     The features are the numeric predictors and one indicator for each code that occurs.
     """
 
-    def __init__(self, cells: Sequence[Row]):
+    def __init__(self, cells: Sequence[Row], predictors: Predictors = ALL_PREDICTORS):
         if not cells:
             raise NoTrainingRowsError("there are no rows to fit a linear model on")
-        levels = [(name, code) for name in CODE_PREDICTORS for code in _codes(cells, name)]
-        self.terms = [*NUMERIC_PREDICTORS, *(indicator_term(*level) for level in levels)]
+        levels = [(name, code) for name in predictors.codes for code in _codes(cells, name)]
+        self.terms = [*predictors.numeric, *(indicator_term(*level) for level in levels)]
         self.n = sum(cell.n for cell in cells)
 
         # The columns are salary, then the features. An indicator is constant within a cell, so by
@@ -74,7 +78,7 @@ class LeastSquares:
         means = shares @ per_cell("means")
         offsets = per_cell("means") - means
         covariance = (offsets.T * shares) @ offsets
-        width = len(MEASURES)
+        width = 1 + len(predictors.numeric)
         within = shares @ np.array([cell.covariances for cell in cells])
         covariance[:width, :width] += within.reshape(width, width)
 
@@ -85,9 +89,9 @@ class LeastSquares:
         self._deviations = np.sqrt(np.diag(self._covariance))
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "LeastSquares":
+    def of(cls, rows: DataFrame, predictors: Predictors = ALL_PREDICTORS) -> "LeastSquares":
         """The regression over all of ``rows``."""
-        return cls(cell_moments(rows))
+        return cls(cell_moments(rows, predictors), predictors)
 
     @property
     def mean_salary(self) -> float:
@@ -102,7 +106,8 @@ class LeastSquares:
         if salary_deviation and len(free):
             columns = np.concatenate([[0], free + 1])
             deviations = self._deviations[columns]
-            correlation = self._covariance[np.ix_(columns, columns)] / deviations / deviations[:, None]
+            covariance = self._covariance[np.ix_(columns, columns)]
+            correlation = covariance / deviations / deviations[:, None]
             strength = penalty.reg_param / salary_deviation
             lasso = strength * penalty.elastic_net_param
             curvature = correlation[1:, 1:] + (strength - lasso) * np.eye(len(free))

@@ -16,7 +16,7 @@ from wagepanel.functions.expressions import none_null, percent
 from wagepanel.operators.frames import pool
 from wagepanel.operators.joins import is_hot, join_facts
 from wagepanel.operators.population import EARNS_A_WAGE, IN_WORK, passes
-from wagepanel.operators.quantiles import exact_quantiles, value_counts
+from wagepanel.operators.quantiles import Ranking
 
 # One bit per labour state, so that the states of a person's rows combine by bitwise or.
 _STATE_BITS = {"asalariado": 1, "otro_ocupado": 2, "no_ocupado": 4}
@@ -91,12 +91,11 @@ def salary_changes(earners: DataFrame, periods: Sequence[str]) -> DataFrame:
         "n_baja": F.count_if(later < earlier),
         "cambio": F.sum(later - earlier),
     }
-    counts = value_counts(steps, pair, "razon", *(term.alias(name) for name, term in sums.items()))
+    ranking = Ranking.of(steps, pair, "razon", *(term.alias(name) for name, term in sums.items()))
     percents = {"razon_p25": 25, "razon_mediana": 50, "razon_p75": 75}
+    table = ranking.quantiles(percents, totals={name: F.col(name) for name in sums})
     mean_change = (F.col("cambio") / F.col("n")).alias("cambio_medio")
-    return exact_quantiles(
-        counts, pair, "razon", percents, {name: F.col(name) for name in sums}
-    ).select(*pair, "n", "n_sube", "n_igual", "n_baja", mean_change, *percents)
+    return table.select(*pair, "n", "n_sube", "n_igual", "n_baja", mean_change, *percents)
 
 
 def distinct_units(

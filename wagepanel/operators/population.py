@@ -33,7 +33,11 @@ RULES = (
     Rule("salario_valido_positivo", "salario_mensual > 0 AND salario_mensual < double('inf')"),
     Rule("edad_valida", "edad >= 15 AND edad < double('inf')"),
     Rule("antiguedad_anios_no_negativa", "antiguedad_anios_raw >= 0"),
-    Rule("antiguedad_meses_valido", "array_contains(sequence(0, 11), antiguedad_meses_raw)"),
+    Rule(
+        "antiguedad_meses_valido",
+        "antiguedad_meses_raw >= 0 AND antiguedad_meses_raw <= 11"
+        " AND antiguedad_meses_raw = rint(antiguedad_meses_raw)",
+    ),
     Rule("antiguedad_menor_igual_edad", "antiguedad <= edad"),
     Rule("horas_semanales_validas", "horas_semanales > 0 AND horas_semanales <= 168"),
 )

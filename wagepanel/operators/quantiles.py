@@ -6,7 +6,7 @@ salaries. The counts are cut into ordered slices of even size, and a prefix sum
 totals tells each slice its offset, so that all slices can be ranked in parallel.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wagepanel.operators.joins import join_null_safe
+from wagepanel.operators.joins import broadcast_if_small, join_null_safe
 from wagepanel.storage import checkpointed
 
 # Sums of fractional weights that agree to this relative precision count as equal, so that an
@@ -31,7 +31,7 @@ class Overall(NamedTuple):
     quantiles: Mapping[int, float | None]
 
 
-def sketched_quantiles(value: str, percents: Sequence[int], rank_error: float) -> Column:
+def sketched_quantiles(value: str, percents: Iterable[int], rank_error: float) -> Column:
     """Aggregate: an array of values of the group, each within ``rank_error * n`` of its rank."""
     shares = [percent / 100 for percent in percents]
     return F.percentile_approx(value, shares, int(2 / rank_error))
@@ -42,68 +42,114 @@ def value_counts(rows: DataFrame, groups: Sequence[str], value: str, *sums: Colu
     return rows.groupBy(*groups, value).agg(F.count("*").alias("n"), *sums)
 
 
-def exact_quantiles(
-    counts: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    percents: Mapping[str, int],
-    totals: Mapping[str, Column] | None = None,
-    weight: str = "n",
-) -> DataFrame:
-    """Per group, the least value with at least each percentage of the weight at or below it.
-
-    With row counts as weights that is the value at rank ``ceil(p * n / 100)``. ``counts`` are
-    ``value_counts`` without null values. The result has one row per group: the summed ``weight``,
-    the sum of each expression of ``totals``, and one column for each entry of ``percents``.
-    Only the few slices in which a quantile falls are sorted.
+class Ranking:
+    """The ``value_counts`` of some groups, computed once and laid out in ordered slices.
+
+    ``counts`` holds them with the number of their ``slice``. Spark samples the slices' bounds, so
+    a checkpoint pins these down before several steps rely on them.
     """
-    summed = {weight: F.col(weight), **(totals or {})}
-    sliced = _slice(counts, groups, value)
-    whole_numbers = isinstance(counts.schema[weight].dataType, IntegralType)
-    slack = 1 if whole_numbers else 1 - _WEIGHT_TOLERANCE
-    total = F.col(f"total_{weight}")
-
-    def reaches(column: str, percent: int) -> Column:
-        return F.col(column) * 100 >= total * percent * slack
-
-    def holds(percent: int) -> Column:
-        starts_in_time = F.col(f"before_{weight}") * 100 <= total * percent
-        return starts_in_time & reaches(f"through_{weight}", percent)
-
-    wanted = _offsets(sliced, groups, summed).where(reduce(or_, map(holds, percents.values())))
-    return (
-        _accumulate(sliced, wanted, groups, value, [weight])
-        .groupBy(*groups)
-        .agg(
-            *(F.max(f"total_{name}").alias(name) for name in summed),
+
+    def __init__(self, counts: DataFrame, groups: Sequence[str], value: str):
+        self._groups, self._value = groups, value
+        ranges = counts.repartitionByRange(*groups, value)
+        self.counts = checkpointed(ranges.withColumn("slice", F.spark_partition_id()))
+
+    @classmethod
+    def of(cls, rows: DataFrame, groups: Sequence[str], value: str, *sums: Column) -> "Ranking":
+        """The ranking of a column within each group; ``sums`` are further aggregates per value."""
+        return cls(value_counts(rows, groups, value, *sums), groups, value)
+
+    @classmethod
+    def of_columns(cls, rows: DataFrame, columns: Sequence[str]) -> "Ranking":
+        """The rankings of several whole columns, each as a ``variable`` with its ``valor``s."""
+        return cls.of(rows.unpivot([], list(columns), "variable", "valor"), ["variable"], "valor")
+
+    def quantiles(
+        self,
+        percents: Mapping[str, int],
+        totals: Mapping[str, Column] | None = None,
+        weight: str = "n",
+    ) -> DataFrame:
+        """Per group, the least value with at least each percentage of the weight at or below it.
+
+        With row counts as weights that is the value at rank ``ceil(p * n / 100)``. No value may
+        be null. The result has one row per group: the summed ``weight``, the sum of each
+        expression of ``totals``, and one column for each entry of ``percents``. Only the few
+        slices in which a quantile falls are sorted.
+        """
+        summed = {weight: F.col(weight), **(totals or {})}
+        whole_numbers = isinstance(self.counts.schema[weight].dataType, IntegralType)
+        slack = 1 if whole_numbers else 1 - _WEIGHT_TOLERANCE
+        total = F.col(f"total_{weight}")
+
+        def reaches(extent: str, percent: int) -> Column:
+            return F.col(f"{extent}_{weight}") * 100 >= total * percent * slack
+
+        def holds(percent: int) -> Column:
+            starts_in_time = F.col(f"before_{weight}") * 100 <= total * percent
+            return starts_in_time & reaches("through", percent)
+
+        wanted = self._offsets(summed).where(reduce(or_, map(holds, percents.values())))
+        return (
+            self._accumulate(wanted, [weight])
+            .groupBy(*self._groups)
+            .agg(
+                *(F.max(f"total_{name}").alias(name) for name in summed),
+                *(
+                    F.min(F.when(reaches("running", percent), F.col(self._value))).alias(name)
+                    for name, percent in percents.items()
+                ),
+            )
+        )
+
+    def running_totals(self, weights: Sequence[str]) -> DataFrame:
+        """``counts`` with each ``running_<weight>`` up to the value, and ``total_<weight>``."""
+        return self._accumulate(self._offsets({name: F.col(name) for name in weights}), weights)
+
+    def _offsets(self, summed: Mapping[str, Column]) -> DataFrame:
+        """One row per group and slice: each sum before the slice, through it, and in total."""
+        in_order = Window.partitionBy(*self._groups).orderBy("slice")
+        frames = {
+            "before": in_order.rowsBetween(Window.unboundedPreceding, -1),
+            "through": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+            "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
+        per_slice = self.counts.groupBy(*self._groups, "slice").agg(
+            *(F.sum(term).alias(name) for name, term in summed.items())
+        )
+        return per_slice.select(
+            *self._groups,
+            "slice",
             *(
-                F.min(F.when(reaches(f"running_{weight}", percent), F.col(value))).alias(name)
-                for name, percent in percents.items()
+                F.coalesce(F.sum(name).over(frame), F.lit(0)).alias(f"{extent}_{name}")
+                for name in summed
+                for extent, frame in frames.items()
             ),
         )
-    )
+
+    def _accumulate(self, offsets: DataFrame, weights: Sequence[str]) -> DataFrame:
+        """Continue the prefix sums inside the slices that ``offsets`` lists."""
+        keys = [*self._groups, "slice"]
+        so_far = (
+            Window.partitionBy(*keys)
+            .orderBy(self._value)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return join_null_safe(self.counts, broadcast_if_small(offsets), keys).withColumns(
+            {f"running_{w}": F.col(f"before_{w}") + F.sum(w).over(so_far) for w in weights}
+        )
 
 
 def overall_quantiles(rows: DataFrame, value: str, percents: Sequence[int]) -> Overall:
     """The exact quantiles of a whole column as local numbers, to be used as cut points."""
-    counts = value_counts(rows.withColumn("variable", F.lit(value)), ["variable"], value)
-    totals = {"suma": F.col("n") * F.col(value)}
     names = {f"p{percent}": percent for percent in percents}
-    found = exact_quantiles(counts, ["variable"], value, names, totals).first()
+    totals = {"suma": F.col("n") * F.col("valor")}
+    found = Ranking.of_columns(rows, [value]).quantiles(names, totals).first()
     if found is None:
         return Overall(0, None, dict.fromkeys(percents))
     return Overall(found.n, found.suma / found.n, {p: found[name] for name, p in names.items()})
 
 
-def running_totals(
-    counts: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str]
-) -> DataFrame:
-    """``counts`` with, per weight, ``running_<weight>`` up to each value and ``total_<weight>``."""
-    sliced = _slice(counts, groups, value)
-    offsets = _offsets(sliced, groups, {name: F.col(name) for name in weights})
-    return _accumulate(sliced, offsets, groups, value, weights)
-
-
 def equal_frequency_edges(
     rows: DataFrame, columns: Sequence[str], bins: int
 ) -> dict[str, list[float]]:
@@ -111,57 +157,12 @@ def equal_frequency_edges(
 
     Equal values share a bin, so a heaped column has fewer bins, and a large heap one of its own.
     """
-    counts = value_counts(rows.unpivot([], columns, "variable", "valor"), ["variable"], "valor")
     middle_rank = F.col("running_n") - F.col("n") / 2
     starts = (
-        running_totals(counts, ["variable"], "valor", ["n"])
+        Ranking.of_columns(rows, columns)
+        .running_totals(["n"])
         .groupBy("variable", F.floor(bins * middle_rank / F.col("total_n")))
         .agg(F.min("valor").alias("start"))
         .collect()
     )
     return {name: sorted(s.start for s in starts if s.variable == name)[1:] for name in columns}
-
-
-def _slice(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Number even, ordered ranges of ``counts``.
-
-    Spark samples the range bounds, so they are pinned by a checkpoint before two steps use them.
-    """
-    ranges = counts.repartitionByRange(*groups, value)
-    return checkpointed(ranges.withColumn("slice", F.spark_partition_id()))
-
-
-def _offsets(sliced: DataFrame, groups: Sequence[str], summed: Mapping[str, Column]) -> DataFrame:
-    """One row per group and slice: each sum before the slice, through it, and over the group."""
-    in_order = Window.partitionBy(*groups).orderBy("slice")
-    frames = {
-        "before": in_order.rowsBetween(Window.unboundedPreceding, -1),
-        "through": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    per_slice = sliced.groupBy(*groups, "slice").agg(
-        *(F.sum(term).alias(name) for name, term in summed.items())
-    )
-    return per_slice.select(
-        *groups,
-        "slice",
-        *(
-            F.coalesce(F.sum(name).over(frame), F.lit(0)).alias(f"{extent}_{name}")
-            for name in summed
-            for extent, frame in frames.items()
-        ),
-    )
-
-
-def _accumulate(
-    sliced: DataFrame, offsets: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str]
-) -> DataFrame:
-    """Continue the prefix sums inside the slices that ``offsets`` lists."""
-    so_far = (
-        Window.partitionBy(*groups, "slice")
-        .orderBy(value)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return join_null_safe(sliced, offsets, [*groups, "slice"]).withColumns(
-        {f"running_{name}": F.col(f"before_{name}") + F.sum(name).over(so_far) for name in weights}
-    )

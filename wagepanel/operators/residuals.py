@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wagepanel.codebook import SALARY
 from wagepanel.functions.expressions import bin_start, has_spread, percent
 from wagepanel.operators.frames import position, report
-from wagepanel.operators.quantiles import exact_quantiles, value_counts
+from wagepanel.operators.quantiles import Ranking
 
 
 class SalaryModel(Protocol):
@@ -41,8 +41,9 @@ def stack(predicted: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
     pairs = F.array(
         *(F.struct(F.lit(name), value.alias("prediction")) for name, value in predictions.items())
     )
+    typed = pairs.cast("array<struct<modelo: string, prediction: double>>")
     return (
-        predicted.select("*", F.inline(pairs.cast("array<struct<modelo:string,prediction:double>>")))
+        predicted.select("*", F.inline(typed))
         .drop(*predictions.values())
         .withColumn("residuo", F.col(SALARY) - F.col("prediction"))
     )
@@ -132,10 +133,7 @@ def residual_spread(scored: DataFrame, width: float) -> DataFrame:
     """The mean and the exact first and last decile of residuals per bin of predicted salary."""
     groups = ["modelo", "predicho_desde"]
     binned = scored.withColumn("predicho_desde", bin_start(F.col("prediction"), width))
-    return exact_quantiles(
-        value_counts(binned, groups, "residuo"),
-        groups,
-        "residuo",
-        {"p10": 10, "p90": 90},
-        totals={"suma": F.col("n") * F.col("residuo")},
-    ).select(*groups, "n", (F.col("suma") / F.col("n")).alias("error_medio"), "p10", "p90")
+    totals = {"suma": F.col("n") * F.col("residuo")}
+    table = Ranking.of(binned, groups, "residuo").quantiles({"p10": 10, "p90": 90}, totals)
+    mean = (F.col("suma") / F.col("n")).alias("error_medio")
+    return table.select(*groups, "n", mean, "p10", "p90")

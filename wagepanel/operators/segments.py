@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from itertools import cycle
+from itertools import chain, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,23 +71,27 @@ class Segmentation:
 
 @dataclass(frozen=True)
 class Points:
-    """The ``count`` distinct feature combinations of some rows, their copies and their scales."""
+    """The ``count`` distinct feature combinations of ``n`` rows, their copies and their scales."""
 
     folded: DataFrame
     count: int
+    n: int
     scales: Mapping[str, Scale]
 
 
 @contextmanager
 def distinct_points(rows: DataFrame, features: Sequence[str]) -> Iterator[Points]:
-    """Fold rows into weighted points and keep these at hand for repeated passes.
+    """Fold the rows that have all features into weighted points, kept at hand for many passes.
 
     Age, tenure and hours take few values, so iterations touch far fewer points than there are
     rows. The cache rests on a checkpoint: a lost executor never sends Spark back to the source.
     """
-    folded = checkpointed(fold_copies(rows, features)).persist()
+    # No null is left to fill, but Spark then knows it and omits the null checks from distances.
+    complete = rows.select(*features).dropna().fillna(0.0)
+    folded = checkpointed(fold_copies(complete, features)).persist()
     try:
-        yield Points(folded, folded.count(), fit_folded_scales(folded, features))
+        count, n = folded.agg(F.count("*"), F.sum(COPIES)).first()
+        yield Points(folded, count, n or 0, fit_folded_scales(folded, features))
     finally:
         folded.unpersist()
 
@@ -156,21 +160,21 @@ def silhouettes(points: Points, counted: Mapping[str, Segmentation]) -> dict[str
     names = [name for name, found in counted.items() if len(found.members) > 1]
     if not names:
         return scores
-    divided = [counted[name] for name in names]
+    divided, scales = [counted[name] for name in names], points.scales
     slots = _slots(divided)
-    to_members = [
-        f"{_squared_distance(f'mean_{i}', points.scales)} + spread_{i} AS to_members_{i}"
-        for i in slots
-    ]
-    # A row is at distance 0 from itself, so only the divisor has to leave it out.
-    to_own = " ".join(
-        f"WHEN segment_{i} THEN try_divide(to_members_{i} * size_{i}, size_{i} - 1)" for i in slots
-    )
-    to_others = ", ".join(f"if(segmento = segment_{i}, NULL, to_members_{i})" for i in slots)
+    views = ", ".join(_views_from_segments(found, slots, scales) for found in divided)
+    own, *others = (f"{_squared_distance(f'mean_{i}', scales)} + spread_{i}" for i in slots)
     means = (
-        _locate(points.folded, divided, points.scales, with_members=True)
-        .selectExpr("*", *to_members)
-        .selectExpr("variant", COPIES, f"CASE segmento {to_own} END AS a", f"least({to_others}) b")
+        _locate(points.folded, divided, scales)
+        .select("variant", "segmento", COPIES, *scales, *(f"weight_{name}" for name in scales))
+        .selectExpr("*", f"inline(array(array({views})[variant][segmento]))")
+        .selectExpr(
+            "variant",
+            COPIES,
+            # A row is at distance 0 from itself, so only the divisor has to leave it out.
+            f"try_divide(({own}) * size, size - 1) AS a",
+            f"least({', '.join(others)}, double('inf')) AS b",
+        )
         .groupBy("variant")
         .agg(F.expr(_weighted_mean("coalesce(try_divide(b - a, greatest(a, b)), 0)")))
     )
@@ -178,10 +182,7 @@ def silhouettes(points: Points, counted: Mapping[str, Segmentation]) -> dict[str
 
 
 def _locate(
-    rows: DataFrame,
-    segmentations: Sequence[Segmentation],
-    scales: Mapping[str, Scale],
-    with_members: bool = False,
+    rows: DataFrame, segmentations: Sequence[Segmentation], scales: Mapping[str, Scale]
 ) -> DataFrame:
     """Each row once per ``variant``, a segmentation's index, with its nearest centre.
 
@@ -189,46 +190,58 @@ def _locate(
     then generates the same code in every iteration and compiles it only once.
     """
     slots = _slots(segmentations)
-    variants = []
-    for variant, segmentation in enumerate(segmentations):
-        constants = {"variant": variant, **_constants(segmentation, slots, scales, with_members)}
-        fields = ", ".join(f"{_literal(value)} AS {name}" for name, value in constants.items())
-        variants.append(f"struct({fields})")
+    variants = ", ".join(
+        _struct({"variant": variant, **_centre_constants(found, slots, scales)})
+        for variant, found in enumerate(segmentations)
+    )
     to_centres = [f"{_squared_distance(f'centre_{i}', scales)} AS to_centre_{i}" for i in slots]
     least = "least(" + ", ".join(f"to_centre_{i}" for i in slots) + ")"
     first_at_least = " ".join(f"WHEN to_centre_{i} THEN segment_{i}" for i in slots)
     return (
-        rows.selectExpr("*", f"inline(array({', '.join(variants)}))")
+        rows.selectExpr("*", f"inline(array({variants}))")
         .selectExpr("*", *to_centres)
         .selectExpr("*", f"{least} AS squared_distance")
         .selectExpr("*", f"CASE squared_distance {first_at_least} END AS segmento")
     )
 
 
-def _constants(
-    segmentation: Segmentation, slots: range, scales: Mapping[str, Scale], with_members: bool
+def _centre_constants(
+    segmentation: Segmentation, slots: range, scales: Mapping[str, Scale]
 ) -> dict[str, float]:
-    """A segmentation as named numbers.
+    """The weights of the features, and a segment's number and centre in each slot.
 
-    Features that it does not use weigh 0. Spare slots repeat its first centres, which can change
-    no minimum.
+    Spare slots repeat the first centres, which can change no minimum.
     """
-
-    def vector(prefix: str, values: Iterable[float]) -> dict[str, float]:
-        own = dict(zip(segmentation.features, values))
-        return {f"{prefix}_{name}": float(own.get(name, 0)) for name in scales}
-
-    constants = vector("weight", (scales[name].factor ** 2 for name in segmentation.features))
+    weights = [scales[name].factor ** 2 for name in segmentation.features]
+    constants = _coordinates("weight", segmentation.features, weights, scales)
     for i, (segment, at) in zip(slots, cycle(sorted(segmentation.centres.items()))):
-        constants |= {f"segment_{i}": segment, **vector(f"centre_{i}", at)}
-        if with_members:
-            members = segmentation.members.get(segment, Members(0, at, 0.0))
-            spread = segmentation.spread(segment, scales) if members.n else math.inf
-            constants |= {f"size_{i}": float(members.n), f"spread_{i}": spread}
-            constants |= vector(f"mean_{i}", members.mean)
+        constants[f"segment_{i}"] = segment
+        constants |= _coordinates(f"centre_{i}", segmentation.features, at, scales)
     return constants
 
 
+def _views_from_segments(counted: Segmentation, slots: range, scales: Mapping[str, Scale]) -> str:
+    """A SQL map from each segment to its size and all means and spreads, its own in slot 0."""
+    entries = []
+    for own, members in counted.members.items():
+        constants = {"size": float(members.n)}
+        others = cycle(segment for segment in counted.members if segment != own)
+        for i, segment in zip(slots, chain([own], others)):
+            constants[f"spread_{i}"] = counted.spread(segment, scales)
+            mean = counted.members[segment].mean
+            constants |= _coordinates(f"mean_{i}", counted.features, mean, scales)
+        entries.append(f"{own}, {_struct(constants)}")
+    return f"map({', '.join(entries)})"
+
+
+def _coordinates(
+    prefix: str, features: Sequence[str], values: Sequence[float], all_features: Iterable[str]
+) -> dict[str, float]:
+    """A vector as one named number per feature; 0 for those that its segmentation does not use."""
+    own = dict(zip(features, values))
+    return {f"{prefix}_{name}": float(own.get(name, 0)) for name in all_features}
+
+
 def _with_centres(segmentations: Mapping[str, Segmentation]) -> dict[str, Segmentation]:
     return {name: found for name, found in segmentations.items() if found.centres}
 
@@ -247,5 +260,8 @@ def _weighted_mean(value: str) -> str:
     return f"sum({COPIES} * {value}) / sum({COPIES})"
 
 
-def _literal(number: float) -> str:
-    return str(number) if isinstance(number, int) else f"double('{number}')"
+def _struct(constants: Mapping[str, float]) -> str:
+    def literal(number: float) -> str:
+        return str(number) if isinstance(number, int) else f"{number!r}D"
+
+    return "struct(" + ", ".join(f"{literal(v)} AS {name}" for name, v in constants.items()) + ")"

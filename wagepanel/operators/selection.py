@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from wagepanel.errors import MissingTableError
 from wagepanel.operators.equations import INTERCEPT, WageEquation
+from wagepanel.operators.features import ALL_PREDICTORS, Predictors
 from wagepanel.operators.forest import Forest, ForestShape, fit_forests
 from wagepanel.operators.frames import local_frame
 from wagepanel.operators.linear import LeastSquares, Penalty
@@ -73,19 +74,27 @@ def card_path(models_dir: str, family: str) -> str:
     return child(models_dir, family, "config")
 
 
-def linear_contest(rows: DataFrame, penalties: Mapping[str, Penalty] = PENALTIES) -> Contest:
+def linear_contest(
+    rows: DataFrame,
+    penalties: Mapping[str, Penalty] = PENALTIES,
+    predictors: Predictors = ALL_PREDICTORS,
+) -> Contest:
     """Compare penalties on held-out rows. The training mean is scored too, but cannot win."""
     training, validation = training_and_validation(rows)
-    problem = LeastSquares.of(training)
+    problem = LeastSquares.of(training, predictors)
     models = {name: problem.fit(penalty) for name, penalty in penalties.items()}
     baseline = {BASELINE: WageEquation({INTERCEPT: problem.mean_salary})}
     return _judge("linear", problem.n, validation, models, baseline)
 
 
-def forest_contest(rows: DataFrame, shapes: Mapping[str, ForestShape] = FOREST_SHAPES) -> Contest:
+def forest_contest(
+    rows: DataFrame,
+    shapes: Mapping[str, ForestShape] = FOREST_SHAPES,
+    predictors: Predictors = ALL_PREDICTORS,
+) -> Contest:
     """Compare forest shapes on the same held-out rows as the linear models."""
     training, validation = training_and_validation(rows)
-    models, n_train = fit_forests(training, shapes)
+    models, n_train = fit_forests(training, shapes, predictors)
     return _judge("forest", n_train, validation, models, {})
 
 

@@ -4,15 +4,15 @@ The measures must be finite and not null, as they are in the analytic population
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import TOTAL
 from wagepanel.functions.expressions import has_spread, percent
-from wagepanel.operators.frames import position, report
-from wagepanel.operators.quantiles import exact_quantiles, sketched_quantiles, value_counts
+from wagepanel.operators.frames import local_frame, position, report
+from wagepanel.operators.quantiles import Ranking, sketched_quantiles, value_counts
 
 SUMMARY_PERCENTS = {"p25": 25, "mediana": 50, "p75": 75, "p95": 95}
 
@@ -57,20 +57,18 @@ def describe(
 
 def exact_summary(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per measure, also without input: count, moments, extremes and exact quantiles."""
-    counts = value_counts(rows.unpivot([], measures, "variable", "valor"), ["variable"], "valor")
+    ranking = Ranking.of_columns(rows, measures)
     n, value = F.col("n"), F.col("valor")
-    means = counts.groupBy("variable").agg((F.sum(n * value) / F.sum(n)).alias("media"))
-    squares = F.sum(n * (value - F.col("media")) ** 2)
+    means = ranking.counts.groupBy("variable").agg((F.sum(n * value) / F.sum(n)).alias("media"))
+    squares = F.when(has_spread("valor"), F.sum(n * (value - F.col("media")) ** 2)).otherwise(0.0)
+    # There is one mean per measure, so the broadcast cannot grow with the data.
     moments = (
-        counts.join(means, "variable")
-        .groupBy("variable")
-        .agg(
-            F.max("media").alias("media"), F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std")
-        )
+        ranking.counts.join(F.broadcast(means), "variable")
+        .groupBy("variable", "media")
+        .agg(F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std"))
     )
-    percents = {"minimo": 0, **SUMMARY_PERCENTS, "maximo": 100}
-    quantiles = exact_quantiles(counts, ["variable"], "valor", percents)
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(measures))).alias("variable"))
+    quantiles = ranking.quantiles({"minimo": 0, **SUMMARY_PERCENTS, "maximo": 100})
+    names = local_frame(rows.sparkSession, zip(measures), "variable string")
     return names.join(quantiles.join(moments, "variable"), "variable", "left").fillna({"n": 0})
 
 
@@ -93,16 +91,18 @@ def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
         return F.when(has_spread(x) & has_spread(y), F.when(F.abs(r) > 1, F.sign(r)).otherwise(r))
 
+    pairs = list(combinations_with_replacement(sorted(measures), 2))
+    found = rows.agg(F.count("*").alias("n"), F.array(*(pearson(*p) for p in pairs)).alias("rs"))
     lines = (
         F.struct(
             F.lit(x).alias("variable_x"),
             F.lit(y).alias("variable_y"),
-            F.count("*").alias("n"),
-            pearson(*sorted((x, y))).alias("r"),
+            "n",
+            F.col("rs")[pairs.index((min(x, y), max(x, y)))].alias("r"),
         )
         for x, y in product(measures, repeat=2)
     )
-    return report(rows, F.array(*lines))
+    return found.select(F.inline(F.array(*lines)))
 
 
 def category_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -143,9 +143,8 @@ def quantile_cube(
     """``n``, ``media`` and exact quantiles for every cell and subtotal of the dimensions."""
     counts = _with_subtotals(value_counts(rows, dimensions, value), dimensions, [value], ["n"])
     totals = {"suma": F.col("n") * F.col(value)}
-    return exact_quantiles(counts, dimensions, value, percents, totals).select(
-        *dimensions, "n", (F.col("suma") / F.col("n")).alias("media"), *percents
-    )
+    table = Ranking(counts, dimensions, value).quantiles(percents, totals)
+    return table.select(*dimensions, "n", (F.col("suma") / F.col("n")).alias("media"), *percents)
 
 
 def weighted_estimates(
@@ -162,8 +161,8 @@ def weighted_estimates(
     counts = _with_subtotals(counts, dimensions, [*groups, value], ["n", "poblacion"])
     n, people = F.col("n"), F.col("poblacion")
     totals = {"n": n, "suma": n * F.col(value), "suma_ponderada": people * F.col(value)}
-    medians = exact_quantiles(counts, cells, value, {"mediana_ponderada": 50}, totals, "poblacion")
-    return medians.select(
+    ranking = Ranking(counts, cells, value)
+    return ranking.quantiles({"mediana_ponderada": 50}, totals, weight="poblacion").select(
         *cells,
         n,
         people,

@@ -1,0 +1,40 @@
+"""Folded rows as the weighted training units of Spark ML.
+
+Estimators that pass over their input many times are given each distinct row once, with a weight.
+Spark ML honours weights in its sums, but draws its random numbers per unit and by the unit's
+place in its partition. This module makes those draws fair and repeatable.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wagepanel.operators.frames import COPIES
+
+WEIGHT = "weight"
+
+_MAX_UNITS_PER_PARTITION = 2_000_000
+
+
+def weighted_units(
+    folded: DataFrame, key: Sequence[str], max_weight: float, partitions: int
+) -> DataFrame:
+    """Each row of a unique ``key`` in as many equal parts as keep ``weight`` within the maximum.
+
+    A large group of copies thereby gets its share of the draws. The units are partitioned and
+    ordered by their content alone, so the same rows and seed give the same model on any cluster.
+    """
+    parts = F.ceil(F.col(COPIES) / max(max_weight, 1))
+    return (
+        folded.withColumn(WEIGHT, F.col(COPIES) / parts)
+        .withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
+        .repartition(partitions, *key, "part")
+        .sortWithinPartitions(*key, "part")
+    )
+
+
+def balanced_partitions(units: int, overhead: int) -> int:
+    """How many partitions suit passes in which each costs as much as ``overhead`` further units."""
+    return math.ceil(max(math.sqrt(units / overhead), units / _MAX_UNITS_PER_PARTITION))

@@ -128,8 +128,8 @@ equations AS (
 ),
 scored AS (
     SELECT test.*, modelo,
-           coalesce(b['intercepto'], 0) + coalesce(b['edad'], 0) * edad
-               + coalesce(b['antiguedad'], 0) * antiguedad
+           coalesce(b['intercepto'], 0) + coalesce(b['antiguedad'], 0) * antiguedad
+               + coalesce(b['edad'], 0) * edad
                + coalesce(b['horas_semanales'], 0) * horas_semanales
                + coalesce(b['categoria_ocupacional=' || categoria_ocupacional], 0)
                + coalesce(b['dominio=' || dominio], 0)
@@ -152,7 +152,8 @@ nearest AS (
            sqrt(coalesce(((p.edad - c.edad) / s1) ** 2, 0)
                 + coalesce(((p.antiguedad - c.antiguedad) / s2) ** 2, 0)
                 + coalesce(((p.horas_semanales - c.horas_semanales) / s3) ** 2, 0)) AS distancia
-    FROM (SELECT DISTINCT edad, antiguedad, horas_semanales FROM earners) p, segment_centres c, scales
+    FROM (SELECT DISTINCT edad, antiguedad, horas_semanales FROM earners) p,
+         segment_centres c, scales
     QUALIFY 1 = row_number() OVER (
         PARTITION BY esquema, p.edad, p.antiguedad, p.horas_semanales ORDER BY distancia, segmento)
 ),

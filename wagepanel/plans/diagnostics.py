@@ -1,6 +1,6 @@
 """Jobs that show where salary models miss the test year, and in which direction.
 
-``analyse_model_errors`` examines the trained winners; the others examine the stored equations.
+The first two examine the trained winners; the others examine the stored equations.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,10 +17,11 @@ from wagepanel.plans.training import winners
 from wagepanel.session import concurrently
 from wagepanel.sources.lookups import stored_equations
 from wagepanel.sources.prepared import population
-from wagepanel.storage import checkpointed, output_folder, write_report
+from wagepanel.storage import checkpointed, output_folder, staged, write_report
 
 __all__ = [
     "analyse_model_errors",
+    "score_with_winners",
     "score_residuals",
     "regression_metrics",
     "error_by_group",
@@ -37,6 +38,7 @@ TAIL_PERCENTILE = 95
 BIN_WIDTH = 500.0
 
 _PLOTTED = ("modelo", SALARY, "prediction", "residuo")
+_PER_RECORD = ("modelo", *PERSON_KEY, SALARY, "prediction", "residuo")
 
 
 def analyse_model_errors(
@@ -46,11 +48,10 @@ def analyse_model_errors(
 
     A plot sample, the salary percentiles and the bias among top earners go to ``reports``.
     """
-    chosen = winners(spark, data_dir, models_dir)
-    models = {family: winner.model for family, winner in chosen.items()}
+    models = _winning_models(spark, data_dir, models_dir)
     rows = population(spark, data_dir, TEST_YEAR).select(SALARY, *PREDICTORS)
     predicted, predictions = residuals.predict_all(rows, models)
-    predicted = checkpointed(predicted)
+    predicted = staged(predicted)
     scored = residuals.stack(predicted, predictions)
     sample = residuals.stack(repeatable_sample(predicted, PLOT_SAMPLE_SIZE), predictions)
     percentiles = checkpointed(percentile_table(predicted, SALARY, SALARY_PERCENTILES))
@@ -65,9 +66,17 @@ def analyse_model_errors(
     return residuals.errors_by_code(scored, ERROR_DIMENSIONS).drop("posicion")
 
 
+def score_with_winners(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """Each test-year record's prediction and residual under both saved or newly trained winners."""
+    models = _winning_models(spark, data_dir, models_dir)
+    return residuals.score(population(spark, data_dir, TEST_YEAR), models).select(*_PER_RECORD)
+
+
 def score_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test-year record's prediction and residual under every stored equation."""
-    return _scored(spark, data_dir).select("modelo", *PERSON_KEY, SALARY, "prediction", "residuo")
+    return _scored(spark, data_dir).select(*_PER_RECORD)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +136,12 @@ def residual_sample(spark: SparkSession, data_dir: str, size: int = PLOT_SAMPLE_
     return scored.select(*_PLOTTED)
 
 
+def _winning_models(
+    spark: SparkSession, data_dir: str, models_dir: str | None
+) -> dict[str, residuals.SalaryModel]:
+    return {family: won.model for family, won in winners(spark, data_dir, models_dir).items()}
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = population(spark, data_dir, TEST_YEAR)
     return residuals.score(rows, stored_equations(spark, data_dir))

@@ -150,4 +150,4 @@ def top_salaries(spark: SparkSession, data_dir: str, count: int = 20) -> DataFra
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wage earner with readable labels for schooling, kind of job and area."""
     rows = population(spark, data_dir).select(*PERSON_KEY, SALARY, *CODE_PREDICTORS)
-    return with_labels(rows, code_labels(spark, data_dir), CODE_PREDICTORS)
+    return with_labels(rows, code_labels(spark, data_dir))

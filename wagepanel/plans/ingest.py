@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,21 @@ from wagepanel.codebook import (
     TRAINING_YEAR,
     periods_of,
 )
+from wagepanel.errors import InputError
 from wagepanel.operators.audits import missingness_lines
 from wagepanel.operators.frames import pool, report_per_part
-from wagepanel.operators.population import waterfall_lines, with_rules_passed, with_tenure
+from wagepanel.operators.population import (
+    harmonise,
+    waterfall_lines,
+    with_rules_passed,
+    with_tenure,
+)
 from wagepanel.operators.upsert import upsert
 from wagepanel.plans.quality import key_uniqueness
 from wagepanel.session import concurrently
 from wagepanel.sources import deliveries
+from wagepanel.sources.formats import WaveFile, read_wave_files
+from wagepanel.sources.lookups import REGISTRY, period_registry, registered_periods, study_calendar
 from wagepanel.sources.prepared import (
     population,
     prepared_path,
@@ -32,12 +41,21 @@ from wagepanel.sources.prepared import (
     replace_periods,
     write_prepared,
 )
-from wagepanel.sources.waves import by_year, loaded_rows, loaded_waves, registered_waves
-from wagepanel.storage import checkpointed, output_folder, table_path, write_report, write_table
+from wagepanel.sources.waves import by_year, loaded_rows, loaded_waves, registered_waves, wave_name
+from wagepanel.storage import (
+    checkpointed,
+    exists,
+    lies_within,
+    output_folder,
+    table_path,
+    write_report,
+    write_table,
+)
 
 __all__ = [
     "load_waves",
     "records_per_wave",
+    "harmonised_records",
     "prepare_population",
     "replace_wave",
     "validate_delivery_files",
@@ -53,6 +71,29 @@ _log = logging.getLogger(__name__)
 _USUAL_LOADS = (periods_of(TRAINING_YEAR), periods_of(TEST_YEAR), periods_of(TRAINING_YEAR)[-1:])
 
 
+def import_waves(spark: SparkSession, files: Sequence[WaveFile], data_dir: str) -> DataFrame:
+    """Store person files of any supported format as waves of ``data_dir``; return their sizes.
+
+    Slow formats are thus decoded once, and every job reads Parquet. Cells are stored as they came.
+    A folder that has no period registry yet is given the study's calendar.
+    """
+    tables = {file: table_path(data_dir, wave_name(file.period)) for file in files}
+    if len(set(tables.values())) < len(tables):
+        raise InputError("each period takes one file, or one folder of part files")
+    if any(lies_within(spark, file.path, table) for file in files for table in tables.values()):
+        raise InputError("a file to import lies in a table that the import would replace")
+    registry_path = table_path(data_dir, REGISTRY)
+    has_registry = exists(spark, registry_path)
+    registry = period_registry(spark, data_dir) if has_registry else study_calendar(spark)
+    registered_periods(registry, (file.period for file in files))
+    raw = read_wave_files(spark, files)
+
+    if not has_registry:
+        write_table(registry.coalesce(1), registry_path)
+    stored = concurrently(spark, lambda file: write_table(raw[file], tables[file]), files)
+    return _record_counts({file.period: rows for file, rows in stored.items()})
+
+
 def load_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every wave, typed alike and stamped with its origin. Logs each wave's size."""
     waves = registered_waves(spark, data_dir)
@@ -66,6 +107,11 @@ def records_per_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     return _record_counts(loaded_waves(spark, data_dir))
 
 
+def harmonised_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everybody interviewed, with tenure derived and codes validated, for analyses beyond wages."""
+    return harmonise(loaded_rows(spark, data_dir))
+
+
 def prepare_population(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,14 +120,15 @@ def prepare_population(
     Record counts, missing values, repeated keys and exclusions are written to ``reports``; all
     describe the rows before any filter. Nothing is written unless every wave is valid.
     """
-    years = by_year(registered_waves(spark, data_dir))
+    everybody = by_year(loaded_waves(spark, data_dir))
+    salaried = by_year(registered_waves(spark, data_dir, salaried_only=True))
     output_dir = output_folder(spark, output_dir, "prepared")
     steps = [
         lambda: write_report(key_uniqueness(spark, data_dir), output_dir, "key_uniqueness"),
-        lambda: _write_count_reports(years, output_dir),
-        lambda: write_prepared(years[TRAINING_YEAR], prepared_path(output_dir, TRAINING_YEAR)),
-        lambda: write_prepared(years[TEST_YEAR], prepared_path(output_dir, TEST_YEAR)),
+        partial(_write_count_reports, everybody, output_dir),
     ]
+    for year, rows in salaried.items():
+        steps.append(partial(write_prepared, rows, prepared_path(output_dir, year)))
     concurrently(spark, lambda step: step(), steps)
     return population(spark, output_dir)
 

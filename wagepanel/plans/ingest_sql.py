@@ -25,6 +25,12 @@ LOADED_WAVES = statement(
 
 RECORDS_PER_WAVE = per_wave("count(*) AS n")
 
+HARMONISED_RECORDS = statement(
+    POPULATION,
+    f"""
+    SELECT {KEY}, {ANSWERS}, antiguedad FROM harmonised""",
+)
+
 PREPARED_POPULATION = statement(
     POPULATION,
     f"""

@@ -17,7 +17,14 @@ from wagepanel.codebook import (
 )
 from wagepanel.functions.expressions import none_null
 from wagepanel.operators import audits, duplicates
-from wagepanel.operators.frames import filter_parsed, local_frame, pool, report_per_part
+from wagepanel.operators.frames import (
+    COPIES,
+    filter_parsed,
+    fold_copies,
+    local_frame,
+    pool,
+    report_per_part,
+)
 from wagepanel.operators.population import (
     exclusions,
     harmonise,
@@ -39,6 +46,7 @@ from wagepanel.sources.waves import (
 from wagepanel.storage import output_folder, table_path, write_table
 
 __all__ = [
+    "wave_layouts",
     "period_audit",
     "numeric_coercion_audit",
     "code_harmonisation_audit",
@@ -65,6 +73,16 @@ _JUDGED_BY_RULES = (
 )
 
 
+def wave_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw column of every wave, showing which were added, moved, retyped or left empty."""
+
+    def profile(period: str) -> DataFrame:
+        columns = audits.column_profile(raw_wave(spark, data_dir, period))
+        return columns.select(F.lit(period).alias(PERIOD), "*")
+
+    return audits.with_layout_changes(pool(concurrently(spark, profile, PERIODS).values()))
+
+
 def period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts per wave and keyed year and wave number, showing where the two disagree."""
     return audits.keyed_periods(pool(registered_waves(spark, data_dir).values()))
@@ -125,8 +143,8 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records with exact copies folded. Conflicting versions and repeat interviews stay."""
     rows = harmonise(loaded_rows(spark, data_dir))
-    folded = with_tenure(duplicates.fold_copies(rows, [*PERSON_KEY, *ANSWERS]))
-    return folded.select(*PERSON_KEY, *ANSWERS, "antiguedad", "n_copias")
+    folded = with_tenure(fold_copies(rows, [*PERSON_KEY, *ANSWERS]))
+    return folded.select(*PERSON_KEY, *ANSWERS, "antiguedad", COPIES)
 
 
 def exclusion_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:

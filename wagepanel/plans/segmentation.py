@@ -12,7 +12,7 @@ from wagepanel.operators import segments
 from wagepanel.operators.features import fit_scales
 from wagepanel.operators.frames import local_frame
 from wagepanel.operators.kmeans import KMeansConfig, fit_kmeans
-from wagepanel.operators.quantiles import exact_quantiles, value_counts
+from wagepanel.operators.quantiles import Ranking
 from wagepanel.operators.segments import Points, Segmentation
 from wagepanel.sources.lookups import stored_segmentations
 from wagepanel.sources.prepared import population
@@ -96,8 +96,8 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in NUMERIC_PREDICTORS)
     totals = {f"avg_{name}": F.col(name) for name in NUMERIC_PREDICTORS}
     totals[f"avg_{SALARY}"] = n * F.col(SALARY)
-    counts = value_counts(members, groups, SALARY, *sums)
-    return exact_quantiles(counts, groups, SALARY, {"mediana_salario": 50}, totals).select(
+    ranking = Ranking.of(members, groups, SALARY, *sums)
+    return ranking.quantiles({"mediana_salario": 50}, totals).select(
         *groups,
         n,
         percent(n, F.sum(n).over(Window.partitionBy("esquema"))).alias("pct"),
@@ -148,7 +148,7 @@ def _compare_candidates(
 ) -> tuple[dict[str, Segmentation], dict[str, float | None], DataFrame]:
     """Every candidate's fit and silhouette, and the table that compares them."""
     configs = {label: KMeansConfig(FEATURE_SETS[s], k) for label, (s, k) in _CANDIDATES.items()}
-    fits = segments.count_members(points, fit_kmeans(points, configs))
+    fits = fit_kmeans(points, configs)
     scores = segments.silhouettes(points, fits)
     comparison = local_frame(
         points.folded.sparkSession,

@@ -32,7 +32,7 @@ from wagepanel.operators.selection import (
     linear_contest,
 )
 from wagepanel.session import concurrently
-from wagepanel.sources.prepared import population
+from wagepanel.sources.prepared import population, training_table
 from wagepanel.storage import child, output_folder
 
 __all__ = [
@@ -49,7 +49,7 @@ __all__ = [
     "rolling_backtest",
 ]
 
-_RIDGE = "lr_ridge"
+_RIDGE, _SMALL_FOREST, _LARGE_FOREST = "lr_ridge", "rf_50_8", "rf_100_10"
 _ACCURACY = ("mae", "rmse", "r2")
 
 
@@ -66,7 +66,7 @@ def train_forest_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Compare a small and a large random forest on held-out rows, and save the better."""
-    contest = forest_contest(population(spark, data_dir, TRAINING_YEAR))
+    contest = forest_contest(training_table(spark, data_dir))
     contest.winner.save(spark, models_folder(spark, output_dir))
     return _standings(spark, contest, FOREST_SHAPES, "num_trees int, max_depth int")
 
@@ -83,8 +83,9 @@ def evaluate_out_of_time(
 
 def final_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit both winning configurations on the whole training year, save them and test them."""
-    configs = {family: winner.config for family, winner in winners(spark, data_dir).items()}
-    refitted, n_train = _fit_on_training_year(spark, data_dir, **configs)
+    rows = training_table(spark, data_dir)
+    chosen = _choose(rows)
+    refitted, n_train = _fit(rows, chosen["linear"].config, chosen["forest"].config)
     _save(spark, refitted, models_folder(spark, output_dir))
     return _test(spark, data_dir, refitted).select(
         "modelo", "config", *_sizes(F.lit(n_train)), *_ACCURACY
@@ -109,10 +110,9 @@ def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test-year record with its salary as a large forest of the training year predicts it."""
-    config = "rf_100_10"
-    rows = population(spark, data_dir, TRAINING_YEAR)
-    forests, _ = fit_forests(rows, {config: FOREST_SHAPES[config]})
-    return forests[config].predict(_test_records(spark, data_dir))
+    rows = training_table(spark, data_dir)
+    forests, _ = fit_forests(rows, {_LARGE_FOREST: FOREST_SHAPES[_LARGE_FOREST]})
+    return forests[_LARGE_FOREST].predict(_test_records(spark, data_dir))
 
 
 def model_save_reload(
@@ -122,7 +122,7 @@ def model_save_reload(
 
     The forest's prediction from before saving stands beside it, to show that nothing was lost.
     """
-    fitted, _ = _fit_on_training_year(spark, data_dir, _RIDGE, "rf_50_8")
+    fitted, _ = _fit(training_table(spark, data_dir), _RIDGE, _SMALL_FOREST)
     models_dir = models_folder(spark, output_dir)
     _save(spark, fitted, models_dir)
     loaded = winners(spark, data_dir, models_dir)
@@ -184,10 +184,9 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winners(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> dict[str, Winner]:
     """Each family's best model: the one saved in ``models_dir`` or, without it, a new one."""
-    if models_dir is not None:
-        return concurrently(spark, lambda family: Winner.load(spark, models_dir, family), FAMILIES)
-    rows = population(spark, data_dir, TRAINING_YEAR)
-    return concurrently(spark, lambda family: CONTESTS[family](rows).winner, FAMILIES)
+    if models_dir is None:
+        return _choose(training_table(spark, data_dir))
+    return concurrently(spark, lambda family: Winner.load(spark, models_dir, family), FAMILIES)
 
 
 def models_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -195,11 +194,12 @@ def models_folder(spark: SparkSession, output_dir: str | None) -> str:
     return child(output_folder(spark, output_dir, "training"), "models")
 
 
-def _fit_on_training_year(
-    spark: SparkSession, data_dir: str, linear: str, forest: str
-) -> tuple[dict[str, Winner], int]:
-    """The two named configurations fitted on all training rows, and the number of these."""
-    rows = population(spark, data_dir, TRAINING_YEAR)
+def _choose(rows: DataFrame) -> dict[str, Winner]:
+    return concurrently(rows.sparkSession, lambda family: CONTESTS[family](rows).winner, FAMILIES)
+
+
+def _fit(rows: DataFrame, linear: str, forest: str) -> tuple[dict[str, Winner], int]:
+    """The two named configurations fitted on all of ``rows``, and the number of these."""
     equation = LeastSquares.of(rows).fit(PENALTIES[linear])
     forests, n = fit_forests(rows, {forest: FOREST_SHAPES[forest]})
     fitted = Winner("linear", linear, equation), Winner("forest", forest, forests[forest])

@@ -15,6 +15,8 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # The JVM never compiles a longer method to machine code, so Spark must split such a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

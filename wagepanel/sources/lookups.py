@@ -5,18 +5,30 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from wagepanel.codebook import NUMERIC_PREDICTORS, PERIOD
+from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS, PERIOD, PERIODS, TEST_YEAR
 from wagepanel.errors import UnknownPeriodError
-from wagepanel.operators.equations import WageEquation
-from wagepanel.operators.frames import collect_small
+from wagepanel.operators.equations import INTERCEPT, WageEquation, indicator_term
+from wagepanel.operators.frames import collect_small, local_frame
 from wagepanel.operators.segments import Segmentation
 from wagepanel.storage import read_table
 
+REGISTRY = "wave_periods"
+
+_REGISTRY_SCHEMA = f"{PERIOD} string, anio_archivo int, trimestre_calendario int, uso string"
+
 
 def period_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per known period, with its calendar position and its use in modelling."""
-    schema = f"{PERIOD} string, anio_archivo int, trimestre_calendario int, uso string"
-    return read_table(spark, data_dir, "wave_periods", schema)
+    return read_table(spark, data_dir, REGISTRY, _REGISTRY_SCHEMA)
+
+
+def study_calendar(spark: SparkSession) -> DataFrame:
+    """A period registry that lists exactly the codebook's periods."""
+    entries = []
+    for period in PERIODS:
+        year, quarter = map(int, period.split("T"))
+        entries.append((period, year, quarter, "test" if year == TEST_YEAR else "train"))
+    return local_frame(spark, entries, _REGISTRY_SCHEMA)
 
 
 def registered_periods(registry: DataFrame, periods: Iterable[str]) -> dict[str, Row]:
@@ -35,20 +47,27 @@ def periods_for_testing(spark: SparkSession, data_dir: str) -> list[str]:
     return [entry[PERIOD] for entry in entries if entry.uso == "test"]
 
 
-def code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable label of each code of each code column."""
+def code_labels(spark: SparkSession, data_dir: str) -> dict[str, dict[str, str]]:
+    """For each code column, the readable labels by code."""
     schema = "campo string, codigo string, etiqueta string"
-    return read_table(spark, data_dir, "code_labels", schema)
+    entries = collect_small(read_table(spark, data_dir, "code_labels", schema), "code_labels")
+    return {
+        name: {code: label for column, code, label in entries if column == name}
+        for name in CODE_PREDICTORS
+    }
 
 
 def stored_equations(spark: SparkSession, data_dir: str) -> dict[str, WageEquation]:
-    """The stored wage equations by name."""
+    """The stored wage equations by name. Terms that name none of the predictors add nothing."""
     schema = "modelo string, termino string, coeficiente double"
     table = read_table(spark, data_dir, "wage_equations", schema)
-    terms = defaultdict(dict)
+    indicators = tuple(indicator_term(name, "") for name in CODE_PREDICTORS)
+    equations = {}
     for name, term, coefficient in sorted(collect_small(table, "wage_equations")):
-        terms[name][term] = coefficient
-    return {name: WageEquation(coefficients) for name, coefficients in terms.items()}
+        coefficients = equations.setdefault(name, {})
+        if term in (INTERCEPT, *NUMERIC_PREDICTORS) or term.startswith(indicators):
+            coefficients[term] = coefficient
+    return {name: WageEquation(coefficients) for name, coefficients in equations.items()}
 
 
 def stored_segmentations(spark: SparkSession, data_dir: str) -> dict[str, Segmentation]:

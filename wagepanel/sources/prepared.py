@@ -4,13 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagepanel.codebook import ANSWERS, LINEAGE, PERIOD, PERSON_KEY, YEARS, periods_of, schema_of
+from wagepanel.codebook import (
+    ANSWERS,
+    LINEAGE,
+    PERIOD,
+    PERSON_KEY,
+    PREDICTORS,
+    SALARY,
+    TRAINING_YEAR,
+    YEARS,
+    periods_of,
+    schema_of,
+)
 from wagepanel.errors import MissingTableError
 from wagepanel.operators.frames import pool
 from wagepanel.operators.population import wage_earners
 from wagepanel.session import concurrently
 from wagepanel.sources.waves import loaded_waves
-from wagepanel.storage import child, exists, is_complete, table_path, write_table
+from wagepanel.storage import child, exists, is_complete, staged, table_path, write_table
 
 PREPARED_COLUMNS = (*PERSON_KEY, *ANSWERS, "antiguedad", *LINEAGE)
 
@@ -59,3 +70,12 @@ def population(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:
     if unfinished:
         raise MissingTableError(f"the preparation job has not finished writing {unfinished}")
     return pool(read_prepared(spark, path) for path in paths)
+
+
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training year's wage earners for jobs that pass over them many times.
+
+    Raw waves are parsed only once, into a narrow scratch table.
+    """
+    rows = population(spark, data_dir, TRAINING_YEAR).select(*PERSON_KEY, SALARY, *PREDICTORS)
+    return rows if exists(spark, prepared_path(data_dir, TRAINING_YEAR)) else staged(rows)

@@ -38,13 +38,16 @@ def read_columns(
     content: bytes, choose: Callable[[Sequence[str]], Sequence[int]]
 ) -> Iterator[list[pa.Array]]:
     """Batches of the columns that ``choose`` picks from the header. Missing values are null."""
-    if content[:4] not in (b"$FL2", b"$FL3"):
+    if content[:4] not in (b"$FL2", b"$FL3") or len(content) < _HEADER_BYTES:
         raise UnsupportedFormatError("not a .sav system file")
     order = "<" if content[64] else ">"
     compression, _, cases, bias = struct.unpack_from(f"{order}3id", content, 72)
     stream = io.BytesIO(content)
     stream.seek(_HEADER_BYTES)
-    variables, slots, extensions = _read_dictionary(stream, order)
+    try:
+        variables, slots, extensions = _read_dictionary(stream, order)
+    except (struct.error, IndexError) as cut:
+        raise UnsupportedFormatError("the file ends inside its dictionary") from cut
     encoding = extensions.get(_ENCODING, b"cp1252").decode()
     long_names = dict(p.split(b"=", 1) for p in extensions.get(_LONG_NAMES, b"").split(b"\t") if p)
     header = [long_names.get(v.name, v.name).decode(encoding, "replace") for v in variables]
@@ -56,7 +59,8 @@ def read_columns(
     for chunk in _expand(words, order, bias) if compression else _chunks(words):
         pending = np.concatenate([pending, chunk])
         whole = len(pending) // slots
-        table, pending = pending[: whole * slots].reshape(whole, slots * 8), pending[whole * slots :]
+        table = pending[: whole * slots].reshape(whole, slots * 8)
+        pending = pending[whole * slots :]
         seen += whole
         yield [_column(table, variable, order, encoding) for variable in chosen]
     if len(pending) or seen < cases:

@@ -34,6 +34,16 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelt."""
+
+    def in_full(name: str) -> str:
+        file_system, location = _resolve(spark, name)
+        return child(file_system.makeQualified(location).toString(), "")
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write that made the folder at ``path`` ran to its end."""
     return exists(spark, child(path, _SUCCESS_MARKER))
@@ -83,7 +93,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """``output_dir`` if the caller names one, else a new folder for ``job`` in shared storage."""
-    return output_dir or child(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex}")
+    return output_dir or _new_folder(spark, job)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -92,6 +102,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, which pays off for as many rows as a wave has.
+
+    The table goes to a new folder of its own, which is removed when the application ends.
+    """
+    folder = _new_folder(rows.sparkSession, "staged")
+    table = write_table(rows, folder)
+    file_system, location = _resolve(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return table
+
+
+def _new_folder(spark: SparkSession, prefix: str) -> str:
+    return child(checkpoint_root(spark), f"{prefix}-{uuid.uuid4().hex}")
+
+
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``; PySpark has no public equivalent."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -14,19 +14,21 @@ from wagepanel.operators.population import RULES, harmonise, passes
 from wagepanel.sources import deliveries
 from wagepanel.sources.deliveries import DESTINATION, LINE_KEY, LINES_SCHEMA
 from wagepanel.sources.prepared import PREPARED_COLUMNS
-from wagepanel.storage import checkpointed, child, output_folder
-from wagepanel.streaming.jobs import LARGE_STATE, StreamJob, arriving_rows
+from wagepanel.storage import child, output_folder
+from wagepanel.streaming.jobs import StreamJob, arriving_rows, checkpoint_path
 from wagepanel.streaming.tables import AppendTable, UpsertTable
 
 __all__ = ["stream_prepare_deliveries", "stream_latest_records"]
 
+_PREPARED, _LATEST = "prepared_deliveries", "latest_records"
+_PREPARED_LINE = (*LINE_KEY, *PREPARED_COLUMNS)
+
 
 def stream_prepare_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The wage earners among all lines delivered so far, each line counted once."""
-    stored = preparation_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
-    return deliveries.loaded_part(stored)
+    return preparation_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
 
 
 def stream_latest_records(
@@ -37,29 +39,36 @@ def stream_latest_records(
     return job.catch_up()
 
 
+def prepared_deliveries(spark: SparkSession, output_dir: str) -> AppendTable:
+    """The table of ``preparation_job``, with one partition for rows and one for the quarantine."""
+    schema = f"{schema_of(_PREPARED_LINE)}, motivo string, line_text string, {DESTINATION} string"
+    return AppendTable(spark, child(output_dir, _PREPARED), schema, [DESTINATION])
+
+
 def preparation_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
     """Append wage earners to ``prepared_deliveries`` and unusable lines to its quarantine.
 
-    A line may be sent again at any time, so there is no watermark: the state keeps the two numbers
-    that identify each line, and nothing else.
+    A line may be sent again at any time. The table itself remembers which lines it has: a
+    streaming ``dropDuplicates`` could never expire its state, and would send all the copies of a
+    line to one task.
     """
-    columns = (*LINE_KEY, *PREPARED_COLUMNS)
+    table = prepared_deliveries(spark, output_dir)
 
-    def prepare(lines: DataFrame) -> DataFrame:
-        rows = harmonise(deliveries.parse_lines(lines, _catalogue(lines, data_dir)))
-        kept = filter_parsed(rows, F.col("motivo").isNotNull() | passes(RULES))
-        return deliveries.with_destination(kept.select(*columns, "motivo", "line_text"))
+    def store(lines: DataFrame, batch_id: int) -> None:
+        parsed = harmonise(_parse(lines, data_dir))
+        kept = filter_parsed(parsed, F.col("motivo").isNotNull() | passes(RULES))
+        rows = deliveries.with_destination(kept.select(*_PREPARED_LINE, "motivo", "line_text"))
+        if earlier := table.batches(before=batch_id):
+            known = _already_stored(lines, table.read_batches(earlier))
+            rows = rows.join(known, list(LINE_KEY), "left_anti")
+        table.write(rows, batch_id)
 
-    schema = f"{schema_of(columns)}, motivo string, line_text string, {DESTINATION} string"
-    path = child(output_dir, "prepared_deliveries")
     return StreamJob(
-        _arriving_lines(spark, data_dir).dropDuplicates(list(LINE_KEY)),
+        _arriving_lines(spark, data_dir),
         "append",
-        AppendTable(spark, path, schema, [DESTINATION]),
-        child(output_dir, "checkpoints", "prepared_deliveries"),
-        # Parsing may read its input twice, and the stateful step before it must run only once.
-        per_batch=lambda lines: prepare(checkpointed(lines)),
-        settings=LARGE_STATE,
+        store,
+        lambda: deliveries.loaded_part(table.read()),
+        checkpoint_path(output_dir, _PREPARED),
     )
 
 
@@ -70,25 +79,31 @@ def latest_records_job(spark: SparkSession, data_dir: str, output_dir: str) -> S
     state of its own.
     """
     columns = (*PERSON_KEY, *ANSWERS, *LINE_KEY, "recibido")
+    log = AppendTable(spark, child(output_dir, _LATEST), schema_of(columns))
+    table = UpsertTable(log, PERSON_KEY, deliveries.RECENCY)
 
-    def identified_rows(lines: DataFrame) -> DataFrame:
-        rows = deliveries.parse_lines(lines, _catalogue(lines, data_dir))
-        return filter_parsed(rows.select(*columns), none_null(PERSON))
+    def store(lines: DataFrame, batch_id: int) -> None:
+        rows = _parse(lines, data_dir).select(*columns)
+        table.write(filter_parsed(rows, none_null(PERSON)), batch_id)
 
-    log = AppendTable(spark, child(output_dir, "latest_records"), schema_of(columns))
-    return StreamJob(
-        _arriving_lines(spark, data_dir),
-        "append",
-        UpsertTable(log, PERSON_KEY, deliveries.RECENCY),
-        child(output_dir, "checkpoints", "latest_records"),
-        per_batch=identified_rows,
-    )
+    checkpoint = checkpoint_path(output_dir, _LATEST)
+    return StreamJob(_arriving_lines(spark, data_dir), "append", store, table.read, checkpoint)
 
 
 def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return arriving_rows(spark, data_dir, "delivery_lines", LINES_SCHEMA)
 
 
-def _catalogue(lines: DataFrame, data_dir: str) -> DataFrame:
-    """The catalogue as it is now, so that a running job sees files listed since it started."""
-    return deliveries.checked_files(lines.sparkSession, data_dir)
+def _parse(lines: DataFrame, data_dir: str) -> DataFrame:
+    """Parse with the catalogue as it is now, so that a running job sees newly listed files."""
+    return deliveries.parse_lines(lines, deliveries.checked_files(lines.sparkSession, data_dir))
+
+
+def _already_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys of those of the lines that ``stored`` holds.
+
+    Only the key columns are read, and Parquet statistics skip what stems from other files.
+    """
+    first, last = lines.agg(F.min("file_id"), F.max("file_id")).first()
+    candidates = stored.where(F.col("file_id").between(first, last)).select(*LINE_KEY)
+    return candidates.join(lines.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_semi")

@@ -7,7 +7,7 @@ Each ``*_job`` builds a job that can be left running; each ``stream_*`` lets one
 returns its figures. Given the same ``output_dir`` again, either goes on where the last run stopped.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +21,12 @@ from wagepanel.operators.population import (
     waterfall_lines,
     with_rules_passed,
 )
-from wagepanel.operators.residuals import SalaryModel, error_summary, score
+from wagepanel.operators.residuals import error_summary, score
 from wagepanel.operators.summaries import QUANTILE_RANK_ERROR, sketched_medians
 from wagepanel.sources.lookups import stored_equations
 from wagepanel.sources.waves import load_wave, raw_wave, wave_name
 from wagepanel.storage import child, output_folder
-from wagepanel.streaming.jobs import LARGE_STATE, StreamJob, arriving_rows
+from wagepanel.streaming.jobs import LARGE_STATE, StreamJob, arriving_rows, checkpoint_path
 from wagepanel.streaming.tables import AppendTable, UpsertTable
 
 __all__ = [
@@ -44,49 +44,43 @@ def stream_exclusion_waterfall(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Per area, what each population rule has removed so far and what it has left."""
-    job = waterfall_job(interviews(spark, data_dir), output_folder(spark, output_dir, "stream"))
-    return job.catch_up().select("dominio", F.inline("pasos")).drop("n_inicial")
+    return waterfall_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
 
 
 def stream_duplicate_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The persons entered more than once so far, and whether their answers contradict."""
-    job = duplicates_job(interviews(spark, data_dir), output_folder(spark, output_dir, "stream"))
-    return job.catch_up()
+    return duplicates_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
 
 
 def stream_salary_medians(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Wage earners with their mean and median salary per interview week and area."""
-    job = medians_job(interviews(spark, data_dir), output_folder(spark, output_dir, "stream"))
-    return job.catch_up()
+    return medians_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
 
 
 def stream_error_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each stored equation's error per interview day, which shows when a model goes stale."""
-    loaded, models = interviews(spark, data_dir), stored_equations(spark, data_dir)
-    return errors_job(loaded, models, output_folder(spark, output_dir, "stream")).catch_up()
+    return errors_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
 
 
-def interviews(spark: SparkSession, data_dir: str, period: str = IN_THE_FIELD) -> DataFrame:
-    """A wave as a stream of typed rows. Its files so far fix the schema declared for all."""
-    name = wave_name(period)
-    raw = arriving_rows(spark, data_dir, name, raw_wave(spark, data_dir, period).schema)
-    return load_wave(raw, period, name, keep=[INTERVIEWED])
+def waterfall_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
+    """Keep ``exclusion_waterfall`` current: one row per area with its steps."""
+    areas = with_rules_passed(harmonise(_interviews(spark, data_dir))).groupBy("dominio")
+    counts = areas.agg(waterfall_lines().alias("pasos"))
+    job = _monitor(counts, ["dominio"], output_dir, "exclusion_waterfall")
 
+    def one_row_per_step() -> DataFrame:
+        return job.read().select("dominio", F.inline("pasos")).drop("n_inicial")
 
-def waterfall_job(loaded: DataFrame, output_dir: str) -> StreamJob:
-    """Keep ``exclusion_waterfall`` current: one row per area with its steps."""
-    steps = with_rules_passed(harmonise(loaded)).groupBy("dominio")
-    counts = steps.agg(waterfall_lines().alias("pasos"))
-    return _monitor(counts, ["dominio"], output_dir, "exclusion_waterfall")
+    return replace(job, read=one_row_per_step)
 
 
-def duplicates_job(loaded: DataFrame, output_dir: str) -> StreamJob:
+def duplicates_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
     """Keep ``duplicate_keys`` current.
 
     A key's rows agree if the least and the greatest of them do, so its state has a fixed size
@@ -94,7 +88,7 @@ def duplicates_job(loaded: DataFrame, output_dir: str) -> StreamJob:
     """
     answers = F.struct(*ANSWERS)
     flagged = (
-        harmonise(loaded)
+        harmonise(_interviews(spark, data_dir))
         .groupBy(*PERSON)
         .agg(
             F.count("*").alias("n_filas"),
@@ -107,31 +101,38 @@ def duplicates_job(loaded: DataFrame, output_dir: str) -> StreamJob:
     return replace(_monitor(flagged, PERSON, output_dir, "duplicate_keys"), settings=LARGE_STATE)
 
 
-def medians_job(loaded: DataFrame, output_dir: str) -> StreamJob:
+def medians_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
     """Keep ``salary_medians`` current. The state is one mergeable sketch per week and area."""
     groups = ["semana", "dominio"]
-    dated = _dated_earners(loaded).withColumn("semana", week_start(F.col("dia")))
+    dated = _dated_earners(spark, data_dir).withColumn("semana", week_start(F.col("dia")))
     figures = sketched_medians(dated, groups, SALARY, QUANTILE_RANK_ERROR)
     figures = figures.select(*groups, "n", "media", "mediana")
     return _monitor(figures, groups, output_dir, "salary_medians")
 
 
-def errors_job(loaded: DataFrame, models: Mapping[str, SalaryModel], output_dir: str) -> StreamJob:
-    """Keep ``daily_errors`` current for the given models."""
-    rmse = F.sqrt(F.avg(F.col("residuo") ** 2)).alias("rmse")
-    errors = error_summary(score(_dated_earners(loaded), models), ["dia"], rmse)
+def errors_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
+    """Keep ``daily_errors`` current for the equations that are stored when the job starts."""
+    scored = score(_dated_earners(spark, data_dir), stored_equations(spark, data_dir))
+    errors = error_summary(scored, ["dia"], F.sqrt(F.avg(F.col("residuo") ** 2)).alias("rmse"))
     errors = errors.select("modelo", "dia", "n", "mae", "rmse", "error_medio")
     return _monitor(errors, ["modelo", "dia"], output_dir, "daily_errors")
 
 
-def _dated_earners(loaded: DataFrame) -> DataFrame:
-    dated = loaded.where(F.col(INTERVIEWED).isNotNull())
+def _interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wave as a stream of typed rows. Its files so far fix the schema declared for all."""
+    name, schema = wave_name(IN_THE_FIELD), raw_wave(spark, data_dir, IN_THE_FIELD).schema
+    raw = arriving_rows(spark, data_dir, name, schema)
+    return load_wave(raw, IN_THE_FIELD, name, keep=[INTERVIEWED])
+
+
+def _dated_earners(spark: SparkSession, data_dir: str) -> DataFrame:
+    dated = _interviews(spark, data_dir).where(F.col(INTERVIEWED).isNotNull())
     return wage_earners(dated).withColumn("dia", utc_date(INTERVIEWED))
 
 
 def _monitor(aggregate: DataFrame, key: Sequence[str], output_dir: str, name: str) -> StreamJob:
     """A job that upserts the groups which each batch changes into the table ``name``."""
     schema = aggregate.schema.toNullable().toDDL()
-    log = AppendTable(aggregate.sparkSession, child(output_dir, name), schema)
-    checkpoint = child(output_dir, "checkpoints", name)
-    return StreamJob(aggregate, "update", UpsertTable(log, key), checkpoint)
+    table = UpsertTable(AppendTable(aggregate.sparkSession, child(output_dir, name), schema), key)
+    checkpoint = checkpoint_path(output_dir, name)
+    return StreamJob(aggregate, "update", table.write, table.read, checkpoint)

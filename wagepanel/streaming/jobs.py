@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wagepanel.storage import child, require, table_path
-from wagepanel.streaming.tables import AppendTable, UpsertTable
 
+# A backlog is worked off in batches of this size, so that a stop loses little work.
 MAX_FILES_PER_BATCH = 10_000
 
-# State with an entry per person or line outgrows the heap, so it is kept in RocksDB.
+# By default a file stream skips files that are a week older than the newest. None is too old here.
+_MAX_FILE_AGE = "36500d"
+
+# State with an entry per person outgrows the heap, so it is kept in RocksDB.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,15 +30,16 @@ LARGE_STATE = {
 class StreamJob:
     """A stream, the table that it keeps current, and the checkpoint from which it resumes.
 
-    ``per_batch`` is applied to each micro-batch before it is stored. ``settings`` apply to this
-    query unless the session sets them itself.
+    ``store`` writes a micro-batch under its id, and must give the same table if it is repeated.
+    ``read`` returns the job's result so far. ``settings`` apply to this query unless the session
+    sets them itself.
     """
 
     stream: DataFrame
     output_mode: str
-    table: AppendTable | UpsertTable
+    store: Callable[[DataFrame, int], None]
+    read: Callable[[], DataFrame]
     checkpoint: str
-    per_batch: Callable[[DataFrame], DataFrame] | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger) -> StreamingQuery:
@@ -43,19 +47,16 @@ class StreamJob:
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._store)
+            .foreachBatch(self.store)
             .trigger(**trigger)
         )
         with _defaults(self.stream.sparkSession, self.settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
-        """Process whatever has arrived since the last run, stop, and return the table."""
+        """Process whatever has arrived since the last run, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
-        return self.table.read()
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(self.per_batch(batch) if self.per_batch else batch, batch_id)
+        return self.read()
 
 
 def arriving_rows(
@@ -67,7 +68,12 @@ def arriving_rows(
     # single file or a folder of that name.
     pattern = child(folder, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-    return reader.option("maxFileAge", "36500d").parquet(pattern)
+    return reader.option("maxFileAge", _MAX_FILE_AGE).parquet(pattern)
+
+
+def checkpoint_path(output_dir: str, table: str) -> str:
+    """Where the job that writes ``table`` into ``output_dir`` records its progress."""
+    return child(output_dir, "checkpoints", table)
 
 
 @contextmanager

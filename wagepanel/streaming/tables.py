@@ -4,12 +4,14 @@ A micro-batch writes the folder ``batch=<id>`` and nothing else. A batch that is
 stop overwrites its own folder, and readers see only folders whose write has finished.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagepanel.errors import LostCheckpointError
 from wagepanel.operators.frames import latest_per_key, local_frame
 from wagepanel.storage import child, complete_children, write_table
 
@@ -26,17 +28,22 @@ class AppendTable:
     partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
+        """Store the rows of one batch, which must be the last one again or a later one."""
+        if any(done > batch_id for done in self.batches()):
+            raise LostCheckpointError(
+                f"{self.path} is ahead of its stream's checkpoint; start again in a new folder"
+            )
         write_table(rows, child(self.path, f"{_BATCH}={batch_id}"), self.partition_by)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         return self.read_batches(self.batches()).drop(_BATCH)
 
-    def batches(self) -> list[int]:
+    def batches(self, before: float = math.inf) -> list[int]:
         """The ids of the finished batches, ascending."""
         folders = complete_children(self.spark, self.path)
-        return sorted(int(name.removeprefix(f"{_BATCH}=")) for name in folders)
+        batch_ids = (int(name.removeprefix(f"{_BATCH}=")) for name in folders)
+        return sorted(batch_id for batch_id in batch_ids if batch_id < before)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch``."""
@@ -65,7 +72,7 @@ class UpsertTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert the rows of one batch. Without ``recency`` they must have distinct keys."""
-        earlier = [done for done in self.log.batches() if done < batch_id]
+        earlier = self.log.batches(before=batch_id)
         if self._is_snapshot(batch_id) and earlier:
             changes = rows.withColumn(_BATCH, F.lit(batch_id))
             rows = self._merge(self.log.read_batches(self._live(earlier)).unionByName(changes))
