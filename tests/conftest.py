@@ -83,6 +83,14 @@ def empty_panel(tmp_path_factory):
     return panels.write_panel(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def bare_panel(tmp_path_factory):
+    """Waves without any labels, equations or profiles to go with them."""
+    waves = dict.fromkeys(panels.PERIODS, panels.workers(9, seed=0))
+    lookups = dict.fromkeys(("code_labels", "wage_equations", "segment_centres"), [])
+    return panels.write_panel(tmp_path_factory.mktemp("bare"), waves, **lookups)
+
+
 @pytest.fixture
 def data_dir(request):
     """The panel that an indirect parameter names."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests import panels
-from tests.checks import assert_same_rows, earners, records_of, rows_of
+from tests.checks import assert_same_rows, earners, final_plan, records_of, rows_of
 from tests.regression import accuracy, ridge_predictions
 from wagepanel.codebook import PREDICTORS, SALARY
 from wagepanel.errors import MissingTableError, NoTrainingRowsError
@@ -55,6 +55,16 @@ def test_a_forest_does_not_depend_on_partitioning(spark, small_panel, configure)
     assert_same_rows(*(rows_of(forests["copse"].predict(rows)) for forests in (first, second)))
 
 
+def test_predicting_by_cell_equals_predicting_row_by_row(spark, awkward_panel, monkeypatch):
+    forests, _ = fit_forests(population(spark, awkward_panel, 2025), COPSE)
+    rows = population(spark, awkward_panel, 2026)
+    by_cell = rows_of(forests["copse"].predict(rows))
+    monkeypatch.setattr("wagepanel.operators.forest._MAX_BROADCAST_CELLS", 0)
+    row_by_row = forests["copse"].predict(rows)
+    assert "Broadcast" not in final_plan(row_by_row)
+    assert_same_rows(by_cell, rows_of(row_by_row))
+
+
 @pytest.mark.parametrize("predictors", [Predictors(("edad",), ()), Predictors((), ("dominio",))])
 def test_every_copy_of_a_row_counts(spark, tmp_path, predictors):
     young, old = {"p02a03": 20, "dominio": 1}, {"p02a03": 60, "dominio": 2}

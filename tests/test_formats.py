@@ -110,13 +110,26 @@ def test_imported_files_feed_every_job(spark, tmp_path, expected):
     assert_same_rows(rows_of(second.drop("archivo_origen")), expected)
 
 
-def test_an_import_never_overwrites_its_own_input(spark, tmp_path):
+def test_an_import_overwrites_nothing_unasked(spark, tmp_path):
     stored = write_file(tmp_path / "wave_2025t1.parquet")
     with pytest.raises(errors.InputError, match="would replace"):
         import_waves(spark, [WaveFile(f"file://{stored}", "2025T1")], str(tmp_path))
     with pytest.raises(errors.InputError, match="one file"):
         import_waves(spark, [WaveFile(n, "2025T1") for n in ("a.csv", "b.csv")], str(tmp_path))
+    reissue = [WaveFile(write_file(tmp_path / "reissue.csv", RECORDS[:2]), "2025T1")]
+    with pytest.raises(errors.InputError, match="already exist"):
+        import_waves(spark, reissue, str(tmp_path))
     assert pq.read_table(stored).num_rows == len(RECORDS)
+    assert import_waves(spark, reissue, str(tmp_path), replace=True).collect() == [("2025T1", 2)]
+
+
+def test_a_csv_file_with_one_line_per_row_is_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    path = write_file(tmp_path / "wave.csv", RECORDS[1:])
+    file = WaveFile(path, "2025T2", one_line_per_row=True)
+    rows = load_wave_files(spark, [file], study_calendar(spark))
+    assert rows.rdd.getNumPartitions() > 2
+    assert_same_rows(rows_of(rows), rows_of(load(spark, path)))
 
 
 @pytest.mark.parametrize("order", ["<", ">"])

@@ -92,6 +92,17 @@ NEED_SPREAD = [
     diagnostics.regression_metrics,
 ]
 
+# The jobs that apply a lookup table.
+NEED_LOOKUPS = [
+    exploration.decode_labels,
+    segmentation.assign_segments,
+    segmentation.segment_profile,
+    diagnostics.score_residuals,
+    diagnostics.regression_metrics,
+    diagnostics.error_by_segment,
+    fieldwork.stream_error_monitor,
+]
+
 
 def for_each(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
@@ -116,3 +127,8 @@ def test_without_any_rows(spark, empty_panel, job):
 @for_each(NEED_SPREAD)
 def test_when_all_rows_are_equal(spark, constant_panel, job):
     assert_matches_sql(job(spark, constant_panel), constant_panel, SQL[job])
+
+
+@for_each(NEED_LOOKUPS)
+def test_when_lookup_tables_are_empty(spark, bare_panel, job):
+    assert_matches_sql(job(spark, bare_panel), bare_panel, SQL[job])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.checks import assert_near_rank, earners, run_sql
 from wagepanel.codebook import CODE_PREDICTORS, MEASURES, PERIOD, SALARY
+from wagepanel.operators import summaries
 from wagepanel.operators.frames import local_frame
 from wagepanel.operators.quantiles import Ranking, equal_frequency_edges
 from wagepanel.plans import diagnostics, diagnostics_sql, exploration, panel
@@ -47,6 +48,26 @@ def test_bins_are_even_and_a_heap_gets_one_of_its_own(spark):
     assert edges == {"even": [300, 600, 900], "heaped": [500, 900], "constant": []}
 
 
+def test_merged_sketches_keep_their_bound_in_large_subtotals(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "_TASKS_PER_MERGE", 3)
+    rows = spark.range(600_000, numPartitions=10).selectExpr(
+        "string(id % 3 = 0) AS first",
+        "string(id DIV 250000) AS second",
+        "double(hash(id)) AS value",
+    )
+    local = rows.toPandas()
+    cube = summaries.sketched_cube(rows, ["first", "second"], "value", {"p25": 25, "p75": 75})
+    found = cube.collect()
+    assert len(found) == 3 * 4
+    for line in found:
+        own = local
+        for name in ("first", "second"):
+            own = own if line[name] == "total" else own[own[name] == line[name]]
+        assert (line.n, line.media) == pytest.approx((len(own), own.value.mean()))
+        assert_near_rank(line.p25, own.value, 0.25, 1e-3)
+        assert_near_rank(line.p75, own.value, 0.75, 1e-3)
+
+
 @on_each_panel
 def test_description_of_the_population(spark, data_dir):
     rows = earners(data_dir, "training").assign(total="total")

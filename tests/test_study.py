@@ -104,7 +104,7 @@ def test_reports_of_the_error_analysis(study, scored):
 def test_only_unfinished_stages_run_after_a_stop(spark, medium_panel, study, tmp_path, caplog):
     copy = shutil.copytree(study, tmp_path / "stopped")
     (copy / "correlation_matrix.parquet" / "_SUCCESS").unlink()
-    (copy / "models" / "linear" / "config" / "_SUCCESS").unlink()
+    (copy / "models" / "linear" / "_card" / "config" / "_SUCCESS").unlink()
     with caplog.at_level(logging.INFO, "wagepanel"):
         resumed = run_full_study(spark, medium_panel, str(copy)).collect()
     assert stages_run(caplog) == ["correlation_matrix", "train_linear_models"]

@@ -74,8 +74,10 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _import(arguments: argparse.Namespace) -> None:
-    files = [WaveFile(path, period) for period, path in arguments.files]
-    ingest.import_waves(_session("import", arguments), files, arguments.data).show()
+    split = arguments.one_line_per_row
+    files = [WaveFile(path, period, one_line_per_row=split) for period, path in arguments.files]
+    spark = _session("import", arguments)
+    ingest.import_waves(spark, files, arguments.data, arguments.replace).show()
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -90,7 +92,7 @@ def _run(arguments: argparse.Namespace) -> None:
         result.write.parquet(arguments.save)
     else:
         result.printSchema()
-        result.show(arguments.show, truncate=False)
+        result.orderBy(*result.columns).show(arguments.show, truncate=False)
 
 
 def _follow(arguments: argparse.Namespace) -> None:
@@ -115,6 +117,10 @@ def _parser() -> argparse.ArgumentParser:
 
     importing = on_spark("import", _import, "store person files as waves")
     importing.add_argument("files", type=_pair, nargs="+", metavar="PERIOD=PATH")
+    importing.add_argument("--replace", action="store_true", help="replace waves that are there")
+    importing.add_argument(
+        "--one-line-per-row", action="store_true", help="no CSV cell holds a line break"
+    )
 
     running = on_spark("run", _run, "run a job once")
     running.add_argument("job", choices=JOBS, metavar="JOB")

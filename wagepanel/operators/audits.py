@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField
 from wagepanel.codebook import CODE_PREDICTORS, FIELDS, PERIOD
 from wagepanel.functions.cells import quoted, read_double
 from wagepanel.functions.expressions import percent
-from wagepanel.operators.frames import report
+from wagepanel.operators.frames import local_frame, report
 from wagepanel.operators.population import EARNS_A_WAGE, IN_WORK, Rule, passes, validated_code
 
 # The questionnaire's routing: who is asked each job question.
@@ -59,18 +59,20 @@ def nonresponse_lines(asked_if: Mapping[str, Sequence[Rule]] = ASKED_IF) -> Colu
 def column_profile(raw: DataFrame) -> DataFrame:
     """Each column of a raw wave: its place, its type, the name it is loaded as, and its fill."""
     loaded_as = {field.raw: field.name for field in FIELDS}
-    lines = (
-        F.struct(
-            F.lit(column.name.lower()).alias("columna"),
-            F.lit(place).alias("posicion"),
-            F.lit(column.dataType.simpleString()).alias("tipo"),
-            F.lit(loaded_as.get(column.name.lower())).cast("string").alias("cargada_como"),
-            F.count("*").alias("n_filas"),
-            F.count(quoted(column.name)).alias("n_con_valor"),
-        )
-        for place, column in enumerate(raw.schema, start=1)
+    layout = local_frame(
+        raw.sparkSession,
+        [
+            (name.lower(), place, kind, loaded_as.get(name.lower()))
+            for place, (name, kind) in enumerate(raw.dtypes, start=1)
+        ],
+        "columna string, posicion int, tipo string, cargada_como string",
+    )
+    lines = ", ".join(
+        f"struct({place} AS posicion, count(*) AS n_filas, count({quoted(name)}) AS n_con_valor)"
+        for place, name in enumerate(raw.columns, start=1)
     )
-    return report(raw, F.array(*lines))
+    fill = report(raw, F.expr(f"array({lines})"))
+    return layout.join(fill, "posicion").select(*layout.columns, "n_filas", "n_con_valor")
 
 
 def with_layout_changes(profiles: DataFrame) -> DataFrame:

@@ -4,13 +4,21 @@ Spark ML cuts a numeric feature into 32 bins and chooses splits from the count a
 on each side. Rows that share all their bins and codes are therefore never parted, and can be
 aggregated into one weighted cell beforehand. The codebook allows under five million cells, so the
 many passes of tree growing cost the same for any number of rows, and every row still counts.
+For the same reason a prediction walks the trees once per cell, not once per row.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Bucketizer,
+    OneHotEncoder,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +45,10 @@ _PARTITION_OVERHEAD = 2_000
 # between two equally good splits.
 _SALARY_DECIMALS = 6
 
-_PREDICTION = "forest_prediction"
+# Predictions are broadcast as two numbers per occurring cell, if at most this many can exist.
+_MAX_BROADCAST_CELLS = 10_000_000
+
+_CELL, _PREDICTION = "forest_cell", "forest_prediction"
 
 
 @dataclass(frozen=True)
@@ -56,7 +67,21 @@ class Forest:
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """``rows`` with the predicted salary in ``column``. An unseen code sets no indicator."""
-        return self.pipeline.transform(rows).select(*rows.columns, F.col(_PREDICTION).alias(column))
+        stages = self.pipeline.stages
+        locating = [stage for stage in stages if isinstance(stage, Bucketizer | StringIndexerModel)]
+        located = PipelineModel(locating).transform(rows)
+        trees = PipelineModel(stages[len(locating) :])
+        # How many bins or levels each of a cell's coordinates has.
+        extents = {
+            name: len(located.schema[name].metadata["ml_attr"]["vals"])
+            for stage in locating
+            for name in stage.getOutputCols()
+        }
+        if rows.isStreaming or math.prod(extents.values()) > _MAX_BROADCAST_CELLS:
+            scored = trees.transform(located)
+        else:
+            scored = _predict_by_cell(located, extents, trees)
+        return scored.select(*rows.columns, F.col(_PREDICTION).alias(column))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store encoding and trees, replacing an earlier model."""
@@ -105,6 +130,25 @@ def fit_forests(
     return concurrently(rows.sparkSession, grow, shapes), n
 
 
+def _predict_by_cell(
+    located: DataFrame, extents: Mapping[str, int], trees: PipelineModel
+) -> DataFrame:
+    """Number the cells, predict those that occur, and look each row's cell up."""
+    number = F.lit(0)
+    for name, extent in extents.items():
+        number = number * extent + F.col(name).cast("int")
+    numbered = located.withColumn(_CELL, number)
+    # Neighbouring cells take the same branches, so in order they keep the trees in the CPU cache.
+    cells = (
+        numbered.select(_CELL, *extents)
+        .distinct()
+        .repartition(located.sparkSession.sparkContext.defaultParallelism, _CELL)
+        .sortWithinPartitions(_CELL)
+    )
+    predictions = checkpointed(trees.transform(cells).select(_CELL, _PREDICTION))
+    return numbered.join(F.broadcast(predictions), _CELL, "left")
+
+
 def _binning(rows: DataFrame, columns: Sequence[str], bins: list[str]) -> PipelineModel:
     """Bins of about equal size. Their edges are exact, so they are the same in every run."""
     if not columns:

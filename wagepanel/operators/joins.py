@@ -17,6 +17,9 @@ MAX_SLICES = 20_000
 # 1/MAX_HOT_KEYS of the rows and is joined whole.
 MAX_HOT_KEYS = 10_000
 
+# Facts of up to this size per shuffle partition are hashed, which spares sorting the rows.
+_HASHED_BYTES_PER_PARTITION = 32 * 1024**2
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -43,7 +46,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Adaptive execution would find that out only after it had shuffled the join's other side.
     """
     rows = checkpointed(rows)
-    return F.broadcast(rows) if _fits_broadcast(rows) else rows
+    small = _size_in_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+    return F.broadcast(rows) if small else rows
 
 
 def join_facts(
@@ -61,17 +65,20 @@ def join_facts(
 
     ``how`` is "inner", "left", "left_semi" or "left_anti", and null matches null.
     """
-    facts = checkpointed(facts)
-    if _fits_broadcast(facts):
+    spark, facts = facts.sparkSession, checkpointed(facts)
+    size = _size_in_bytes(facts)
+    if size <= _broadcast_threshold(spark):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
-    sizes = facts if counted else key_sizes(rows, keys)
-    return _salted_join(rows, facts, keys, how, sizes)
+    spread, copied = _salted(rows, facts, keys, facts if counted else key_sizes(rows, keys))
+    if size <= _HASHED_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        copied = copied.hint("shuffle_hash")
+    return join_null_safe(spread, copied, [*keys, "slice"], how).drop("slice")
 
 
-def _salted_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame
-) -> DataFrame:
-    """Spread the rows of a hot key over slices, and copy only that key's fact to each slice.
+def _salted(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], sizes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Spread the rows of a hot key over slices, and copy only that key's fact to each ``slice``.
 
     Adaptive skew handling is no substitute: it stands back whenever a later step could reuse the
     join's partitioning. ``sizes`` affect the balance, never the result.
@@ -92,12 +99,7 @@ def _salted_join(
     copied = join_null_safe(facts, hot, keys, "left").select(
         *facts.columns, every_slice.alias("slice")
     )
-    return join_null_safe(spread, copied, [*keys, "slice"], how).drop("slice")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = _broadcast_threshold(rows.sparkSession)
-    return limit >= 0 and _size_in_bytes(rows) <= limit
+    return spread, copied
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

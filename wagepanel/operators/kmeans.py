@@ -1,33 +1,40 @@
-"""K-means for several feature sets and cluster counts, fitted by Spark ML side by side.
+"""K-means for several feature sets and cluster counts, at little more than the cost of one fit.
 
-Each feature set is folded into weighted distinct points and standardised once, and all cluster
-counts share the result.
+A run from k random centres often ends in a poor optimum, which spoils a comparison of cluster
+counts. So Spark ML first cuts each feature set into many fine clusters. Merging these by Ward's
+criterion gives good starting centres for every k without looking at the data again, and Lloyd's
+iteration then improves all configurations in the same passes over all points.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import SEED
+from wagepanel.operators.features import Scale
 from wagepanel.operators.frames import COPIES
 from wagepanel.operators.segments import Point, Points, Segmentation, assign, count_members, lloyd
 from wagepanel.operators.units import WEIGHT, balanced_partitions, weighted_units
 from wagepanel.session import concurrently
 from wagepanel.storage import checkpointed
 
+# The iteration ends early once no centre moves further than this many standard deviations.
 MAX_ITERATIONS = 20
+TOLERANCE = 0.01
 
-# Starting centres are drawn from the points. One that holds over 1/100,000 of the rows takes part
-# in that draw several times.
+_FINE_CLUSTERS = 20
+_FINE_ITERATIONS = 3
+
+# The fine clusters start at points drawn at random. One that holds over 1/100,000 of the rows
+# takes part in that draw several times.
 _STARTING_UNITS = 100_000
 
-# A fit launches one task per partition in each of its passes. A task's fixed cost is that of about
-# this many points.
-_PARTITION_OVERHEAD = 20_000
+# A pass launches one task per partition, whose fixed cost is that of about this many points.
+_PARTITION_OVERHEAD = 10_000
 
 # A point within this squared distance of a centre differs from it only by floating-point error.
 _SAME_POINT = 1e-18
@@ -42,40 +49,54 @@ class KMeansConfig:
 
 
 def fit_kmeans(
-    points: Points, configs: Mapping[str, KMeansConfig], seed: int = SEED
-) -> dict[str, Segmentation]:
+    points: Points, configs: Iterable[KMeansConfig], seed: int = SEED
+) -> dict[KMeansConfig, Segmentation]:
     """Cluster the points under each configuration, and count the members of each cluster.
 
     No cluster is empty, so there are fewer than k only for lack of distinct points.
     """
+    configs = list(configs)
     if not points.count:
-        return {name: Segmentation(config.features, {}) for name, config in configs.items()}
-    spark = points.folded.sparkSession
-    feature_sets = {config.features for config in configs.values()}
-    vectors = concurrently(spark, lambda features: _vectors(points, features), feature_sets)
-
-    def fit(name: str) -> Segmentation:
-        features, k = configs[name].features, configs[name].k
-        kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol=WEIGHT)
-        centres = (
-            tuple(points.scales[feature].restore(z) for feature, z in zip(features, centre))
-            for centre in kmeans.fit(vectors[features]).clusterCenters()
-        )
-        return _numbered(features, centres)
-
-    fits = count_members(points, concurrently(spark, fit, configs))
-    return {name: _with_all_clusters(points, fits[name], configs[name].k) for name in configs}
-
-
-def _vectors(points: Points, features: Sequence[str]) -> DataFrame:
-    """The distinct combinations of some of the features as weighted vectors of z-scores."""
-    folded = points.folded
+        return {config: Segmentation(config.features, {}) for config in configs}
+    fine_k = max(_FINE_CLUSTERS, *(4 * config.k for config in configs))
+    fine = concurrently(
+        points.folded.sparkSession,
+        lambda features: _fine_clusters(points, features, fine_k, seed),
+        (config.features for config in configs),
+    )
+    fine = count_members(points, fine)
+    starts = {config: _merged(fine[config.features], config.k, points.scales) for config in configs}
+    fits = lloyd(points, starts, MAX_ITERATIONS, TOLERANCE)
+    return {config: _with_all_clusters(points, fits[config], config.k) for config in configs}
+
+
+def _fine_clusters(points: Points, features: tuple[str, ...], k: int, seed: int) -> Segmentation:
+    """A quick Spark ML fit on the distinct combinations of some features, as weighted z-scores."""
+    folded, scales = points.folded, [points.scales[name] for name in features]
     if len(features) < len(points.scales):
         folded = folded.groupBy(*features).agg(F.sum(COPIES).alias(COPIES))
     partitions = balanced_partitions(points.count, _PARTITION_OVERHEAD)
     units = weighted_units(folded, features, points.n / _STARTING_UNITS, partitions)
-    scores = F.array(*(points.scales[name].standardise(name) for name in features))
-    return checkpointed(units.select(array_to_vector(scores).alias("features"), WEIGHT))
+    scores = F.array(*map(Scale.standardise, scales, features))
+    vectors = checkpointed(units.select(array_to_vector(scores).alias("features"), WEIGHT))
+    model = KMeans(k=k, seed=seed, maxIter=_FINE_ITERATIONS, weightCol=WEIGHT).fit(vectors)
+    centres = [tuple(map(Scale.restore, scales, centre)) for centre in model.clusterCenters()]
+    return _numbered(features, centres)
+
+
+def _merged(fine: Segmentation, k: int, scales: Mapping[str, Scale]) -> Segmentation:
+    """Merge the two clusters whose union adds least to the cost, until only k are left."""
+    sizes = {members.mean: members.n for members in fine.members.values()}
+
+    def added_cost(pair: tuple[Point, Point]) -> float:
+        m, n = (sizes[mean] for mean in pair)
+        return m * n / (m + n) * fine.squared_distance(*pair, scales)
+
+    while len(sizes) > k:
+        first, second = min(combinations(sorted(sizes), 2), key=added_cost)
+        m, n = sizes.pop(first), sizes.pop(second)
+        sizes[tuple((m * a + n * b) / (m + n) for a, b in zip(first, second))] = m + n
+    return _numbered(fine.features, sizes)
 
 
 def _with_all_clusters(points: Points, fit: Segmentation, k: int) -> Segmentation:
@@ -93,7 +114,8 @@ def _with_all_clusters(points: Points, fit: Segmentation, k: int) -> Segmentatio
             centres.append(tuple(remotest[name] for name in fit.features))
         elif len(centres) == len(fit.centres):
             break
-        fit = lloyd(points, {"fit": _numbered(fit.features, centres)}, MAX_ITERATIONS)["fit"]
+        start = {"fit": _numbered(fit.features, centres)}
+        fit = lloyd(points, start, MAX_ITERATIONS, TOLERANCE)["fit"]
     return fit
 
 

@@ -6,10 +6,11 @@ pass. Distances are Euclidean, with each feature measured in standard deviations
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from itertools import chain, cycle
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from wagepanel.operators.frames import COPIES, fold_copies
 from wagepanel.storage import checkpointed
 
 Point = tuple[float, ...]
+Name = TypeVar("Name", bound=Hashable)
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,22 @@ class Segmentation:
             for _, at in sorted(self.centres.items())
         ]
 
+    def squared_distance(self, first: Point, second: Point, scales: Mapping[str, Scale]) -> float:
+        """The squared distance between two points that have this segmentation's features."""
+        coordinates = zip(self.features, first, second)
+        return sum(((a - b) * scales[name].factor) ** 2 for name, a, b in coordinates)
+
     def spread(self, segment: int, scales: Mapping[str, Scale]) -> float:
         """The mean squared distance of a segment's members from their own mean."""
         members = self.members[segment]
-        coordinates = zip(self.features, self.centres[segment], members.mean)
-        shift = sum(((mean - at) * scales[name].factor) ** 2 for name, at, mean in coordinates)
-        return max(members.cost / members.n - shift, 0.0)
+        return max(members.cost / members.n - self._squared_offset(segment, scales), 0.0)
+
+    def is_settled(self, tolerance: float, scales: Mapping[str, Scale]) -> bool:
+        """Whether every centre lies within ``tolerance`` of the mean of its members."""
+        return all(self._squared_offset(s, scales) <= tolerance**2 for s in self.members)
+
+    def _squared_offset(self, segment: int, scales: Mapping[str, Scale]) -> float:
+        return self.squared_distance(self.centres[segment], self.members[segment].mean, scales)
 
 
 @dataclass(frozen=True)
@@ -113,8 +125,8 @@ def assign(
 
 
 def count_members(
-    points: Points, segmentations: Mapping[str, Segmentation]
-) -> dict[str, Segmentation]:
+    points: Points, segmentations: Mapping[Name, Segmentation]
+) -> dict[Name, Segmentation]:
     """The segmentations with their members. One aggregation returns one row per centre."""
     usable = _with_centres(segmentations)
     if not usable:
@@ -134,23 +146,26 @@ def count_members(
 
 
 def lloyd(
-    points: Points, starts: Mapping[str, Segmentation], iterations: int
-) -> dict[str, Segmentation]:
+    points: Points, starts: Mapping[Name, Segmentation], iterations: int, tolerance: float = 0.0
+) -> dict[Name, Segmentation]:
     """Alternate assigning and recentring; return each segmentation's last assignment.
 
-    A segmentation leaves the loop once no centre moves. ``recentred()`` completes its last
-    iteration.
+    A segmentation leaves the loop once no centre would move further than ``tolerance``.
+    ``recentred()`` completes its last iteration.
     """
     latest, moving = {}, starts
     for _ in range(iterations):
         counted = count_members(points, moving)
         latest.update(counted)
-        moved = {name: found.recentred() for name, found in counted.items()}
-        moving = {name: to for name, to in moved.items() if to.centres != counted[name].centres}
+        moving = {
+            name: found.recentred()
+            for name, found in counted.items()
+            if not found.is_settled(tolerance, points.scales)
+        }
     return latest
 
 
-def silhouettes(points: Points, counted: Mapping[str, Segmentation]) -> dict[str, float | None]:
+def silhouettes(points: Points, counted: Mapping[Name, Segmentation]) -> dict[Name, float | None]:
     """The exact mean silhouette under squared distance; None with fewer than two segments.
 
     A row's mean squared distance to a segment is its squared distance to the segment's mean plus
@@ -242,7 +257,7 @@ def _coordinates(
     return {f"{prefix}_{name}": float(own.get(name, 0)) for name in all_features}
 
 
-def _with_centres(segmentations: Mapping[str, Segmentation]) -> dict[str, Segmentation]:
+def _with_centres(segmentations: Mapping[Name, Segmentation]) -> dict[Name, Segmentation]:
     return {name: found for name, found in segmentations.items() if found.centres}
 
 

@@ -46,7 +46,7 @@ class Winner:
 
     def save(self, spark: SparkSession, models_dir: str) -> None:
         """Store the model as its family's in ``models_dir``, replacing an earlier one."""
-        self.model.save(spark, child(models_dir, self.family, "model"))
+        self.model.save(spark, child(models_dir, self.family))
         card = local_frame(spark, [[self.config]], "config string")
         write_table(card, card_path(models_dir, self.family))
 
@@ -57,7 +57,7 @@ class Winner:
         if not is_complete(spark, card):
             raise MissingTableError(f"{models_dir} holds no saved {family} model")
         config = spark.read.schema("config string").parquet(card).first().config
-        return cls(family, config, _LOADERS[family](spark, child(models_dir, family, "model")))
+        return cls(family, config, _LOADERS[family](spark, child(models_dir, family)))
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,11 @@ class Contest:
 
 
 def card_path(models_dir: str, family: str) -> str:
-    """The one-row table that names a saved model's configuration. It is written last."""
-    return child(models_dir, family, "config")
+    """The one-row table that names a saved model's configuration.
+
+    It lies inside the model's folder and is written last, so it is there only for a whole model.
+    """
+    return child(models_dir, family, "_card", "config")
 
 
 def linear_contest(

@@ -20,6 +20,14 @@ SUMMARY_PERCENTS = {"p25": 25, "mediana": 50, "p75": 75, "p95": 95}
 QUANTILE_RANK_ERROR = 1e-3
 MEDIAN_RANK_ERROR = 1e-4
 
+# A KLL sketch of this size is exact for as many rows. Beyond, its rank error is random, and stays
+# within about a third of QUANTILE_RANK_ERROR 99 times in 100.
+_KLL_SIZE = 8_192
+
+# Sketches are first merged within groups of this many map tasks, so that those of a hot cell do
+# not all meet in one reducer.
+_TASKS_PER_MERGE = 500
+
 
 def describe(
     rows: DataFrame, measures: Sequence[str], breakdowns: Mapping[str, Sequence[str]]
@@ -137,7 +145,7 @@ def ranked_medians(rows: DataFrame, columns: Sequence[str], value: str) -> DataF
     )
 
 
-def quantile_cube(
+def exact_cube(
     rows: DataFrame, dimensions: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """``n``, ``media`` and exact quantiles for every cell and subtotal of the dimensions."""
@@ -147,6 +155,38 @@ def quantile_cube(
     return table.select(*dimensions, "n", (F.col("suma") / F.col("n")).alias("media"), *percents)
 
 
+def sketched_cube(
+    rows: DataFrame, dimensions: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Like ``exact_cube`` with sketched quantiles, for when there are many dimensions.
+
+    Each row enters the sketch of its own cell only. Subtotals merge the cells' sketches, so their
+    cost does not depend on the data.
+    """
+
+    def merged(sketches: DataFrame) -> DataFrame:
+        return sketches.groupBy(*dimensions).agg(
+            F.sum("n").alias("n"),
+            F.sum("suma").alias("suma"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+        )
+
+    parts = rows.groupBy(*dimensions, F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).agg(
+        F.count("*").alias("n"),
+        F.sum(value).alias("suma"),
+        F.kll_sketch_agg_double(value, _KLL_SIZE).alias("sketch"),
+    )
+    return merged(_in_every_subtotal(merged(parts), dimensions)).select(
+        *dimensions,
+        "n",
+        (F.col("suma") / F.col("n")).alias("media"),
+        *(
+            F.kll_sketch_get_quantile_double("sketch", F.lit(share / 100)).alias(name)
+            for name, share in percents.items()
+        ),
+    )
+
+
 def weighted_estimates(
     rows: DataFrame, groups: Sequence[str], dimensions: Sequence[str], value: str, weight: str
 ) -> DataFrame:
@@ -175,10 +215,16 @@ def weighted_estimates(
 def _with_subtotals(
     counts: DataFrame, dimensions: Sequence[str], fixed: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
-    """Roll counts up along every subset of the dimensions, labelling a pooled one "total".
+    """Roll counts up along every subset of the dimensions."""
+    expanded = _in_every_subtotal(counts, dimensions)
+    return expanded.groupBy(*dimensions, *fixed).agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def _in_every_subtotal(aggregates: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once for every subset of the dimensions, with those of the subset as "total".
 
-    Expanding counts instead of rows keeps the blow-up of a cube away from the full data.
+    Expanding aggregates instead of records keeps the blow-up of a cube away from the full data.
     """
     for name in dimensions:
-        counts = counts.withColumn(name, F.explode(F.array(name, F.lit(TOTAL))))
-    return counts.groupBy(*dimensions, *fixed).agg(*(F.sum(name).alias(name) for name in sums))
+        aggregates = aggregates.withColumn(name, F.explode(F.array(name, F.lit(TOTAL))))
+    return aggregates

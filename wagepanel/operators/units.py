@@ -36,5 +36,9 @@ def weighted_units(
 
 
 def balanced_partitions(units: int, overhead: int) -> int:
-    """How many partitions suit passes in which each costs as much as ``overhead`` further units."""
-    return math.ceil(max(math.sqrt(units / overhead), units / _MAX_UNITS_PER_PARTITION))
+    """How many partitions suit passes in which each costs as much as ``overhead`` further units.
+
+    The number is a power of two, as core counts tend to be, so that no task is left to run alone.
+    """
+    ideal = max(math.sqrt(units / overhead), units / _MAX_UNITS_PER_PARTITION, 1)
+    return 2 ** round(math.log2(ideal))

@@ -89,7 +89,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and direction of each stored equation's errors by schooling and by area."""
-    return residuals.errors_by_code(_scored(spark, data_dir), ERROR_DIMENSIONS)
+    errors = residuals.errors_by_code(_scored(spark, data_dir), ERROR_DIMENSIONS)
+    return errors.orderBy("modelo", "dimension", "posicion")
 
 
 def tail_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,35 +75,37 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the training year's wage earners divide by schooling, kind of job and area."""
-    return summaries.category_shares(population(spark, data_dir, TRAINING_YEAR), CODE_PREDICTORS)
+    shares = summaries.category_shares(population(spark, data_dir, TRAINING_YEAR), CODE_PREDICTORS)
+    return shares.orderBy("variable", "posicion")
 
 
 def median_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schooling levels and kinds of job of the training year, ranked by median salary."""
     rows = population(spark, data_dir, TRAINING_YEAR)
-    return summaries.ranked_medians(rows, ["nivel_educativo", "categoria_ocupacional"], SALARY)
+    medians = summaries.ranked_medians(rows, ["nivel_educativo", "categoria_ocupacional"], SALARY)
+    return medians.orderBy("variable", "posicion")
 
 
 def median_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample size and median salary in each quarter of the training year."""
     rows = population(spark, data_dir, TRAINING_YEAR)
     medians = summaries.sketched_medians(rows, [PERIOD], SALARY)
-    return medians.select(PERIOD, "n", F.col("mediana").alias("mediana_salario"))
+    return medians.select(PERIOD, "n", F.col("mediana").alias("mediana_salario")).orderBy(PERIOD)
 
 
 def mean_median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far high earners lift the mean salary above the exact median, per area and overall."""
     rows = population(spark, data_dir, TRAINING_YEAR)
     return (
-        summaries.quantile_cube(rows, ["dominio"], SALARY, {"mediana": 50})
+        summaries.exact_cube(rows, ["dominio"], SALARY, {"mediana": 50})
         .withColumn("brecha", F.col("media") - F.col("mediana"))
         .withColumn("pct_brecha", 100 * F.col("brecha") / F.col("mediana"))
     )
 
 
 def salary_quantile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salary quartiles by quarter, area, schooling and kind of job, with every subtotal."""
-    return summaries.quantile_cube(
+    """Sketched salary quartiles by quarter, area, schooling and kind of job, with subtotals."""
+    return summaries.sketched_cube(
         population(spark, data_dir, TRAINING_YEAR),
         [PERIOD, "dominio", "nivel_educativo", "categoria_ocupacional"],
         SALARY,

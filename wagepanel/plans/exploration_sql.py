@@ -47,6 +47,7 @@ MEAN_MEDIAN_GAP = statement(
     FROM training GROUP BY ROLLUP (training.dominio) HAVING n > 0""",
 )
 
+# The exact quartiles, which the job's sketches reproduce for groups of up to 8,192 rows.
 SALARY_QUANTILE_TABLE = statement(
     POPULATION,
     f"""

@@ -30,7 +30,8 @@ CATEGORY_INDEX = statement(
     _FREQUENCIES,
     """
     SELECT variable, codigo,
-           if(n_2025 > 0, row_number() OVER (PARTITION BY variable ORDER BY n_2025 DESC, codigo) - 1,
+           if(n_2025 > 0,
+              row_number() OVER (PARTITION BY variable ORDER BY n_2025 DESC, codigo) - 1,
               count(nullif(n_2025, 0)) OVER (PARTITION BY variable))::INTEGER AS indice,
            n_2025, n_2026
     FROM frequencies""",

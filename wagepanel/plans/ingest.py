@@ -71,17 +71,22 @@ _log = logging.getLogger(__name__)
 _USUAL_LOADS = (periods_of(TRAINING_YEAR), periods_of(TEST_YEAR), periods_of(TRAINING_YEAR)[-1:])
 
 
-def import_waves(spark: SparkSession, files: Sequence[WaveFile], data_dir: str) -> DataFrame:
+def import_waves(
+    spark: SparkSession, files: Sequence[WaveFile], data_dir: str, replace: bool = False
+) -> DataFrame:
     """Store person files of any supported format as waves of ``data_dir``; return their sizes.
 
     Slow formats are thus decoded once, and every job reads Parquet. Cells are stored as they came.
-    A folder that has no period registry yet is given the study's calendar.
+    The import stops at a wave that is already there, unless ``replace`` is set. A folder that has
+    no period registry yet is given the study's calendar.
     """
     tables = {file: table_path(data_dir, wave_name(file.period)) for file in files}
     if len(set(tables.values())) < len(tables):
         raise InputError("each period takes one file, or one folder of part files")
     if any(lies_within(spark, file.path, table) for file in files for table in tables.values()):
         raise InputError("a file to import lies in a table that the import would replace")
+    if not replace and (present := [table for table in tables.values() if exists(spark, table)]):
+        raise InputError(f"{present} already exist; ask for them to be replaced if that is meant")
     registry_path = table_path(data_dir, REGISTRY)
     has_registry = exists(spark, registry_path)
     registry = period_registry(spark, data_dir) if has_registry else study_calendar(spark)

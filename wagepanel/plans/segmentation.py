@@ -3,6 +3,8 @@
 Scales always come from the training year, so that a distance means the same in every wave.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +37,9 @@ FEATURE_SETS = {
 CLUSTER_COUNTS = (2, 3, 4, 5)
 
 # Profiles describe working conditions; salary is an outcome to compare between them afterwards.
-CHOSEN_FEATURE_SET, CHOSEN_K = "sin_salario", 3
+CHOSEN = KMeansConfig(FEATURE_SETS["sin_salario"], k=3)
 STANDARD_SCHEME = "k3"
 
-_CHOSEN = f"{CHOSEN_FEATURE_SET}/{CHOSEN_K}"
-_CANDIDATES = {f"{name}/{k}": (name, k) for name in FEATURE_SETS for k in CLUSTER_COUNTS}
-
 
 def segment_workers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare all candidate clusterings, then describe the three chosen worker profiles.
@@ -50,7 +49,7 @@ def segment_workers(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     with _training_points(spark, data_dir, FEATURE_SETS["con_salario"]) as points:
         fits, scores, comparison = _compare_candidates(points)
-    chosen = fits[_CHOSEN]
+    chosen = fits[CHOSEN]
     centres = [(STANDARD_SCHEME, segment, *at) for segment, at in chosen.centres.items()]
     centres_schema = f"esquema string, segmento int, {_doubles()}"
     output_dir = output_folder(spark, output_dir, "segments")
@@ -58,7 +57,7 @@ def segment_workers(spark: SparkSession, data_dir: str, output_dir: str | None =
     write_report(local_frame(spark, centres, centres_schema), output_dir, "segment_centres")
     return local_frame(
         spark,
-        [(s, m.n, *m.mean, scores[_CHOSEN]) for s, m in sorted(chosen.members.items())],
+        [(s, m.n, *m.mean, scores[CHOSEN]) for s, m in sorted(chosen.members.items())],
         f"cluster int, n bigint, {_doubles('avg_')}, silhouette double",
     )
 
@@ -70,12 +69,13 @@ def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str, k: int = CHOSEN_K) -> DataFrame:
+def kmeans_segments(spark: SparkSession, data_dir: str, k: int = CHOSEN.k) -> DataFrame:
     """Learn worker segments from age, tenure and hours, and label the training year with them."""
-    rows = population(spark, data_dir, TRAINING_YEAR).select(*PERSON_KEY, *NUMERIC_PREDICTORS)
-    with segments.distinct_points(rows, NUMERIC_PREDICTORS) as points:
-        fit = fit_kmeans(points, {f"k{k}": KMeansConfig(NUMERIC_PREDICTORS, k)})
-    assigned = segments.assign(rows, fit, points.scales)
+    config = KMeansConfig(CHOSEN.features, k)
+    rows = population(spark, data_dir, TRAINING_YEAR).select(*PERSON_KEY, *config.features)
+    with segments.distinct_points(rows, config.features) as points:
+        fit = fit_kmeans(points, [config])[config]
+    assigned = segments.assign(rows, {f"k{k}": fit}, points.scales)
     return assigned.select(*rows.columns, F.col("segmento").alias("cluster"))
 
 
@@ -139,22 +139,28 @@ def with_standard_segment(rows: DataFrame, data_dir: str) -> DataFrame:
     return segments.assign(rows, {STANDARD_SCHEME: standard}, scales)
 
 
-def _training_points(spark: SparkSession, data_dir: str, features: tuple[str, ...]):
+def _training_points(
+    spark: SparkSession, data_dir: str, features: tuple[str, ...]
+) -> AbstractContextManager[Points]:
     return segments.distinct_points(population(spark, data_dir, TRAINING_YEAR), features)
 
 
 def _compare_candidates(
     points: Points,
-) -> tuple[dict[str, Segmentation], dict[str, float | None], DataFrame]:
+) -> tuple[dict[KMeansConfig, Segmentation], dict[KMeansConfig, float | None], DataFrame]:
     """Every candidate's fit and silhouette, and the table that compares them."""
-    configs = {label: KMeansConfig(FEATURE_SETS[s], k) for label, (s, k) in _CANDIDATES.items()}
-    fits = fit_kmeans(points, configs)
+    set_names = {
+        KMeansConfig(features, k): name
+        for name, features in FEATURE_SETS.items()
+        for k in CLUSTER_COUNTS
+    }
+    fits = fit_kmeans(points, set_names)
     scores = segments.silhouettes(points, fits)
     comparison = local_frame(
         points.folded.sparkSession,
         [
-            (*_CANDIDATES[label], fit.n, scores[label], fit.cost, fit.standardised(points.scales))
-            for label, fit in fits.items()
+            (set_names[c], c.k, fit.n, scores[c], fit.cost, fit.standardised(points.scales))
+            for c, fit in fits.items()
         ],
         "conjunto string, k int, n bigint, silhouette double, costo double,"
         " centros array<array<double>>",

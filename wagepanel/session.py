@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The JVM never compiles a longer method to machine code, so Spark must split such a stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Waves of the same layout generate the same code. These let them share it once it is compiled.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,8 +1,8 @@
 """Person files in any supported format. The suffix, in any case, chooses the reader.
 
 A path may be one file or a folder of part files with the same layout. Parquet, ORC and JSON split
-within a file. Quoted CSV, ``.sav`` and workbooks cannot, so their parts are the unit of
-parallelism and a large wave should come in many.
+within a file. CSV with line breaks inside cells, ``.sav`` and workbooks cannot, so their parts are
+the unit of parallelism and a large wave should come in many.
 """
 
 import posixpath
@@ -27,7 +27,7 @@ from wagepanel.sources.waves import load_wave, required_names, with_lineage
 from wagepanel.storage import require
 
 # RFC 4180: cells may hold separators, doubled quotes and line breaks.
-CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"'}
+CSV_DIALECT = {"header": "true", "escape": '"'}
 
 _RAW_NAMES = [field.raw for field in FIELDS]
 
@@ -37,11 +37,13 @@ class WaveFile:
     """A person file and the period that it is declared with.
 
     ``types`` gives the column types of a CSV or JSON file by name; other columns are read as text.
+    ``one_line_per_row`` promises that no CSV cell holds a line break, so that a file can be split.
     """
 
     path: str
     period: str
     types: StructType | None = None
+    one_line_per_row: bool = False
 
     @property
     def name(self) -> str:
@@ -86,8 +88,9 @@ def read_wave_files(spark: SparkSession, files: Sequence[WaveFile]) -> dict[Wave
 
 
 def _read_csv(spark: SparkSession, file: WaveFile) -> DataFrame:
-    header = spark.read.options(**CSV_DIALECT).csv(file.path).columns
-    return spark.read.csv(file.path, file.schema_for(header), enforceSchema=False, **CSV_DIALECT)
+    dialect = {**CSV_DIALECT, "multiLine": not file.one_line_per_row}
+    header = spark.read.csv(file.path, **dialect).columns
+    return spark.read.csv(file.path, file.schema_for(header), enforceSchema=False, **dialect)
 
 
 def _read_json(spark: SparkSession, file: WaveFile) -> DataFrame:

@@ -33,21 +33,24 @@ def prepared_path(folder: str, year: int) -> str:
 
 def write_prepared(loaded: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with the wage earners among rows that carry lineage."""
-    write_table(wage_earners(loaded).select(*PREPARED_COLUMNS), path, partition_by=[PERIOD])
+    write_table(_prepared_rows(loaded), path, partition_by=[PERIOD])
 
 
 def replace_periods(spark: SparkSession, waves: Mapping[str, DataFrame], path: str) -> None:
     """Replace the given periods of the prepared table at ``path`` and touch no other.
 
-    Each period's folder is overwritten by name. Dynamic partition overwrite would keep the old
-    rows of a period whose new file has no wage earner.
+    Old rows give way only once all new ones are written, so a load that fails destroys nothing.
     """
+    earners = {period: _prepared_rows(rows) for period, rows in waves.items()}
+    writer = pool(earners.values()).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=PERIOD)
 
-    def replace(period: str) -> None:
-        rows = wage_earners(waves[period]).select(*PREPARED_COLUMNS).drop(PERIOD)
-        write_table(rows, child(path, f"{PERIOD}={period}"))
+    # A dynamic overwrite leaves a period as it was if there is no row to write to it.
+    def clear_if_empty(period: str) -> None:
+        if earners[period].isEmpty():
+            write_table(earners[period].drop(PERIOD).limit(0), child(path, f"{PERIOD}={period}"))
 
-    concurrently(spark, replace, waves)
+    concurrently(spark, clear_if_empty, earners)
 
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
@@ -79,3 +82,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = population(spark, data_dir, TRAINING_YEAR).select(*PERSON_KEY, SALARY, *PREDICTORS)
     return rows if exists(spark, prepared_path(data_dir, TRAINING_YEAR)) else staged(rows)
+
+
+def _prepared_rows(loaded: DataFrame) -> DataFrame:
+    return wage_earners(loaded).select(*PREPARED_COLUMNS)
