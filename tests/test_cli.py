@@ -56,7 +56,7 @@ def test_a_stream_is_followed_until_it_is_stopped(spark, small_panel, tmp_path,
         query.stop()
 
     monkeypatch.setattr(StreamingQuery, "awaitTermination", stop_when_idle)
-    folders = ["--data", small_panel, "--output", str(tmp_path)]
-    assert cli.main(["follow", "stream_exclusion_waterfall", *folders, "--every", "1 second"]) == 0
+    options = ["--data", small_panel, "--output", str(tmp_path), "--set", "period=2026T1"]
+    assert cli.main(["follow", "stream_exclusion_waterfall", *options, "--every", "1 second"]) == 0
     table = fieldwork.waterfall_job(spark, small_panel, str(tmp_path)).read()
     assert_matches_sql(table, small_panel, fieldwork_sql.WATERFALL_BY_AREA)

@@ -172,10 +172,11 @@ def test_workbook_cells_of_every_kind():
     rows = (
         '<row><c r="B1" t="s"><v>0</v></c><c r="AB1" t="s"><v>1</v></c></row>'
         '<row><c r="A2"><v>9</v></c><c><f>1+1</f><v>2</v></c><c r="AB2" t="e"><v>#N/A</v></c></row>'
-        '<row><c r="AB3" t="inlineStr"><is><t> a &amp; b</t></is></c></row>'
+        '<row/><row><c r="AB4" t="inlineStr"><is><t> a &amp; b</t></is></c></row>'
+        '<row><c r="B5" s="1"/></row>'
     )
     found = decoded(xlsx, workbook(rows, shared), "first", "second")
-    assert found == [("2", None), (None, " a & b")]
+    assert found == [("2", None), (None, None), (None, " a & b")]
 
 
 def test_a_legacy_workbook_is_refused_with_advice():

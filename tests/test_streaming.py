@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,8 +43,9 @@ def in_instalments(spark, job, table, tmp_path):
         result = job(spark, str(data), str(out))
         if number == 1:
             # The batch is stored but not marked as done, so the next run has to repeat it.
-            for marker in out.glob("checkpoints/*/commits/*1*"):
-                marker.unlink()
+            (commits,) = out.rglob("commits")
+            for name in ("1", ".1.crc"):
+                (commits / name).unlink()
     return result, str(data)
 
 
@@ -95,6 +97,16 @@ def test_a_running_job_is_readable_and_leaves_the_session_as_it_was(spark, small
     assert spark.conf.getAll == settings
 
 
+def test_a_new_quarter_can_be_watched_before_its_first_interview(spark, tmp_path):
+    wave = tmp_path / "data" / "wave_2026t2.parquet"
+    wave.mkdir(parents=True)
+    arguments = spark, str(wave.parent), str(tmp_path / "out"), "2026T2"
+    assert fieldwork.stream_salary_medians(*arguments).collect() == []
+    pq.write_table(panels.wave_table([panels.person()] * 2), wave / "first.parquet")
+    figures = fieldwork.stream_salary_medians(*arguments)
+    assert rows_of(figures) == [(date(2025, 12, 29), "1", 2, 3000.0, 3000.0)]
+
+
 def test_upserts_across_snapshots(spark, tmp_path):
     schema = "id int, version int, text string"
     log = AppendTable(spark, str(tmp_path), schema)

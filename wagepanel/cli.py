@@ -81,13 +81,7 @@ def _import(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.job]
-    folders = {"output_dir": arguments.output, "models_dir": arguments.models}
-    options = {name: path for name, path in folders.items() if path} | dict(arguments.set)
-    accepted = list(inspect.signature(job).parameters)[2:]
-    if refused := [name for name in options if name not in accepted]:
-        raise InputError(f"{arguments.job} does not take {refused}; its options are {accepted}")
-    result = job(_session(arguments.job, arguments), arguments.data, **options)
+    result = _call(JOBS[arguments.job], arguments, models_dir=arguments.models)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -96,11 +90,20 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _follow(arguments: argparse.Namespace) -> None:
-    spark = _session(arguments.job, arguments)
-    job = STREAMS[arguments.job](spark, arguments.data, arguments.output)
+    job = _call(STREAMS[arguments.job], arguments)
     job.start(processingTime=arguments.every).awaitTermination()
 
 
+def _call(job: Callable, arguments: argparse.Namespace, models_dir: str | None = None):
+    """Call a job with the folders and options of the command, after checking that it takes them."""
+    folders = {"output_dir": arguments.output, "models_dir": models_dir}
+    options = {name: path for name, path in folders.items() if path} | dict(arguments.set)
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if refused := [name for name in options if name not in accepted]:
+        raise InputError(f"{arguments.job} does not take {refused}; its options are {accepted}")
+    return job(_session(arguments.job, arguments), arguments.data, **options)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wagepanel", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -126,9 +129,6 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=JOBS, metavar="JOB")
     running.add_argument("--output", help="the folder for the job's tables, reports and models")
     running.add_argument("--models", help="a folder of saved models to use instead of new ones")
-    running.add_argument(
-        "--set", type=_option, action="append", default=[], help="a job option, as NAME=JSON"
-    )
     running.add_argument("--save", help="a new folder to write the result to, as Parquet")
     running.add_argument("--show", type=int, default=40, help="how many result rows to print")
 
@@ -136,6 +136,11 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("job", choices=STREAMS, metavar="JOB")
     following.add_argument("--output", required=True, help="the folder for table and checkpoint")
     following.add_argument("--every", default="5 minutes", help="how often to look for new files")
+
+    for options in (running, following):
+        options.add_argument(
+            "--set", type=_option, action="append", default=[], help="a job option, as NAME=VALUE"
+        )
     return parser
 
 
@@ -151,8 +156,12 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _option(text: str) -> tuple[str, object]:
+    """A name with its value, which is read as JSON if it can be and as text if not."""
     name, value = _pair(text)
-    return name, json.loads(value)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _summary(documented: object) -> str:

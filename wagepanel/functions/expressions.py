@@ -1,6 +1,8 @@
 """Small numeric, logical and calendar expressions that several operators share."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ def look_up(
 
 def none_null(columns: Sequence[str]) -> Column:
     """Whether all the columns hold a value."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
 def has_spread(column: str) -> Column:

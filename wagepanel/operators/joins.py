@@ -26,7 +26,7 @@ def join_null_safe(
 ) -> DataFrame:
     """An equi-join on equally named columns in which null matches null."""
     aliases = {key: f"right_{key}" for key in keys}
-    matching = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    matching = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
@@ -105,12 +105,12 @@ def _salted(
 def _size_in_bytes(rows: DataFrame) -> int:
     """The uncompressed size of all rows: a word per row and cell, plus the text of longer cells."""
     lengths = (
-        f"coalesce(octet_length(string({column.name})), 0)"
+        F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
         for column in rows.schema
         if not isinstance(column.dataType, NumericType | BooleanType | TimestampType)
     )
-    row_size = " + ".join([f"{8 * (1 + len(rows.columns))}L", *lengths])
-    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    words = F.lit(8 * (1 + len(rows.columns)))
+    return rows.agg(F.sum(sum(lengths, words))).first()[0] or 0
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ import posixpath
 import string
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, repeat
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -34,19 +34,28 @@ def read_columns(
 
 
 def _rows(workbook: zipfile.ZipFile) -> Iterator[dict[int, str | None]]:
-    """Each row's cells by column number. The sheet is streamed, never held as a tree."""
-    shared = []
+    """Each row's cells by column number, up to the last row that holds a value.
+
+    The sheet is streamed, never held as a tree.
+    """
+    shared, blank_rows = [], 0
     if "xl/sharedStrings.xml" in workbook.namelist():
         shared = [_text(item) for item in _part(workbook, "xl/sharedStrings.xml")]
     with workbook.open(_first_sheet(workbook)) as sheet:
         for _, element in ElementTree.iterparse(sheet):
-            if element.tag == _ROW:
-                row, column = {}, 0
-                for cell in element:
-                    column = _column_number(cell.get("r", "")) or column + 1
-                    row[column] = _value(cell, shared)
-                element.clear()
+            if element.tag != _ROW:
+                continue
+            row, column = {}, 0
+            for cell in element:
+                column = _column_number(cell.get("r", "")) or column + 1
+                row[column] = _value(cell, shared)
+            element.clear()
+            if any(row.values()):
+                yield from repeat({}, blank_rows)
                 yield row
+                blank_rows = 0
+            else:
+                blank_rows += 1
 
 
 def _part(workbook: zipfile.ZipFile, name: str) -> ElementTree.Element:

@@ -1,7 +1,7 @@
 """Monitors of the quarter in the field, updated as its interviews arrive.
 
 Interviews come in weeks late and must still count, so no monitor has a watermark. Their state
-is bounded all the same, because a monitor follows a single quarter and is retired with it.
+is bounded all the same, because a monitor follows a single ``period`` and is retired with it.
 
 Each ``*_job`` builds a job that can be left running; each ``stream_*`` lets one catch up and
 returns its figures. Given the same ``output_dir`` again, either goes on where the last run stopped.
@@ -10,10 +10,11 @@ returns its figures. Given the same ``output_dir`` again, either goes on where t
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagepanel.codebook import ANSWERS, PERIODS, PERSON, SALARY
+from wagepanel.codebook import ANSWERS, FIELDS, PERIODS, PERSON, SALARY
 from wagepanel.functions.expressions import utc_date, week_start
 from wagepanel.operators.population import (
     harmonise,
@@ -39,40 +40,48 @@ __all__ = [
 IN_THE_FIELD = PERIODS[-1]
 INTERVIEWED = "fecha_entrevista"
 
+# How interviews are normally stored: the ids as whole numbers and all answers as doubles.
+INTERVIEW_SCHEMA = ", ".join(
+    [f"{field.raw} {'bigint' if field.name in PERSON else 'double'}" for field in FIELDS]
+    + [f"{INTERVIEWED} timestamp"]
+)
+
 
 def stream_exclusion_waterfall(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = IN_THE_FIELD
 ) -> DataFrame:
     """Per area, what each population rule has removed so far and what it has left."""
-    return waterfall_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
+    return waterfall_job(spark, data_dir, output_dir, period).catch_up()
 
 
 def stream_duplicate_keys(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = IN_THE_FIELD
 ) -> DataFrame:
     """The persons entered more than once so far, and whether their answers contradict."""
-    return duplicates_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
+    return duplicates_job(spark, data_dir, output_dir, period).catch_up()
 
 
 def stream_salary_medians(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = IN_THE_FIELD
 ) -> DataFrame:
     """Wage earners with their mean and median salary per interview week and area."""
-    return medians_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
+    return medians_job(spark, data_dir, output_dir, period).catch_up()
 
 
 def stream_error_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = IN_THE_FIELD
 ) -> DataFrame:
     """Each stored equation's error per interview day, which shows when a model goes stale."""
-    return errors_job(spark, data_dir, output_folder(spark, output_dir, "stream")).catch_up()
+    return errors_job(spark, data_dir, output_dir, period).catch_up()
 
 
-def waterfall_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
+def waterfall_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None, period: str = IN_THE_FIELD
+) -> StreamJob:
     """Keep ``exclusion_waterfall`` current: one row per area with its steps."""
-    areas = with_rules_passed(harmonise(_interviews(spark, data_dir))).groupBy("dominio")
-    counts = areas.agg(waterfall_lines().alias("pasos"))
-    job = _monitor(counts, ["dominio"], output_dir, "exclusion_waterfall")
+    judged = with_rules_passed(harmonise(_interviews(spark, data_dir, period)))
+    counts = judged.groupBy("dominio").agg(waterfall_lines().alias("pasos"))
+    job = _monitor("exclusion_waterfall", counts, ["dominio"], output_dir, period)
 
     def one_row_per_step() -> DataFrame:
         return job.read().select("dominio", F.inline("pasos")).drop("n_inicial")
@@ -80,7 +89,9 @@ def waterfall_job(spark: SparkSession, data_dir: str, output_dir: str) -> Stream
     return replace(job, read=one_row_per_step)
 
 
-def duplicates_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
+def duplicates_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None, period: str = IN_THE_FIELD
+) -> StreamJob:
     """Keep ``duplicate_keys`` current.
 
     A key's rows agree if the least and the greatest of them do, so its state has a fixed size
@@ -88,7 +99,7 @@ def duplicates_job(spark: SparkSession, data_dir: str, output_dir: str) -> Strea
     """
     answers = F.struct(*ANSWERS)
     flagged = (
-        harmonise(_interviews(spark, data_dir))
+        harmonise(_interviews(spark, data_dir, period))
         .groupBy(*PERSON)
         .agg(
             F.count("*").alias("n_filas"),
@@ -98,41 +109,54 @@ def duplicates_job(spark: SparkSession, data_dir: str, output_dir: str) -> Strea
         )
         .where("n_filas > 1")
     )
-    return replace(_monitor(flagged, PERSON, output_dir, "duplicate_keys"), settings=LARGE_STATE)
+    job = _monitor("duplicate_keys", flagged, PERSON, output_dir, period)
+    return replace(job, settings=LARGE_STATE)
 
 
-def medians_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
+def medians_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None, period: str = IN_THE_FIELD
+) -> StreamJob:
     """Keep ``salary_medians`` current. The state is one mergeable sketch per week and area."""
     groups = ["semana", "dominio"]
-    dated = _dated_earners(spark, data_dir).withColumn("semana", week_start(F.col("dia")))
+    dated = _dated_earners(spark, data_dir, period).withColumn("semana", week_start(F.col("dia")))
     figures = sketched_medians(dated, groups, SALARY, QUANTILE_RANK_ERROR)
     figures = figures.select(*groups, "n", "media", "mediana")
-    return _monitor(figures, groups, output_dir, "salary_medians")
+    return _monitor("salary_medians", figures, groups, output_dir, period)
 
 
-def errors_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
+def errors_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None, period: str = IN_THE_FIELD
+) -> StreamJob:
     """Keep ``daily_errors`` current for the equations that are stored when the job starts."""
-    scored = score(_dated_earners(spark, data_dir), stored_equations(spark, data_dir))
+    scored = score(_dated_earners(spark, data_dir, period), stored_equations(spark, data_dir))
     errors = error_summary(scored, ["dia"], F.sqrt(F.avg(F.col("residuo") ** 2)).alias("rmse"))
     errors = errors.select("modelo", "dia", "n", "mae", "rmse", "error_medio")
-    return _monitor(errors, ["modelo", "dia"], output_dir, "daily_errors")
+    return _monitor("daily_errors", errors, ["modelo", "dia"], output_dir, period)
 
 
-def _interviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wave as a stream of typed rows. Its files so far fix the schema declared for all."""
-    name, schema = wave_name(IN_THE_FIELD), raw_wave(spark, data_dir, IN_THE_FIELD).schema
-    raw = arriving_rows(spark, data_dir, name, schema)
-    return load_wave(raw, IN_THE_FIELD, name, keep=[INTERVIEWED])
+def _interviews(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
+    """A wave as a stream of typed rows. Files that are already there overrule the normal schema."""
+    try:
+        schema = raw_wave(spark, data_dir, period).schema
+    except AnalysisException as fault:
+        if fault.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = INTERVIEW_SCHEMA
+    raw = arriving_rows(spark, data_dir, wave_name(period), schema)
+    return load_wave(raw, period, wave_name(period), keep=[INTERVIEWED])
 
 
-def _dated_earners(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = _interviews(spark, data_dir).where(F.col(INTERVIEWED).isNotNull())
+def _dated_earners(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
+    dated = _interviews(spark, data_dir, period).where(F.col(INTERVIEWED).isNotNull())
     return wage_earners(dated).withColumn("dia", utc_date(INTERVIEWED))
 
 
-def _monitor(aggregate: DataFrame, key: Sequence[str], output_dir: str, name: str) -> StreamJob:
-    """A job that upserts the groups which each batch changes into the table ``name``."""
-    schema = aggregate.schema.toNullable().toDDL()
-    table = UpsertTable(AppendTable(aggregate.sparkSession, child(output_dir, name), schema), key)
-    checkpoint = checkpoint_path(output_dir, name)
-    return StreamJob(aggregate, "update", table.write, table.read, checkpoint)
+def _monitor(
+    name: str, aggregate: DataFrame, key: Sequence[str], output_dir: str | None, period: str
+) -> StreamJob:
+    """A job that upserts the groups which each batch changes into the period's table ``name``."""
+    spark = aggregate.sparkSession
+    folder = child(output_folder(spark, output_dir, "stream"), period)
+    log = AppendTable(spark, child(folder, name), aggregate.schema.toNullable().toDDL())
+    table = UpsertTable(log, key)
+    return StreamJob(aggregate, "update", table.write, table.read, checkpoint_path(folder, name))
