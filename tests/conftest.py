@@ -9,6 +9,9 @@ from wagepanel.session import build_session
 
 pytest.register_assert_rewrite("tests.checks")
 
+# The tests run thousands of tiny queries, each of which generates and loads classes of its own.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -67,10 +67,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _list(_: argparse.Namespace) -> None:
+    lines = []
     for module in _JOB_MODULES:
-        print(_summary(module))
-        for name in module.__all__:
-            print(f"  {name:28}{_summary(JOBS[name])}")
+        lines.append(_summary(module))
+        lines += [f"  {name:28}{_summary(JOBS[name])}" for name in module.__all__]
+    print("\n".join(lines))
 
 
 def _import(arguments: argparse.Namespace) -> None:

@@ -32,6 +32,11 @@ def hashed_uniform(columns: Sequence[str], seed: int) -> Column:
     return (bits + 0.5) / 2.0**_MANTISSA_BITS
 
 
+def fingerprint(columns: Sequence[str], seed: int) -> Column:
+    """A 64-bit hash of the columns in which, unlike in Spark's own, it matters which are null."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
 def look_up(
     column: str, values: Mapping[str, Column | str | int], default: str | int | None = None
 ) -> Column:
@@ -45,7 +50,7 @@ def none_null(columns: Sequence[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
-def has_spread(column: str) -> Column:
+def has_spread(column: str | Column) -> Column:
     """Aggregate: whether the column holds two distinct values.
 
     A variance cannot tell, because floating-point error can leave it just above 0 for a constant.

@@ -4,7 +4,7 @@ Each ``*_job`` builds a job that can be left running; each ``stream_*`` lets one
 returns its table. Given the same ``output_dir`` again, either goes on where the last run stopped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import ANSWERS, PERSON, PERSON_KEY, schema_of
@@ -55,12 +55,15 @@ def preparation_job(spark: SparkSession, data_dir: str, output_dir: str) -> Stre
     table = prepared_deliveries(spark, output_dir)
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        parsed = harmonise(_parse(lines, data_dir))
+        in_range = _file_range(lines)
+        parsed = harmonise(_parse(lines, data_dir, in_range))
         kept = filter_parsed(parsed, F.col("motivo").isNotNull() | passes(RULES))
         rows = deliveries.with_destination(kept.select(*_PREPARED_LINE, "motivo", "line_text"))
         if earlier := table.batches(before=batch_id):
-            known = _already_stored(lines, table.read_batches(earlier))
-            rows = rows.join(known, list(LINE_KEY), "left_anti")
+            # Narrowing the table to the batch's keys first lets both joins broadcast a small batch.
+            stored, key = table.read_batches(earlier).where(in_range), list(LINE_KEY)
+            sent_again = stored.join(lines.select(key).distinct(), key, "left_semi")
+            rows = rows.join(sent_again, key, "left_anti")
         table.write(rows, batch_id)
 
     return StreamJob(
@@ -83,7 +86,7 @@ def latest_records_job(spark: SparkSession, data_dir: str, output_dir: str) -> S
     table = UpsertTable(log, PERSON_KEY, deliveries.RECENCY)
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        rows = _parse(lines, data_dir).select(*columns)
+        rows = _parse(lines, data_dir, _file_range(lines)).select(*columns)
         table.write(filter_parsed(rows, none_null(PERSON)), batch_id)
 
     checkpoint = checkpoint_path(output_dir, _LATEST)
@@ -94,16 +97,12 @@ def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return arriving_rows(spark, data_dir, "delivery_lines", LINES_SCHEMA)
 
 
-def _parse(lines: DataFrame, data_dir: str) -> DataFrame:
-    """Parse with the catalogue as it is now, so that a running job sees newly listed files."""
-    return deliveries.parse_lines(lines, deliveries.checked_files(lines.sparkSession, data_dir))
-
+def _file_range(lines: DataFrame) -> Column:
+    """A filter on the span of the lines' file ids, by which Parquet scans skip older deliveries."""
+    return F.col("file_id").between(*lines.agg(F.min("file_id"), F.max("file_id")).first())
 
-def _already_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The keys of those of the lines that ``stored`` holds.
 
-    Only the key columns are read, and Parquet statistics skip what stems from other files.
-    """
-    first, last = lines.agg(F.min("file_id"), F.max("file_id")).first()
-    candidates = stored.where(F.col("file_id").between(first, last)).select(*LINE_KEY)
-    return candidates.join(lines.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_semi")
+def _parse(lines: DataFrame, data_dir: str, in_range: Column) -> DataFrame:
+    """Parse with the catalogue as it is now, so that a running job sees newly listed files."""
+    catalogue = deliveries.checked_files(lines.sparkSession, data_dir)
+    return deliveries.parse_lines(lines, catalogue.where(in_range))

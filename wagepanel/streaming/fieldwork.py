@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import ANSWERS, FIELDS, PERIODS, PERSON, SALARY
-from wagepanel.functions.expressions import utc_date, week_start
+from wagepanel.functions.expressions import fingerprint, has_spread, utc_date, week_start
 from wagepanel.operators.population import (
     harmonise,
     wage_earners,
@@ -94,16 +94,16 @@ def duplicates_job(
 ) -> StreamJob:
     """Keep ``duplicate_keys`` current.
 
-    A key's rows agree if the least and the greatest of them do, so its state has a fixed size
-    however often the key is entered.
+    Answers are compared by 128 bits of hash, of which a key's state keeps only the extremes. It
+    is therefore seven numbers, however often the key is entered.
     """
-    answers = F.struct(*ANSWERS)
+    low, high = (fingerprint(ANSWERS, seed) for seed in (0, 1))
     flagged = (
         harmonise(_interviews(spark, data_dir, period))
         .groupBy(*PERSON)
         .agg(
             F.count("*").alias("n_filas"),
-            (F.min(answers) != F.max(answers)).alias("en_conflicto"),
+            (has_spread(low) | has_spread(high)).alias("en_conflicto"),
             F.min(INTERVIEWED).alias("primera"),
             F.max(INTERVIEWED).alias("ultima"),
         )
