@@ -13,9 +13,11 @@ from tests import panels
 from tests.binary_files import BYTECODE, DEFLATED, PLAIN, sav_file, workbook, xlsx_file
 from tests.checks import assert_same_rows, rows_of
 from wagepanel import errors
-from wagepanel.plans.ingest import import_waves, load_waves
+from wagepanel.plans.ingest import load_waves
+from wagepanel.plans.quality import numeric_coercion_audit
 from wagepanel.sources import sav, xlsx
 from wagepanel.sources.formats import WaveFile, load_wave_files
+from wagepanel.sources.importing import import_waves
 from wagepanel.sources.lookups import study_calendar
 
 # Made-up people; the remark is built to break a careless CSV reader.
@@ -110,6 +112,14 @@ def test_imported_files_feed_every_job(spark, tmp_path, expected):
     assert_same_rows(rows_of(second.drop("archivo_origen")), expected)
 
 
+def test_numbers_parsed_on_import_load_and_audit_like_the_text(spark, awkward_panel, tmp_path):
+    files = [WaveFile(f"{awkward_panel}/wave_{p.lower()}.parquet", p) for p in panels.PERIODS]
+    import_waves(spark, files, str(tmp_path))
+    assert dict(spark.read.parquet(f"{tmp_path}/wave_2025t3.parquet").dtypes)["p05d01"] == "double"
+    for job in (load_waves, numeric_coercion_audit):
+        assert_same_rows(rows_of(job(spark, str(tmp_path))), rows_of(job(spark, awkward_panel)))
+
+
 def test_an_import_overwrites_nothing_unasked(spark, tmp_path):
     stored = write_file(tmp_path / "wave_2025t1.parquet")
     with pytest.raises(errors.InputError, match="would replace"):
@@ -119,6 +129,10 @@ def test_an_import_overwrites_nothing_unasked(spark, tmp_path):
     reissue = [WaveFile(write_file(tmp_path / "reissue.csv", RECORDS[:2]), "2025T1")]
     with pytest.raises(errors.InputError, match="already exist"):
         import_waves(spark, reissue, str(tmp_path))
+    (tmp_path / "cut.sav").write_bytes(b"$FL2")
+    damaged = [WaveFile(str(tmp_path / "cut.sav"), "2025T1")]
+    with pytest.raises(PythonException, match="cut.sav"):
+        import_waves(spark, damaged, str(tmp_path), replace=True)
     assert pq.read_table(stored).num_rows == len(RECORDS)
     assert import_waves(spark, reissue, str(tmp_path), replace=True).collect() == [("2025T1", 2)]
 

@@ -97,6 +97,13 @@ def test_a_running_job_is_readable_and_leaves_the_session_as_it_was(spark, small
     assert spark.conf.getAll == settings
 
 
+def test_few_groups_get_few_state_stores(spark, small_panel, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    fieldwork.stream_exclusion_waterfall(spark, small_panel, str(tmp_path))
+    assert len(list(tmp_path.rglob("state/0/[0-9]*"))) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_new_quarter_can_be_watched_before_its_first_interview(spark, tmp_path):
     wave = tmp_path / "data" / "wave_2026t2.parquet"
     wave.mkdir(parents=True)

@@ -23,6 +23,7 @@ from wagepanel.plans import (
 )
 from wagepanel.session import build_session
 from wagepanel.sources.formats import WaveFile
+from wagepanel.sources.importing import import_waves
 from wagepanel.streaming import deliveries, fieldwork
 
 _JOB_MODULES = (
@@ -78,7 +79,7 @@ def _import(arguments: argparse.Namespace) -> None:
     split = arguments.one_line_per_row
     files = [WaveFile(path, period, one_line_per_row=split) for period, path in arguments.files]
     spark = _session("import", arguments)
-    ingest.import_waves(spark, files, arguments.data, arguments.replace).show()
+    import_waves(spark, files, arguments.data, arguments.replace).show()
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField
 from wagepanel.codebook import CODE_PREDICTORS, FIELDS, PERIOD
 from wagepanel.functions.cells import quoted, read_double
 from wagepanel.functions.expressions import percent
-from wagepanel.operators.frames import local_frame, report
+from wagepanel.operators.frames import local_frame, report, report_per_part
 from wagepanel.operators.population import EARNS_A_WAGE, IN_WORK, Rule, passes, validated_code
 
 # The questionnaire's routing: who is asked each job question.
@@ -22,6 +22,11 @@ ASKED_IF = {
 }
 
 
+def record_counts(waves: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows of each period's wave, as ``n``."""
+    return report_per_part(waves, PERIOD, F.array(F.struct(F.count("*").alias("n"))))
+
+
 def missingness_lines(columns: Sequence[str]) -> Column:
     """Report: the nulls of each column. Codes must not have been marked unknown yet."""
     total = F.count("*")

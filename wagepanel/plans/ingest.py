@@ -19,9 +19,8 @@ from wagepanel.codebook import (
     TRAINING_YEAR,
     periods_of,
 )
-from wagepanel.errors import InputError
-from wagepanel.operators.audits import missingness_lines
-from wagepanel.operators.frames import pool, report_per_part
+from wagepanel.operators.audits import missingness_lines, record_counts
+from wagepanel.operators.frames import pool
 from wagepanel.operators.population import (
     harmonise,
     waterfall_lines,
@@ -32,8 +31,6 @@ from wagepanel.operators.upsert import upsert
 from wagepanel.plans.quality import key_uniqueness
 from wagepanel.session import concurrently
 from wagepanel.sources import deliveries
-from wagepanel.sources.formats import WaveFile, read_wave_files
-from wagepanel.sources.lookups import REGISTRY, period_registry, registered_periods, study_calendar
 from wagepanel.sources.prepared import (
     population,
     prepared_path,
@@ -41,16 +38,8 @@ from wagepanel.sources.prepared import (
     replace_periods,
     write_prepared,
 )
-from wagepanel.sources.waves import by_year, loaded_rows, loaded_waves, registered_waves, wave_name
-from wagepanel.storage import (
-    checkpointed,
-    exists,
-    lies_within,
-    output_folder,
-    table_path,
-    write_report,
-    write_table,
-)
+from wagepanel.sources.waves import by_year, loaded_rows, loaded_waves, registered_waves
+from wagepanel.storage import checkpointed, output_folder, table_path, write_report, write_table
 
 __all__ = [
     "load_waves",
@@ -71,45 +60,17 @@ _log = logging.getLogger(__name__)
 _USUAL_LOADS = (periods_of(TRAINING_YEAR), periods_of(TEST_YEAR), periods_of(TRAINING_YEAR)[-1:])
 
 
-def import_waves(
-    spark: SparkSession, files: Sequence[WaveFile], data_dir: str, replace: bool = False
-) -> DataFrame:
-    """Store person files of any supported format as waves of ``data_dir``; return their sizes.
-
-    Slow formats are thus decoded once, and every job reads Parquet. Cells are stored as they came.
-    The import stops at a wave that is already there, unless ``replace`` is set. A folder that has
-    no period registry yet is given the study's calendar.
-    """
-    tables = {file: table_path(data_dir, wave_name(file.period)) for file in files}
-    if len(set(tables.values())) < len(tables):
-        raise InputError("each period takes one file, or one folder of part files")
-    if any(lies_within(spark, file.path, table) for file in files for table in tables.values()):
-        raise InputError("a file to import lies in a table that the import would replace")
-    if not replace and (present := [table for table in tables.values() if exists(spark, table)]):
-        raise InputError(f"{present} already exist; ask for them to be replaced if that is meant")
-    registry_path = table_path(data_dir, REGISTRY)
-    has_registry = exists(spark, registry_path)
-    registry = period_registry(spark, data_dir) if has_registry else study_calendar(spark)
-    registered_periods(registry, (file.period for file in files))
-    raw = read_wave_files(spark, files)
-
-    if not has_registry:
-        write_table(registry.coalesce(1), registry_path)
-    stored = concurrently(spark, lambda file: write_table(raw[file], tables[file]), files)
-    return _record_counts({file.period: rows for file, rows in stored.items()})
-
-
 def load_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every wave, typed alike and stamped with its origin. Logs each wave's size."""
     waves = registered_waves(spark, data_dir)
-    for period, n in _record_counts(waves).collect():
+    for period, n in record_counts(waves).collect():
         _log.info("wave %s has %d raw records", period, n)
     return pool(waves.values())
 
 
 def records_per_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw record count of each wave, to compare with what the field offices report."""
-    return _record_counts(loaded_waves(spark, data_dir))
+    return record_counts(loaded_waves(spark, data_dir))
 
 
 def harmonised_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,10 +181,6 @@ def merge_deliveries(
     )
 
 
-def _record_counts(waves: dict[str, DataFrame]) -> DataFrame:
-    return report_per_part(waves, PERIOD, F.array(F.struct(F.count("*").alias("n"))))
-
-
 def _write_count_reports(years: dict[int, DataFrame], output_dir: str) -> None:
     """The reports that need no shuffle share one pass over each year."""
     reports = {

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagepanel import __version__
 from wagepanel.codebook import PERIODS, TEST_YEAR, TRAINING_YEAR, YEARS
 from wagepanel.operators.frames import local_frame, pool
 from wagepanel.operators.selection import card_path
@@ -111,7 +112,8 @@ def _run(spark: SparkSession, number: int, stage: _Stage, receipt: str, fingerpr
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> int:
-    """A hash of the names, sizes and times of the input files; their content is not read."""
+    """A hash of the library's version and of the input files' names, sizes and times."""
     tables = [table_path(data_dir, name) for name in ("wave_periods", *map(wave_name, PERIODS))]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    hashes = F.xxhash64(F.lit(__version__), "path", "length", "modificationTime")
+    return files.agg(F.bit_xor(hashes)).first()[0]

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from wagepanel.codebook import FIELDS, LINEAGE, PERIOD, PERIODS, SALARY, Field, year_of
 from wagepanel.errors import MissingColumnsError
-from wagepanel.functions.cells import quoted, read_field
+from wagepanel.functions.cells import quoted, read_double, read_field
 from wagepanel.operators.frames import pool
 from wagepanel.session import concurrently
 from wagepanel.sources.lookups import period_registry, registered_periods
@@ -68,6 +68,20 @@ def with_possible_salary(raw: DataFrame, origin: str) -> DataFrame:
     return raw.where(f"CAST({quoted(salary.name)} AS STRING) RLIKE '[1-9]'")
 
 
+def with_numbers_parsed(raw: DataFrame, origin: str) -> DataFrame:
+    """A raw wave with its numeric answers as doubles wherever they came as text.
+
+    Unreadable text becomes NaN, so the wave loads and audits as before but scans much faster.
+    """
+    numbers = {}
+    for field, column in required_columns(raw.schema, origin).items():
+        if field.kind in ("double", "int") and not isinstance(column.dataType, NumericType):
+            cell = quoted(column.name)
+            number = f"coalesce({read_double(cell, column.dataType)}, double('nan'))"
+            numbers[column.name] = F.expr(f"if({cell} IS NULL, NULL, {number})")
+    return raw.withColumns(numbers)
+
+
 def raw_wave(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
     """A period's person file as it is stored; fails if it is absent."""
     return read_table(spark, data_dir, wave_name(period))

@@ -27,7 +27,13 @@ from wagepanel.operators.summaries import QUANTILE_RANK_ERROR, sketched_medians
 from wagepanel.sources.lookups import stored_equations
 from wagepanel.sources.waves import load_wave, raw_wave, wave_name
 from wagepanel.storage import child, output_folder
-from wagepanel.streaming.jobs import LARGE_STATE, StreamJob, arriving_rows, checkpoint_path
+from wagepanel.streaming.jobs import (
+    LARGE_STATE,
+    SMALL_STATE,
+    StreamJob,
+    arriving_rows,
+    checkpoint_path,
+)
 from wagepanel.streaming.tables import AppendTable, UpsertTable
 
 __all__ = [
@@ -158,5 +164,5 @@ def _monitor(
     spark = aggregate.sparkSession
     folder = child(output_folder(spark, output_dir, "stream"), period)
     log = AppendTable(spark, child(folder, name), aggregate.schema.toNullable().toDDL())
-    table = UpsertTable(log, key)
-    return StreamJob(aggregate, "update", table.write, table.read, checkpoint_path(folder, name))
+    table, checkpoint = UpsertTable(log, key), checkpoint_path(folder, name)
+    return StreamJob(aggregate, "update", table.write, table.read, checkpoint, SMALL_STATE)

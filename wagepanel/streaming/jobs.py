@@ -16,6 +16,9 @@ MAX_FILES_PER_BATCH = 10_000
 # By default a file stream skips files that are a week older than the newest. None is too old here.
 _MAX_FILE_AGE = "36500d"
 
+# Spark keeps a state store per shuffle partition, and a few hundred groups do not need thousands.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 # State with an entry per person outgrows the heap, so it is kept in RocksDB.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,8 +34,7 @@ class StreamJob:
     """A stream, the table that it keeps current, and the checkpoint from which it resumes.
 
     ``store`` writes a micro-batch under its id, and must give the same table if it is repeated.
-    ``read`` returns the job's result so far. ``settings`` apply to this query unless the session
-    sets them itself.
+    ``read`` returns the job's result so far. ``settings`` apply to this query alone.
     """
 
     stream: DataFrame
@@ -50,7 +52,7 @@ class StreamJob:
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with _defaults(self.stream.sparkSession, self.settings):
+        with _overriding(self.stream.sparkSession, self.settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -77,13 +79,16 @@ def checkpoint_path(output_dir: str, table: str) -> str:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a moment; a query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment; a query copies them when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
