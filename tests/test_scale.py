@@ -13,7 +13,7 @@ from wagepanel.errors import InputError
 from wagepanel.operators import joins
 from wagepanel.operators.frames import MAX_LOCAL_ROWS, collect_small, latest_per_key
 from wagepanel.plans import diagnostics, exploration, features, ingest, quality, segmentation
-from wagepanel.sources.deliveries import parsed_deliveries
+from wagepanel.sources.deliveries import DESTINATION, parsed_deliveries, with_destination
 from wagepanel.sources.prepared import population
 
 # The JVM interprets, and never compiles, a method that is longer than this many bytes.
@@ -24,6 +24,10 @@ def by_name(job):
     return job.__name__
 
 
+def lines_sorted_for_writing(spark, data_dir):
+    return with_destination(parsed_deliveries(spark, data_dir)).sortWithinPartitions(DESTINATION)
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows are copies with key 7, a third have no key, and the rest are spread."""
@@ -39,7 +43,9 @@ def facts(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(as_if_large, skewed, facts, how):
+def test_salting_does_not_change_a_join(as_if_large, monkeypatch, skewed, facts, how):
+    # In so small a bitmap many keys without a fact share their bit with one.
+    monkeypatch.setattr(joins, "_BITMAP_BITS", 2**15)
     salted = joins.join_facts(skewed, facts, ["key"], how)
     plain = joins.join_null_safe(skewed, facts, ["key"], how)
     totals = F.count("*"), F.sum(F.hash(F.to_json(F.struct(*plain.columns))))
@@ -54,6 +60,12 @@ def test_hot_keys_are_spread_over_tasks(as_if_large, configure, skewed, facts):
     assert per_task.agg(F.max("count")).first()[0] < 120_000 / 6
 
 
+def test_rows_that_cannot_match_stay_out_of_the_shuffle(skewed, facts):
+    candidates, unmatched = joins._split_by_bitmap(skewed, facts, ["key"])
+    assert unmatched.where("key IS NULL OR key < 9000").isEmpty()
+    assert candidates.where("key >= 9000").count() < 0.01 * unmatched.count()
+
+
 def test_only_what_is_measured_to_be_small_is_broadcast(configure, skewed, facts):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     few = facts.where("key < 50")
@@ -117,7 +129,7 @@ def test_counting_reports_read_each_wave_once_and_shuffle_no_record(spark, small
 @pytest.mark.parametrize(
     "job",
     [
-        parsed_deliveries,
+        lines_sorted_for_writing,
         population,
         quality.distinct_records,
         quality.duplicate_keys,

@@ -13,14 +13,12 @@ from wagepanel.codebook import Field
 # it also takes '12d', 'inf' and hexadecimal floats.
 _DECIMAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-# Unicode's White_Space characters, which may pad a code, as a SQL literal.
-_WHITE_SPACE = (
-    r"'\u0009\u000A\u000B\u000C\u000D \u0085      "
-    r"           　'"
-)
-
 # What exporting tools write for an empty cell.
-_EMPTY_MARKERS = ("", "nan", "None")
+_EMPTY = r"(?:|nan|None)(?:\.0)?\s*+\z"
+
+# Any other code, between optional Unicode white space and less the '.0' that spreadsheets append.
+# The look-behind only keeps long runs of inner white space from taking quadratic time.
+_CODE = rf"(?sU)^\s*+(?!{_EMPTY})(.*?)(?:\.0|(?<!\s))\s*+\z"
 
 _INTEGER_BITS = {"int": 32, "bigint": 64}
 
@@ -69,12 +67,10 @@ def read_code(cell: str, stored: DataType) -> str:
             f" THEN CAST(try_cast({cell} AS BIGINT) AS STRING)"
             f" WHEN NOT isnan({cell}) THEN {text} END"
         )
-    code = f"btrim({text}, {_WHITE_SPACE})"
-    empty = ", ".join(f"'{marker}', '{marker}.0'" for marker in _EMPTY_MARKERS)
+    # Most codes are one visible character, which needs no regular expression.
     return (
-        f"CASE WHEN {code} IN ({empty}) THEN NULL"
-        f" WHEN endswith({code}, '.0') THEN substring({code}, 1, length({code}) - 2)"
-        f" ELSE {code} END"
+        f"CASE WHEN octet_length({text}) = 1 AND {text} > ' ' THEN {text}"
+        f" ELSE get(regexp_extract_all({text}, r'{_CODE}', 1), 0) END"
     )
 
 

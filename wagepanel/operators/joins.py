@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,17 @@ MAX_HOT_KEYS = 10_000
 # Facts of up to this size per shuffle partition are hashed, which spares sorting the rows.
 _HASHED_BYTES_PER_PARTITION = 32 * 1024**2
 
+# The fixed size of the bitmap of key hashes: 8 MB, in at most a million 64-bit words.
+_BITMAP_BITS = 2**26
+
+
+class _Measured(NamedTuple):
+    """A frame that has been computed once, with its row count and uncompressed size in bytes."""
+
+    rows: DataFrame
+    n: int
+    size: int
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -45,9 +57,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Adaptive execution would find that out only after it had shuffled the join's other side.
     """
-    rows = checkpointed(rows)
-    small = _size_in_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
-    return F.broadcast(rows) if small else rows
+    rows, _, size = _measure(rows)
+    return F.broadcast(rows) if size <= _broadcast_threshold(rows.sparkSession) else rows
 
 
 def join_facts(
@@ -60,32 +71,35 @@ def join_facts(
     """Join skewed ``rows`` with ``facts`` that have one row per key and may grow with the data.
 
     The facts are computed once and measured. If they fit under the session's broadcast threshold
-    the rows are not shuffled at all; if not, the join is salted. ``counted`` says that the facts
-    list every hot key with its ``n_filas``, which spares counting the rows again.
+    the rows are not shuffled at all. If not, the join is salted, and a semi or anti join first
+    sets aside the rows that cannot match. ``counted`` says that the facts list every hot key with
+    its ``n_filas``, which spares counting the rows again.
 
-    ``how`` is "inner", "left", "left_semi" or "left_anti", and null matches null.
+    ``how`` is "inner", "left", "left_semi" or "left_anti". The keys must have the same types on
+    both sides, and null matches null.
     """
-    spark, facts = facts.sparkSession, checkpointed(facts)
-    size = _size_in_bytes(facts)
-    if size <= _broadcast_threshold(spark):
-        return join_null_safe(rows, F.broadcast(facts), keys, how)
-    spread, copied = _salted(rows, facts, keys, facts if counted else key_sizes(rows, keys))
-    if size <= _HASHED_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")):
-        copied = copied.hint("shuffle_hash")
-    return join_null_safe(spread, copied, [*keys, "slice"], how).drop("slice")
-
-
-def _salted(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], sizes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Spread the rows of a hot key over slices, and copy only that key's fact to each ``slice``.
+    measured = _measure(facts)
+    if measured.size <= _broadcast_threshold(rows.sparkSession):
+        return join_null_safe(rows, F.broadcast(measured.rows), keys, how)
+    if how in ("inner", "left") or measured.n > _BITMAP_BITS / 2:
+        return _salted_join(rows, measured, keys, how, counted)
+    candidates, unmatched = _split_by_bitmap(rows, measured.rows, keys)
+    joined = _salted_join(candidates, measured, keys, how, counted)
+    return joined if how == "left_semi" else joined.unionByName(unmatched)
+
+
+def _salted_join(
+    rows: DataFrame, facts: _Measured, keys: Sequence[str], how: str, counted: bool
+) -> DataFrame:
+    """Spread the rows of a hot key over slices, and copy only that key's fact to each slice.
 
     Adaptive skew handling is no substitute: it stands back whenever a later step could reuse the
-    join's partitioning. ``sizes`` affect the balance, never the result.
+    join's partitioning. Which keys count as hot affects the balance, never the result.
     """
     slices = F.least(F.ceil(F.col("n_filas") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
     hot = F.broadcast(
-        sizes.where(is_hot())
+        (facts.rows if counted else key_sizes(rows, keys))
+        .where(is_hot())
         .orderBy(F.desc("n_filas"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, slices.alias("slices"))
@@ -96,21 +110,38 @@ def _salted(
     spread = join_null_safe(rows, hot, keys, "left").select(
         *rows.columns, F.coalesce(own_slice, F.lit(0)).alias("slice")
     )
-    copied = join_null_safe(facts, hot, keys, "left").select(
-        *facts.columns, every_slice.alias("slice")
+    copied = join_null_safe(facts.rows, hot, keys, "left").select(
+        *facts.rows.columns, every_slice.alias("slice")
     )
-    return spread, copied
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if facts.size <= partitions * _HASHED_BYTES_PER_PARTITION:
+        copied = copied.hint("shuffle_hash")
+    return join_null_safe(spread, copied, [*keys, "slice"], how).drop("slice")
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of all rows: a word per row and cell, plus the text of longer cells."""
+def _split_by_bitmap(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key hashes to the same bit as some fact's, and all others. No shuffle."""
+    position = F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_BITS))
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))
+    bitmap = F.broadcast(facts.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def _measure(rows: DataFrame) -> _Measured:
+    """A row takes a word for itself and for each cell, plus the text of longer cells."""
+    rows = checkpointed(rows)
     lengths = (
         F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
         for column in rows.schema
         if not isinstance(column.dataType, NumericType | BooleanType | TimestampType)
     )
     words = F.lit(8 * (1 + len(rows.columns)))
-    return rows.agg(F.sum(sum(lengths, words))).first()[0] or 0
+    n, size = rows.agg(F.count("*"), F.sum(sum(lengths, words))).first()
+    return _Measured(rows, n, size or 0)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
