@@ -66,7 +66,10 @@ class Forest:
     pipeline: PipelineModel
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
-        """``rows`` with the predicted salary in ``column``. An unseen code sets no indicator."""
+        """``rows`` with the predicted salary in ``column``. An unseen code sets no indicator.
+
+        A batch is read once right away, to find the cells that need a prediction.
+        """
         stages = self.pipeline.stages
         locating = [stage for stage in stages if isinstance(stage, Bucketizer | StringIndexerModel)]
         located = PipelineModel(locating).transform(rows)
