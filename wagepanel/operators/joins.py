@@ -83,7 +83,7 @@ def join_facts(
         return join_null_safe(rows, F.broadcast(measured.rows), keys, how)
     if how in ("inner", "left") or measured.n > _BITMAP_BITS / 2:
         return _salted_join(rows, measured, keys, how, counted)
-    candidates, unmatched = _split_by_bitmap(rows, measured.rows, keys)
+    candidates, unmatched = split_by_bitmap(rows, measured.rows, keys)
     joined = _salted_join(candidates, measured, keys, how, counted)
     return joined if how == "left_semi" else joined.unionByName(unmatched)
 
@@ -119,10 +119,13 @@ def _salted_join(
     return join_null_safe(spread, copied, [*keys, "slice"], how).drop("slice")
 
 
-def _split_by_bitmap(
+def split_by_bitmap(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key hashes to the same bit as some fact's, and all others. No shuffle."""
+    """The rows whose key hashes to the same bit as some fact's, and all others. No shuffle.
+
+    The broadcast bitmap has a fixed size. Very many facts fill it, and then all rows come first.
+    """
     position = F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_BITS))
     word = F.shiftright(position, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))
