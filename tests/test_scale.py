@@ -61,7 +61,7 @@ def test_hot_keys_are_spread_over_tasks(as_if_large, configure, skewed, facts):
 
 
 def test_rows_that_cannot_match_stay_out_of_the_shuffle(skewed, facts):
-    candidates, unmatched = joins._split_by_bitmap(skewed, facts, ["key"])
+    candidates, unmatched = joins.split_by_bitmap(skewed, facts, ["key"])
     assert unmatched.where("key IS NULL OR key < 9000").isEmpty()
     assert candidates.where("key >= 9000").count() < 0.01 * unmatched.count()
 
