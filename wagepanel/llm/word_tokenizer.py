@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wagepanel.llm.batches import split_words
@@ -14,6 +13,9 @@ _PROBE = "  It's  New York,\tof the U.S.A... isn't it?\n\nÉté, 1,5 km. A.b,c \
 # Stands between the words that are encoded in one call, which is twice as fast as a call for each.
 _SEPARATOR = "\x01"
 
+# No combining mark starts with a lower byte in UTF-8.
+_FIRST_MARK_BYTE = 0xCC
+
 
 class WordTokenizer:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens, padding or truncation.
@@ -28,8 +30,10 @@ class WordTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._cache = PieceCache(self._encode_words)
-        self._separator_ids, expected = self._encode_whole([_SEPARATOR, _PROBE])
-        self.by_word = self._encode_by_word(pa.array([_PROBE])).to_pylist() == [expected]
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
+        self._separator_ids, expected = self._encode_whole([_SEPARATOR, probe])
+        self.by_word = self._encode_by_word(pa.array([probe])).to_pylist() == [expected]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -54,11 +58,14 @@ class WordTokenizer:
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
-    """Lower-case A-Z, and put a space between such a letter and a full stop or comma."""
-    lowered = pc.ascii_lower(texts.cast(pa.string()))
-    _, offsets, data = lowered.buffers()
+    """Lower-case words' initials, and put a space between a-z and a full stop or comma."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.string())]).buffers()
     offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
-    data = np.frombuffer(data, np.uint8, offsets[-1])
+    data = np.frombuffer(data, np.uint8, offsets[-1]).copy()
+    capitals = np.flatnonzero((data[1:-1] >= ord("A")) & (data[1:-1] <= ord("Z"))) + 1
+    # A combining mark may compose with the small letter and not with the capital.
+    plain = np.isin(data[capitals - 1], list(b" \n")) & (data[capitals + 1] < _FIRST_MARK_BYTE)
+    data[capitals[plain]] += ord("a") - ord("A")
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     cuts = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
     moved = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
