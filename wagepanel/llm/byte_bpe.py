@@ -1,6 +1,7 @@
 """Byte-level BPE: texts to token ids and back, in one pass and without a shuffle."""
 
 import base64
+import re
 from collections.abc import Iterator, Mapping
 from itertools import chain
 from pathlib import Path
@@ -21,6 +22,20 @@ from wagepanel.llm.piece_cache import PieceCache
 # The pattern that splits a text into the pieces that are merged separately, as in GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that were added after Unicode 16, as ranges of code points. tiktoken splits by
+# that version, so to it they are symbols like any unassigned character.
+_AFTER_UNICODE_16 = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D"
+    " 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F"
+    " 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA"
+    " 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24"
+    " 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED"
+    " 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_TOO_NEW = re.compile(
+    "[" + re.sub(r" ?(\w+)", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16) + "]"
+)
+
 
 class ByteBpe:
     """A vocabulary in which a token's id is also its merge rank. It has no special tokens."""
@@ -42,7 +57,7 @@ class ByteBpe:
 
     def split(self, texts: pa.Array) -> Words:
         """The pieces of each text."""
-        pieces = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        pieces = [self._pieces(text) for text in texts.to_pylist()]
         encoded = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
         offsets = offsets_of([len(found) for found in pieces])
         return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
@@ -58,6 +73,13 @@ class ByteBpe:
         tokens = self._tokens.take(pc.if_else(known, flat, None))
         return pc.binary_join(list_array(tokens, offsets_of(ids.value_lengths().to_numpy())), b"")
 
+    def _pieces(self, text: str) -> list[str]:
+        is_latin = len(text.encode("latin-1", "ignore")) == len(text)
+        if is_latin or not _TOO_NEW.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        masked = _TOO_NEW.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
+
 
 def encode_texts(
     docs: DataFrame, vocabulary: ByteBpe, text: str = "text", round_trip: bool = False
