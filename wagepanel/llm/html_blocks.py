@@ -18,7 +18,17 @@ _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
     " video".split()
 )
-_CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
+_GROUPING = frozenset("blockquote dl figure ol table tbody thead tr ul".split())
+
+# The elements that end, besides a paragraph, where another one starts.
+_IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Elements, ARIA roles and customary words of class names and ids, by what they mark.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -41,8 +51,8 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 class Block(NamedTuple):
     """A run of text between two block-level tags.
 
-    ``container`` numbers the parent of the block's element, and ``distance`` counts the steps
-    through the tree from the block before.
+    ``container`` numbers the parent of the block's element, looking through lists, tables and
+    quotations. ``distance`` counts the steps through the tree from the block before.
     """
 
     text: str
@@ -93,11 +103,9 @@ class _BlockReader(HTMLParser):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        if tag not in _INLINE and tag not in _UNREAD and not self._stack[-1].unread:
-            if self._stack[-1].block_tag == "p":
-                self.handle_endtag("p")
-            if self._stack[-1].block_tag == tag and tag in _CLOSED_BY_SIBLING:
-                self.handle_endtag(tag)
+        if tag not in _INLINE and tag not in _UNREAD:
+            while self._stack[-1].block_tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
+                self.handle_endtag(self._stack[-1].block_tag)
         element = self._child(tag, {name: value or "" for name, value in attrs})
         if element.breaks:
             self.end_block()
@@ -139,14 +147,16 @@ class _BlockReader(HTMLParser):
         linked = parent.linked or (tag == "a" and "href" in attributes)
         words = _name_words(attributes)
         region = _region(tag, words, parent)
-        if unread or (tag in _INLINE and region >= parent.region):
+        if tag in _INLINE and (unread or region >= parent.region):
             return parent._replace(tag=tag, breaks=False, linked=linked, unread=unread)
+        if unread:
+            return parent._replace(tag=tag, breaks=False, block_tag=tag, unread=True)
         self._n_elements += 1
         is_head = parent.region == ARTICLE and (tag == "header" or "header" in words)
         return _Element(
             tag=tag,
             block_tag=tag,
-            number=self._n_elements,
+            number=parent.number if tag in _GROUPING else self._n_elements,
             container=parent.number,
             depth=parent.depth + 1,
             region=region,
