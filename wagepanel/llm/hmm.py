@@ -11,8 +11,10 @@ import numpy as np
 
 from wagepanel.llm.batches import offsets_of, ranges
 
-# How likely a state is to persist before training. Lasting states learn languages and topics.
-_INITIAL_PERSISTENCE = 0.9
+# Before training the states form groups that are rarely left. The groups come to stand for
+# languages and topics, and the moves within them for word order.
+_STATES_PER_GROUP = 3
+_STAY_IN_GROUP = 0.95
 
 
 class _Steps(NamedTuple):
@@ -33,8 +35,11 @@ class Hmm(NamedTuple):
     @classmethod
     def random(cls, frequencies: np.ndarray, states: int, seed: int) -> "Hmm":
         """A starting point whose states emit random variations of the symbols' frequencies."""
-        noise = np.random.default_rng(seed).exponential(size=(len(frequencies), states))
-        moves = _INITIAL_PERSISTENCE * np.eye(states) + (1 - _INITIAL_PERSISTENCE) / states
+        random, group = np.random.default_rng(seed), np.arange(states) // _STATES_PER_GROUP
+        of_group, of_state = random.exponential(size=(2, len(frequencies), states))
+        noise = of_group[:, group] * of_state
+        within = (group[:, None] == group) * random.exponential(size=(states, states))
+        moves = _STAY_IN_GROUP * within / within.sum(axis=1)[:, None] + (1 - _STAY_IN_GROUP) / states
         return cls.from_counts(np.vstack([np.ones(states), moves, frequencies[:, None] * noise]))
 
     @classmethod
