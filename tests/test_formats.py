@@ -8,6 +8,7 @@ import pyarrow.orc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql.types import StructType
 
 from tests import panels
 from tests.binary_files import BYTECODE, DEFLATED, PLAIN, sav_file, workbook, xlsx_file
@@ -96,6 +97,52 @@ def test_bad_files_are_refused_by_name(spark, tmp_path):
         load(spark, write_file(tmp_path / "wave.csv"), period="2025t2")
 
 
+def test_json_parts_may_spell_their_keys_differently(spark, tmp_path, expected):
+    folder = tmp_path / "wave.json"
+    folder.mkdir()
+    for part, spell in enumerate((str.lower, str.upper, str.title)):
+        objects = ({spell(name): row[name] for name in panels.HEADER} for row in RECORDS[part::3])
+        (folder / f"{part}.json").write_text("\n\n".join(map(json.dumps, objects)))
+    assert_same_rows(rows_of(load(spark, folder).drop("archivo_origen")), expected)
+
+
+@pytest.mark.parametrize("suffix", [".csv", ".json"])
+def test_cells_follow_the_codebook_under_declared_types(spark, tmp_path, suffix):
+    records = [
+        panels.person(p05d01="12d", p03a03a=4.0, ocupados=1.0, dominio=math.nan),
+        panels.person(p05d01=math.inf, num_hogar=2**63 - 1, dominio=2.0),
+    ]
+    types = "num_hogar bigint, p05d01 double, p03a03a int, ocupados int, dominio double"
+    file = WaveFile(write_file(tmp_path / f"w{suffix}", records), "2025T2", StructType.fromDDL(types))
+    rows = load_wave_files(spark, [file], study_calendar(spark))
+    assert_same_rows(
+        rows_of(rows.select("num_hogar", "salario_mensual", "nivel_educativo", "ocupado", "dominio")),
+        [(1, None, "4", 1, None), (2**63 - 1, math.inf, "4", 1, "2")],
+    )
+
+
+# Made-up damage, each in the middle of a file of good lines.
+CSV_LINE, JSON_LINE = panels.csv_line().replace(";", ",") + ",remark", panels.json_line()
+DAMAGED = {
+    "cut.csv": CSV_LINE[:20],
+    "run-together.csv": CSV_LINE * 2,
+    "open-first-cell.csv": '"' + CSV_LINE,
+    "open-last-cell.csv": CSV_LINE.replace("remark", '"remark'),
+    "opened-twice.csv": "\n".join([CSV_LINE.replace("remark", '"remark')] * 2),
+    "cut.json": JSON_LINE[:40],
+    "run-together.json": JSON_LINE * 2,
+}
+
+
+@pytest.mark.parametrize("name", DAMAGED)
+def test_a_damaged_record_stops_the_load_with_the_name_of_its_file(spark, tmp_path, name):
+    first = ",".join([*panels.HEADER, "observaciones"]) if name.endswith("csv") else JSON_LINE
+    good = CSV_LINE if name.endswith("csv") else JSON_LINE
+    (tmp_path / name).write_text("\n".join([first, good, DAMAGED[name], good, good]))
+    with pytest.raises(Exception, match=f"/{name}"):
+        load(spark, tmp_path / name).select("num_hogar").collect()
+
+
 def test_a_binary_part_without_the_required_columns_is_named(spark, tmp_path):
     (tmp_path / "narrow.sav").write_bytes(sav_file({"num_hogar": [1]}))
     with pytest.raises(PythonException, match="narrow.sav lacks the required columns num_persona"):

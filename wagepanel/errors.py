@@ -9,6 +9,10 @@ class MissingTableError(InputError):
     """A wave, a lookup table or the output of an earlier job is not where it should be."""
 
 
+class StaleTableError(InputError):
+    """A stored table was made from other raw waves than those that lie beside it now."""
+
+
 class MissingColumnsError(InputError):
     """A person file lacks required columns."""
 
@@ -21,9 +25,17 @@ class UnsupportedFormatError(InputError):
     """A file is in a format that no reader handles."""
 
 
+class MalformedFileError(InputError):
+    """A file's records cannot be told apart, so reading on would lose or invent rows."""
+
+
 class NoTrainingRowsError(InputError):
     """A model is to be fitted on no rows at all."""
 
 
+class NotConvergedError(InputError):
+    """A fit has not reached its optimum in the steps allowed."""
+
+
 class LostCheckpointError(InputError):
     """A stream would start over into a table that already holds its rows."""

@@ -5,7 +5,7 @@ expression. A wave's whole projection is then a single ``selectExpr``. No expres
 bad input, with or without ANSI mode.
 """
 
-from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StringType
 
 from wagepanel.codebook import Field
 
@@ -39,6 +39,17 @@ def read_double(cell: str, stored: DataType) -> str:
     return _if_decimal(text, f"try_cast({text} AS DOUBLE)")
 
 
+def read_printed_double(cell: str) -> str:
+    """Text that a program printed from doubles, as those doubles; NaN if it is unreadable."""
+    word = f"lower(trim({cell}))"
+    other = (
+        f"CASE WHEN {word} IN ('inf', 'infinity') THEN double('inf')"
+        f" WHEN {word} IN ('-inf', '-infinity') THEN double('-inf')"
+        f" WHEN {cell} IS NOT NULL THEN double('nan') END"
+    )
+    return f"coalesce({read_double(cell, StringType())}, {other})"
+
+
 def read_integer(cell: str, stored: DataType, target: str) -> str:
     """The cell cut toward zero as an ``int`` or ``bigint``; null if it does not fit."""
     bound = 2 ** (_INTEGER_BITS[target] - 1)

@@ -3,23 +3,29 @@
 A path may be one file or a folder of part files with the same layout. Parquet, ORC and JSON split
 within a file. CSV with line breaks inside cells, ``.sav`` and workbooks cannot, so their parts are
 the unit of parallelism and a large wave should come in many.
+
+Text files are read as text, and the codebook's rules then decide what each cell means. A record
+that is cut, run into the next or left inside an open quote stops the load with its file's name.
 """
 
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 import wagepanel
 from wagepanel.codebook import FIELDS
-from wagepanel.errors import UnsupportedFormatError
-from wagepanel.operators.frames import collect_small, pool
+from wagepanel.errors import MalformedFileError, UnsupportedFormatError
+from wagepanel.functions.cells import quoted, read_printed_double
+from wagepanel.functions.json_lines import objects_to_end_of_line, only_object
+from wagepanel.operators.frames import pool
 from wagepanel.session import concurrently
 from wagepanel.sources import sav, xlsx
 from wagepanel.sources.lookups import registered_periods
@@ -29,6 +35,17 @@ from wagepanel.storage import require
 # RFC 4180: cells may hold separators, doubled quotes and line breaks.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
+# Every part must have the same header, and every record as many cells, wanted or not.
+_STRICT_CSV = {
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+    "columnPruning": "false",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+
+# How Spark's JSON parser prints numbers that are not finite, and text that means the same.
+_NOT_FINITE = {'"Infinity"': "1e999", '"-Infinity"': "-1e999", '"NaN"': "nan"}
+
 _RAW_NAMES = [field.raw for field in FIELDS]
 
 
@@ -36,7 +53,8 @@ _RAW_NAMES = [field.raw for field in FIELDS]
 class WaveFile:
     """A person file and the period that it is declared with.
 
-    ``types`` gives the column types of a CSV or JSON file by name; other columns are read as text.
+    ``types`` gives the column types of a CSV or JSON file by name. Only in a column that is
+    declared as floating-point are the words for infinity read as numbers.
     ``one_line_per_row`` promises that no CSV cell holds a line break, so that a file can be split.
     """
 
@@ -55,10 +73,15 @@ class WaveFile:
         """The name's suffix in lower case, with its dot."""
         return posixpath.splitext(self.name)[1].lower()
 
-    def schema_for(self, header: Sequence[str]) -> StructType:
-        """The declared types in the order and spelling of the file's own header."""
+    def typed(self, cells: DataFrame) -> DataFrame:
+        """The file's text cells, with the columns that are declared floating-point as doubles."""
         declared = {column.name.lower(): column.dataType for column in self.types or ()}
-        return StructType([StructField(n, declared.get(n.lower(), StringType())) for n in header])
+
+        def read(name: str) -> Column:
+            is_floating = isinstance(declared.get(name.lower()), DoubleType | FloatType)
+            return F.expr(read_printed_double(quoted(name)) if is_floating else quoted(name))
+
+        return cells.select(*(read(name).alias(name) for name in cells.columns))
 
 
 def load_wave_files(
@@ -88,25 +111,57 @@ def read_wave_files(spark: SparkSession, files: Sequence[WaveFile]) -> dict[Wave
 
 
 def _read_csv(spark: SparkSession, file: WaveFile) -> DataFrame:
+    _require_closed_quotes(spark, file)
     dialect = {**CSV_DIALECT, "multiLine": not file.one_line_per_row}
-    header = spark.read.csv(file.path, **dialect).columns
-    return spark.read.csv(file.path, file.schema_for(header), enforceSchema=False, **dialect)
+    header = spark.read.options(**dialect).csv(file.path).columns
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    cells = spark.read.options(**dialect, **_STRICT_CSV).csv(file.path, as_text)
+    cores = spark.sparkContext.defaultParallelism
+    if not file.one_line_per_row and len(cells.inputFiles()) < cores:
+        # Only one task can cut such a file into cells, but all can share in parsing them.
+        cells = cells.repartition(cores)
+    return file.typed(cells)
+
+
+def _require_closed_quotes(spark: SparkSession, file: WaveFile) -> None:
+    """Spark's parser takes all that follows an open quote in the last column for one good cell."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    counts = _lines(spark, file).select("part", quotes.alias("quotes"))
+    if not file.one_line_per_row:
+        counts = counts.groupBy("part").agg(F.sum("quotes").alias("quotes"))
+    if damaged := counts.where(F.col("quotes") % 2 == 1).agg(F.min("part")).first()[0]:
+        raise MalformedFileError(f"{unquote(damaged)} has a quote that is never closed")
 
 
 def _read_json(spark: SparkSession, file: WaveFile) -> DataFrame:
-    """JSON lines have no header. The first line usually shows every key; if not, all are asked."""
-
-    def required_keys(lines: DataFrame) -> list[str]:
-        keys = lines.select(F.explode(F.json_object_keys("value")).alias("key"))
-        spellings = keys.where(F.lower("key").isin(_RAW_NAMES)).distinct()
-        found = sorted(row.key for row in collect_small(spellings, f"the keys of {file.name}"))
-        return list({key.lower(): key for key in found}.values())
-
-    lines = spark.read.text(file.path)
-    header = required_keys(lines.limit(1))
-    if len(header) < len(FIELDS):
-        header = _RAW_NAMES if lines.isEmpty() else required_keys(lines)
-    return spark.read.json(file.path, file.schema_for(header))
+    """JSON lines have no header, so every line may spell its keys in its own way or leave some out.
+
+    A first pass checks all lines and finds the required columns that any of them has.
+    """
+    cells_by_name = only_object(F.col("objects"))
+    # Names and values are reversed, so that the last of two equal keys is the one found.
+    parsed = (
+        _lines(spark, file)
+        .where(F.col("value").rlike(r"\S"))
+        .withColumn("objects", objects_to_end_of_line(F.col("value"), "string", {}))
+        .withColumn("names", F.reverse(F.transform(F.map_keys(cells_by_name), F.lower)))
+        .withColumn("cells", F.reverse(F.map_values(cells_by_name)))
+    )
+    damaged, n, *found = parsed.agg(
+        F.min(F.when(F.col("names").isNull(), F.col("part"))),
+        F.count("*"),
+        *(F.bool_or(F.array_contains("names", name)) for name in _RAW_NAMES),
+    ).first()
+    if damaged:
+        raise MalformedFileError(f"{unquote(damaged)} has a line that is not one JSON object")
+    header = [name for name, is_there in zip(_RAW_NAMES, found) if is_there or not n]
+    places = {name: (F.array_position("names", name) - 1).cast("int") for name in header}
+    cells = parsed.select(*(F.get("cells", place).alias(name) for name, place in places.items()))
+    return file.typed(cells.replace(_NOT_FINITE))
+
+
+def _lines(spark: SparkSession, file: WaveFile) -> DataFrame:
+    return spark.read.text(file.path).select("value", F.col("_metadata.file_path").alias("part"))
 
 
 def _read_binary(read_columns: Callable, spark: SparkSession, file: WaveFile) -> DataFrame:
