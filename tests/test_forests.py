@@ -2,11 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 
 from tests import panels
 from tests.checks import assert_same_rows, earners, final_plan, records_of, rows_of
 from tests.regression import accuracy, ridge_predictions
-from wagepanel.codebook import PREDICTORS, SALARY
+from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS, PREDICTORS, SALARY
 from wagepanel.errors import MissingTableError, NoTrainingRowsError
 from wagepanel.operators.features import Predictors
 from wagepanel.operators.forest import ForestShape, fit_forests
@@ -55,26 +58,35 @@ def test_a_forest_does_not_depend_on_partitioning(spark, small_panel, configure)
     assert_same_rows(*(rows_of(forests["copse"].predict(rows)) for forests in (first, second)))
 
 
-def test_predicting_by_cell_equals_predicting_row_by_row(spark, awkward_panel, monkeypatch):
-    forests, _ = fit_forests(population(spark, awkward_panel, 2025), COPSE)
-    rows = population(spark, awkward_panel, 2026)
-    by_cell = rows_of(forests["copse"].predict(rows))
-    monkeypatch.setattr("wagepanel.operators.forest._MAX_BROADCAST_CELLS", 0)
-    row_by_row = forests["copse"].predict(rows)
-    assert "Broadcast" not in final_plan(row_by_row)
-    assert_same_rows(by_cell, rows_of(row_by_row))
+def test_the_forest_is_as_near_to_a_plain_spark_ml_one_as_another_seed_is(spark, medium_panel):
+    rows = population(spark, medium_panel, 2025).select(SALARY, *PREDICTORS)
+    indexes, blocks = ([f"{name}_{step}" for name in CODE_PREDICTORS] for step in ("i", "v"))
+    stages = [
+        StringIndexer(inputCols=list(CODE_PREDICTORS), outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=blocks),
+        VectorAssembler(inputCols=[*NUMERIC_PREDICTORS, *blocks], outputCol="features"),
+        RandomForestRegressor(labelCol=SALARY, predictionCol="plain", numTrees=60, seed=1),
+        RandomForestRegressor(labelCol=SALARY, predictionCol="reseeded", numTrees=60, seed=2),
+    ]
+    forests, n = fit_forests(rows, {"ours": ForestShape(num_trees=60, max_depth=5)})
+    scored = forests["ours"].predict(population(spark, medium_panel, 2026), "ours")
+    assert n > 10_000 and "Exchange" not in final_plan(scored)
+    all_three = Pipeline(stages=stages).fit(rows).transform(scored)
+    gaps = all_three.selectExpr("avg(abs(ours - plain))", "avg(abs(reseeded - plain))").first()
+    assert gaps[0] < 2 * gaps[1]
 
 
 @pytest.mark.parametrize("predictors", [Predictors(("edad",), ()), Predictors((), ("dominio",))])
 def test_every_copy_of_a_row_counts(spark, tmp_path, predictors):
     young, old = {"p02a03": 20, "dominio": 1}, {"p02a03": 60, "dominio": 2}
-    wave = [panels.person(**young, p05d01=1000)] * 300 + [panels.person(**young, p05d01=5000)] * 100
-    wave += [panels.person(**old, p05d01=9000)] * 100
-    rows = population(spark, panels.write_panel(tmp_path, {"2025T1": wave}))
+    wave = [panels.person(**young, p05d01=1000)] * 3 + [panels.person(**young, p05d01=5000)]
+    wave += [panels.person(**old, p05d01=9000)]
+    rows = population(spark, panels.write_panel(tmp_path, {"2025T1": wave * 5000}))
     forests, n = fit_forests(rows, COPSE, predictors)
     predictions = forests["copse"].predict(rows).select("edad", "prediction").distinct()
-    assert n == 500
-    assert_same_rows(rows_of(predictions), [(20.0, 2000.0), (60.0, 9000.0)])
+    assert n == 25_000
+    # Drawn one by one, the copies leave a standard error of 4 in the mean over ten trees.
+    assert dict(rows_of(predictions)) == {20: pytest.approx(2000, abs=16), 60: 9000}
 
 
 def test_no_forest_is_made_up_without_rows_or_saved_models(spark, empty_panel, tmp_path):

@@ -11,7 +11,7 @@ from tests import panels
 from tests.checks import assert_same_rows, earners, records_of, rows_of
 from tests.regression import accuracy, design, ridge_predictions
 from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS, PERIOD, SALARY
-from wagepanel.errors import NoTrainingRowsError
+from wagepanel.errors import NotConvergedError, NoTrainingRowsError
 from wagepanel.operators.features import Predictors
 from wagepanel.operators.linear import LeastSquares, Penalty
 from wagepanel.operators.selection import PENALTIES, Winner
@@ -133,3 +133,9 @@ def test_the_best_configuration_on_held_out_rows_is_saved(spark, data_dir, tmp_p
 def test_no_model_is_made_up_without_rows(spark, empty_panel):
     with pytest.raises(NoTrainingRowsError):
         training.train_linear_models(spark, empty_panel)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, small_panel, monkeypatch):
+    monkeypatch.setattr("wagepanel.operators.linear._MAX_STEPS", 3)
+    with pytest.raises(NotConvergedError, match="3 steps"):
+        training.lasso_path(spark, small_panel)

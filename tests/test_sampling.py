@@ -7,9 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import panels
 from tests.checks import assert_same_rows, earners, records_of, rows_of, run_sql
 from wagepanel.codebook import CODE_PREDICTORS, PERIOD, SALARY
+from wagepanel.operators import sampling
+from wagepanel.operators.forest import ForestShape
 from wagepanel.operators.sampling import repeatable_sample, training_and_validation
+from wagepanel.operators.selection import forest_contest, linear_contest
 from wagepanel.plans import diagnostics, diagnostics_sql, exploration, features
 from wagepanel.sources.prepared import population
 
@@ -76,3 +80,26 @@ def test_the_training_jobs_use_the_published_split(spark, small_panel):
     published = features.holdout_split(spark, small_panel).where("lado = 'validation'").drop("lado")
     _, validation = training_and_validation(population(spark, small_panel, 2025).repartition(7))
     assert_same_rows(rows_of(validation.select(published.columns)), rows_of(published))
+
+
+def test_a_third_of_the_rows_being_copies_leaves_the_split_fair(spark, tmp_path):
+    wave = panels.workers(12_000, seed=1) + [panels.person()] * 6_000
+    folder = panels.write_panel(tmp_path, {"2025T1": wave})
+    split = features.holdout_split(spark, folder).withColumn("task", F.spark_partition_id())
+    sides = split.toPandas()
+    n_val = (sides.lado == "validation").sum()
+    assert len(sides) == 18_000 and abs(n_val - 3_600) <= 3 * math.sqrt(18_000)
+    assert sides[sides.num_hogar == 1].groupby("task").size().max() <= 3_000
+    rows = population(spark, folder, 2025)
+    stump = {"stump": ForestShape(num_trees=1, max_depth=1)}
+    for contest in (linear_contest(rows.repartition(5)), forest_contest(rows.repartition(3), stump)):
+        assert {line.n for line in contest.accuracy.values()} == {n_val} == {18_000 - contest.n_train}
+
+
+def test_every_row_is_the_partner_of_exactly_one(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_ROWS_PER_CIRCLE", 500)
+    rows = spark.range(3000).selectExpr("greatest(id, 1000) AS value")
+    pairs = rows_of(sampling.with_random_partner(rows, ["value"]).selectExpr("value a", "partner.*"))
+    own, partners = np.transpose(pairs)
+    assert sorted(own) == sorted(partners) == sorted(row.value for row in rows.collect())
+    assert abs(np.corrcoef(own, partners)[0, 1]) < 0.06

@@ -1,54 +1,30 @@
-"""Random forest salary models, grown by Spark ML on a summary whose size the data cannot change.
+"""Random forest salary models: Spark ML's, with every tree grown on a bootstrap of the rows.
 
-Spark ML cuts a numeric feature into 32 bins and chooses splits from the count and the salary sum
-on each side. Rows that share all their bins and codes are therefore never parted, and can be
-aggregated into one weighted cell beforehand. The codebook allows under five million cells, so the
-many passes of tree growing cost the same for any number of rows, and every row still counts.
-For the same reason a prediction walks the trees once per cell, not once per row.
+Spark ML draws its random numbers by a row's place in its partition. The rows are therefore laid
+out by their content first, so the same rows and seed give the same forest on any cluster.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (
-    Bucketizer,
-    OneHotEncoder,
-    StringIndexer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import SALARY, SEED
 from wagepanel.errors import NoTrainingRowsError
+from wagepanel.operators.copies import balanced_partitions, unfolded_in_order
 from wagepanel.operators.features import ALL_PREDICTORS, Predictors
-from wagepanel.operators.frames import COPIES
-from wagepanel.operators.quantiles import equal_frequency_edges
-from wagepanel.operators.units import WEIGHT, balanced_partitions, weighted_units
+from wagepanel.operators.frames import COPIES, fold_copies
 from wagepanel.session import concurrently
 from wagepanel.storage import checkpointed
 
-BINS = 32
-
-# The bootstrap draws cells. One that holds over 1/10,000 of the rows is drawn in several parts,
-# or else a third of the trees would never see a large group of copies.
-_BOOTSTRAP_UNITS = 10_000
-
-# Each partition ships statistics for every node, which costs as much as this many cells do.
+# Each partition ships statistics for every node, which costs as much as this many rows do.
 _PARTITION_OVERHEAD = 2_000
 
-# Beyond these decimals a mean salary depends on the order of summation, and so would the choice
-# between two equally good splits.
-_SALARY_DECIMALS = 6
-
-# Predictions are broadcast as two numbers per occurring cell, if at most this many can exist.
-_MAX_BROADCAST_CELLS = 10_000_000
-
-_CELL, _PREDICTION = "forest_cell", "forest_prediction"
+_PREDICTION = "forest_prediction"
 
 
 @dataclass(frozen=True)
@@ -61,30 +37,13 @@ class ForestShape:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest together with its bins and category encoding, as a Spark ML pipeline."""
+    """A fitted forest together with its category encoding, as a Spark ML pipeline."""
 
     pipeline: PipelineModel
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
-        """``rows`` with the predicted salary in ``column``. An unseen code sets no indicator.
-
-        A batch is read once right away, to find the cells that need a prediction.
-        """
-        stages = self.pipeline.stages
-        locating = [stage for stage in stages if isinstance(stage, Bucketizer | StringIndexerModel)]
-        located = PipelineModel(locating).transform(rows)
-        trees = PipelineModel(stages[len(locating) :])
-        # How many bins or levels each of a cell's coordinates has.
-        extents = {
-            name: len(located.schema[name].metadata["ml_attr"]["vals"])
-            for stage in locating
-            for name in stage.getOutputCols()
-        }
-        if rows.isStreaming or math.prod(extents.values()) > _MAX_BROADCAST_CELLS:
-            scored = trees.transform(located)
-        else:
-            scored = _predict_by_cell(located, extents, trees)
-        return scored.select(*rows.columns, F.col(_PREDICTION).alias(column))
+        """``rows`` with the predicted salary in ``column``. An unseen code sets no indicator."""
+        return self.pipeline.transform(rows).select(*rows.columns, F.col(_PREDICTION).alias(column))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store encoding and trees, replacing an earlier model."""
@@ -102,89 +61,40 @@ def fit_forests(
     predictors: Predictors = ALL_PREDICTORS,
     seed: int = SEED,
 ) -> tuple[dict[str, Forest], int]:
-    """One forest per shape, grown side by side on cells encoded once, and the number of rows."""
-    rows = rows.select(SALARY, *predictors.numeric, *predictors.codes)
-    bins = [f"{name}_bin" for name in predictors.numeric]
-    binning = _binning(rows, predictors.numeric, bins)
-    cells = checkpointed(_cells(binning.transform(rows), predictors.codes, bins))
-    n_cells, n = cells.agg(F.count("*"), F.sum(COPIES)).first()
+    """One forest per shape, grown side by side on rows encoded once, and the number of rows."""
+    columns = [SALARY, *predictors.numeric, *predictors.codes]
+    folded = checkpointed(fold_copies(rows, columns))
+    n = folded.agg(F.sum(COPIES)).first()[0]
     if not n:
         raise NoTrainingRowsError("there are no rows to grow a forest on")
-    encoder = _encoder(predictors.codes, bins).fit(cells)
-    partitions = balanced_partitions(n_cells, _PARTITION_OVERHEAD)
-    units = weighted_units(cells, [*predictors.codes, *bins], n / _BOOTSTRAP_UNITS, partitions)
-    encoded = checkpointed(encoder.transform(units).select("features", SALARY, WEIGHT))
+    encoder = _encoder(predictors).fit(folded)
+    laid_out = unfolded_in_order(folded, columns, balanced_partitions(n, _PARTITION_OVERHEAD))
+    training = checkpointed(encoder.transform(laid_out).select("features", SALARY))
 
     def grow(name: str) -> Forest:
         trees = RandomForestRegressor(
             labelCol=SALARY,
-            weightCol=WEIGHT,
             predictionCol=_PREDICTION,
             numTrees=shapes[name].num_trees,
             maxDepth=shapes[name].max_depth,
-            maxBins=BINS,
             seed=seed,
             cacheNodeIds=True,
             checkpointInterval=-1,
             maxMemoryInMB=512,
-        ).fit(encoded)
-        return Forest(PipelineModel([*binning.stages, *encoder.stages, trees]))
+        ).fit(training)
+        return Forest(PipelineModel([*encoder.stages, trees]))
 
     return concurrently(rows.sparkSession, grow, shapes), n
 
 
-def _predict_by_cell(
-    located: DataFrame, extents: Mapping[str, int], trees: PipelineModel
-) -> DataFrame:
-    """Number the cells, predict those that occur, and look each row's cell up."""
-    number = F.lit(0)
-    for name, extent in extents.items():
-        number = number * extent + F.col(name).cast("int")
-    numbered = located.withColumn(_CELL, number)
-    # Neighbouring cells take the same branches, so in order they keep the trees in the CPU cache.
-    cells = (
-        numbered.select(_CELL, *extents)
-        .distinct()
-        .repartition(located.sparkSession.sparkContext.defaultParallelism, _CELL)
-        .sortWithinPartitions(_CELL)
-    )
-    predictions = checkpointed(trees.transform(cells).select(_CELL, _PREDICTION))
-    return numbered.join(F.broadcast(predictions), _CELL, "left")
-
-
-def _binning(rows: DataFrame, columns: Sequence[str], bins: list[str]) -> PipelineModel:
-    """Bins of about equal size. Their edges are exact, so they are the same in every run."""
-    if not columns:
-        return PipelineModel([])
-    edges = equal_frequency_edges(rows, columns, BINS)
-    # A Bucketizer insists on an inner edge, even for a constant column.
-    splits = [[-float("inf"), *(edges[name] or [0.0]), float("inf")] for name in columns]
-    return PipelineModel([Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=bins)])
-
-
-def _cells(binned: DataFrame, codes: Sequence[str], bins: Sequence[str]) -> DataFrame:
-    """The number of rows and the mean salary of each combination of codes and bins."""
-    # Without the Bucketizer's metadata the trees take a bin number as ordered, not as a category.
-    ordered = (F.col(name).alias(name, metadata={"ml_attr": {}}) for name in bins)
-    mean = F.round(F.avg(SALARY), _SALARY_DECIMALS)
-    within_range = F.least(F.greatest(mean, F.min(SALARY)), F.max(SALARY))
-    return (
-        binned.groupBy(*codes, *bins)
-        .agg(F.count("*").alias(COPIES), within_range.alias(SALARY))
-        .select(*codes, *ordered, COPIES, SALARY)
-    )
-
-
-def _encoder(codes: Sequence[str], bins: Sequence[str]) -> Pipeline:
-    """The bin numbers, followed by one indicator for each training code."""
+def _encoder(predictors: Predictors) -> Pipeline:
+    """The numbers, followed by one indicator for each training code."""
+    codes = list(predictors.codes)
     indexes = [f"{name}_index" for name in codes]
     blocks = [f"{name}_indicators" for name in codes]
     indexer = StringIndexer(
-        inputCols=list(codes),
-        outputCols=indexes,
-        stringOrderType="alphabetAsc",
-        handleInvalid="keep",
+        inputCols=codes, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"
     )
     stages = [indexer, OneHotEncoder(inputCols=indexes, outputCols=blocks)] if codes else []
-    assembler = VectorAssembler(inputCols=[*bins, *blocks], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*predictors.numeric, *blocks], outputCol="features")
     return Pipeline(stages=[*stages, assembler])

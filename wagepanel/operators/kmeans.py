@@ -1,13 +1,12 @@
-"""K-means for several feature sets and cluster counts, at little more than the cost of one fit.
+"""K-means for several cluster counts, at little more than the cost of one fit.
 
 A run from k random centres often ends in a poor optimum, which spoils a comparison of cluster
-counts. So Spark ML first cuts each feature set into many fine clusters. Merging these by Ward's
+counts. So Spark ML first cuts the points into many fine clusters. Merging these by Ward's
 criterion gives good starting centres for every k without looking at the data again, and Lloyd's
-iteration then improves all configurations in the same passes over all points.
+iteration then improves all of them in the same passes over all points.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.ml.clustering import KMeans
@@ -15,11 +14,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import SEED
+from wagepanel.operators.copies import balanced_partitions, in_content_order
 from wagepanel.operators.features import Scale
 from wagepanel.operators.frames import COPIES
 from wagepanel.operators.segments import Point, Points, Segmentation, assign, count_members, lloyd
-from wagepanel.operators.units import WEIGHT, balanced_partitions, weighted_units
-from wagepanel.session import concurrently
 from wagepanel.storage import checkpointed
 
 # The iteration ends early once no centre moves further than this many standard deviations.
@@ -29,10 +27,6 @@ TOLERANCE = 0.01
 _FINE_CLUSTERS = 20
 _FINE_ITERATIONS = 3
 
-# The fine clusters start at points drawn at random. One that holds over 1/100,000 of the rows
-# takes part in that draw several times.
-_STARTING_UNITS = 100_000
-
 # A pass launches one task per partition, whose fixed cost is that of about this many points.
 _PARTITION_OVERHEAD = 10_000
 
@@ -40,46 +34,28 @@ _PARTITION_OVERHEAD = 10_000
 _SAME_POINT = 1e-18
 
 
-@dataclass(frozen=True)
-class KMeansConfig:
-    """The features to cluster on, and how many clusters to look for."""
-
-    features: tuple[str, ...]
-    k: int
-
-
-def fit_kmeans(
-    points: Points, configs: Iterable[KMeansConfig], seed: int = SEED
-) -> dict[KMeansConfig, Segmentation]:
-    """Cluster the points under each configuration, and count the members of each cluster.
+def fit_kmeans(points: Points, counts: Sequence[int], seed: int = SEED) -> dict[int, Segmentation]:
+    """Cluster the points into each number of clusters, and count the members of each cluster.
 
     No cluster is empty, so there are fewer than k only for lack of distinct points.
     """
-    configs = list(configs)
     if not points.count:
-        return {config: Segmentation(config.features, {}) for config in configs}
-    fine_k = max(_FINE_CLUSTERS, *(4 * config.k for config in configs))
-    fine = concurrently(
-        points.folded.sparkSession,
-        lambda features: _fine_clusters(points, features, fine_k, seed),
-        (config.features for config in configs),
-    )
-    fine = count_members(points, fine)
-    starts = {config: _merged(fine[config.features], config.k, points.scales) for config in configs}
+        return {k: Segmentation(points.features, {}) for k in counts}
+    fine = _fine_clusters(points, max(_FINE_CLUSTERS, 4 * max(counts)), seed)
+    fine = count_members(points, {"fine": fine})["fine"]
+    starts = {k: _merged(fine, k, points.scales) for k in counts}
     fits = lloyd(points, starts, MAX_ITERATIONS, TOLERANCE)
-    return {config: _with_all_clusters(points, fits[config], config.k) for config in configs}
+    return {k: _with_all_clusters(points, fits[k], k) for k in counts}
 
 
-def _fine_clusters(points: Points, features: tuple[str, ...], k: int, seed: int) -> Segmentation:
-    """A quick Spark ML fit on the distinct combinations of some features, as weighted z-scores."""
-    folded, scales = points.folded, [points.scales[name] for name in features]
-    if len(features) < len(points.scales):
-        folded = folded.groupBy(*features).agg(F.sum(COPIES).alias(COPIES))
+def _fine_clusters(points: Points, k: int, seed: int) -> Segmentation:
+    """A quick Spark ML fit on z-scores. Each distinct point enters once, weighted by its copies."""
+    features, scales = points.features, points.scales.values()
     partitions = balanced_partitions(points.count, _PARTITION_OVERHEAD)
-    units = weighted_units(folded, features, points.n / _STARTING_UNITS, partitions)
+    laid_out = in_content_order(points.folded, features, partitions)
     scores = F.array(*map(Scale.standardise, scales, features))
-    vectors = checkpointed(units.select(array_to_vector(scores).alias("features"), WEIGHT))
-    model = KMeans(k=k, seed=seed, maxIter=_FINE_ITERATIONS, weightCol=WEIGHT).fit(vectors)
+    vectors = checkpointed(laid_out.select(array_to_vector(scores).alias("features"), COPIES))
+    model = KMeans(k=k, seed=seed, maxIter=_FINE_ITERATIONS, weightCol=COPIES).fit(vectors)
     centres = [tuple(map(Scale.restore, scales, centre)) for centre in model.clusterCenters()]
     return _numbered(features, centres)
 

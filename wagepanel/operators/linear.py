@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import SALARY
-from wagepanel.errors import NoTrainingRowsError
+from wagepanel.errors import NotConvergedError, NoTrainingRowsError
 from wagepanel.operators.equations import INTERCEPT, WageEquation, indicator_term
 from wagepanel.operators.features import ALL_PREDICTORS, Predictors
 from wagepanel.operators.frames import collect_small
@@ -152,4 +152,4 @@ def _minimise(curvature: np.ndarray, pull: np.ndarray, lasso: float) -> np.ndarr
         overshot = (ahead - shrunk) @ (shrunk - current) > 0
         run = 0 if overshot else run + 1
         current, ahead = shrunk, shrunk + run / (run + 3) * (shrunk - current)
-    return current
+    raise NotConvergedError(f"the lasso fit has not converged after {_MAX_STEPS} steps")

@@ -148,21 +148,3 @@ def overall_quantiles(rows: DataFrame, value: str, percents: Sequence[int]) -> O
     if found is None:
         return Overall(0, None, dict.fromkeys(percents))
     return Overall(found.n, found.suma / found.n, {p: found[name] for name, p in names.items()})
-
-
-def equal_frequency_edges(
-    rows: DataFrame, columns: Sequence[str], bins: int
-) -> dict[str, list[float]]:
-    """Per column, the ascending values at which a new bin of about ``1/bins`` of the rows starts.
-
-    Equal values share a bin, so a heaped column has fewer bins, and a large heap one of its own.
-    """
-    middle_rank = F.col("running_n") - F.col("n") / 2
-    starts = (
-        Ranking.of_columns(rows, columns)
-        .running_totals(["n"])
-        .groupBy("variable", F.floor(bins * middle_rank / F.col("total_n")))
-        .agg(F.min("valor").alias("start"))
-        .collect()
-    )
-    return {name: sorted(s.start for s in starts if s.variable == name)[1:] for name in columns}

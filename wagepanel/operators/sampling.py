@@ -1,23 +1,54 @@
 """Samples and splits that depend on the rows and the seed alone, never on partitioning."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import PERSON_KEY, PREDICTORS, SALARY, SEED
 from wagepanel.functions.expressions import hashed_uniform
+from wagepanel.operators.copies import COPY, numbered_copies
 from wagepanel.operators.frames import COPIES, fold_copies
+from wagepanel.storage import staged
 
 VALIDATION_SHARE = 0.2
 
+# Rows are paired within random groups of about this size, which a task sorts with ease.
+_ROWS_PER_CIRCLE = 100_000
+
+
+def with_side(rows: DataFrame, keep: Sequence[str] = (), seed: int = SEED) -> DataFrame:
+    """Each wage earner's key, salary, predictors and ``keep``, and ``lado``: train or validation.
+
+    Identical records are drawn one by one, so even a large group of copies is split four to one.
+    """
+    columns = list(dict.fromkeys([*PERSON_KEY, SALARY, *PREDICTORS, *keep]))
+    held_out = hashed_uniform([*columns, COPY], seed) < VALIDATION_SHARE
+    side = F.when(held_out, "validation").otherwise("train")
+    return numbered_copies(rows, columns).select(*columns, side.alias("lado"))
+
 
-def held_out(share: float = VALIDATION_SHARE, seed: int = SEED) -> Column:
-    """Whether a wage earner's record is set aside for validation. Identical records go together."""
-    return hashed_uniform([*PERSON_KEY, SALARY, *PREDICTORS], seed) < share
+def training_and_validation(
+    rows: DataFrame, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the split that all model families share, from one pass over ``rows``."""
+    split = staged(with_side(rows, keep))
+    return split.where("lado = 'train'"), split.where("lado = 'validation'")
 
 
-def training_and_validation(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The split that all model families share. It needs no shuffle and no cache."""
-    return rows.where(~held_out()), rows.where(held_out())
+def with_random_partner(rows: DataFrame, columns: Sequence[str], seed: int = SEED) -> DataFrame:
+    """The ``columns`` of every row, and those of another row as the struct ``partner``.
+
+    Rows are dealt into circles, and each takes the next in a random order. So every row is the
+    partner of exactly one, as after a shuffle, although there is no global sort.
+    """
+    numbered = staged(numbered_copies(rows, columns))
+    circles = 1 + numbered.count() // _ROWS_PER_CIRCLE
+    draw = hashed_uniform([*columns, COPY], seed)
+    circle = Window.partitionBy(F.floor(draw * circles)).orderBy(draw, *columns)
+    own = F.struct(*columns)
+    partner = F.coalesce(F.lead(own).over(circle), F.first(own).over(circle))
+    return numbered.select(*columns, partner.alias("partner"))
 
 
 def repeatable_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:

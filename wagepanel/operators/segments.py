@@ -12,16 +12,19 @@ from dataclasses import dataclass, field, replace
 from itertools import chain, cycle
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagepanel.errors import MissingTableError
 from wagepanel.operators.features import Scale, fit_folded_scales
-from wagepanel.operators.frames import COPIES, fold_copies
-from wagepanel.storage import checkpointed
+from wagepanel.operators.frames import COPIES, collect_small, fold_copies, local_frame
+from wagepanel.storage import checkpointed, is_complete, write_table
 
 Point = tuple[float, ...]
 Name = TypeVar("Name", bound=Hashable)
 
+_MODEL_SCHEMA = "segmento int, orden int, variable string, centro double, media double, std double"
+
 
 @dataclass(frozen=True)
 class Members:
@@ -81,6 +84,34 @@ class Segmentation:
         return self.squared_distance(self.centres[segment], self.members[segment].mean, scales)
 
 
+@dataclass(frozen=True)
+class SegmentModel:
+    """A segmentation with the scales that it was learnt under, which is all that applying takes."""
+
+    segmentation: Segmentation
+    scales: Mapping[str, Scale]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table with a row per segment and feature, replacing an earlier one."""
+        lines = [
+            (segment, place, name, centre[place], self.scales[name].mean, self.scales[name].deviation)
+            for segment, centre in self.segmentation.centres.items()
+            for place, name in enumerate(self.segmentation.features)
+        ]
+        write_table(local_frame(spark, lines, _MODEL_SCHEMA).coalesce(1), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
+        """The model that ``save`` stored at ``path``."""
+        if not is_complete(spark, path):
+            raise MissingTableError(f"{path} holds no saved segmentation")
+        centres, scales = {}, {}
+        for line in sorted(collect_small(spark.read.schema(_MODEL_SCHEMA).parquet(path), path)):
+            centres[line.segmento] = (*centres.get(line.segmento, ()), line.centro)
+            scales[line.variable] = Scale(line.media, line.std)
+        return cls(Segmentation(tuple(scales), centres), scales)
+
+
 @dataclass(frozen=True)
 class Points:
     """The ``count`` distinct feature combinations of ``n`` rows, their copies and their scales."""
@@ -90,6 +121,11 @@ class Points:
     n: int
     scales: Mapping[str, Scale]
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The names of the coordinates."""
+        return tuple(self.scales)
+
 
 @contextmanager
 def distinct_points(rows: DataFrame, features: Sequence[str]) -> Iterator[Points]:

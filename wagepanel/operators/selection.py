@@ -16,15 +16,17 @@ from wagepanel.operators.residuals import SalaryModel, evaluate
 from wagepanel.operators.sampling import training_and_validation
 from wagepanel.storage import child, is_complete, write_table
 
+RIDGE, SMALL_FOREST, LARGE_FOREST = "lr_ridge", "rf_50_8", "rf_100_10"
+
 # The configurations that compete in each family. Ties go to the one listed first.
 PENALTIES = {
-    "lr_ridge": Penalty(0.1, 0.0),
+    RIDGE: Penalty(0.1, 0.0),
     "lr_elasticnet": Penalty(0.1, 0.5),
     "lr_lasso": Penalty(0.05, 1.0),
 }
 FOREST_SHAPES = {
-    "rf_50_8": ForestShape(50, 8),
-    "rf_100_10": ForestShape(100, 10),
+    SMALL_FOREST: ForestShape(50, 8),
+    LARGE_FOREST: ForestShape(100, 10),
 }
 
 BASELINE = "baseline_mean"
@@ -83,7 +85,7 @@ def linear_contest(
     predictors: Predictors = ALL_PREDICTORS,
 ) -> Contest:
     """Compare penalties on held-out rows. The training mean is scored too, but cannot win."""
-    training, validation = training_and_validation(rows)
+    training, validation = training_and_validation(rows, predictors.numeric + predictors.codes)
     problem = LeastSquares.of(training, predictors)
     models = {name: problem.fit(penalty) for name, penalty in penalties.items()}
     baseline = {BASELINE: WageEquation({INTERCEPT: problem.mean_salary})}
@@ -96,7 +98,7 @@ def forest_contest(
     predictors: Predictors = ALL_PREDICTORS,
 ) -> Contest:
     """Compare forest shapes on the same held-out rows as the linear models."""
-    training, validation = training_and_validation(rows)
+    training, validation = training_and_validation(rows, predictors.numeric + predictors.codes)
     models, n_train = fit_forests(training, shapes, predictors)
     return _judge("forest", n_train, validation, models, {})
 

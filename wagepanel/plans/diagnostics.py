@@ -1,6 +1,7 @@
 """Jobs that show where salary models miss the test year, and in which direction.
 
-The first two examine the trained winners; the others examine the stored equations.
+The first two examine the trained winners; the others examine the stored equations, or the saved
+winners where they are given a ``models_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,7 @@ from wagepanel.operators.sampling import repeatable_sample
 from wagepanel.operators.summaries import percentile_table
 from wagepanel.plans.exploration import PLOT_SAMPLE_SIZE, SALARY_PERCENTILES
 from wagepanel.plans.segmentation import with_standard_segment
-from wagepanel.plans.training import winners
+from wagepanel.plans.training import winning_models
 from wagepanel.session import concurrently
 from wagepanel.sources.lookups import stored_equations
 from wagepanel.sources.prepared import population
@@ -48,7 +49,7 @@ def analyse_model_errors(
 
     A plot sample, the salary percentiles and the bias among top earners go to ``reports``.
     """
-    models = _winning_models(spark, data_dir, models_dir)
+    models = winning_models(spark, data_dir, models_dir)
     rows = population(spark, data_dir, TEST_YEAR).select(SALARY, *PREDICTORS)
     predicted, predictions = residuals.predict_all(rows, models)
     predicted = staged(predicted)
@@ -70,7 +71,7 @@ def score_with_winners(
     spark: SparkSession, data_dir: str, models_dir: str | None = None
 ) -> DataFrame:
     """Each test-year record's prediction and residual under both saved or newly trained winners."""
-    models = _winning_models(spark, data_dir, models_dir)
+    models = winning_models(spark, data_dir, models_dir)
     return residuals.score(population(spark, data_dir, TEST_YEAR), models).select(*_PER_RECORD)
 
 
@@ -120,14 +121,16 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.select("modelo", "segmento", "n", "salario_medio", "mae", "error_medio")
 
 
-def actual_vs_predicted_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A heat map of actual against predicted salary for each stored equation, from all records."""
-    return residuals.prediction_grid(_scored(spark, data_dir), BIN_WIDTH)
+def actual_vs_predicted_bins(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """A heat map of actual against predicted salary for each model, from all records."""
+    return residuals.prediction_grid(_scored(spark, data_dir, models_dir), BIN_WIDTH)
 
 
-def residual_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The band in which each stored equation's residuals lie along its predictions."""
-    return residuals.residual_spread(_scored(spark, data_dir), BIN_WIDTH)
+def residual_bins(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """The band in which each model's residuals lie along its predictions."""
+    return residuals.residual_spread(_scored(spark, data_dir, models_dir), BIN_WIDTH)
 
 
 def residual_sample(spark: SparkSession, data_dir: str, size: int = PLOT_SAMPLE_SIZE) -> DataFrame:
@@ -137,12 +140,8 @@ def residual_sample(spark: SparkSession, data_dir: str, size: int = PLOT_SAMPLE_
     return scored.select(*_PLOTTED)
 
 
-def _winning_models(
-    spark: SparkSession, data_dir: str, models_dir: str | None
-) -> dict[str, residuals.SalaryModel]:
-    return {family: won.model for family, won in winners(spark, data_dir, models_dir).items()}
-
-
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     rows = population(spark, data_dir, TEST_YEAR)
-    return residuals.score(rows, stored_equations(spark, data_dir))
+    if models_dir is None:
+        return residuals.score(rows, stored_equations(spark, data_dir))
+    return residuals.score(rows, winning_models(spark, data_dir, models_dir))

@@ -8,7 +8,6 @@ from wagepanel.codebook import (
     NUMERIC_PREDICTORS,
     PERIOD,
     PERSON_KEY,
-    PREDICTORS,
     SALARY,
     TEST_YEAR,
     TRAINING_YEAR,
@@ -16,7 +15,7 @@ from wagepanel.codebook import (
 )
 from wagepanel.operators.features import fit_encoding, fit_scales, index_table
 from wagepanel.operators.panel import flag_overlap
-from wagepanel.operators.sampling import held_out
+from wagepanel.operators.sampling import with_side
 from wagepanel.sources.lookups import periods_for_testing
 from wagepanel.sources.prepared import population
 
@@ -57,9 +56,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training year with each record's side in the split that the training jobs use."""
-    side = F.when(held_out(), "validation").otherwise("train")
-    rows = population(spark, data_dir, TRAINING_YEAR)
-    return rows.select(*PERSON_KEY, SALARY, *PREDICTORS, side.alias("lado"))
+    return with_side(population(spark, data_dir, TRAINING_YEAR))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,27 +3,33 @@
 Scales always come from the training year, so that a distance means the same in every wave.
 """
 
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wagepanel.codebook import NUMERIC_PREDICTORS, PERSON_KEY, SALARY, TRAINING_YEAR
+from wagepanel.codebook import NUMERIC_PREDICTORS, PERIOD, PERSON_KEY, SALARY, TRAINING_YEAR
+from wagepanel.errors import NoTrainingRowsError
 from wagepanel.functions.expressions import percent
 from wagepanel.operators import segments
-from wagepanel.operators.features import fit_scales
+from wagepanel.operators.features import Scale, fit_scales
 from wagepanel.operators.frames import local_frame
-from wagepanel.operators.kmeans import KMeansConfig, fit_kmeans
+from wagepanel.operators.kmeans import fit_kmeans
 from wagepanel.operators.quantiles import Ranking
-from wagepanel.operators.segments import Points, Segmentation
+from wagepanel.operators.segments import Points, Segmentation, SegmentModel
+from wagepanel.plans.training import models_folder
+from wagepanel.session import concurrently
 from wagepanel.sources.lookups import stored_segmentations
 from wagepanel.sources.prepared import population
-from wagepanel.storage import output_folder, write_report
+from wagepanel.storage import child, output_folder, table_path, write_report, write_table
 
 __all__ = [
     "segment_workers",
     "k_sweep",
     "kmeans_segments",
+    "apply_learned_segments",
     "assign_segments",
     "segment_profile",
     "silhouette_score",
@@ -37,73 +43,85 @@ FEATURE_SETS = {
 CLUSTER_COUNTS = (2, 3, 4, 5)
 
 # Profiles describe working conditions; salary is an outcome to compare between them afterwards.
-CHOSEN = KMeansConfig(FEATURE_SETS["sin_salario"], k=3)
+CHOSEN_SET, CHOSEN_COUNT = "sin_salario", 3
 STANDARD_SCHEME = "k3"
 
 
+class _Candidate(NamedTuple):
+    model: SegmentModel
+    silhouette: float | None
+
+
 def segment_workers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare all candidate clusterings, then describe the three chosen worker profiles.
 
-    The comparison goes to the report ``k_sweep``. The chosen centres go to ``segment_centres``,
-    in the layout of the stored profiles, for assigning later waves.
+    The comparison goes to the report ``k_sweep``, and the chosen centres to ``segment_centres``.
+    The chosen segmentation is also saved among the ``models``, for assigning later waves.
     """
-    with _training_points(spark, data_dir, FEATURE_SETS["con_salario"]) as points:
-        fits, scores, comparison = _compare_candidates(points)
-    chosen = fits[CHOSEN]
-    centres = [(STANDARD_SCHEME, segment, *at) for segment, at in chosen.centres.items()]
+    candidates = _fit_candidates(spark, data_dir)
+    chosen, silhouette = candidates[CHOSEN_SET, CHOSEN_COUNT]
+    fit = chosen.segmentation
+    centres = [(STANDARD_SCHEME, segment, *at) for segment, at in fit.centres.items()]
     centres_schema = f"esquema string, segmento int, {_doubles()}"
     output_dir = output_folder(spark, output_dir, "segments")
-    write_report(comparison, output_dir, "k_sweep")
+    write_report(_comparison(spark, candidates), output_dir, "k_sweep")
     write_report(local_frame(spark, centres, centres_schema), output_dir, "segment_centres")
+    chosen.save(spark, segments_path(models_folder(spark, output_dir)))
     return local_frame(
         spark,
-        [(s, m.n, *m.mean, scores[CHOSEN]) for s, m in sorted(chosen.members.items())],
+        [(s, m.n, *m.mean, silhouette) for s, m in sorted(fit.members.items())],
         f"cluster int, n bigint, {_doubles('avg_')}, silhouette double",
     )
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette, cost and standardised centres of two to five clusters, with and without pay."""
-    with _training_points(spark, data_dir, FEATURE_SETS["con_salario"]) as points:
-        _, _, comparison = _compare_candidates(points)
-    return comparison
+    return _comparison(spark, _fit_candidates(spark, data_dir))
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str, k: int = CHOSEN.k) -> DataFrame:
+def kmeans_segments(spark: SparkSession, data_dir: str, k: int = CHOSEN_COUNT) -> DataFrame:
     """Learn worker segments from age, tenure and hours, and label the training year with them."""
-    config = KMeansConfig(CHOSEN.features, k)
-    rows = population(spark, data_dir, TRAINING_YEAR).select(*PERSON_KEY, *config.features)
-    with segments.distinct_points(rows, config.features) as points:
-        fit = fit_kmeans(points, [config])[config]
-    assigned = segments.assign(rows, {f"k{k}": fit}, points.scales)
-    return assigned.select(*rows.columns, F.col("segmento").alias("cluster"))
+    rows = population(spark, data_dir, TRAINING_YEAR).select(*PERSON_KEY, *NUMERIC_PREDICTORS)
+    return _with_cluster(rows, _learn(spark, data_dir, k))
 
 
-def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wage earner of every wave with the nearest stored profile and the distance to it."""
+def apply_learned_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Label every wave with the three learnt profiles, and follow their size and pay by quarter.
+
+    The segmentation is the one saved in ``models_dir``; without it, one is learnt and saved first.
+    The labelled records go to the table ``segmented_workers``.
+    """
+    output_dir = output_folder(spark, output_dir, "segments")
+    path = segments_path(models_dir or models_folder(spark, output_dir))
+    if models_dir is None:
+        _with_centres(_learn(spark, data_dir, CHOSEN_COUNT)).save(spark, path)
+    model = _with_centres(SegmentModel.load(spark, path))
+    rows = population(spark, data_dir).select(*PERSON_KEY, *NUMERIC_PREDICTORS, SALARY)
+    table = table_path(output_dir, "segmented_workers")
+    profiles = _profiles(write_table(_with_cluster(rows, model), table, [PERIOD]), PERIOD, "cluster")
+    centres = model.segmentation.centres
+    centre = F.map_from_arrays(F.lit(list(centres)), F.lit([list(at) for at in centres.values()]))
+    figures = profiles.columns[2:]
+    return profiles.select(PERIOD, "cluster", centre[F.col("cluster")].alias("centro"), *figures)
+
+
+def assign_segments(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Every wage earner of every wave with the nearest stored profile and the distance to it.
+
+    The profiles are those of ``data_dir`` or, if it is given, those saved in ``models_dir``.
+    """
     rows = population(spark, data_dir).select(*PERSON_KEY, *NUMERIC_PREDICTORS)
-    assigned = with_standard_segment(rows, data_dir)
+    assigned = with_standard_segment(rows, data_dir, models_dir)
     return assigned.select(*rows.columns, "segmento", F.sqrt("squared_distance").alias("distancia"))
 
 
-def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_profile(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Size, mean conditions and pay of each segment of each stored scheme in the training year."""
     rows = population(spark, data_dir, TRAINING_YEAR)
-    scales = fit_scales(rows, NUMERIC_PREDICTORS)
-    assigned = segments.assign(rows, stored_segmentations(spark, data_dir), scales)
-    members = assigned.where(F.col("esquema").isNotNull())
-    groups, n = ["esquema", "segmento"], F.col("n")
-    sums = (F.sum(name).alias(name) for name in NUMERIC_PREDICTORS)
-    totals = {f"avg_{name}": F.col(name) for name in NUMERIC_PREDICTORS}
-    totals[f"avg_{SALARY}"] = n * F.col(SALARY)
-    ranking = Ranking.of(members, groups, SALARY, *sums)
-    return ranking.quantiles({"mediana_salario": 50}, totals).select(
-        *groups,
-        n,
-        percent(n, F.sum(n).over(Window.partitionBy("esquema"))).alias("pct"),
-        *((F.col(name) / n).alias(name) for name in totals),
-        "mediana_salario",
-    )
+    assigned = segments.assign(rows, *_stored_schemes(spark, data_dir, models_dir))
+    return _profiles(assigned.where(F.col("esquema").isNotNull()), "esquema", "segmento")
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,42 +148,88 @@ def refine_centres(spark: SparkSession, data_dir: str, iterations: int = 20) ->
     return local_frame(spark, centres, f"esquema string, segmento int, n bigint, {_doubles()}")
 
 
-def with_standard_segment(rows: DataFrame, data_dir: str) -> DataFrame:
-    """``rows`` assigned to the standard three profiles that are stored in ``data_dir``."""
-    spark = rows.sparkSession
-    stored = stored_segmentations(spark, data_dir)
+def with_standard_segment(
+    rows: DataFrame, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """``rows`` assigned to the standard three profiles of ``data_dir`` or ``models_dir``."""
+    stored, scales = _stored_schemes(rows.sparkSession, data_dir, models_dir)
     standard = stored.get(STANDARD_SCHEME, Segmentation(NUMERIC_PREDICTORS, {}))
-    scales = fit_scales(population(spark, data_dir, TRAINING_YEAR), NUMERIC_PREDICTORS)
     return segments.assign(rows, {STANDARD_SCHEME: standard}, scales)
 
 
+def segments_path(models_dir: str) -> str:
+    """Where the chosen segmentation is saved among the models."""
+    return child(models_dir, "segments")
+
+
+def _stored_schemes(
+    spark: SparkSession, data_dir: str, models_dir: str | None
+) -> tuple[dict[str, Segmentation], Mapping[str, Scale]]:
+    if models_dir is None:
+        scales = fit_scales(population(spark, data_dir, TRAINING_YEAR), NUMERIC_PREDICTORS)
+        return stored_segmentations(spark, data_dir), scales
+    saved = SegmentModel.load(spark, segments_path(models_dir))
+    return {STANDARD_SCHEME: saved.segmentation}, saved.scales
+
+
 def _training_points(
-    spark: SparkSession, data_dir: str, features: tuple[str, ...]
+    spark: SparkSession, data_dir: str, features: Sequence[str]
 ) -> AbstractContextManager[Points]:
     return segments.distinct_points(population(spark, data_dir, TRAINING_YEAR), features)
 
 
-def _compare_candidates(
-    points: Points,
-) -> tuple[dict[KMeansConfig, Segmentation], dict[KMeansConfig, float | None], DataFrame]:
-    """Every candidate's fit and silhouette, and the table that compares them."""
-    set_names = {
-        KMeansConfig(features, k): name
-        for name, features in FEATURE_SETS.items()
-        for k in CLUSTER_COUNTS
-    }
-    fits = fit_kmeans(points, set_names)
-    scores = segments.silhouettes(points, fits)
-    comparison = local_frame(
-        points.folded.sparkSession,
-        [
-            (set_names[c], c.k, fit.n, scores[c], fit.cost, fit.standardised(points.scales))
-            for c, fit in fits.items()
-        ],
-        "conjunto string, k int, n bigint, silhouette double, costo double,"
-        " centros array<array<double>>",
+def _learn(spark: SparkSession, data_dir: str, k: int) -> SegmentModel:
+    with _training_points(spark, data_dir, FEATURE_SETS[CHOSEN_SET]) as points:
+        return SegmentModel(fit_kmeans(points, [k])[k], points.scales)
+
+
+def _with_centres(model: SegmentModel) -> SegmentModel:
+    if not model.segmentation.centres:
+        raise NoTrainingRowsError("there were no rows to learn worker profiles from")
+    return model
+
+
+def _with_cluster(rows: DataFrame, model: SegmentModel) -> DataFrame:
+    assigned = segments.assign(rows, {"learnt": model.segmentation}, model.scales)
+    return assigned.select(*rows.columns, F.col("segmento").alias("cluster"))
+
+
+def _profiles(members: DataFrame, whole: str, segment: str) -> DataFrame:
+    """Each segment's size, share of its ``whole``, means and exact median salary."""
+    groups, n = [whole, segment], F.col("n")
+    sums = (F.sum(name).alias(name) for name in NUMERIC_PREDICTORS)
+    totals = {f"avg_{name}": F.col(name) for name in NUMERIC_PREDICTORS}
+    totals[f"avg_{SALARY}"] = n * F.col(SALARY)
+    ranking = Ranking.of(members, groups, SALARY, *sums)
+    return ranking.quantiles({"mediana_salario": 50}, totals).select(
+        *groups,
+        n,
+        percent(n, F.sum(n).over(Window.partitionBy(whole))).alias("pct"),
+        *((F.col(name) / n).alias(name) for name in totals),
+        "mediana_salario",
     )
-    return fits, scores, comparison
+
+
+def _fit_candidates(spark: SparkSession, data_dir: str) -> dict[tuple[str, int], _Candidate]:
+    """Each feature set is folded by itself: without salary, few points stand for any number of rows."""
+
+    def fit(name: str) -> dict[int, _Candidate]:
+        with _training_points(spark, data_dir, FEATURE_SETS[name]) as points:
+            fits = fit_kmeans(points, CLUSTER_COUNTS)
+            scores = segments.silhouettes(points, fits)
+        return {k: _Candidate(SegmentModel(fits[k], points.scales), scores[k]) for k in fits}
+
+    by_set = concurrently(spark, fit, FEATURE_SETS)
+    return {(name, k): found for name, own in by_set.items() for k, found in own.items()}
+
+
+def _comparison(spark: SparkSession, candidates: Mapping[tuple[str, int], _Candidate]) -> DataFrame:
+    lines = []
+    for (name, k), (model, silhouette) in candidates.items():
+        fit = model.segmentation
+        lines.append((name, k, fit.n, silhouette, fit.cost, fit.standardised(model.scales)))
+    figures = "n bigint, silhouette double, costo double, centros array<array<double>>"
+    return local_frame(spark, lines, f"conjunto string, k int, {figures}")
 
 
 def _doubles(prefix: str = "") -> str:

@@ -25,7 +25,10 @@ from wagepanel.operators.selection import (
     CONTESTS,
     FAMILIES,
     FOREST_SHAPES,
+    LARGE_FOREST,
     PENALTIES,
+    RIDGE,
+    SMALL_FOREST,
     Contest,
     Winner,
     forest_contest,
@@ -49,7 +52,6 @@ __all__ = [
     "rolling_backtest",
 ]
 
-_RIDGE, _SMALL_FOREST, _LARGE_FOREST = "lr_ridge", "rf_50_8", "rf_100_10"
 _ACCURACY = ("mae", "rmse", "r2")
 
 
@@ -66,7 +68,7 @@ def train_forest_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Compare a small and a large random forest on held-out rows, and save the better."""
-    contest = forest_contest(training_table(spark, data_dir))
+    contest = forest_contest(population(spark, data_dir, TRAINING_YEAR))
     contest.winner.save(spark, models_folder(spark, output_dir))
     return _standings(spark, contest, FOREST_SHAPES, "num_trees int, max_depth int")
 
@@ -104,15 +106,15 @@ def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test-year record with its salary as a ridge model of the training year predicts it."""
-    model = LeastSquares.of(population(spark, data_dir, TRAINING_YEAR)).fit(PENALTIES[_RIDGE])
+    model = LeastSquares.of(population(spark, data_dir, TRAINING_YEAR)).fit(PENALTIES[RIDGE])
     return model.predict(_test_records(spark, data_dir))
 
 
 def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test-year record with its salary as a large forest of the training year predicts it."""
-    rows = training_table(spark, data_dir)
-    forests, _ = fit_forests(rows, {_LARGE_FOREST: FOREST_SHAPES[_LARGE_FOREST]})
-    return forests[_LARGE_FOREST].predict(_test_records(spark, data_dir))
+    rows = population(spark, data_dir, TRAINING_YEAR)
+    forests, _ = fit_forests(rows, {LARGE_FOREST: FOREST_SHAPES[LARGE_FOREST]})
+    return forests[LARGE_FOREST].predict(_test_records(spark, data_dir))
 
 
 def model_save_reload(
@@ -122,7 +124,7 @@ def model_save_reload(
 
     The forest's prediction from before saving stands beside it, to show that nothing was lost.
     """
-    fitted, _ = _fit(training_table(spark, data_dir), _RIDGE, _SMALL_FOREST)
+    fitted, _ = _fit(training_table(spark, data_dir), RIDGE, SMALL_FOREST)
     models_dir = models_folder(spark, output_dir)
     _save(spark, fitted, models_dir)
     loaded = winners(spark, data_dir, models_dir)
@@ -171,13 +173,13 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, period in enumerate(PERIODS):
         if earlier := [cell for cell in cells if cell[PERIOD] in PERIODS[:number]]:
             problem = LeastSquares(earlier)
-            predictions[period] = problem.fit(PENALTIES[_RIDGE]).prediction()
+            predictions[period] = problem.fit(PENALTIES[RIDGE]).prediction()
             n_train[period] = problem.n
     return (
         rows.where(F.col(PERIOD).isin(list(predictions)))
         .withColumn("prediction", look_up(PERIOD, predictions).cast("double"))
         .groupBy(PERIOD)
-        .agg(F.inline(residuals.accuracy_lines({_RIDGE: F.col("prediction")})))
+        .agg(F.inline(residuals.accuracy_lines({RIDGE: F.col("prediction")})))
         .select(PERIOD, *_sizes(look_up(PERIOD, n_train)), *_ACCURACY)
     )
 
@@ -189,6 +191,13 @@ def winners(spark: SparkSession, data_dir: str, models_dir: str | None = None) -
     return concurrently(spark, lambda family: Winner.load(spark, models_dir, family), FAMILIES)
 
 
+def winning_models(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> dict[str, residuals.SalaryModel]:
+    """The models of ``winners``, ready for scoring."""
+    return {family: won.model for family, won in winners(spark, data_dir, models_dir).items()}
+
+
 def models_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where the jobs that write to ``output_dir`` save their models."""
     return child(output_folder(spark, output_dir, "training"), "models")

@@ -10,7 +10,7 @@ from wagepanel.errors import UnknownPeriodError
 from wagepanel.operators.equations import INTERCEPT, WageEquation, indicator_term
 from wagepanel.operators.frames import collect_small, local_frame
 from wagepanel.operators.segments import Segmentation
-from wagepanel.storage import read_table
+from wagepanel.storage import exists, read_table, reports_folder, table_path
 
 REGISTRY = "wave_periods"
 
@@ -71,7 +71,10 @@ def stored_equations(spark: SparkSession, data_dir: str) -> dict[str, WageEquati
 
 
 def stored_segmentations(spark: SparkSession, data_dir: str) -> dict[str, Segmentation]:
-    """The stored sets of worker profiles by name."""
+    """The stored sets of worker profiles by name. A study's output has its own among its reports."""
+    reports = reports_folder(data_dir)
+    if exists(spark, reports) and not exists(spark, table_path(data_dir, "segment_centres")):
+        data_dir = reports
     coordinates = ", ".join(f"{name} double" for name in NUMERIC_PREDICTORS)
     schema = f"esquema string, segmento int, {coordinates}"
     table = read_table(spark, data_dir, "segment_centres", schema)

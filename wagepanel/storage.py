@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,9 +73,30 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def write_report(lines: DataFrame, output_dir: str, name: str) -> None:
-    """Store a small side result of a job as one file in the ``reports`` of ``output_dir``."""
-    write_table(lines.repartition(1), table_path(child(output_dir, "reports"), name))
+def reports_folder(output_dir: str) -> str:
+    """Where the jobs that write to ``output_dir`` put their small side results."""
+    return child(output_dir, "reports")
+
+
+def write_report(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Store a small side result as one file among the reports, and return it as read back."""
+    return write_table(lines.repartition(1), table_path(reports_folder(output_dir), name))
+
+
+def write_note(spark: SparkSession, path: str, line: str) -> None:
+    """Replace the file at ``path`` with one line of ASCII text. That takes no Spark job."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.writeBytes(f"{line}\n")
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The line that ``write_note`` stored at ``path``, if any."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readLine()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
