@@ -1,14 +1,15 @@
 """Ways to compare a job's result with what is expected of it."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wagepanel.plans.common_sql import POPULATION, statement
 
@@ -72,6 +73,23 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Count the rows that the jobs inside the block have "read" and "shuffled"."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def finished_jobs() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    moved, earlier = {}, finished_jobs()
+    yield moved
+    numbers = {n for job in finished_jobs() - earlier for n in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    moved["read"] = sum(stage.inputRecords() for stage in stages)
+    moved["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _sort_key(value):
     if isinstance(value, list | tuple):
         return 1, [_sort_key(item) for item in value]

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.checks import assert_same_rows, final_plan, rows_of
+from tests.checks import assert_same_rows, final_plan, rows_moved, rows_of
 from wagepanel import storage
 from wagepanel.errors import InputError
 from wagepanel.operators import joins
 from wagepanel.operators.frames import MAX_LOCAL_ROWS, collect_small, latest_per_key
+from wagepanel.operators.upsert import upsert
 from wagepanel.plans import diagnostics, exploration, features, ingest, quality, segmentation
 from wagepanel.sources.deliveries import DESTINATION, parsed_deliveries, with_destination
 from wagepanel.sources.prepared import population
@@ -79,6 +80,23 @@ def test_a_hot_key_is_thinned_out_before_its_latest_row_is_shuffled(skewed):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_a_merge_shuffles_the_changes_and_not_the_table(spark):
+    target = spark.range(100_000).selectExpr("id AS key", "0L AS version")
+    changes = spark.range(99_990, 100_010).selectExpr("id AS key", "1L AS version")
+    with rows_moved(spark) as moved:
+        merged, _ = upsert(target, changes, ["key"], ["version"])
+        actions = dict(merged.groupBy("accion").count().collect())
+    assert actions == {"kept": 99_990, "updated": 10, "inserted": 10}
+    assert 0 < moved["shuffled"] < 200
+
+
+def test_preparing_scans_the_raw_waves_three_times(spark, small_panel):
+    n = sum(row.n for row in ingest.records_per_wave(spark, small_panel).collect())
+    with rows_moved(spark) as moved:
+        ingest.prepare_population(spark, small_panel)
+    assert moved["read"] // n == 3
+
+
 def test_a_lookup_table_that_is_not_small_is_refused(spark):
     with pytest.raises(InputError, match="should be small"):
         collect_small(spark.range(MAX_LOCAL_ROWS + 1), "the table")
@@ -105,7 +123,6 @@ def test_one_period_of_a_prepared_table_is_read_alone(spark, small_panel, tmp_pa
         exploration.decode_labels,
         features.standardise_features,
         features.encode_features,
-        features.holdout_split,
         segmentation.assign_segments,
         diagnostics.score_residuals,
     ],

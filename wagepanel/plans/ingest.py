@@ -1,16 +1,17 @@
 """Jobs that bring waves and deliveries in, and keep the prepared tables current."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import (
     ANSWERS,
     LINEAGE,
     PERIOD,
+    PERIODS,
     PERSON,
     PERSON_KEY,
     PREDICTORS,
@@ -20,7 +21,7 @@ from wagepanel.codebook import (
     periods_of,
 )
 from wagepanel.operators.audits import missingness_lines, record_counts
-from wagepanel.operators.frames import pool
+from wagepanel.operators.frames import local_frame, pool
 from wagepanel.operators.population import (
     harmonise,
     waterfall_lines,
@@ -32,14 +33,16 @@ from wagepanel.plans.quality import key_uniqueness
 from wagepanel.session import concurrently
 from wagepanel.sources import deliveries
 from wagepanel.sources.prepared import (
-    population,
+    MERGED,
+    STORE,
     prepared_path,
     read_prepared,
     replace_periods,
     write_prepared,
 )
+from wagepanel.sources.provenance import record_sources, wave_fingerprints
 from wagepanel.sources.waves import by_year, loaded_rows, loaded_waves, registered_waves
-from wagepanel.storage import checkpointed, output_folder, table_path, write_report, write_table
+from wagepanel.storage import output_folder, table_path, write_report, write_table
 
 __all__ = [
     "load_waves",
@@ -86,17 +89,14 @@ def prepare_population(
     Record counts, missing values, repeated keys and exclusions are written to ``reports``; all
     describe the rows before any filter. Nothing is written unless every wave is valid.
     """
-    everybody = by_year(loaded_waves(spark, data_dir))
-    salaried = by_year(registered_waves(spark, data_dir, salaried_only=True))
+    years = by_year(registered_waves(spark, data_dir))
     output_dir = output_folder(spark, output_dir, "prepared")
     steps = [
         lambda: write_report(key_uniqueness(spark, data_dir), output_dir, "key_uniqueness"),
-        partial(_write_count_reports, everybody, output_dir),
+        partial(_write_years, spark, years, data_dir, output_dir),
     ]
-    for year, rows in salaried.items():
-        steps.append(partial(write_prepared, rows, prepared_path(output_dir, year)))
     concurrently(spark, lambda step: step(), steps)
-    return population(spark, output_dir)
+    return pool(read_prepared(spark, prepared_path(output_dir, year)) for year in years)
 
 
 def replace_wave(
@@ -108,13 +108,15 @@ def replace_wave(
     """Load sets of periods into a prepared store in turn, and return control totals per period.
 
     A load replaces its own periods and leaves the files of all others alone, so repeating or
-    restarting one is harmless.
+    restarting one is harmless. Analyses run on ``output_dir`` once it has all quarters of a year.
     """
-    store = table_path(output_folder(spark, output_dir, "store"), "prepared_store")
+    store = table_path(output_folder(spark, output_dir, "store"), STORE)
     periods = sorted({period for load in loads for period in load})
     waves = registered_waves(spark, data_dir, periods, salaried_only=True)
     for load in loads:
+        sources = wave_fingerprints(spark, data_dir, load)
         replace_periods(spark, {period: waves[period] for period in load}, store)
+        record_sources(spark, store, sources)
     return (
         read_prepared(spark, store)
         .groupBy(PERIOD)
@@ -167,38 +169,48 @@ def merge_deliveries(
     """Apply each person's latest delivered record to the waves and return the merged table.
 
     Changes whose key is incomplete or matches several rows go to ``merge_quarantine``. The waves
-    themselves are only read, so a stopped merge can simply be run again.
+    themselves are only read, so a stopped merge can simply be run again. Analyses of wage earners
+    that are run on ``output_dir`` see the corrections.
     """
-    target = loaded_rows(spark, data_dir)
+    target, sources = loaded_rows(spark, data_dir), wave_fingerprints(spark, data_dir, PERIODS)
     changes = deliveries.usable_rows(deliveries.parsed_deliveries(spark, data_dir)).drop(*LINEAGE)
     merged, set_aside = upsert(target, changes, PERSON_KEY, deliveries.RECENCY)
     output_dir = output_folder(spark, output_dir, "merged")
     write_table(set_aside, table_path(output_dir, "merge_quarantine"))
-    return write_table(
-        merged.select(*PERSON_KEY, *ANSWERS, "accion", *deliveries.LINE_KEY),
-        table_path(output_dir, "merged_waves"),
-        partition_by=[PERIOD],
-    )
-
-
-def _write_count_reports(years: dict[int, DataFrame], output_dir: str) -> None:
-    """The reports that need no shuffle share one pass over each year."""
-    reports = {
+    path = table_path(output_dir, MERGED)
+    rows = merged.select(*PERSON_KEY, *ANSWERS, "accion", *deliveries.LINE_KEY)
+    stored = write_table(rows, path, partition_by=[PERIOD])
+    record_sources(spark, path, sources)
+    return stored
+
+
+def _write_years(
+    spark: SparkSession, years: Mapping[int, DataFrame], data_dir: str, output_dir: str
+) -> None:
+    """Write the prepared tables. The reports that only count are observed on the same pass."""
+    sources = wave_fingerprints(spark, data_dir, PERIODS)
+    shared = {
         "missingness_report": missingness_lines([*PREDICTORS, SALARY]),
         "exclusion_waterfall": waterfall_lines(),
     }
 
-    def one_pass(year: int) -> DataFrame:
+    def write_year(year: int) -> DataFrame:
         sizes = (
             F.struct(F.lit(period).alias(PERIOD), F.count_if(F.col(PERIOD) == period).alias("n"))
             for period in periods_of(year)
         )
-        return with_rules_passed(with_tenure(years[year])).agg(
+        reports = [
             F.lit(year).alias("anio_archivo"),
             F.array(*sizes).alias("records_per_wave"),
-            *(lines.alias(name) for name, lines in reports.items()),
-        )
+            *(lines.alias(name) for name, lines in shared.items()),
+        ]
+        everybody, seen = with_rules_passed(with_tenure(years[year])), Observation()
+        write_prepared(everybody.observe(seen, *reports), prepared_path(output_dir, year), sources)
+        return local_frame(spark, [seen.get.values()], everybody.agg(*reports).schema.toDDL())
+
+    results = pool(concurrently(spark, write_year, years).values())
 
-    results = checkpointed(pool(map(one_pass, years)))
-    for name in ("records_per_wave", *reports):
+    def write_counts(name: str) -> None:
         write_report(results.select("anio_archivo", F.inline(name)), output_dir, name)
+
+    concurrently(spark, write_counts, ["records_per_wave", *shared])

@@ -1,8 +1,9 @@
 """The analytic population: its stored tables, and the one place where jobs get it from."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagepanel.codebook import (
     ANSWERS,
@@ -16,24 +17,35 @@ from wagepanel.codebook import (
     periods_of,
     schema_of,
 )
-from wagepanel.errors import MissingTableError
+from wagepanel.errors import InputError, MissingTableError
 from wagepanel.operators.frames import pool
 from wagepanel.operators.population import wage_earners
 from wagepanel.session import concurrently
+from wagepanel.sources.provenance import record_sources, require_current
 from wagepanel.sources.waves import loaded_waves
-from wagepanel.storage import child, exists, is_complete, staged, table_path, write_table
+from wagepanel.storage import child, exists, is_complete, require, staged, table_path, write_table
 
 PREPARED_COLUMNS = (*PERSON_KEY, *ANSWERS, "antiguedad", *LINEAGE)
 
+# The table that is reloaded quarter by quarter, and that of the waves with corrections applied.
+STORE, MERGED = "prepared_store", "merged_waves"
+
 
 def prepared_path(folder: str, year: int) -> str:
     """Where a year's prepared table lies in ``folder``."""
     return table_path(folder, f"prepared_{year}")
 
 
-def write_prepared(loaded: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with the wage earners among rows that carry lineage."""
-    write_table(_prepared_rows(loaded), path, partition_by=[PERIOD])
+def write_prepared(
+    loaded: DataFrame, path: str, sources: Mapping[str, int], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the table at ``path`` with the wage earners among rows that carry lineage.
+
+    ``sources`` are the fingerprints of the waves, and ``keep`` names further columns to store.
+    """
+    stored = write_table(_prepared_rows(loaded, keep), path, partition_by=[PERIOD])
+    record_sources(loaded.sparkSession, path, sources)
+    return stored
 
 
 def replace_periods(spark: SparkSession, waves: Mapping[str, DataFrame], path: str) -> None:
@@ -61,18 +73,25 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
 def population(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:
     """The wage earners of the given years, or of all years.
 
-    If ``data_dir`` holds prepared tables these are read, so any analysis can run alone on the
-    output of the preparation job. Otherwise the rows are derived from the raw waves on the fly.
+    If ``data_dir`` holds prepared tables, a prepared store or merged waves, these are read, so any
+    analysis can run alone on the output of the job that wrote them. They must be whole, and stem
+    from the raw waves beside them if there are any. Otherwise the raw waves are read.
     """
     years = years or YEARS
-    paths = [prepared_path(data_dir, year) for year in years]
-    if not any(exists(spark, path) for path in paths):
-        waves = loaded_waves(spark, data_dir, periods_of(*years), salaried_only=True)
-        return wage_earners(pool(waves.values()))
-    unfinished = [path for path in paths if not is_complete(spark, path)]
-    if unfinished:
-        raise MissingTableError(f"the preparation job has not finished writing {unfinished}")
-    return pool(read_prepared(spark, path) for path in paths)
+    held = [name for name in (STORE, MERGED) if exists(spark, table_path(data_dir, name))]
+    if any(exists(spark, prepared_path(data_dir, year)) for year in years):
+        held.append("prepared tables")
+    if len(held) > 1:
+        raise InputError(f"{data_dir} holds {' and '.join(held)}; give each a folder of its own")
+    if not held:
+        return population_of_waves(spark, data_dir, periods_of(*years))
+    read = {STORE: _year_of_store, MERGED: _year_of_merged_waves}.get(held[0], _prepared_year)
+    return pool(read(spark, data_dir, year) for year in years)
+
+
+def population_of_waves(spark: SparkSession, data_dir: str, periods: Sequence[str]) -> DataFrame:
+    """The wage earners of some raw waves, whatever else ``data_dir`` holds."""
+    return wage_earners(pool(loaded_waves(spark, data_dir, periods, salaried_only=True).values()))
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +103,30 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows if exists(spark, prepared_path(data_dir, TRAINING_YEAR)) else staged(rows)
 
 
-def _prepared_rows(loaded: DataFrame) -> DataFrame:
-    return wage_earners(loaded).select(*PREPARED_COLUMNS)
+def _prepared_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    return read_prepared(spark, _checked(spark, prepared_path(data_dir, year), data_dir, year))
+
+
+def _year_of_store(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    path, periods = table_path(data_dir, STORE), periods_of(year)
+    for period in periods:
+        require(spark, child(path, f"{PERIOD}={period}"))
+    require_current(spark, path, data_dir, periods)
+    return read_prepared(spark, path).where(F.col(PERIOD).isin(*periods))
+
+
+def _year_of_merged_waves(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    path, columns = _checked(spark, table_path(data_dir, MERGED), data_dir, year), PERSON_KEY + ANSWERS
+    merged = spark.read.schema(schema_of(columns)).parquet(path).select(*columns)
+    return wage_earners(merged.where(F.col(PERIOD).isin(*periods_of(year))))
+
+
+def _checked(spark: SparkSession, path: str, data_dir: str, year: int) -> str:
+    if not is_complete(spark, path):
+        raise MissingTableError(f"the job that writes {path} has not finished")
+    require_current(spark, path, data_dir, periods_of(year))
+    return path
+
+
+def _prepared_rows(loaded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return wage_earners(loaded).select(*PREPARED_COLUMNS, *keep)
