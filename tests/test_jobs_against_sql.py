@@ -16,6 +16,8 @@ from wagepanel.plans import (
     panel_sql,
     quality,
     quality_sql,
+    revision,
+    revision_sql,
     segmentation,
     segmentation_sql,
     training,
@@ -34,6 +36,7 @@ SQL = {
     ingest.load_deliveries: ingest_sql.DELIVERED_ROWS,
     ingest.delivery_outcomes: ingest_sql.DELIVERY_OUTCOMES,
     ingest.merge_deliveries: ingest_sql.MERGED_WAVES,
+    revision.revise_prepared_tables: revision_sql.REVISED_FIGURES,
     quality.period_audit: quality_sql.PERIOD_AUDIT,
     quality.numeric_coercion_audit: quality_sql.NUMERIC_COERCION_AUDIT,
     quality.code_harmonisation_audit: quality_sql.CODE_HARMONISATION_AUDIT,

@@ -146,13 +146,21 @@ def ranked_medians(rows: DataFrame, columns: Sequence[str], value: str) -> DataF
 
 
 def exact_cube(
-    rows: DataFrame, dimensions: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """``n``, ``media`` and exact quantiles for every cell and subtotal of the dimensions."""
-    counts = _with_subtotals(value_counts(rows, dimensions, value), dimensions, [value], ["n"])
+    """``n``, ``media`` and exact quantiles for every cell and subtotal of the dimensions.
+
+    ``groups`` divide the rows further, and are never pooled.
+    """
+    cells = [*groups, *dimensions]
+    counts = _with_subtotals(value_counts(rows, cells, value), dimensions, [*groups, value], ["n"])
     totals = {"suma": F.col("n") * F.col(value)}
-    table = Ranking(counts, dimensions, value).quantiles(percents, totals)
-    return table.select(*dimensions, "n", (F.col("suma") / F.col("n")).alias("media"), *percents)
+    table = Ranking(counts, cells, value).quantiles(percents, totals)
+    return table.select(*cells, "n", (F.col("suma") / F.col("n")).alias("media"), *percents)
 
 
 def sketched_cube(
