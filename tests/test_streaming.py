@@ -67,9 +67,36 @@ def test_each_line_is_prepared_or_quarantined_once(spark, tmp_path):
     job = deliveries.stream_prepare_deliveries
     prepared, data_dir = in_instalments(spark, job, "delivery_lines", tmp_path)
     assert_matches_sql(prepared, data_dir, deliveries_sql.PREPARED_DELIVERIES)
-    streamed = deliveries.prepared_deliveries(spark, str(tmp_path / "out")).read()
+    streamed = deliveries.quarantined_lines(spark, str(tmp_path / "out"))
     at_once = with_destination(parsed_deliveries(spark, data_dir))
-    assert_same_rows(rows_of(quarantined_part(streamed)), rows_of(quarantined_part(at_once)))
+    assert_same_rows(rows_of(streamed), rows_of(quarantined_part(at_once)))
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (deliveries.stream_prepare_deliveries, deliveries_sql.PREPARED_DELIVERIES),
+        (deliveries.stream_latest_records, deliveries_sql.LATEST_RECORDS),
+    ],
+    ids=["prepared", "latest"],
+)
+def test_lines_that_come_before_their_file_is_listed_are_not_lost(spark, tmp_path, job, sql):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    panels.write_panel(data, {})
+    arriving = data / "delivery_lines.parquet"
+    arriving.unlink()
+    arriving.mkdir()
+    lines = [(1, number, panels.csv_line(num_persona=number)) for number in (1, 2, 3)]
+    pq.write_table(panels.table("delivery_lines", lines), arriving / "early.parquet")
+    assert job(spark, str(data), out).collect() == []
+
+    listing = panels.table("delivery_files", [(1, "a.csv", "2025T1", panels.HEADER, panels.START)])
+    pq.write_table(listing, data / "delivery_files.parquet")
+    pq.write_table(panels.table("delivery_lines", lines[:2]), arriving / "again.parquet")
+    result = job(spark, str(data), out)
+    assert result.count() == 3
+    assert_matches_sql(result, str(data), sql)
+    assert deliveries.quarantined_lines(spark, out).collect() == []
 
 
 def test_weekly_medians_keep_their_bound(spark, tmp_path):

@@ -1,15 +1,21 @@
-"""Jobs that process delivered lines as they arrive. A file must be catalogued before its lines.
+"""Jobs that process delivered lines as they arrive.
 
 Each ``*_job`` builds a job that can be left running; each ``stream_*`` lets one catch up and
 returns its table. Given the same ``output_dir`` again, either goes on where the last run stopped.
+
+A line whose file is not catalogued yet waits, and is taken up by the first batch after the listing,
+whether or not it is sent again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagepanel.codebook import ANSWERS, PERSON, PERSON_KEY, schema_of
 from wagepanel.functions.expressions import none_null
 from wagepanel.operators.frames import filter_parsed
+from wagepanel.operators.joins import join_facts
 from wagepanel.operators.population import RULES, harmonise, passes
 from wagepanel.sources import deliveries
 from wagepanel.sources.deliveries import DESTINATION, LINE_KEY, LINES_SCHEMA
@@ -45,6 +51,14 @@ def prepared_deliveries(spark: SparkSession, output_dir: str) -> AppendTable:
     return AppendTable(spark, child(output_dir, _PREPARED), schema, [DESTINATION])
 
 
+def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines that ``preparation_job`` has refused or that still wait for their file, each once."""
+    refused = deliveries.quarantined_part(prepared_deliveries(spark, output_dir).read())
+    waiting = _waiting_lines(spark, output_dir, _PREPARED).last()
+    unlisted = waiting.withColumn("motivo", F.lit(deliveries.UNLISTED))
+    return refused.unionByName(unlisted, allowMissingColumns=True)
+
+
 def preparation_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
     """Append wage earners to ``prepared_deliveries`` and unusable lines to its quarantine.
 
@@ -54,9 +68,9 @@ def preparation_job(spark: SparkSession, data_dir: str, output_dir: str) -> Stre
     """
     table = prepared_deliveries(spark, output_dir)
 
-    def store(lines: DataFrame, batch_id: int) -> None:
+    def store(lines: DataFrame, catalogue: DataFrame, batch_id: int) -> None:
         in_range = _file_range(lines)
-        parsed = harmonise(_parse(lines, data_dir, in_range))
+        parsed = harmonise(deliveries.parse_lines(lines, catalogue.where(in_range)))
         kept = filter_parsed(parsed, F.col("motivo").isNotNull() | passes(RULES))
         rows = deliveries.with_destination(kept.select(*_PREPARED_LINE, "motivo", "line_text"))
         if earlier := table.batches(before=batch_id):
@@ -66,13 +80,10 @@ def preparation_job(spark: SparkSession, data_dir: str, output_dir: str) -> Stre
             rows = rows.join(sent_again, key, "left_anti")
         table.write(rows, batch_id)
 
-    return StreamJob(
-        _arriving_lines(spark, data_dir),
-        "append",
-        store,
-        lambda: deliveries.loaded_part(table.read()),
-        checkpoint_path(output_dir, _PREPARED),
-    )
+    def read() -> DataFrame:
+        return deliveries.loaded_part(table.read())
+
+    return _job_on_listed_lines(spark, data_dir, output_dir, _PREPARED, store, read)
 
 
 def latest_records_job(spark: SparkSession, data_dir: str, output_dir: str) -> StreamJob:
@@ -85,24 +96,41 @@ def latest_records_job(spark: SparkSession, data_dir: str, output_dir: str) -> S
     log = AppendTable(spark, child(output_dir, _LATEST), schema_of(columns))
     table = UpsertTable(log, PERSON_KEY, deliveries.RECENCY)
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        rows = _parse(lines, data_dir, _file_range(lines)).select(*columns)
+    def store(lines: DataFrame, catalogue: DataFrame, batch_id: int) -> None:
+        rows = deliveries.parse_lines(lines, catalogue.where(_file_range(lines))).select(*columns)
         table.write(filter_parsed(rows, none_null(PERSON)), batch_id)
 
-    checkpoint = checkpoint_path(output_dir, _LATEST)
-    return StreamJob(_arriving_lines(spark, data_dir), "append", store, table.read, checkpoint)
+    return _job_on_listed_lines(spark, data_dir, output_dir, _LATEST, store, table.read)
+
 
+def _job_on_listed_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    name: str,
+    store: Callable[[DataFrame, DataFrame, int], None],
+    read: Callable[[], DataFrame],
+) -> StreamJob:
+    """Give ``store`` the catalogue as it is now and the lines that it lists; carry the rest over."""
+    waiting = _waiting_lines(spark, output_dir, name)
 
-def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arriving_rows(spark, data_dir, "delivery_lines", LINES_SCHEMA)
+    def sort_out(arrived: DataFrame, batch_id: int) -> None:
+        catalogue = deliveries.checked_files(arrived.sparkSession, data_dir)
+        listed = catalogue.select("file_id", F.lit(True).alias("listed"))
+        lines = arrived.unionByName(waiting.last(before=batch_id))
+        lines = join_facts(lines, listed, ["file_id"], "left")
+        store(lines.where("listed").drop("listed"), catalogue, batch_id)
+        waiting.write(lines.where("listed IS NULL").drop("listed").distinct(), batch_id)
+
+    stream = arriving_rows(spark, data_dir, "delivery_lines", LINES_SCHEMA)
+    return StreamJob(stream, "append", sort_out, read, checkpoint_path(output_dir, name))
+
+
+def _waiting_lines(spark: SparkSession, output_dir: str, name: str) -> AppendTable:
+    """Each batch stores all lines that still wait, so only the last batch counts."""
+    return AppendTable(spark, child(output_dir, "waiting", name), LINES_SCHEMA)
 
 
 def _file_range(lines: DataFrame) -> Column:
     """A filter on the span of the lines' file ids, by which Parquet scans skip older deliveries."""
     return F.col("file_id").between(*lines.agg(F.min("file_id"), F.max("file_id")).first())
-
-
-def _parse(lines: DataFrame, data_dir: str, in_range: Column) -> DataFrame:
-    """Parse with the catalogue as it is now, so that a running job sees newly listed files."""
-    catalogue = deliveries.checked_files(lines.sparkSession, data_dir)
-    return deliveries.parse_lines(lines, catalogue.where(in_range))

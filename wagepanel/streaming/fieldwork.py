@@ -7,7 +7,7 @@ Each ``*_job`` builds a job that can be left running; each ``stream_*`` lets one
 returns its figures. Given the same ``output_dir`` again, either goes on where the last run stopped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
@@ -33,6 +33,7 @@ from wagepanel.streaming.jobs import (
     StreamJob,
     arriving_rows,
     checkpoint_path,
+    session_with,
 )
 from wagepanel.streaming.tables import AppendTable, UpsertTable
 
@@ -87,7 +88,7 @@ def waterfall_job(
     """Keep ``exclusion_waterfall`` current: one row per area with its steps."""
     judged = with_rules_passed(harmonise(_interviews(spark, data_dir, period)))
     counts = judged.groupBy("dominio").agg(waterfall_lines().alias("pasos"))
-    job = _monitor("exclusion_waterfall", counts, ["dominio"], output_dir, period)
+    job = _monitor(spark, "exclusion_waterfall", counts, ["dominio"], output_dir, period)
 
     def one_row_per_step() -> DataFrame:
         return job.read().select("dominio", F.inline("pasos")).drop("n_inicial")
@@ -105,7 +106,7 @@ def duplicates_job(
     """
     low, high = (fingerprint(ANSWERS, seed) for seed in (0, 1))
     flagged = (
-        harmonise(_interviews(spark, data_dir, period))
+        harmonise(_interviews(spark, data_dir, period, LARGE_STATE))
         .groupBy(*PERSON)
         .agg(
             F.count("*").alias("n_filas"),
@@ -115,8 +116,7 @@ def duplicates_job(
         )
         .where("n_filas > 1")
     )
-    job = _monitor("duplicate_keys", flagged, PERSON, output_dir, period)
-    return replace(job, settings=LARGE_STATE)
+    return _monitor(spark, "duplicate_keys", flagged, PERSON, output_dir, period)
 
 
 def medians_job(
@@ -127,7 +127,7 @@ def medians_job(
     dated = _dated_earners(spark, data_dir, period).withColumn("semana", week_start(F.col("dia")))
     figures = sketched_medians(dated, groups, SALARY, QUANTILE_RANK_ERROR)
     figures = figures.select(*groups, "n", "media", "mediana")
-    return _monitor("salary_medians", figures, groups, output_dir, period)
+    return _monitor(spark, "salary_medians", figures, groups, output_dir, period)
 
 
 def errors_job(
@@ -137,10 +137,12 @@ def errors_job(
     scored = score(_dated_earners(spark, data_dir, period), stored_equations(spark, data_dir))
     errors = error_summary(scored, ["dia"], F.sqrt(F.avg(F.col("residuo") ** 2)).alias("rmse"))
     errors = errors.select("modelo", "dia", "n", "mae", "rmse", "error_medio")
-    return _monitor("daily_errors", errors, ["modelo", "dia"], output_dir, period)
+    return _monitor(spark, "daily_errors", errors, ["modelo", "dia"], output_dir, period)
 
 
-def _interviews(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
+def _interviews(
+    spark: SparkSession, data_dir: str, period: str, state: Mapping[str, str] = SMALL_STATE
+) -> DataFrame:
     """A wave as a stream of typed rows. Files that are already there overrule the normal schema."""
     try:
         schema = raw_wave(spark, data_dir, period).schema
@@ -148,7 +150,7 @@ def _interviews(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
         if fault.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         schema = INTERVIEW_SCHEMA
-    raw = arriving_rows(spark, data_dir, wave_name(period), schema)
+    raw = arriving_rows(session_with(spark, state), data_dir, wave_name(period), schema)
     return load_wave(raw, period, wave_name(period), keep=[INTERVIEWED])
 
 
@@ -158,11 +160,15 @@ def _dated_earners(spark: SparkSession, data_dir: str, period: str) -> DataFrame
 
 
 def _monitor(
-    name: str, aggregate: DataFrame, key: Sequence[str], output_dir: str | None, period: str
+    spark: SparkSession,
+    name: str,
+    aggregate: DataFrame,
+    key: Sequence[str],
+    output_dir: str | None,
+    period: str,
 ) -> StreamJob:
     """A job that upserts the groups which each batch changes into the period's table ``name``."""
-    spark = aggregate.sparkSession
     folder = child(output_folder(spark, output_dir, "stream"), period)
     log = AppendTable(spark, child(folder, name), aggregate.schema.toNullable().toDDL())
     table, checkpoint = UpsertTable(log, key), checkpoint_path(folder, name)
-    return StreamJob(aggregate, "update", table.write, table.read, checkpoint, SMALL_STATE)
+    return StreamJob(aggregate, "update", table.write, table.read, checkpoint)

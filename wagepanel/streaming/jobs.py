@@ -1,8 +1,7 @@
 """What all streaming jobs share: their file source, and how they start, catch up and resume."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +33,7 @@ class StreamJob:
     """A stream, the table that it keeps current, and the checkpoint from which it resumes.
 
     ``store`` writes a micro-batch under its id, and must give the same table if it is repeated.
-    ``read`` returns the job's result so far. ``settings`` apply to this query alone.
+    ``read`` returns the job's result so far.
     """
 
     stream: DataFrame
@@ -42,18 +41,16 @@ class StreamJob:
     store: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     checkpoint: str
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background under a trigger, such as ``processingTime="5 minutes"``."""
-        writer = (
+        return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.store)
             .trigger(**trigger)
+            .start()
         )
-        with _overriding(self.stream.sparkSession, self.settings):
-            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
@@ -78,17 +75,11 @@ def checkpoint_path(output_dir: str, table: str) -> str:
     return child(output_dir, "checkpoints", table)
 
 
-@contextmanager
-def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment; a query copies them when it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session for one stream: like the caller's, but for settings that no other job may see."""
+    own = spark.newSession()
+    defaults = own.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value and own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own

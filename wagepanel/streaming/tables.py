@@ -39,6 +39,10 @@ class AppendTable:
         """The rows of all finished batches."""
         return self.read_batches(self.batches()).drop(_BATCH)
 
+    def last(self, before: float = math.inf) -> DataFrame:
+        """The rows of the last finished batch."""
+        return self.read_batches(self.batches(before)[-1:]).drop(_BATCH)
+
     def batches(self, before: float = math.inf) -> list[int]:
         """The ids of the finished batches, ascending."""
         folders = complete_children(self.spark, self.path)
