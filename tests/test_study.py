@@ -7,15 +7,32 @@ import pandas as pd
 import pytest
 
 from tests import panels
-from tests.checks import assert_near_rank, assert_same_rows, earners, records_of, run_sql
+from tests.checks import (
+    assert_matches_sql,
+    assert_near_rank,
+    assert_same_rows,
+    earners,
+    records_of,
+    rows_of,
+    run_sql,
+)
 from tests.regression import accuracy, ridge_predictions
 from wagepanel.codebook import SALARY
 from wagepanel.errors import MissingTableError, NoTrainingRowsError
 from wagepanel.operators.residuals import score
-from wagepanel.plans import diagnostics, ingest_sql, training
+from wagepanel.plans import (
+    diagnostics,
+    exploration_sql,
+    figures,
+    ingest_sql,
+    segmentation,
+    training,
+)
 from wagepanel.plans.study import run_full_study
 from wagepanel.sources.prepared import population
 
+IN_2025 = "periodo_archivo < '2026'"
+
 
 @pytest.fixture(scope="module")
 def study(spark, medium_panel, tmp_path_factory):
@@ -101,6 +118,44 @@ def test_reports_of_the_error_analysis(study, scored):
     assert dict(sizes) == dict.fromkeys(("forest", "linear"), min(len(linear), 5000))
 
 
+def test_the_chosen_segments_apply_without_refitting(spark, medium_panel, study):
+    sizes = dict(records_of(stored(study, "segment_workers"), ["cluster", "n"]))
+    models = str(study / "models")
+    followed = segmentation.apply_learned_segments(spark, medium_panel, models_dir=models)
+    assert dict(followed.where(IN_2025).groupBy("cluster").sum("n").collect()) == sizes
+    for arguments in ([str(study)], [medium_panel, models]):
+        assigned = segmentation.assign_segments(spark, *arguments)
+        assert dict(assigned.where(IN_2025).groupBy("segmento").count().collect()) == sizes
+
+
+def test_the_plot_tables_of_the_winners(spark, study, scored):
+    expected, models = [], str(study / "models")
+    for model, own in scored.groupby("modelo"):
+        limits = own[[SALARY, "prediction"]].stack().agg(["min", "max"])
+        for predicted, band in own.groupby(own.prediction // 500 * 500):
+            ranked, n = sorted(band.residuo), len(band)
+            spread = n, band.residuo.mean(), ranked[-(-n // 10) - 1], ranked[-(-9 * n // 10) - 1]
+            for actual, size in band.groupby(band[SALARY] // 500 * 500).size().items():
+                expected.append((model, actual, predicted, size, *limits, *spread))
+    assert_same_rows(rows_of(figures.winner_plot_tables(spark, str(study), None, models)), expected)
+    for job in (diagnostics.actual_vs_predicted_bins, diagnostics.residual_bins):
+        report = stored(study, f"reports/{job.__name__}")
+        assert_same_rows(rows_of(job(spark, str(study), models)), records_of(report, report.columns))
+
+
+def test_the_exploration_figures(spark, medium_panel, study, tmp_path):
+    histogram = spark.read.parquet(str(study / "reports" / "salary_histogram.parquet"))
+    assert_matches_sql(histogram, medium_panel, exploration_sql.SALARY_HISTOGRAM)
+    points = figures.store_exploration_figures(spark, str(study), str(tmp_path)).toPandas()
+    sizes = {name: len(stored(study, f"reports/{name}")) for name in figures.EXPLORATION_REPORTS}
+    assert dict(points.groupby("figura").size()) == sizes and sizes["salary_density"] == 200
+    by_key = points.set_index(["figura", "serie", "punto"], verify_integrity=True)
+    seventh = histogram.where("escala = 'log' AND tramo = 7").first()
+    assert tuple(by_key.loc["salary_histogram", "log", "7"]) == (seventh.desde, seventh.n)
+    assert by_key.valor["correlation_matrix", "edad", "edad"] == 1
+    assert set(points.dropna().figura) == {"salary_histogram", "salary_density"}
+
+
 def test_only_unfinished_stages_run_after_a_stop(spark, medium_panel, study, tmp_path, caplog):
     copy = shutil.copytree(study, tmp_path / "stopped")
     (copy / "correlation_matrix.parquet" / "_SUCCESS").unlink()

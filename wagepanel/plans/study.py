@@ -5,12 +5,12 @@ if its receipt matches today's files and its outputs are whole; otherwise it run
 replaces them.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wagepanel import __version__
 from wagepanel.codebook import PERIODS, TEST_YEAR, TRAINING_YEAR, YEARS
@@ -18,17 +18,32 @@ from wagepanel.operators.frames import local_frame, pool
 from wagepanel.operators.selection import card_path
 from wagepanel.plans.diagnostics import analyse_model_errors
 from wagepanel.plans.exploration import correlation_matrix, describe_population
+from wagepanel.plans.figures import (
+    EXPLORATION_REPORTS,
+    WINNER_REPORTS,
+    store_exploration_figures,
+    winner_plot_tables,
+)
 from wagepanel.plans.ingest import prepare_population
-from wagepanel.plans.segmentation import segment_workers
+from wagepanel.plans.segmentation import segment_workers, segments_path
 from wagepanel.plans.training import (
     evaluate_out_of_time,
     models_folder,
     train_forest_models,
     train_linear_models,
 )
+from wagepanel.sources.lookups import REGISTRY
 from wagepanel.sources.prepared import population, prepared_path
+from wagepanel.sources.provenance import fingerprints
 from wagepanel.sources.waves import registered_waves, wave_name
-from wagepanel.storage import child, is_complete, output_folder, table_path, write_table
+from wagepanel.storage import (
+    child,
+    is_complete,
+    output_folder,
+    reports_folder,
+    table_path,
+    write_table,
+)
 
 __all__ = ["run_full_study"]
 
@@ -75,9 +90,22 @@ def _stages(raw: DataFrame, data_dir: str, output_dir: str) -> list[_Stage]:
             job.__name__,
             rows=lambda: population(spark, output_dir, year),
             run=lambda: write_table(job(spark, output_dir, **folders).repartition(1), result),
-            outputs=[result, card_path(models, saves)] if saves else [result],
+            outputs=[result, saves] if saves else [result],
         )
 
+    def with_figures(stage: _Stage, store: Callable, names: Sequence[str], **folders: str) -> _Stage:
+        def run() -> DataFrame:
+            store(spark, output_dir, output_dir, **folders)
+            return stage.run()
+
+        reports = (table_path(reports_folder(output_dir), name) for name in names)
+        return replace(stage, run=run, outputs=[*stage.outputs, *reports])
+
+    def fitting(job: Callable, saves: str) -> _Stage:
+        return analysis(job, TRAINING_YEAR, saves, output_dir=output_dir)
+
+    description = analysis(describe_population, TRAINING_YEAR)
+    errors = analysis(analyse_model_errors, TEST_YEAR, output_dir=output_dir, models_dir=models)
     return [
         _Stage(
             prepare_population.__name__,
@@ -85,13 +113,13 @@ def _stages(raw: DataFrame, data_dir: str, output_dir: str) -> list[_Stage]:
             run=lambda: prepare_population(spark, data_dir, output_dir),
             outputs=[prepared_path(output_dir, year) for year in YEARS],
         ),
-        analysis(describe_population, TRAINING_YEAR),
+        with_figures(description, store_exploration_figures, EXPLORATION_REPORTS),
         analysis(correlation_matrix, TRAINING_YEAR),
-        analysis(segment_workers, TRAINING_YEAR, output_dir=output_dir),
-        analysis(train_linear_models, TRAINING_YEAR, saves="linear", output_dir=output_dir),
-        analysis(train_forest_models, TRAINING_YEAR, saves="forest", output_dir=output_dir),
+        fitting(segment_workers, segments_path(models)),
+        fitting(train_linear_models, card_path(models, "linear")),
+        fitting(train_forest_models, card_path(models, "forest")),
         analysis(evaluate_out_of_time, TEST_YEAR, models_dir=models),
-        analysis(analyse_model_errors, TEST_YEAR, output_dir=output_dir, models_dir=models),
+        with_figures(errors, winner_plot_tables, WINNER_REPORTS, models_dir=models),
     ]
 
 
@@ -113,7 +141,6 @@ def _run(spark: SparkSession, number: int, stage: _Stage, receipt: str, fingerpr
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> int:
     """A hash of the library's version and of the input files' names, sizes and times."""
-    tables = [table_path(data_dir, name) for name in ("wave_periods", *map(wave_name, PERIODS))]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
-    hashes = F.xxhash64(F.lit(__version__), "path", "length", "modificationTime")
-    return files.agg(F.bit_xor(hashes)).first()[0]
+    tables = fingerprints(spark, data_dir, [REGISTRY, *map(wave_name, PERIODS)])
+    digest = hashlib.sha256(repr((__version__, sorted(tables.items()))).encode()).digest()
+    return int.from_bytes(digest[:8], signed=True)
