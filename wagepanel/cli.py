@@ -14,12 +14,15 @@ from wagepanel.plans import (
     diagnostics,
     exploration,
     features,
+    figures,
     ingest,
     panel,
     quality,
+    revision,
     segmentation,
     study,
     training,
+    validation,
 )
 from wagepanel.session import build_session
 from wagepanel.sources.formats import WaveFile
@@ -29,13 +32,16 @@ from wagepanel.streaming import deliveries, fieldwork
 _JOB_MODULES = (
     study,
     ingest,
+    revision,
     quality,
     exploration,
     panel,
     features,
     segmentation,
     training,
+    validation,
     diagnostics,
+    figures,
     deliveries,
     fieldwork,
 )
