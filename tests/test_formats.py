@@ -113,12 +113,11 @@ def test_cells_follow_the_codebook_under_declared_types(spark, tmp_path, suffix)
         panels.person(p05d01=math.inf, num_hogar=2**63 - 1, dominio=2.0),
     ]
     types = "num_hogar bigint, p05d01 double, p03a03a int, ocupados int, dominio double"
-    file = WaveFile(write_file(tmp_path / f"w{suffix}", records), "2025T2", StructType.fromDDL(types))
+    path = write_file(tmp_path / f"wave{suffix}", records)
+    file = WaveFile(path, "2025T2", StructType.fromDDL(types))
     rows = load_wave_files(spark, [file], study_calendar(spark))
-    assert_same_rows(
-        rows_of(rows.select("num_hogar", "salario_mensual", "nivel_educativo", "ocupado", "dominio")),
-        [(1, None, "4", 1, None), (2**63 - 1, math.inf, "4", 1, "2")],
-    )
+    cells = rows.select("num_hogar", "salario_mensual", "nivel_educativo", "ocupado", "dominio")
+    assert_same_rows(rows_of(cells), [(1, None, "4", 1, None), (2**63 - 1, math.inf, "4", 1, "2")])
 
 
 # Made-up damage, each in the middle of a file of good lines.

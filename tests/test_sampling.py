@@ -92,14 +92,16 @@ def test_a_third_of_the_rows_being_copies_leaves_the_split_fair(spark, tmp_path)
     assert sides[sides.num_hogar == 1].groupby("task").size().max() <= 3_000
     rows = population(spark, folder, 2025)
     stump = {"stump": ForestShape(num_trees=1, max_depth=1)}
-    for contest in (linear_contest(rows.repartition(5)), forest_contest(rows.repartition(3), stump)):
-        assert {line.n for line in contest.accuracy.values()} == {n_val} == {18_000 - contest.n_train}
+    contests = linear_contest(rows.repartition(5)), forest_contest(rows.repartition(3), stump)
+    for contest in contests:
+        assert {line.n for line in contest.accuracy.values()} == {n_val}
+        assert contest.n_train == 18_000 - n_val
 
 
 def test_every_row_is_the_partner_of_exactly_one(spark, monkeypatch):
     monkeypatch.setattr(sampling, "_ROWS_PER_CIRCLE", 500)
     rows = spark.range(3000).selectExpr("greatest(id, 1000) AS value")
-    pairs = rows_of(sampling.with_random_partner(rows, ["value"]).selectExpr("value a", "partner.*"))
-    own, partners = np.transpose(pairs)
+    pairs = sampling.with_random_partner(rows, ["value"]).selectExpr("value AS own", "partner.*")
+    own, partners = np.transpose(rows_of(pairs))
     assert sorted(own) == sorted(partners) == sorted(row.value for row in rows.collect())
     assert abs(np.corrcoef(own, partners)[0, 1]) < 0.06

@@ -140,7 +140,7 @@ def test_the_plot_tables_of_the_winners(spark, study, scored):
     assert_same_rows(rows_of(figures.winner_plot_tables(spark, str(study), None, models)), expected)
     for job in (diagnostics.actual_vs_predicted_bins, diagnostics.residual_bins):
         report = stored(study, f"reports/{job.__name__}")
-        assert_same_rows(rows_of(job(spark, str(study), models)), records_of(report, report.columns))
+        assert_same_rows(rows_of(job(spark, str(study), models)), records_of(report, report))
 
 
 def test_the_exploration_figures(spark, medium_panel, study, tmp_path):

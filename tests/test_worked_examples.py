@@ -51,7 +51,12 @@ def test_the_latest_change_is_decided_by_arrival_then_file_then_line(spark, tmp_
     merged = ingest.merge_deliveries(spark, folder)
     assert_same_rows(
         rows_of(merged.select("num_persona", "accion", "file_id", "line_no")),
-        [(1, "updated", 1, 1), (2, "inserted", 2, 1), (3, "inserted", 2, 10), (4, "kept", None, None)],
+        [
+            (1, "updated", 1, 1),
+            (2, "inserted", 2, 1),
+            (3, "inserted", 2, 10),
+            (4, "kept", None, None),
+        ],
     )
 
 
@@ -88,7 +93,7 @@ def test_panel_transitions(spark, tmp_path):
     states = ("asalariado", "otro_ocupado", "ambiguo", "ausente")
     assert_same_rows(
         [row[2:] for row in rows_of(moves)],
-        [("ausente", "no_ocupado", 1, 100.0), *(("asalariado", state, 1, 25.0) for state in states)],
+        [("ausente", "no_ocupado", 1, 100.0), *(("asalariado", to, 1, 25.0) for to in states)],
     )
 
 

@@ -31,7 +31,7 @@ def numbered_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def unfolded_in_order(folded: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
-    """The rows that ``folded`` stands for, in partitions and an order that their content decides."""
+    """The rows that ``folded`` stands for, partitioned and ordered by their content alone."""
     return _unfolded(in_content_order(_slices(folded), [*columns, "first"], partitions), columns)
 
 

@@ -8,7 +8,7 @@ pass. Distances are Euclidean, with each feature measured in standard deviations
 import math
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import astuple, dataclass, field, replace
 from itertools import chain, cycle
 from typing import TypeVar
 
@@ -92,9 +92,9 @@ class SegmentModel:
     scales: Mapping[str, Scale]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a table with a row per segment and feature, replacing an earlier one."""
+        """Store the model with a row per segment and feature, replacing an earlier one."""
         lines = [
-            (segment, place, name, centre[place], self.scales[name].mean, self.scales[name].deviation)
+            (segment, place, name, centre[place], *astuple(self.scales[name]))
             for segment, centre in self.segmentation.centres.items()
             for place, name in enumerate(self.segmentation.features)
         ]

@@ -100,7 +100,8 @@ def apply_learned_segments(
     model = _with_centres(SegmentModel.load(spark, path))
     rows = population(spark, data_dir).select(*PERSON_KEY, *NUMERIC_PREDICTORS, SALARY)
     table = table_path(output_dir, "segmented_workers")
-    profiles = _profiles(write_table(_with_cluster(rows, model), table, [PERIOD]), PERIOD, "cluster")
+    labelled = write_table(_with_cluster(rows, model), table, partition_by=[PERIOD])
+    profiles = _profiles(labelled, PERIOD, "cluster")
     centres = model.segmentation.centres
     centre = F.map_from_arrays(F.lit(list(centres)), F.lit([list(at) for at in centres.values()]))
     figures = profiles.columns[2:]
@@ -211,7 +212,7 @@ def _profiles(members: DataFrame, whole: str, segment: str) -> DataFrame:
 
 
 def _fit_candidates(spark: SparkSession, data_dir: str) -> dict[tuple[str, int], _Candidate]:
-    """Each feature set is folded by itself: without salary, few points stand for any number of rows."""
+    """Each feature set is folded by itself, as without salary there are far fewer points."""
 
     def fit(name: str) -> dict[int, _Candidate]:
         with _training_points(spark, data_dir, FEATURE_SETS[name]) as points:

@@ -93,9 +93,9 @@ def _stages(raw: DataFrame, data_dir: str, output_dir: str) -> list[_Stage]:
             outputs=[result, saves] if saves else [result],
         )
 
-    def with_figures(stage: _Stage, store: Callable, names: Sequence[str], **folders: str) -> _Stage:
+    def with_figures(stage: _Stage, job: Callable, names: Sequence[str], **folders: str) -> _Stage:
         def run() -> DataFrame:
-            store(spark, output_dir, output_dir, **folders)
+            job(spark, output_dir, output_dir, **folders)
             return stage.run()
 
         reports = (table_path(reports_folder(output_dir), name) for name in names)

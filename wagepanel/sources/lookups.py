@@ -71,7 +71,7 @@ def stored_equations(spark: SparkSession, data_dir: str) -> dict[str, WageEquati
 
 
 def stored_segmentations(spark: SparkSession, data_dir: str) -> dict[str, Segmentation]:
-    """The stored sets of worker profiles by name. A study's output has its own among its reports."""
+    """The stored sets of worker profiles by name. A study has its own among its reports."""
     reports = reports_folder(data_dir)
     if exists(spark, reports) and not exists(spark, table_path(data_dir, "segment_centres")):
         data_dir = reports

@@ -116,7 +116,8 @@ def _year_of_store(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
 
 
 def _year_of_merged_waves(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    path, columns = _checked(spark, table_path(data_dir, MERGED), data_dir, year), PERSON_KEY + ANSWERS
+    path = _checked(spark, table_path(data_dir, MERGED), data_dir, year)
+    columns = (*PERSON_KEY, *ANSWERS)
     merged = spark.read.schema(schema_of(columns)).parquet(path).select(*columns)
     return wage_earners(merged.where(F.col(PERIOD).isin(*periods_of(year))))
 

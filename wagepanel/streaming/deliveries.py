@@ -52,7 +52,7 @@ def prepared_deliveries(spark: SparkSession, output_dir: str) -> AppendTable:
 
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The lines that ``preparation_job`` has refused or that still wait for their file, each once."""
+    """The lines that ``preparation_job`` has refused or that still wait for their file."""
     refused = deliveries.quarantined_part(prepared_deliveries(spark, output_dir).read())
     waiting = _waiting_lines(spark, output_dir, _PREPARED).last()
     unlisted = waiting.withColumn("motivo", F.lit(deliveries.UNLISTED))
@@ -111,7 +111,7 @@ def _job_on_listed_lines(
     store: Callable[[DataFrame, DataFrame, int], None],
     read: Callable[[], DataFrame],
 ) -> StreamJob:
-    """Give ``store`` the catalogue as it is now and the lines that it lists; carry the rest over."""
+    """Give ``store`` the current catalogue and the lines that it lists; carry the rest over."""
     waiting = _waiting_lines(spark, output_dir, name)
 
     def sort_out(arrived: DataFrame, batch_id: int) -> None:
