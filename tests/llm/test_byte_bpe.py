@@ -74,7 +74,8 @@ def test_the_query_equals_the_library(spark, corpus, library):
     expected = []
     for doc_id, text, _ in read_rows(corpus):
         ids = library.encode_ordinary(text or "")
-        digests = (sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text or ""))
+        listed = " ".join(map(str, ids))
+        digests = (sha256(part.encode()).hexdigest() for part in (listed, text or ""))
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(rows_of(queries.byte_bpe_round_trip(spark, corpus)), expected)
 
@@ -87,7 +88,8 @@ def test_stored_ids_decode_to_the_text(spark, odd_corpus, vocabulary):
 
 def test_ids_that_are_no_tokens_decode_to_null(spark):
     lists = [[None], [[]], [[104, 255]], [[104, 256]], [[-1]], [[None]]]
-    decoded = decode_tokens(local_frame(spark, lists, "token_ids array<int>"), ByteBpe(SINGLE_BYTES))
+    rows = local_frame(spark, lists, "token_ids array<int>")
+    decoded = decode_tokens(rows, ByteBpe(SINGLE_BYTES))
     assert [row[1] for row in rows_of(decoded)] == [b"", b"", b"h\xff", None, None, None]
 
 

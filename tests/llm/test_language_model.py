@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.checks import assert_same_rows, rows_of
+from tests.checks import assert_same_rows
 from tests.llm.corpus import ascii_lower, numbered, read_rows, words_of, write_documents
 from wagepanel.llm import queries
 from wagepanel.llm.hmm import Hmm
@@ -98,8 +98,8 @@ def test_scores_depend_neither_on_what_tasks_hold_nor_on_partitioning(spark, odd
     whole = train_language_model(docs, settings=settings)
     part = train_language_model(docs.repartition(5), settings=replace(settings, lexicon_tokens=50))
     assert len(part.lexicon.tokens) <= 50 < len(whole.lexicon.tokens)
-    first, second = (score_texts(docs, model).orderBy("doc_id").toPandas() for model in (whole, part))
-    np.testing.assert_allclose(first, second, rtol=1e-5)
+    first, second = (score_texts(docs, model).orderBy("doc_id") for model in (whole, part))
+    np.testing.assert_allclose(first.toPandas(), second.toPandas(), rtol=1e-5)
 
 
 def test_a_model_of_no_text_still_scores(spark, tmp_path):

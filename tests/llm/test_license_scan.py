@@ -50,8 +50,8 @@ def test_phrases_that_adjoin_repeat_or_nearly_match(spark, tmp_path):
         prose(50_000, 1) + " General Public License",
         "cc by " * 3000,
     ]
-    rows = numbered(texts)
-    assert_equals_brute_force(spark, write_documents(tmp_path, [*rows, rows[0], (None, "cc by", "")]))
+    rows = [*numbered(texts), (0, texts[0], "web"), (None, "cc by", "web")]
+    assert_equals_brute_force(spark, write_documents(tmp_path, rows))
 
 
 def test_an_altered_notice_is_found_across_diagonals(spark, tmp_path):

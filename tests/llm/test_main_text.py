@@ -39,6 +39,7 @@ LAYOUTS = {
     f"<input><button>Go</button></form><p hidden>{NOISE}<p>{TWO}<script>x='</p>'</script><ul>"
     f"<li>first<li>second</ul><p>{THREE}</p><ul>{LINKS}</ul></article>",
 }
+MARKUP = re.findall(r"<[^<>]*>|[<>&]", "".join(LAYOUTS.values()))
 
 
 @pytest.fixture(scope="module")
@@ -75,8 +76,8 @@ def test_neighbours_decide_about_a_doubtful_block():
 
 
 def test_references_white_space_and_inline_markup():
-    html = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600;&nbsp; un<b>bro</b>ken<br>line<!-- x -->"
-    assert main_text(html + f" &#{'9' * 5000};<![x]>") == "a&b <i> é😀 unbroken line �"
+    html = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600;&nbsp; un<b>bro</b>ken<br>line"
+    assert main_text(html + f"<!-- x --> &#{'9' * 5000};<![x]>") == "a&b <i> é😀 unbroken line �"
 
 
 def test_very_long_and_very_deep_pages():
@@ -84,7 +85,7 @@ def test_very_long_and_very_deep_pages():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(re.findall(r"<[^<>]*>|[<>&]", "".join(LAYOUTS.values()))) | st.text()))
+@given(st.lists(st.sampled_from(MARKUP) | st.text()))
 def test_any_markup_gives_collapsed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

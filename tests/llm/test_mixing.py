@@ -62,7 +62,8 @@ def test_a_source_of_one_repeated_row_still_meets_its_target(spark, tmp_path):
     docs = read_table(spark, write_documents(tmp_path, rows), "documents")
     planned = plan_mixture(docs, Mixture({"a": 7, "b": 3}))
     assert_targets_are_met(planned)
-    assert dict(planned.where("source = 'a'").groupBy("copies").count().collect()) == {1: 600, 2: 400}
+    rows_by_copies = planned.where("source = 'a'").groupBy("copies").count()
+    assert dict(rows_by_copies.collect()) == {1: 600, 2: 400}
 
 
 def test_the_mix_holds_each_row_as_often_as_planned(spark, odd_corpus):

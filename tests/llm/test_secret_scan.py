@@ -88,7 +88,8 @@ def test_checksums_of_published_examples(holds, valid):
 
 
 def test_structured_secrets():
-    header, other = (base64.urlsafe_b64encode(t).decode() for t in (b'{"alg":"HS256"}', b'{"a":123}'))
+    objects = b'{"alg":"HS256"}', b'{"a":123}'
+    header, other = (base64.urlsafe_b64encode(one).decode() for one in objects)
     rest = ".e30." + "madeUpSignature0"
     key = "-----BEGIN EC PRIVATE KEY-----\n" + "TWFkZSB1cA\n" * 6 + "-----END EC PRIVATE KEY-----"
     text = f"{header}{rest} {other}{rest} {key} -----BEGIN PRIVATE KEY-----"

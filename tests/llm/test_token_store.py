@@ -69,8 +69,9 @@ def test_the_query_equals_the_library(spark, corpus, library):
 @pytest.mark.parametrize(
     "encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
-def test_the_layout_of_the_files(spark, sample_corpus, tokenizer_file, tmp_path, encoding, stored_as):
-    docs, layout = read_table(spark, sample_corpus, "documents"), Layout(encoding, 2**20, 2**15, 2**12)
+def test_the_layout(spark, sample_corpus, tokenizer_file, tmp_path, encoding, stored_as):
+    docs = read_table(spark, sample_corpus, "documents")
+    layout = Layout(encoding, text_bytes_per_shard=2**20, row_group_bytes=2**15, page_bytes=2**12)
     write_token_store(docs, str(tmp_path), tokenizer_file, 2, layout=layout)
     files = [pq.ParquetFile(path) for path in sorted(Path(tmp_path, "shards").glob("part-*"))]
     doc_ids = [doc_id for file in files for doc_id in file.read(["doc_id"])[0].to_pylist()]

@@ -39,7 +39,8 @@ class Hmm(NamedTuple):
         of_group, of_state = random.exponential(size=(2, len(frequencies), states))
         noise = of_group[:, group] * of_state
         within = (group[:, None] == group) * random.exponential(size=(states, states))
-        moves = _STAY_IN_GROUP * within / within.sum(axis=1)[:, None] + (1 - _STAY_IN_GROUP) / states
+        within /= within.sum(axis=1, keepdims=True)
+        moves = _STAY_IN_GROUP * within + (1 - _STAY_IN_GROUP) / states
         return cls.from_counts(np.vstack([np.ones(states), moves, frequencies[:, None] * noise]))
 
     @classmethod

@@ -103,7 +103,7 @@ def spanning_links(members: Sequence[Member], percent: int) -> set[tuple[int, in
             low, high = sorted((labels[here], labels[there]))
             if low != high and _similar(member.shingles, members[there].shingles, percent):
                 labels[labels == high] = low
-    return {(one.label, label) for one, label in zip(members, labels.tolist()) if one.label != label}
+    return {(one.label, root) for one, root in zip(members, labels.tolist()) if one.label != root}
 
 
 def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:

@@ -126,7 +126,7 @@ def _decide(docs: DataFrame, mixture: Mixture, key: str, text: str, source: str)
     found = _find_thresholds(narrow, {name: rest for name, (_, rest) in epochs.items()})
     plans = local_frame(
         docs.sparkSession,
-        [(name, sizes[name], float(targets[name]), epochs[name][0], *found[name]) for name in sizes],
+        [(s, size, float(targets[s]), epochs[s][0], *found[s]) for s, size in sizes.items()],
         "source string, source_size long, target double, epochs long,"
         " threshold long, n_tied long, n_taken long",
     )

@@ -172,7 +172,8 @@ def _strays_against_all(members: DataFrame, settings: MinHashSettings) -> DataFr
     largest = sizes.groupBy("centre").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
     strays = staged(members.join(largest, ["centre", "label"], "left_anti"))
     rows = _block_counts(strays, settings).toDF("centre", "n_rows")
-    grids = staged(rows.join(_block_counts(members, settings).toDF("centre", "n_columns"), "centre"))
+    columns = _block_counts(members, settings).toDF("centre", "n_columns")
+    grids = staged(rows.join(columns, "centre"))
     across = strays.join(grids, "centre").withColumn("other", every_slice("n_columns"))
     down = members.join(grids, "centre").withColumn("other", every_slice("n_rows"))
     own, other = F.xxhash64("doc_id"), F.col("other")

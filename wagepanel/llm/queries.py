@@ -92,7 +92,8 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text, and its length in code points."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_block_classifier(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def token_store(
@@ -132,7 +133,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's license labels, the places of the base phrases, and its best match's score."""
+    """Each document's license labels, the places of the base phrases, and its best score."""
 
     def labels(matches: str) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.col(matches)["label"])), ",")
