@@ -3,8 +3,12 @@
 A stage takes a session, the documents that the stage before it kept, and the input folder. All but
 the last return the columns that they were given. ``run`` writes each stage's result as Parquet and
 reads it back, so no stage is ever computed twice, even if executors are lost.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from wagepanel.llm.near_duplicates import drop_near_duplicates
 from wagepanel.llm.quality import keep_good_documents
 from wagepanel.llm.queries import MIXTURE, encode_and_decode
 from wagepanel.llm.secret_scan import redact_secrets
+from wagepanel.session import build_session
 from wagepanel.storage import output_folder, read_table, table_path
 
 
@@ -70,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
         docs = read_table(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the stages' tables")
+    folders = parser.parse_args()
+    run(build_session("corpus pipeline"), folders.data, folders.output)
