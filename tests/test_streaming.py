@@ -99,6 +99,13 @@ def test_lines_that_come_before_their_file_is_listed_are_not_lost(spark, tmp_pat
     assert deliveries.quarantined_lines(spark, out).collect() == []
 
 
+def test_an_old_line_does_not_draw_in_the_history_since(spark):
+    batch = local_frame(spark, zip([3, 9000, 9001, 9005]), "file_id bigint")
+    history = spark.range(10_000).toDF("file_id").where(deliveries._file_ranges(batch))
+    assert {3, 9000, 9001, 9005} <= {row.file_id for row in history.collect()}
+    assert history.count() <= 7
+
+
 def test_weekly_medians_keep_their_bound(spark, tmp_path):
     job = fieldwork.stream_salary_medians
     figures, data_dir = in_instalments(spark, job, "wave_2026t1", tmp_path)

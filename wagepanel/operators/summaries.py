@@ -28,6 +28,10 @@ _KLL_SIZE = 8_192
 # not all meet in one reducer.
 _TASKS_PER_MERGE = 500
 
+# Spark's deterministic sketches cannot be merged in two levels. At most this many tasks make them,
+# however many splits the input has, which bounds what the reducer of a group must merge.
+_MAX_SKETCHING_TASKS = 8_192
+
 
 def describe(
     rows: DataFrame, measures: Sequence[str], breakdowns: Mapping[str, Sequence[str]]
@@ -49,7 +53,8 @@ def describe(
     size = F.count("*")
     all_rows = F.sum(size).over(Window.partitionBy("variable", "dimension"))
     return (
-        rows.select(F.inline(F.array(*cells)))
+        rows.coalesce(_MAX_SKETCHING_TASKS)
+        .select(F.inline(F.array(*cells)))
         .groupBy("variable", "dimension", "grupo")
         .agg(
             size.alias("n"),
@@ -87,7 +92,7 @@ def percentile_table(rows: DataFrame, value: str, percents: Sequence[int]) -> Da
         F.struct(F.lit(p).alias("percentil"), F.count("*").alias("n"), quantiles[i].alias("valor"))
         for i, p in enumerate(percents)
     )
-    return report(rows, F.array(*lines))
+    return report(rows.coalesce(_MAX_SKETCHING_TASKS), F.array(*lines))
 
 
 def correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -130,7 +135,8 @@ def sketched_medians(
     rank_error: float = MEDIAN_RANK_ERROR,
 ) -> DataFrame:
     """Per group, batch or stream: ``n``, the sketched ``mediana`` and the ``media``."""
-    return rows.groupBy(*groups).agg(
+    bounded = rows.coalesce(_MAX_SKETCHING_TASKS)
+    return bounded.groupBy(*groups).agg(
         F.count("*").alias("n"),
         sketched_quantiles(value, [50], rank_error)[0].alias("mediana"),
         F.avg(value).alias("media"),

@@ -8,6 +8,8 @@ whether or not it is sent again.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ __all__ = ["stream_prepare_deliveries", "stream_latest_records"]
 _PREPARED, _LATEST = "prepared_deliveries", "latest_records"
 _PREPARED_LINE = (*LINE_KEY, *PREPARED_COLUMNS)
 
+_MAX_FILE_RANGES = 32
+
 
 def stream_prepare_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -69,7 +73,7 @@ def preparation_job(spark: SparkSession, data_dir: str, output_dir: str) -> Stre
     table = prepared_deliveries(spark, output_dir)
 
     def store(lines: DataFrame, catalogue: DataFrame, batch_id: int) -> None:
-        in_range = _file_range(lines)
+        in_range = _file_ranges(lines)
         parsed = harmonise(deliveries.parse_lines(lines, catalogue.where(in_range)))
         kept = filter_parsed(parsed, F.col("motivo").isNotNull() | passes(RULES))
         rows = deliveries.with_destination(kept.select(*_PREPARED_LINE, "motivo", "line_text"))
@@ -97,7 +101,7 @@ def latest_records_job(spark: SparkSession, data_dir: str, output_dir: str) -> S
     table = UpsertTable(log, PERSON_KEY, deliveries.RECENCY)
 
     def store(lines: DataFrame, catalogue: DataFrame, batch_id: int) -> None:
-        rows = deliveries.parse_lines(lines, catalogue.where(_file_range(lines))).select(*columns)
+        rows = deliveries.parse_lines(lines, catalogue.where(_file_ranges(lines))).select(*columns)
         table.write(filter_parsed(rows, none_null(PERSON)), batch_id)
 
     return _job_on_listed_lines(spark, data_dir, output_dir, _LATEST, store, table.read)
@@ -131,6 +135,12 @@ def _waiting_lines(spark: SparkSession, output_dir: str, name: str) -> AppendTab
     return AppendTable(spark, child(output_dir, "waiting", name), LINES_SCHEMA)
 
 
-def _file_range(lines: DataFrame) -> Column:
-    """A filter on the span of the lines' file ids, by which Parquet scans skip older deliveries."""
-    return F.col("file_id").between(*lines.agg(F.min("file_id"), F.max("file_id")).first())
+def _file_ranges(lines: DataFrame) -> Column:
+    """A filter on a few spans of the lines' file ids, by which Parquet scans skip other deliveries.
+
+    One old line that is sent again adds a span of its own, not all the history in between.
+    """
+    low, high = lines.agg(F.min("file_id"), F.max("file_id")).first()
+    part = F.width_bucket("file_id", F.lit(low), F.lit(high), _MAX_FILE_RANGES)
+    spans = lines.groupBy(part).agg(F.min("file_id"), F.max("file_id")).collect()
+    return reduce(or_, (F.col("file_id").between(*ends) for _, *ends in spans), F.lit(False))
