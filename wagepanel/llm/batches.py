@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ from wagepanel.llm.columns import whole_text
 # Work arrays take some tens of times the bytes of the text that they describe.
 CHUNK_BYTES = 2**20
 
+# Spark's default of 64 MB is held several times over by each task, outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 # An odd constant with well-mixed bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,6 +55,7 @@ def apply_to_texts(
     text_column: str, make_kernel: Callable[[], Kernel], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A struct column computed from whole texts. Each task makes one kernel for all its chunks."""
+    _limit_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -66,6 +70,24 @@ def apply_to_texts(
     return F.arrow_udf(compute, struct)(whole_text(text_column))
 
 
+def map_texts(
+    docs: DataFrame,
+    text_column: str,
+    make_rows: Callable[[pa.Array], dict],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """Any number of rows from each chunk of whole texts; ``make_rows`` returns their columns."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch[0], chunk_bytes):
+                yield pa.record_batch(make_rows(batch[0][chunk]))
+
+    _limit_batches(docs.sparkSession)
+    return docs.select(whole_text(text_column).alias("text")).mapInArrow(compute, schema)
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, of about ``chunk_bytes`` each."""
     return chunks_of(pc.binary_length(texts).to_numpy(), chunk_bytes)
@@ -126,3 +148,9 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an Arrow column of lists without nulls."""
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session send small batches to Python, unless it has chosen a size itself."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))

@@ -19,12 +19,12 @@ from wagepanel.llm.batches import (
     apply_to_texts,
     chunks_of,
     list_array,
+    map_texts,
     offsets_of,
     ranges,
     run_sums,
-    text_chunks,
 )
-from wagepanel.llm.columns import whole_text, with_fields
+from wagepanel.llm.columns import with_fields
 from wagepanel.llm.hmm import Hmm
 from wagepanel.llm.lexicon import CHUNK_BYTES, Lexicon, build_lexicon, count_tokens, tokens_of
 from wagepanel.storage import staged
@@ -128,18 +128,15 @@ def _stored_windows(docs: DataFrame, text: str, lexicon: Lexicon, window: int) -
     """The corpus as rows of up to ``window`` packed symbols, so that it is tokenised only once."""
     packed_type = _packed_type(len(lexicon.frequencies))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch[0], CHUNK_BYTES):
-                tokens = tokens_of(batch[0][chunk])
-                symbols = lexicon.look_up(tokens.vocabulary)[0].astype(packed_type)[tokens.codes]
-                pieces = -(-tokens.counts // window)
-                within = window * ranges(np.zeros_like(pieces), pieces)
-                starts = np.repeat(tokens.offsets[:-1], pieces) + within
-                rows = [piece.tobytes() for piece in np.split(symbols, starts[1:])]
-                yield pa.record_batch({"symbols": rows})
-
-    return staged(docs.select(whole_text(text).alias("text")).mapInArrow(encode, "symbols binary"))
+    def encode(texts: pa.Array) -> dict:
+        tokens = tokens_of(texts)
+        symbols = lexicon.look_up(tokens.vocabulary)[0].astype(packed_type)[tokens.codes]
+        pieces = -(-tokens.counts // window)
+        within = window * ranges(np.zeros_like(pieces), pieces)
+        starts = np.repeat(tokens.offsets[:-1], pieces) + within
+        return {"symbols": [piece.tobytes() for piece in np.split(symbols, starts[1:])]}
+
+    return staged(map_texts(docs, text, encode, "symbols binary", CHUNK_BYTES))
 
 
 def _expected_counts(windows: DataFrame, hmm: Hmm) -> np.ndarray:

@@ -6,7 +6,6 @@ one more slot, of count zero, for the tokens that training never saw.
 """
 
 import zlib
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagepanel.llm.batches import Words, split_words, text_chunks
-from wagepanel.llm.columns import whole_text
+from wagepanel.llm.batches import Words, map_texts, split_words
 from wagepanel.storage import staged
 
 # The token that ends every text. No word is empty, so no word can be taken for it.
@@ -77,15 +75,11 @@ def tokens_of(texts: pa.Array) -> Words:
 def count_tokens(docs: DataFrame, text: str) -> DataFrame:
     """A stored table of every distinct ``token`` with its ``count``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch[0], CHUNK_BYTES):
-                tokens = tokens_of(batch[0][chunk])
-                yield pa.record_batch({"token": tokens.vocabulary, "n": np.bincount(tokens.codes)})
+    def count(texts: pa.Array) -> dict:
+        tokens = tokens_of(texts)
+        return {"token": tokens.vocabulary, "n": np.bincount(tokens.codes)}
 
-    partial_counts = docs.select(whole_text(text).alias("text")).mapInArrow(
-        count, "token string, n long"
-    )
+    partial_counts = map_texts(docs, text, count, "token string, n long", CHUNK_BYTES)
     return staged(partial_counts.groupBy("token").agg(F.sum("n").alias("count")))
 
 
