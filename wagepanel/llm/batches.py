@@ -113,7 +113,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def gram_hashes(hashes: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rolling hash of every run of ``k`` words within a text, and the texts' offsets in them."""
+    """The rolling hash of every run of ``k`` words within a text, and each text's offset."""
     n = max(len(hashes) - k + 1, 0)
     rolling = np.zeros(n, np.uint64)
     for place in range(k):

@@ -111,7 +111,7 @@ def score_texts(
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
-    whole = scored.drop("unresolved").join(resolved, "row", "left").fillna(0, ["n_rare", "log_rare"])
+    whole = scored.join(resolved, "row", "left").fillna(0, ["n_rare", "log_rare"])
     log_total = float(np.log10(lexicon.n_tokens + lexicon.n_distinct + 1))
     base_score = F.col("log_counts") + F.col("log_rare") - F.col("n_tokens") * log_total
     return whole.select(
@@ -156,8 +156,8 @@ def _expected_counts(windows: DataFrame, hmm: Hmm) -> np.ndarray:
         rows = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([rows, *counts[rows].T.astype(np.float32)], ["row", *names])
 
-    partial_counts = windows.mapInArrow(count, ", ".join(["row long", *(f"{n} float" for n in names)]))
-    rows, *sums = partial_counts.groupBy("row").sum(*names).toArrow().columns
+    schema = ", ".join(["row long", *(f"{name} float" for name in names)])
+    rows, *sums = windows.mapInArrow(count, schema).groupBy("row").sum(*names).toArrow().columns
     counts = np.zeros(shape)
     counts[rows.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
     return counts
