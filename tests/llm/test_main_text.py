@@ -33,6 +33,10 @@ LAYOUTS = {
     f'<div class="comment-list"><p>{NOISE}</div></div>',
     "no hints": f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div></div><div><div>Call us"
     f" today</div><ul>{LINKS}</ul></div><div>&copy; 2020 Example</div>",
+    "prose around it": f"<div><p>{NOISE}</div><h1>Site</h1><ul>{LINKS}</ul>"
+    f"<div>{BODY.replace('h1', 'h2')}</div><div><h3>Yours</h3>{f'<div><p>{NOISE}</div>' * 2}</div>",
+    "sections": f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{ONE}<p>Yes.</div><div><p>{TWO}<ul>"
+    f"<li>first<li>second</ul></div><div><p>{THREE}</div></div><div><div><p>{NOISE}</div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
     "interrupted": f"<article><header><h1><a href=/>Title</a></h1><p>Share this</header><p>{ONE}"
     f'<div class="ad">{NOISE}</div><p>Yes.<span class="sponsored">Buy</span><form><label>Mail'
@@ -47,6 +51,11 @@ def fitted(spark, sample_corpus):
     return fit_block_classifier(read_table(spark, sample_corpus, "pages"), sample_pages=100)
 
 
+def article_of(html):
+    article = re.search("(?s)<article>(.*)</article>", html)[1]
+    return " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 nodes = st.integers(0, 6)
 
 
@@ -69,6 +78,13 @@ def test_layouts_that_the_classifier_was_not_fitted_on(fitted, layout):
         assert main_text(f"<title>Tab</title>{LAYOUTS[layout]}", weights) == CONTENT
 
 
+def test_sample_pages_with_their_landmarks_erased(sample_corpus, fitted):
+    pages = pq.read_table(f"{sample_corpus}/pages.parquet")["html"].to_pylist()
+    bare = [re.sub('(article|nav|footer|div class="ad")>', "div>", page) for page in pages]
+    exact = [main_text(html, fitted) == article_of(page) for html, page in zip(bare, pages)]
+    assert sum(exact) > 0.95 * len(pages)
+
+
 def test_neighbours_decide_about_a_doubtful_block():
     link = '<p><a href="/more">the full report</a></p>'
     assert "report" in main_text(f"<article><p>{ONE}</p>{link}<p>{TWO}</p></article>")
@@ -94,8 +110,7 @@ def test_any_markup_gives_collapsed_text(parts):
 def test_the_query_returns_each_sample_page_s_article(spark, sample_corpus):
     expected = []
     for page in pq.read_table(f"{sample_corpus}/pages.parquet").to_pylist():
-        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
-        text = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = article_of(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(rows_of(queries.html_main_text(spark, sample_corpus)), expected)
 

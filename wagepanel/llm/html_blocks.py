@@ -52,7 +52,8 @@ class Block(NamedTuple):
     """A run of text between two block-level tags.
 
     ``container`` numbers the parent of the block's element, looking through lists, tables and
-    quotations. ``distance`` counts the steps through the tree from the block before.
+    quotations. ``distance`` counts the steps through the tree from the block before, and ``fork``
+    is the depth of the lowest element that holds both.
     """
 
     text: str
@@ -61,6 +62,7 @@ class Block(NamedTuple):
     link_share: float
     container: int
     distance: int
+    fork: int
 
 
 class _Element(NamedTuple):
@@ -134,9 +136,10 @@ class _BlockReader(HTMLParser):
         """Turn the text gathered so far into a block, unless it is blank."""
         if text := " ".join("".join(self._parts).split()):
             here, link_share = self._stack[-1], min(self._linked_chars / len(text), 1.0)
-            distance = self._last_depth + here.depth - 2 * self._shallowest
+            fork = self._shallowest
+            distance = self._last_depth + here.depth - 2 * fork
             self.blocks.append(
-                Block(text, here.block_tag, here.region, link_share, here.container, distance)
+                Block(text, here.block_tag, here.region, link_share, here.container, distance, fork)
             )
             self._last_depth = self._shallowest = here.depth
         self._parts, self._linked_chars = [], 0

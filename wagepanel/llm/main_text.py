@@ -11,7 +11,7 @@ markup says what they are, and carries that over to pages whose markup says noth
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from math import log1p
+from math import inf, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from wagepanel.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, split
 from wagepanel.llm.min_cut import source_side
 
 # The classifier's weights before training, for the features of ``_features`` in their order.
-PRIOR_WEIGHTS = (-4.0, 0.7, -4.0, 0.5, 1.0, 1.5, 3.5)
+PRIOR_WEIGHTS = (-6.5, 0.7, -4.0, 0.5, 1.0, 1.5, 2.0, 5.5)
 
 # How hard training is pulled back to those weights, for each example and in all.
 _PULL_PER_EXAMPLE, _PULL = 0.02, 5.0
@@ -40,6 +40,7 @@ _ADJACENT, _SAME_PARENT = 1.5, 1.0
 _UNIT = 100
 
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_LINKS_OF_A_MENU = 3
 
 
 def fit_block_classifier(
@@ -88,12 +89,12 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
 
 
 def _features(blocks: Sequence[Block]) -> np.ndarray:
-    """How each block looks. The last feature is its parent's share of the page's running text."""
+    """How each block looks, and where it lies relative to the page's running text."""
     prose = Counter()
     for block in blocks:
         if block.region != FURNITURE:
             prose[block.container] += len(block.text) * (1 - block.link_share)
-    total = prose.total() or 1
+    total, core = prose.total() or 1, _core(blocks, prose)
     rows = [
         (
             1,
@@ -103,12 +104,39 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
             block.tag == "p",
             block.tag in _HEADINGS,
             prose[block.container] / total,
+            place in core,
         )
-        for block in blocks
+        for place, block in enumerate(blocks)
     ]
     return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
 
 
+def _core(blocks: Sequence[Block], prose: Counter) -> range:
+    """The blocks of the lowest element that holds the richest container and its headline.
+
+    An ``h1`` with a menu after it names the site, not the article. Without a headline, a container
+    that has not twice the text of the next richest is taken for one of several sections.
+    """
+    if not prose:
+        return range(0)
+    (richest, chars), *rivals = prose.most_common(2)
+    own = [place for place, block in enumerate(blocks) if block.container == richest]
+    first, last, start, links = own[0], own[-1], own[-1], 0
+    while start and blocks[start].tag != "h1" and links < _LINKS_OF_A_MENU:
+        start -= 1
+        links += start < first and _link_share(blocks[start]) > 0.5
+    has_headline = blocks[start].tag == "h1"
+    first = min(first, start) if has_headline else first
+    depth = min((block.fork for block in blocks[first + 1 : last + 1]), default=inf)
+    if not has_headline and any(chars < 2 * other for _, other in rivals):
+        depth = max(block.fork for block in (blocks[first], *blocks[last + 1 : last + 2]))
+    while first and blocks[first].fork >= depth:
+        first -= 1
+    while last + 1 < len(blocks) and blocks[last + 1].fork >= depth:
+        last += 1
+    return range(first, last + 1)
+
+
 def _link_share(block: Block) -> float:
     """A headline often links to its own page, which says nothing against it."""
     return 0.0 if block.tag == "h1" else block.link_share
