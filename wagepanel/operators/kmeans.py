@@ -55,7 +55,9 @@ def _fine_clusters(points: Points, k: int, seed: int) -> Segmentation:
     laid_out = in_content_order(points.folded, features, partitions)
     scores = F.array(*map(Scale.standardise, scales, features))
     vectors = checkpointed(laid_out.select(array_to_vector(scores).alias("features"), COPIES))
-    model = KMeans(k=k, seed=seed, maxIter=_FINE_ITERATIONS, weightCol=COPIES).fit(vectors)
+    # The block solver, which Spark ML would choose by itself, fails on a single point.
+    estimator = KMeans(k=k, seed=seed, maxIter=_FINE_ITERATIONS, weightCol=COPIES, solver="row")
+    model = estimator.fit(vectors)
     centres = [tuple(map(Scale.restore, scales, centre)) for centre in model.clusterCenters()]
     return _numbered(features, centres)
 
