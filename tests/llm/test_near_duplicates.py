@@ -74,6 +74,7 @@ def test_groups_larger_than_a_task_lose_no_link(spark, tmp_path):
     # The most edited copies link with the original alone, or with nothing.
     texts = [edited(original, 1 + seed % 7, seed) for seed in range(160)] + [original] * 100
     texts += [f"{passage} {prose(10 + seed % 40, seed)}" for seed in range(100, 200)]
+    texts += [edited(text, 3, seed) for seed, text in enumerate(texts[-40:], start=200)]
     random.Random(0).shuffle(texts)
     docs = read_table(spark, write_documents(tmp_path, numbered(texts)), "documents")
     found = group_near_duplicates(docs, settings=MinHashSettings(block_texts=8))

@@ -7,9 +7,9 @@ No pair of documents is ever a row, and no bucket is capped.
    not once for each band. A task verifies a neighbourhood and returns a spanning forest.
 3. A neighbourhood too large for a task is dealt into blocks, in two independent ways. That joins
    the bulk of a large group of near copies at a cost in proportion to its size.
-4. What such a neighbourhood leaves apart is settled exactly. A text is out if too few of its
-   shingles occur in other components at all. The remaining texts outside the largest component
-   meet all remaining texts, block by block.
+4. What such a neighbourhood leaves apart is settled exactly, by prefix filtering (Chaudhuri et al.,
+   2006). Its texts form new and much smaller neighbourhoods by their rarest shingles, so a common
+   passage no longer holds them together. There, those outside the largest component meet all.
 """
 
 from collections.abc import Iterator
@@ -86,7 +86,7 @@ def _components(
     sets = staged(
         linkable.groupBy("digest", "n_shingles").agg(
             F.min("doc_id").alias("doc_id"),
-            F.first("bands").alias("bands"),
+            F.first("bands").alias("buckets"),
             F.count("*").alias("copies"),
         )
     )
@@ -101,9 +101,12 @@ def _components(
     if crowded.isEmpty():
         return signed, components
 
-    crowds = members.join(crowded, "centre", "left_semi")
-    crowds = staged(with_component(crowds, "doc_id", components, "label"))
-    seats = staged(_strays_against_all(_still_linkable(crowds, wanted_texts, settings), settings))
+    def labelled(rows: DataFrame) -> DataFrame:
+        return staged(with_component(rows, "doc_id", components, "label"))
+
+    crowds = labelled(members.join(crowded, "centre", "left_semi"))
+    regrouped = labelled(_neighbourhoods(_rarest_shingles(crowds, wanted_texts, settings)))
+    seats = staged(_strays_against_all(regrouped, settings))
     merges = connected_components(_verified_links(seats, wanted_texts, settings))
     merged = with_component(components, "component", merges, "component")
     return signed, staged(merges.unionByName(merged))
@@ -123,14 +126,14 @@ def _signatures(settings: MinHashSettings) -> Column:
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """(centre, doc_id, n_shingles), such that any two sets with a common band share a centre.
+    """(centre, doc_id, n_shingles), such that any two sets in a common bucket share a centre.
 
     A bucket's leader is its smallest member, and its centre the smallest leader of that leader.
     """
-    entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    shared = staged(buckets.where(F.col("n") > 1).drop("n"))
-    followers = staged(entries.join(shared, "band").drop("band").distinct())
+    entries = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    shared = staged(sizes.where(F.col("n") > 1).drop("n"))
+    followers = staged(entries.join(shared, "bucket").drop("bucket").distinct())
     centres = followers.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "centre")
     return followers.join(staged(centres), "leader").drop("leader").distinct()
 
@@ -150,20 +153,35 @@ def _dealt_into_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return _seats(deals.withColumn("label", F.col("doc_id")), F.col("deal"), block)
 
 
-def _still_linkable(crowds: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The members that have enough shingles in common with other components to link with one."""
+def _rarest_shingles(crowds: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each text's ``buckets``: so many of its rarest shingles that any partner must share one.
+
+    Only shingles that bridge two components can be shared with a new partner. A text with too few
+    of those has none, and is left out.
+    """
 
     def shingle(chunk: pa.Array) -> list:
         return [[own.view("int64") for own in shingle_sets(chunk, settings.shingle_words)]]
 
     shingles = apply_to_texts("text", lambda: shingle, "shingles array<long>")
     spread = texts.join(crowds, "doc_id").repartition("centre", "doc_id")
-    sets = staged(with_fields(spread, shingles).drop("text"))
-    entries = sets.select(*crowds.columns, F.explode("shingles").alias("shingle"))
+    numbered = spread.withColumn("number", F.monotonically_increasing_id())
+    sets = staged(with_fields(numbered, shingles).drop("text"))
+    own = ["number", "doc_id", "n_shingles"]
+    entries = sets.withColumn("n_shingles", F.size("shingles").cast("long")).select(
+        *own, "centre", "label", F.explode("shingles").alias("shingle")
+    )
     is_bridge = (F.min("label") < F.max("label")).alias("is_bridge")
-    bridges = staged(entries.groupBy("centre", "shingle").agg(is_bridge).where("is_bridge"))
-    counts = entries.join(bridges, ["centre", "shingle"]).groupBy(*crowds.columns).count()
-    return staged(counts.where(100 * F.col("count") >= settings.percent * F.col("n_shingles")))
+    counts = entries.groupBy("centre", "shingle").agg(F.count("*").alias("n"), is_bridge)
+    by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"]
+    ranked = (
+        entries.join(staged(counts.where("is_bridge")), ["centre", "shingle"])
+        .groupBy(*own)
+        .agg(by_rarity.alias("bridges"))
+    )
+    spare = F.size("bridges") - F.ceil(settings.percent * F.col("n_shingles") / 100).cast("int")
+    buckets = F.slice("bridges", 1, spare + 1).alias("buckets")
+    return staged(ranked.where(spare >= 0).select("doc_id", "n_shingles", buckets))
 
 
 def _strays_against_all(members: DataFrame, settings: MinHashSettings) -> DataFrame:
