@@ -10,7 +10,7 @@
 5. Some points are compared with all points, to audit the recall.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wagepanel.functions.expressions import fingerprint
 from wagepanel.llm.batches import flat_values, list_array, offsets_of
 from wagepanel.llm.columns import every_slice
 from wagepanel.llm.components import connected_components, with_component
@@ -90,23 +91,22 @@ def group_similar_vectors(
         F.col(vector).alias("vector"),
         _space(key, vector, label).alias("space"),
     )
-    usable = keyed.where(F.col("space").isNotNull())
+    digest = F.struct(*(fingerprint(["space", "vector"], seed) for seed in (0, 1)))
+    usable = keyed.where(F.col("space").isNotNull()).withColumn("digest", digest)
     points = staged(
-        usable.groupBy("space", "vector")
+        usable.groupBy("digest", "space", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("point", F.monotonically_increasing_id())
     )
-    findings = _search(points, _united_graph(points, settings), settings)
-    totals = findings.where(F.col("point").isNotNull()).groupBy("point").agg(
-        F.sum("n_points").alias("n_points"), F.sum("n_rows").alias("n_rows")
-    )
-    counted = staged(points.join(totals, "point", "left").fillna(0, ["n_points", "n_rows"]))
-    recall = _audited_recall(counted, settings)
+    findings = _search(points.drop("digest"), settings)
+    totals = findings.groupBy("point").agg(*(F.sum(n).alias(n) for n in ("n_points", "n_rows")))
+    counted = staged(points.drop("space", "vector").join(totals, "point", "left").fillna(0))
+    recall = _audited_recall(points, counted, settings)
     if recall < settings.min_recall:
         raise LowRecallError(f"the search found only {recall:.1%} of the audited links")
 
     n_links = (F.col("n_rows") + F.col("copies") - 1).alias("n_links")
-    linked = staged(usable.join(counted, ["space", "vector"]).select("vec_id", "first_id", n_links))
+    linked = staged(usable.join(counted, "digest").select("vec_id", "first_id", n_links))
     components = connected_components(
         findings.select("first_id", "linked_id").union(linked.select("vec_id", "first_id"))
     )
@@ -130,19 +130,19 @@ def _space(key: str, vector: str, label: str | None) -> Column:
     return F.when(usable, F.to_json(F.struct(group.alias("label"), F.size(values).alias("size"))))
 
 
-def _united_graph(points: DataFrame, settings: GraphSettings) -> DataFrame:
+def _united_graph(placed: DataFrame, settings: GraphSettings) -> DataFrame:
     """Each point in each of its shards, with the ``neighbours`` that any of them gave it.
 
     Its ``exits`` are its home and the shards in which it has a close neighbour.
     """
-    placed = overlapping_shards(points, settings.shard_size, settings.fit_sample)
-    schema = "point long, neighbours array<long>, exit string"
+    schema = "shard string, point long, neighbours array<long>, is_exit boolean"
     lists = placed.groupBy("shard").applyInArrow(lambda rows: _build_shard(settings, rows), schema)
     united = lists.groupBy("point").agg(
+        F.explode(F.collect_list("shard")).alias("shard"),
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
-        F.collect_list("exit").alias("exits"),
+        F.collect_list(F.when(F.col("is_exit"), F.col("shard"))).alias("exits"),
     )
-    return staged(placed.join(united, "point"))
+    return staged(united)
 
 
 def _build_shard(settings: GraphSettings, shard: pa.Table) -> pa.Table:
@@ -154,44 +154,69 @@ def _build_shard(settings: GraphSettings, shard: pa.Table) -> pa.Table:
     has_close = present[:, 0] & (nearest >= settings.threshold - settings.slack)
     return pa.table(
         {
+            "shard": shard["shard"],
             "point": points,
             "neighbours": list_array(points[neighbours[present]], offsets_of(present.sum(axis=1))),
-            "exit": pc.if_else(has_close | shard["home"].to_numpy(), shard["shard"], None),
+            "is_exit": has_close | shard["home"].to_numpy(),
         }
     )
 
 
-def _search(points: DataFrame, graph: DataFrame, settings: GraphSettings) -> DataFrame:
-    """The findings of all visits of points to shards. No point visits a shard twice."""
-    visits = [graph.select("shard", "point", F.col("point").alias("entry"))]
-    findings = []
-    while not findings or not visits[-1].isEmpty():
-        findings.append(staged(_visit(points, graph, visits[-1], settings)))
+def _search(points: DataFrame, settings: GraphSettings) -> DataFrame:
+    """The findings of all points in their own shards and wherever those lead, each once."""
+    placed = overlapping_shards(points, settings.shard_size, settings.fit_sample)
+    graph = _united_graph(placed, settings)
+
+    def search_own(rows: pa.Table, lists: pa.Table) -> pa.Table:
+        shard, lists = rows.sort_by("point"), lists.sort_by("point")
+        for name in ("neighbours", "exits"):
+            shard = shard.append_column(name, lists[name])
+        return _search_shard(settings, shard, shard.append_column("entry", shard["point"]))
+
+    findings = [_in_groups(placed, graph, ["shard"], search_own)]
+    visited = graph.select("shard", "point")
+    while True:
         onward = findings[-1].select("point", F.inline("onward"))
         wished = onward.groupBy("shard", "point").agg(F.min("entry").alias("entry"))
-        visits.append(staged(wished.join(pool(visits), ["shard", "point"], "left_anti")))
-    return pool(findings)
+        visits = staged(wished.join(visited, ["shard", "point"], "left_anti"))
+        if visits.isEmpty():
+            return pool(findings)
+        visited = visited.union(visits.select("shard", "point"))
+        findings.append(_visit(points, placed, graph, visits, settings))
 
 
 def _visit(
-    points: DataFrame, graph: DataFrame, visits: DataFrame, settings: GraphSettings
+    points: DataFrame,
+    placed: DataFrame,
+    graph: DataFrame,
+    visits: DataFrame,
+    settings: GraphSettings,
 ) -> DataFrame:
     """A shard with many visitors is copied to several tasks, which share them."""
-    loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / settings.shard_size).alias("slices"))
-    hosts = graph.join(loads, "shard").withColumn("slice", every_slice("slices"))
+    slices = F.ceil(F.count("*") / settings.shard_size).alias("slices")
+    loads = staged(visits.groupBy("shard").agg(slices))
+    hosts = (
+        placed.join(loads, "shard")
+        .join(graph.join(loads, "shard", "left_semi"), ["shard", "point"])
+        .withColumn("slice", every_slice("slices"))
+    )
     visitors = (
-        visits.join(loads, "shard")
-        .join(points.select("point", "first_id", "vector"), "point")
+        points.select("point", "first_id", "vector")
+        .join(visits, "point")
+        .join(loads, "shard")
         .withColumn("slice", F.pmod(F.xxhash64("point"), "slices"))
     )
-    # Both sides stem from the graph, and Spark tells them apart only by columns of their own.
-    visitors = visitors.toDF(*visitors.columns)
-    together = hosts.groupBy("shard", "slice").cogroup(visitors.groupBy("shard", "slice"))
-    return together.applyInArrow(
-        lambda shard, guests: _search_shard(settings, shard, guests), from_arrow_schema(_FINDINGS)
+    return _in_groups(
+        hosts, visitors, ["shard", "slice"], lambda own, other: _search_shard(settings, own, other)
     )
 
 
+def _in_groups(left: DataFrame, right: DataFrame, keys: list[str], search: Callable) -> DataFrame:
+    # Both sides stem from the points, and Spark tells them apart only by columns of their own.
+    together = left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+    return staged(together.applyInArrow(search, from_arrow_schema(_FINDINGS)))
+
+
 def _search_shard(settings: GraphSettings, shard: pa.Table, visitors: pa.Table) -> pa.Table:
     shard = shard.sort_by("point")
     points, first_ids = shard["point"].to_numpy(), shard["first_id"].to_numpy()
@@ -264,13 +289,12 @@ def _adjacency(shard: pa.Table) -> np.ndarray:
     return adjacency
 
 
-def _audited_recall(counted: DataFrame, settings: GraphSettings) -> float:
+def _audited_recall(points: DataFrame, counted: DataFrame, settings: GraphSettings) -> float:
     """The share that the search found of the links that brute force finds for sampled points."""
-    is_sampled = F.pmod(F.xxhash64("space", "vector"), F.lit(counted.count() or 1))
-    sample = counted.where(is_sampled < settings.audit_sample).toArrow()
+    is_sampled = F.pmod(F.xxhash64("digest"), F.lit(points.count() or 1)) < settings.audit_sample
     probes = {
         space: (part["point"].to_numpy(), unit_vectors(part["vector"]))
-        for space, part in _by_space(sample)
+        for space, part in _by_space(points.where(is_sampled).toArrow())
     }
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,9 +308,10 @@ def _audited_recall(counted: DataFrame, settings: GraphSettings) -> float:
                         links += np.sum(linked & (points[:, None] != part["point"].to_numpy()))
         yield pa.record_batch({"links": pa.array([links], pa.int64())})
 
-    blocks = counted.select("space", "point", "vector").mapInArrow(count_links, "links long")
+    blocks = points.select("space", "point", "vector").mapInArrow(count_links, "links long")
     true_links = blocks.agg(F.sum("links")).first()[0]
-    return pc.sum(sample["n_points"]).as_py() / true_links if true_links else 1.0
+    found_links = counted.where(is_sampled).agg(F.sum("n_points")).first()[0]
+    return found_links / true_links if true_links else 1.0
 
 
 def _by_space(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, pa.Table | pa.RecordBatch]]:
