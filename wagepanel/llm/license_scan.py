@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from wagepanel.errors import InputError
 from wagepanel.llm.batches import apply_to_texts, gram_hashes, list_array, split_words
-from wagepanel.llm.columns import count_matches, whole_text
+from wagepanel.llm.columns import whole_text, with_fields
 from wagepanel.llm.license_templates import TEMPLATES, Template
 from wagepanel.operators.frames import local_frame
 from wagepanel.operators.joins import split_by_bitmap
@@ -31,10 +31,12 @@ from wagepanel.storage import staged
 MAX_TEMPLATE_WORDS = 1_000_000
 
 # A word is a run of ASCII letters, digits and characters outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 
-_MATCHES = "array<struct<start: long, end: long, template: int, label: string, score: double>>"
+_FINDINGS = (
+    "n_words long,"
+    " licenses array<struct<start: long, end: long, template: int, label: string, score: double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -78,16 +80,10 @@ def find_licenses(
     votes = _text_grams(with_text(rows), sorted(set(sizes))).join(F.broadcast(index), "gram")
     spans = staged(_voted_spans(votes))
     suspects, others = split_by_bitmap(rows, spans, ["text_hash"])
-    verified = with_text(suspects.join(spans, "text_hash", "left")).select(
-        "row", _verified(templates, voting.min_score).alias("licenses")
-    )
-    scanned = verified.union(others.select("row", F.array().cast(_MATCHES)))
+    marked = suspects.join(spans, "text_hash", "left").unionByName(others, allowMissingColumns=True)
+    scanned = with_fields(with_text(marked), _findings(templates, voting.min_score))
     own = [name for name in docs.columns if name.lower() not in ("n_words", "licenses")]
-    return with_text(scanned).select(
-        *(F.col("row")[name].alias(name) for name in own),
-        count_matches(whole_text("text"), _WORD).alias("n_words"),
-        "licenses",
-    )
+    return scanned.select(*(F.col("row")[name].alias(name) for name in own), "n_words", "licenses")
 
 
 def _words_of(text: bytes) -> list[bytes]:
@@ -151,11 +147,11 @@ def _voted_spans(votes: DataFrame) -> DataFrame:
     return bands.where(F.col("votes") >= F.col("needed")).groupBy("text_hash").agg(spans)
 
 
-def _verified(templates: Sequence[Template], min_score: float) -> Column:
-    """The spans whose words, and not just their hashes, agree with their template's."""
+def _findings(templates: Sequence[Template], min_score: float) -> Column:
+    """A text's length, and the spans whose words, not just their hashes, agree with a template."""
     wordings = [_words_of(template.wording.encode()) for template in templates]
 
-    def matches(text: bytes, spans: list[dict]) -> list[tuple]:
+    def matches(text: bytes, spans: list[dict]) -> tuple[int, list[tuple]]:
         words, found = _words_of(text), set()
         for start, end, number in map(dict.values, spans):
             template, wording = templates[number], wordings[number]
@@ -165,11 +161,12 @@ def _verified(templates: Sequence[Template], min_score: float) -> Column:
             if runs and score >= (1 if template.phrase else min_score):
                 first, last = start + runs[0].a, start + runs[-1].a + runs[-1].size
                 found.add((first, last, number, template.label, score))
-        return sorted(found)
+        return len(words), sorted(found)
 
     def verify(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.cast(pa.binary()), spans.to_pylist())
         return pa.array([matches(text.as_py(), own or []) for text, own in pairs], arrow_type)
 
-    arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
-    return F.arrow_udf(verify, _MATCHES)(whole_text("text"), "spans")
+    struct = StructType.fromDDL(_FINDINGS)
+    arrow_type = to_arrow_type(struct)
+    return F.arrow_udf(verify, struct)(whole_text("text"), "spans")
