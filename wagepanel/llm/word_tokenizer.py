@@ -1,5 +1,7 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library, each distinct word only once."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -49,12 +51,23 @@ class WordTokenizer:
         return self._cache.encode(split_words(_with_fewer_spellings(texts)))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.array(self._encode_whole([f" {_SEPARATOR} ".join([*words, ""])])[0], np.int32)
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        """A word of a-z alone needs no normalising or splitting, and goes straight to the model."""
+        plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        rest = [word for word, is_plain in zip(words, plain) if not is_plain]
+        tokenize, others = self._tokenizer.model.tokenize, iter(self._encode_together(rest))
+        each = [
+            [token.id for token in tokenize(word)] if is_plain else next(others)
+            for word, is_plain in zip(words, plain)
+        ]
+        lists = pa.array(each, pa.list_(pa.int32()))
+        return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+
+    def _encode_together(self, words: list[str]) -> list[list[int]]:
+        (ids,) = self._encode_whole([f" {_SEPARATOR} ".join([*words, ""])])
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids)).tolist()
         if len(self._separator_ids) == 1 and len(ends) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        each = pa.array(self._encode_whole(words), pa.list_(pa.int32()))
-        return each.flatten().to_numpy(), each.value_lengths().to_numpy()
+            return [ids[last + 1 : end] for last, end in pairwise([-1, *ends])]
+        return self._encode_whole(words)
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
