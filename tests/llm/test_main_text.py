@@ -42,6 +42,19 @@ LAYOUTS = {
     f'<div class="ad">{NOISE}</div><p>Yes.<span class="sponsored">Buy</span><form><label>Mail'
     f"<input><button>Go</button></form><p hidden>{NOISE}<p>{TWO}<script>x='</p>'</script><ul>"
     f"<li>first<li>second</ul><p>{THREE}</p><ul>{LINKS}</ul></article>",
+    "form around the page": f'<form><ul>{LINKS}</ul><div class="content">{BODY}</div>'
+    f'<div class="footer">{NOISE}</div></form>',
+    "wrappers named after furniture": f'<form><nav>{LINKS}</nav><div class="content-sidebar-wrap">'
+    f"<article>{BODY}</article><aside>{f'<p>{NOISE}' * 9}</aside></div></form>",
+    "state in a class name": f'<nav>{LINKS}</nav><article class="post comments-open">{BODY}'
+    f'</article><div class="comments"><p>{NOISE}</div>',
+    "unclosed header": f"<header><ul>{LINKS}</ul><article>{BODY}</article><footer>{NOISE}",
+    "unclosed menu": f"<nav><ul>{LINKS}</ul><div>{BODY}</div><footer>{NOISE}",
+    "teasers": f"<main><article>{BODY}</article><section><h2>More</h2>"
+    f"{f'<article><h3><a href=/x>Other story</a></h3><p>{NOISE}</article>' * 2}</section></main>",
+    "replies in the article": f"<article>{BODY}<section>{f'<article><p>{NOISE}</article>' * 2}",
+    "prose in the main column": f"<main><div><p>{NOISE}</div><article>{BODY}</article><p>{NOISE}",
+    "invisible": f'<article>{BODY}<p style="visibility: hidden">{NOISE}</article>',
 }
 MARKUP = re.findall(r"<[^<>]*>|[<>&]", "".join(LAYOUTS.values()))
 
@@ -91,6 +104,22 @@ def test_neighbours_decide_about_a_doubtful_block():
     assert "report" not in main_text(f"<article><p>{ONE}</p><div><div>{link * 3}</div></div>")
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<header><h1>Site</h1><p>All the news of the valley.</header><article></article>",
+        f'<header><h1>Site</h1></header><div id="comments">{f"<p>{NOISE}" * 5}</div>',
+    ],
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(html):
+    assert main_text(html) == ""
+
+
+def test_a_wordy_masthead_does_not_displace_a_short_article():
+    masthead = f"<header><h1>Site</h1>{f'<p>{NOISE}' * 5}</header>"
+    assert main_text(f"{masthead}<article><p>Closed today.</article>") == "Closed today."
+
+
 def test_references_white_space_and_inline_markup():
     html = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600;&nbsp; un<b>bro</b>ken<br>line"
     assert main_text(html + f"<!-- x --> &#{'9' * 5000};<![x]>") == "a&b <i> é😀 unbroken line �"

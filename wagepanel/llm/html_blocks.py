@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -44,6 +45,9 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# A site's name and motto have fewer characters than this, and a headline with its article more.
+_MIN_ARTICLE_CHARS = 400
+
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -53,7 +57,8 @@ class Block(NamedTuple):
 
     ``container`` numbers the parent of the block's element, looking through lists, tables and
     quotations. ``distance`` counts the steps through the tree from the block before, and ``fork``
-    is the depth of the lowest element that holds both.
+    is the depth of the lowest element that holds both. ``furniture`` numbers the nearest element
+    around the block that is marked as such, and ``article`` the nearest ``<article>``; 0 is none.
     """
 
     text: str
@@ -63,6 +68,13 @@ class Block(NamedTuple):
     container: int
     distance: int
     fork: int
+    furniture: int
+    article: int
+
+    @property
+    def prose_chars(self) -> float:
+        """How many of its characters lie outside links."""
+        return len(self.text) * (1 - self.link_share)
 
 
 class _Element(NamedTuple):
@@ -75,6 +87,8 @@ class _Element(NamedTuple):
     container: int = 0
     depth: int = 0
     region: int = UNMARKED
+    furniture: int = 0
+    article: int = 0
     heads_article: bool = False
     linked: bool = False
     unread: bool = False
@@ -82,19 +96,67 @@ class _Element(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """The visible text of a page, with references decoded and white space collapsed."""
-    reader = _BlockReader()
+    page = _read(html)
+    if wrappers := _wrappers(page.blocks, page.outer_furniture):
+        page = _read(html, wrappers)
+    return _narrowed_to_headed_articles(page.blocks)
+
+
+def _read(html: str, wrappers: Collection[int] = ()) -> "_BlockReader":
+    reader = _BlockReader(wrappers)
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader
+
+
+def _wrappers(blocks: Sequence[Block], outer: Mapping[int, int]) -> set[int]:
+    """The elements that are marked as furniture, yet hold a headline and most of the prose.
+
+    Such are a form around the whole page, a "content-sidebar-wrap" and a header left unclosed.
+    """
+    if any(block.region == ARTICLE for block in blocks):
+        return set()
+    prose = Counter()
+    for block in blocks:
+        prose[block.furniture] += block.prose_chars
+    headed = _with_ancestors((block.furniture for block in blocks if block.tag == "h1"), outer)
+    richest = max(sorted(headed), key=lambda element: prose[element], default=0)
+    holds_article = prose[richest] > max(_MIN_ARTICLE_CHARS, 2 * prose[0])
+    return _with_ancestors([richest], outer) if holds_article else set()
+
+
+def _with_ancestors(elements: Iterable[int], outer: Mapping[int, int]) -> set[int]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = outer[element]
+    return found
+
+
+def _narrowed_to_headed_articles(blocks: list[Block]) -> list[Block]:
+    """An ``<article>`` with a headline overrules wider marks, and those of teasers and replies."""
+    headed = {block.article for block in blocks if (block.tag, block.region) == ("h1", ARTICLE)}
+    if not headed or 0 in headed:
+        return blocks
+    return [
+        block if block.article in headed else block._replace(region=min(block.region, UNMARKED))
+        for block in blocks
+    ]
 
 
 class _BlockReader(HTMLParser):
-    """Follows the open elements, and forgives those that are never closed or never opened."""
+    """Follows the open elements, and forgives those that are never closed or never opened.
+
+    Elements are numbered in page order. Those in ``wrappers`` are no furniture, whatever they say.
+    """
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int]):
         super().__init__()
         self.blocks: list[Block] = []
+        self.outer_furniture: dict[int, int] = {}
+        self._wrappers = wrappers
         self._stack = [_Element("")]
         self._open = Counter()
         self._parts: list[str] = []
@@ -138,43 +200,52 @@ class _BlockReader(HTMLParser):
             here, link_share = self._stack[-1], min(self._linked_chars / len(text), 1.0)
             fork = self._shallowest
             distance = self._last_depth + here.depth - 2 * fork
-            self.blocks.append(
-                Block(text, here.block_tag, here.region, link_share, here.container, distance, fork)
-            )
+            place = here.container, distance, fork, here.furniture, here.article
+            self.blocks.append(Block(text, here.block_tag, here.region, link_share, *place))
             self._last_depth = self._shallowest = here.depth
         self._parts, self._linked_chars = [], 0
 
     def _child(self, tag: str, attributes: dict[str, str]) -> _Element:
-        parent = self._stack[-1]
+        self._n_elements += 1
+        parent, number = self._stack[-1], self._n_elements
         unread = parent.unread or tag in _UNREAD or _is_hidden(attributes)
         linked = parent.linked or (tag == "a" and "href" in attributes)
         words = _name_words(attributes)
-        region = _region(tag, words, parent)
+        is_furniture = _marks_furniture(tag, words) and number not in self._wrappers
+        region = _region(tag, words, is_furniture, parent)
         if tag in _INLINE and (unread or region >= parent.region):
             return parent._replace(tag=tag, breaks=False, linked=linked, unread=unread)
         if unread:
             return parent._replace(tag=tag, breaks=False, block_tag=tag, unread=True)
-        self._n_elements += 1
+        if is_furniture:
+            self.outer_furniture[number] = parent.furniture
         is_head = parent.region == ARTICLE and (tag == "header" or "header" in words)
         return _Element(
             tag=tag,
             block_tag=tag,
-            number=parent.number if tag in _GROUPING else self._n_elements,
+            number=parent.number if tag in _GROUPING else number,
             container=parent.number,
             depth=parent.depth + 1,
             region=region,
+            furniture=number if is_furniture else parent.furniture,
+            article=number if tag == "article" else parent.article,
             heads_article=parent.heads_article or is_head,
             linked=linked,
         )
 
 
-def _region(tag: str, words: set[str], parent: _Element) -> int:
+def _marks_furniture(tag: str, words: set[str]) -> bool:
+    is_named = tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
+    return is_named or tag in _FURNITURE_TAGS
+
+
+def _region(tag: str, words: set[str], is_furniture: bool, parent: _Element) -> int:
     """Furniture stays furniture all the way down, but for ``main`` and an article's headline."""
     if tag in ("html", "body"):
         return parent.region
     if tag == "main" or (parent.heads_article and tag in ("h1", "h2")):
         return ARTICLE
-    if parent.region == FURNITURE or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+    if parent.region == FURNITURE or is_furniture:
         return FURNITURE
     return ARTICLE if tag == "article" or words & _ARTICLE_WORDS else parent.region
 
@@ -186,4 +257,4 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     style = attributes.get("style", "").replace(" ", "").lower()
-    return "hidden" in attributes or "display:none" in style
+    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style

@@ -93,7 +93,7 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
     prose = Counter()
     for block in blocks:
         if block.region != FURNITURE:
-            prose[block.container] += len(block.text) * (1 - block.link_share)
+            prose[block.container] += block.prose_chars
     total, core = prose.total() or 1, _core(blocks, prose)
     rows = [
         (
