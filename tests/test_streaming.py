@@ -174,3 +174,17 @@ def test_unfinished_batches_are_hidden_and_starting_over_is_refused(spark, tmp_p
     assert_same_rows(rows_of(table.read()), [(0,), (1,)])
     with pytest.raises(LostCheckpointError):
         table.write(spark.range(3), 0)
+
+
+def test_a_batch_does_not_list_the_table_s_history(spark, tmp_path, monkeypatch):
+    log = AppendTable(spark, str(tmp_path), "id bigint")
+    table = UpsertTable(log, ["id"])
+    table.write(spark.range(1), 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(AppendTable, "batches", lambda *_, **__: pytest.fail("listed the table"))
+        for batch_id in (1, 2, 2):
+            table.write(spark.range(batch_id, batch_id + 1), batch_id)
+        assert rows_of(log.last(before=2)) == [(1,)]
+        with pytest.raises(LostCheckpointError):
+            table.write(spark.range(1), 1)
+    assert sorted(rows_of(table.read())) == [(0,), (1,), (2,)]

@@ -2,6 +2,9 @@
 
 A micro-batch writes the folder ``batch=<id>`` and nothing else. A batch that is replayed after a
 stop overwrites its own folder, and readers see only folders whose write has finished.
+
+Batch ids have no gaps, so a batch looks only at its neighbours' folders. The whole table is listed
+for readers, for snapshots, and when the batch before is missing, as it is at the start.
 """
 
 import math
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wagepanel.errors import LostCheckpointError
 from wagepanel.operators.frames import latest_per_key, local_frame
-from wagepanel.storage import child, complete_children, write_table
+from wagepanel.storage import child, complete_children, is_complete, write_table
 
 _BATCH = "batch"
 
@@ -29,11 +32,11 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, which must be the last one again or a later one."""
-        if any(done > batch_id for done in self.batches()):
+        if self._is_ahead_of(batch_id):
             raise LostCheckpointError(
                 f"{self.path} is ahead of its stream's checkpoint; start again in a new folder"
             )
-        write_table(rows, child(self.path, f"{_BATCH}={batch_id}"), self.partition_by)
+        write_table(rows, self._folder(batch_id), self.partition_by)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -41,7 +44,9 @@ class AppendTable:
 
     def last(self, before: float = math.inf) -> DataFrame:
         """The rows of the last finished batch."""
-        return self.read_batches(self.batches(before)[-1:]).drop(_BATCH)
+        follows_one = math.isfinite(before) and self._has(before - 1)
+        batch_ids = [before - 1] if follows_one else self.batches(before)[-1:]
+        return self.read_batches(batch_ids).drop(_BATCH)
 
     def batches(self, before: float = math.inf) -> list[int]:
         """The ids of the finished batches, ascending."""
@@ -55,10 +60,21 @@ class AppendTable:
         no_rows = local_frame(self.spark, [], schema)
         if not batch_ids:
             return no_rows
-        folders = [child(self.path, f"{_BATCH}={batch_id}") for batch_id in batch_ids]
+        folders = map(self._folder, batch_ids)
         stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return stored.select(no_rows.columns)
 
+    def _folder(self, batch_id: int) -> str:
+        return child(self.path, f"{_BATCH}={batch_id}")
+
+    def _has(self, batch_id: int) -> bool:
+        return is_complete(self.spark, self._folder(batch_id))
+
+    def _is_ahead_of(self, batch_id: int) -> bool:
+        if self._has(batch_id - 1):
+            return self._has(batch_id + 1)
+        return any(done > batch_id for done in self.batches())
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -76,8 +92,7 @@ class UpsertTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert the rows of one batch. Without ``recency`` they must have distinct keys."""
-        earlier = self.log.batches(before=batch_id)
-        if self._is_snapshot(batch_id) and earlier:
+        if self._is_snapshot(batch_id) and (earlier := self.log.batches(before=batch_id)):
             changes = rows.withColumn(_BATCH, F.lit(batch_id))
             rows = self._merge(self.log.read_batches(self._live(earlier)).unionByName(changes))
         elif self.recency:
