@@ -7,11 +7,12 @@ group of copies is unfolded in slices, which go to different tasks.
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagepanel.operators.frames import COPIES, fold_copies
+from wagepanel.operators.frames import COPIES, collect_small, fold_copies, local_frame
 
 # The column that numbers identical rows from 0.
 COPY = "copia"
@@ -30,9 +31,29 @@ def numbered_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _unfolded(slices.where(~is_large).union(spread), columns)
 
 
-def unfolded_in_order(folded: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
-    """The rows that ``folded`` stands for, partitioned and ordered by their content alone."""
-    return _unfolded(in_content_order(_slices(folded), [*columns, "first"], partitions), columns)
+def unfolded_in_ranges(
+    folded: DataFrame, columns: Sequence[str], key: Column, overhead: int
+) -> DataFrame:
+    """The rows that ``folded`` stands for, partitioned and ordered by their content alone.
+
+    The ``balanced_partitions`` hold even ranges of ``key``, a whole number with few values. The
+    rows of a frequent value are spread over as many partitions as they fill.
+    """
+    keyed = folded.withColumn("key", key)
+    sizes = sorted(collect_small(keyed.groupBy("key").agg(F.sum(COPIES)), "the table of ranges"))
+    *starts, n = accumulate((size for _, size in sizes), initial=0)
+    lines = [(*line, start) for line, start in zip(sizes, starts)]
+    ranges = local_frame(folded.sparkSession, lines, "key bigint, size bigint, start bigint")
+    partitions = balanced_partitions(n, overhead)
+    place = F.col("start") + F.pmod(F.xxhash64(*columns, "first"), F.col("size"))
+    laid_out = (
+        _slices(keyed)
+        .join(F.broadcast(ranges), "key")
+        .select(*columns, COPIES, "first", (place * partitions / n).cast("int").alias("part"))
+        .repartitionById(partitions, "part")
+        .sortWithinPartitions(*columns)
+    )
+    return _unfolded(laid_out, columns).drop(COPY)
 
 
 def in_content_order(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:

@@ -1,30 +1,34 @@
-"""Random forest salary models: Spark ML's, with every tree grown on a bootstrap of the rows.
+"""Random forest salary models, with every tree grown on a bootstrap of the rows.
 
-Spark ML draws its random numbers by a row's place in its partition. The rows are therefore laid
-out by their content first, so the same rows and seed give the same forest on any cluster.
+The estimator is that of Spark ML's ``RandomForestRegressor``: a Poisson draw per row and tree, 32
+bins per number, one indicator per code, a third of the features on offer at each node, and splits
+by variance. The same rows and seed give the same forest on any cluster.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import json
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import wagepanel
 from wagepanel.codebook import SALARY, SEED
-from wagepanel.errors import NoTrainingRowsError
-from wagepanel.operators.copies import balanced_partitions, unfolded_in_order
+from wagepanel.errors import MissingTableError, NoTrainingRowsError
 from wagepanel.operators.features import ALL_PREDICTORS, Predictors
-from wagepanel.operators.frames import COPIES, fold_copies
-from wagepanel.session import concurrently
-from wagepanel.storage import checkpointed
+from wagepanel.operators.frames import local_frame
+from wagepanel.operators.grid import Grid, fit_grid
+from wagepanel.operators.trees import Tree, bootstrap_totals, grow_trees
+from wagepanel.storage import child, read_note, write_note, write_table
 
-# Each partition ships statistics for every node, which costs as much as this many rows do.
-_PARTITION_OVERHEAD = 2_000
-
-_PREDICTION = "forest_prediction"
+_TREE_SCHEMA = (
+    "tree int, questions array<int>, children array<int>, values array<double>, ends array<int>"
+)
+_GRID_NOTE = "_grid.json"
 
 
 @dataclass(frozen=True)
@@ -34,25 +38,47 @@ class ForestShape:
     num_trees: int
     max_depth: int
 
+    def features_per_node(self, features: int) -> int:
+        """How many of the features a node may choose from. A lone tree is offered all."""
+        return features if self.num_trees == 1 else math.ceil(features / 3)
+
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest together with its category encoding, as a Spark ML pipeline."""
+    """A fitted forest together with its bins and category encoding."""
 
-    pipeline: PipelineModel
+    grid: Grid
+    trees: Sequence[Tree]
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """``rows`` with the predicted salary in ``column``. An unseen code sets no indicator."""
-        return self.pipeline.transform(rows).select(*rows.columns, F.col(_PREDICTION).alias(column))
+        grid, trees = self.grid, self.trees
+        values = np.concatenate([tree.values for tree in trees])
+        lowest, highest = values.min(), values.max()
+
+        def mean_of_trees(cells: pa.Array) -> pa.Array:
+            distinct, places = np.unique(cells.to_numpy(), return_inverse=True)
+            answers = grid.answers(grid.bins(distinct))
+            mean = sum(tree.values[tree.leaves(answers)] for tree in trees) / len(trees)
+            # Rounding must not carry a mean of equal values beyond them.
+            return pa.array(mean.clip(lowest, highest)[places])
+
+        cloudpickle.register_pickle_by_value(wagepanel)
+        return rows.select("*", F.arrow_udf(mean_of_trees, "double")(grid.cell()).alias(column))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store encoding and trees, replacing an earlier model."""
-        self.pipeline.write().session(spark).overwrite().save(path)
+        lines = [(number, *astuple(tree)) for number, tree in enumerate(self.trees)]
+        write_table(local_frame(spark, lines, _TREE_SCHEMA).coalesce(1), path)
+        write_note(spark, child(path, _GRID_NOTE), json.dumps(asdict(self.grid)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """The forest that ``save`` stored at ``path``."""
-        return cls(PipelineModel.read().session(spark).load(path))
+        if not (grid := read_note(spark, child(path, _GRID_NOTE))):
+            raise MissingTableError(f"{path} holds no saved forest of this version")
+        lines = sorted(spark.read.schema(_TREE_SCHEMA).parquet(path).collect())
+        return cls(Grid(**json.loads(grid)), [Tree(*map(np.array, line[1:])) for line in lines])
 
 
 def fit_forests(
@@ -61,40 +87,37 @@ def fit_forests(
     predictors: Predictors = ALL_PREDICTORS,
     seed: int = SEED,
 ) -> tuple[dict[str, Forest], int]:
-    """One forest per shape, grown side by side on rows encoded once, and the number of rows."""
-    columns = [SALARY, *predictors.numeric, *predictors.codes]
-    folded = checkpointed(fold_copies(rows, columns))
-    n = folded.agg(F.sum(COPIES)).first()[0]
+    """One forest per shape, and the number of rows. ``rows`` are read four times for any shapes.
+
+    A tree's draws depend only on the seed and its number. Forests therefore share the work on the
+    levels that they have in common, and each comes out as if it had been grown alone.
+    """
+    n, lowest, highest = rows.agg(F.count("*"), F.min(SALARY), F.max(SALARY)).first()
     if not n:
         raise NoTrainingRowsError("there are no rows to grow a forest on")
-    encoder = _encoder(predictors).fit(folded)
-    laid_out = unfolded_in_order(folded, columns, balanced_partitions(n, _PARTITION_OVERHEAD))
-    training = checkpointed(encoder.transform(laid_out).select("features", SALARY))
-
-    def grow(name: str) -> Forest:
-        trees = RandomForestRegressor(
-            labelCol=SALARY,
-            predictionCol=_PREDICTION,
-            numTrees=shapes[name].num_trees,
-            maxDepth=shapes[name].max_depth,
-            seed=seed,
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            maxMemoryInMB=512,
-        ).fit(training)
-        return Forest(PipelineModel([*encoder.stages, trees]))
-
-    return concurrently(rows.sparkSession, grow, shapes), n
-
-
-def _encoder(predictors: Predictors) -> Pipeline:
-    """The numbers, followed by one indicator for each training code."""
-    codes = list(predictors.codes)
-    indexes = [f"{name}_index" for name in codes]
-    blocks = [f"{name}_indicators" for name in codes]
-    indexer = StringIndexer(
-        inputCols=codes, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"
-    )
-    stages = [indexer, OneHotEncoder(inputCols=indexes, outputCols=blocks)] if codes else []
-    assembler = VectorAssembler(inputCols=[*predictors.numeric, *blocks], outputCol="features")
-    return Pipeline(stages=[*stages, assembler])
+    grid = fit_grid(rows, predictors)
+    offers = {shape: shape.features_per_node(grid.features.max() + 1) for shape in shapes.values()}
+    totals = bootstrap_totals(rows, grid, len(_depths(list(offers))), seed).persist()
+    try:
+        grown = {}
+        for offer in set(offers.values()):
+            depths = _depths([shape for shape in offers if offers[shape] == offer])
+            grown[offer] = grow_trees(totals, grid, depths, offer, seed)
+    finally:
+        totals.unpersist()
+
+    def forest(shape: ForestShape) -> Forest:
+        trees = [tree.pruned(shape.max_depth) for tree in grown[offers[shape]][: shape.num_trees]]
+        # A bootstrap of a handful of rows may draw none, and such a tree has no vote.
+        trees = [tree for tree in trees if not np.isnan(tree.values[0])]
+        if not trees:
+            trees = [replace(Tree.root(), values=np.array(rows.agg(F.avg(SALARY)).first(), float))]
+        return Forest(grid, [replace(t, values=t.values.clip(lowest, highest)) for t in trees])
+
+    return {name: forest(shape) for name, shape in shapes.items()}, n
+
+
+def _depths(shapes: Sequence[ForestShape]) -> list[int]:
+    """For each tree, the greatest depth that any of the shapes needs of it."""
+    numbers = range(max((shape.num_trees for shape in shapes), default=0))
+    return [max(shape.max_depth for shape in shapes if n < shape.num_trees) for n in numbers]
