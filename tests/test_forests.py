@@ -12,7 +12,7 @@ from tests.regression import accuracy, ridge_predictions
 from wagepanel.codebook import CODE_PREDICTORS, NUMERIC_PREDICTORS, PREDICTORS, SALARY
 from wagepanel.errors import MissingTableError, NoTrainingRowsError
 from wagepanel.operators.features import Predictors
-from wagepanel.operators.forest import ForestShape, fit_forests
+from wagepanel.operators.forest import Forest, ForestShape, fit_forests
 from wagepanel.plans import diagnostics, training
 from wagepanel.sources.prepared import population
 
@@ -94,3 +94,9 @@ def test_no_forest_is_made_up_without_rows_or_saved_models(spark, empty_panel, t
         training.train_forest_models(spark, empty_panel)
     with pytest.raises(MissingTableError, match="holds no saved"):
         training.evaluate_out_of_time(spark, empty_panel, models_dir=str(tmp_path))
+
+
+def test_a_folder_in_another_format_is_not_taken_for_a_forest(spark, tmp_path):
+    Pipeline(stages=[]).fit(spark.range(1)).save(str(tmp_path / "forest"))
+    with pytest.raises(MissingTableError, match="no saved forest of this version"):
+        Forest.load(spark, str(tmp_path / "forest"))

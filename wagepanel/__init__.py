@@ -5,4 +5,4 @@ transforms DataFrames, ``plans`` composes them into batch jobs and ``streaming``
 follow a quarter while it is still in the field.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
