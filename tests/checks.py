@@ -84,8 +84,12 @@ def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
 
     moved, earlier = {}, finished_jobs()
     yield moved
-    numbers = {n for job in finished_jobs() - earlier for n in tracker.getJobInfo(job).stageIds}
-    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    jobs, store = finished_jobs() - earlier, context.statusStore()
+    numbers = {n for job in jobs for n in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark forgets skipped stages at once. None that ran may be missing.
+    stages = [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert completed == sum(store.job(job).numCompletedStages() for job in jobs)
     moved["read"] = sum(stage.inputRecords() for stage in stages)
     moved["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
 

@@ -57,10 +57,7 @@ class Grid:
 
     def cell(self) -> Column:
         """The number of a row's cell. Cells with the same codes have neighbouring numbers."""
-        bins = [
-            if_present(name, F.expr(_bisection(name, cuts, 0, len(cuts))))
-            for name, cuts in self.cuts.items()
-        ]
+        bins = [if_present(name, _cuts_below(name, cuts)) for name, cuts in self.cuts.items()]
         for name, levels in self.levels.items():
             known = F.lit(list(levels)).cast("array<string>")
             bins.append(F.coalesce(F.array_position(known, F.col(name).cast("string")), F.lit(0)))
@@ -129,10 +126,8 @@ def _cuts(runs: Sequence[Row]) -> list[float]:
     return cuts
 
 
-def _bisection(name: str, cuts: Sequence[float], first: int, last: int) -> str:
-    """SQL for the bin of a number that is known to lie in the bins ``first`` to ``last``."""
-    if first == last:
-        return str(first)
-    middle = (first + last) // 2
-    lower, upper = _bisection(name, cuts, first, middle), _bisection(name, cuts, middle + 1, last)
-    return f"if({name} <= double('{cuts[middle]!r}'), {lower}, {upper})"
+def _cuts_below(name: str, cuts: Sequence[float]) -> Column:
+    """A number's bin. A comparison per cut would generate code too long for the JVM to compile."""
+    value = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    among_cuts = F.sort_array(F.concat(F.array(*map(F.lit, cuts)), F.array(value)))
+    return F.array_position(among_cuts, value) - 1
