@@ -27,3 +27,7 @@ def reads_per_row(spark, small_panel, tmp_path_factory):
 
 def test_cross_validating(reads_per_row):
     assert reads_per_row(validation.cross_validate_models) < 4 * READS_PER_FOREST
+
+
+def test_comparing_forests(reads_per_row):
+    assert reads_per_row(training.train_forest_models) < READS_PER_FOREST

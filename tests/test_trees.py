@@ -96,3 +96,12 @@ def test_a_single_row_gives_its_own_salary(spark):
     forests, _ = fit_forests(rows, {"forest": ForestShape(30, 3)}, AGE_AND_AREA)
     scored = forests["forest"].predict(workers(spark, 20)).collect()
     assert {row.prediction for row in scored} == {rows.first()[SALARY]}
+
+
+def test_a_forest_grown_beside_a_larger_one_is_the_one_grown_alone(spark):
+    rows, small = workers(spark, 3_000), {"small": ForestShape(4, 2)}
+    alone, _ = fit_forests(rows, small, WITH_HOURS)
+    together, _ = fit_forests(rows, small | {"large": ForestShape(12, 4)}, WITH_HOURS)
+    assert [tree.depth for tree in together["small"].trees] == [2] * 4
+    assert [tree.depth for tree in together["large"].trees] == [4] * 12
+    assert together["small"].predict(rows).collect() == alone["small"].predict(rows).collect()
