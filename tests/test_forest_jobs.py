@@ -31,3 +31,7 @@ def test_cross_validating(reads_per_row):
 
 def test_comparing_forests(reads_per_row):
     assert reads_per_row(training.train_forest_models) < READS_PER_FOREST
+
+
+def test_scoring_with_new_winners(reads_per_row):
+    assert reads_per_row(diagnostics.score_with_winners) < READS_PER_FOREST
