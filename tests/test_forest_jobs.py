@@ -35,3 +35,7 @@ def test_comparing_forests(reads_per_row):
 
 def test_scoring_with_new_winners(reads_per_row):
     assert reads_per_row(diagnostics.score_with_winners) < READS_PER_FOREST
+
+
+def test_predicting_the_test_year(reads_per_row):
+    assert reads_per_row(training.random_forest_regression) < READS_PER_FOREST
