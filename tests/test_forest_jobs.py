@@ -39,3 +39,7 @@ def test_scoring_with_new_winners(reads_per_row):
 
 def test_predicting_the_test_year(reads_per_row):
     assert reads_per_row(training.random_forest_regression) < READS_PER_FOREST
+
+
+def test_ranking_predictors(reads_per_row):
+    assert reads_per_row(validation.predictor_importance) < READS_PER_FOREST

@@ -78,9 +78,12 @@ class Tree:
     def leaves(self, answers: np.ndarray) -> np.ndarray:
         """The leaf of each cell, given ``Grid.answers``."""
         count = answers.shape[1]
-        starts, cells, nodes = self.questions * count, np.arange(count), np.zeros(count, np.intp)
-        for _ in range(self.depth):
-            nodes = self.children[nodes] + answers.ravel()[starts[nodes] + cells]
+        starts, cells = self.questions * count, np.arange(count)
+        nodes = self.children[0] + answers[self.questions[0]]
+        for _ in range(1, self.depth):
+            # No index is out of range, and wrapping is the cheapest way for NumPy to make sure.
+            yes = answers.take(starts.take(nodes, mode="wrap") + cells, mode="wrap")
+            nodes = self.children.take(nodes, mode="wrap") + yes
         return nodes
 
     def grown(self, questions: np.ndarray, means: np.ndarray) -> "Tree":
@@ -107,7 +110,7 @@ class Tree:
 
 @dataclass(frozen=True)
 class _Level:
-    """The trees that are still growing, by number, and the two halves of the job that splits them."""
+    """The trees that still grow, by number, and the two halves of the job that splits them."""
 
     grid: Grid
     trees: Mapping[int, Tree]
