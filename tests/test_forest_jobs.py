@@ -43,3 +43,7 @@ def test_predicting_the_test_year(reads_per_row):
 
 def test_ranking_predictors(reads_per_row):
     assert reads_per_row(validation.predictor_importance) < READS_PER_FOREST
+
+
+def test_evaluating_new_winners(reads_per_row):
+    assert reads_per_row(training.evaluate_out_of_time) < READS_PER_FOREST
