@@ -47,3 +47,7 @@ def test_ranking_predictors(reads_per_row):
 
 def test_evaluating_new_winners(reads_per_row):
     assert reads_per_row(training.evaluate_out_of_time) < READS_PER_FOREST
+
+
+def test_analysing_the_errors_of_new_winners(reads_per_row):
+    assert reads_per_row(diagnostics.analyse_model_errors) < READS_PER_FOREST
