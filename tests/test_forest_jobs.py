@@ -51,3 +51,7 @@ def test_evaluating_new_winners(reads_per_row):
 
 def test_analysing_the_errors_of_new_winners(reads_per_row):
     assert reads_per_row(diagnostics.analyse_model_errors) < READS_PER_FOREST
+
+
+def test_plotting_new_winners(reads_per_row):
+    assert reads_per_row(figures.winner_plot_tables) < READS_PER_FOREST
