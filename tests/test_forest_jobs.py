@@ -55,3 +55,7 @@ def test_analysing_the_errors_of_new_winners(reads_per_row):
 
 def test_plotting_new_winners(reads_per_row):
     assert reads_per_row(figures.winner_plot_tables) < READS_PER_FOREST
+
+
+def test_saving_and_reloading(reads_per_row):
+    assert reads_per_row(training.model_save_reload) < READS_PER_FOREST
