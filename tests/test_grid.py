@@ -2,6 +2,10 @@
 
 import re
 
+import numpy as np
+import pytest
+
+from tests.checks import final_plan
 from wagepanel.operators.grid import Grid
 
 
@@ -19,3 +23,22 @@ def test_the_generated_code_does_not_grow_with_the_cuts(spark, capsys):
         spark.range(9).select(grid.cell()).explain("codegen")
         sizes.append(re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
     assert sizes[0] and sizes[0] == sizes[1]
+
+
+@pytest.mark.parametrize("count", [1, 16, 31, 32])
+def test_bins_are_found_without_sorting_for_each_row(spark, count):
+    cuts = [float(n) for n in range(count)]
+    values = [-np.inf, *np.arange(-1, count + 1, 0.5).tolist(), np.inf]
+    rows = spark.createDataFrame([[value] for value in values], "x double")
+    cells = rows.select(Grid({"x": cuts}, {}).cell())
+    assert [row[0] for row in cells.collect()] == np.searchsorted(cuts, values).tolist()
+    assert "sort_array" not in final_plan(cells)
+
+
+def test_the_code_for_a_whole_grid_is_short_enough_to_be_compiled(spark, capsys):
+    grid = Grid(dict.fromkeys("xyz", [n / 2 for n in range(31)]), dict.fromkeys("abc", ["1", "2"]))
+    numbers = [f"nullif(rand(), 0) AS {name}" for name in grid.cuts]
+    codes = [f"nullif(string(rand()), '') AS {name}" for name in grid.levels]
+    spark.range(9).selectExpr(*numbers, *codes).select(grid.cell()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000

@@ -57,7 +57,7 @@ class Grid:
 
     def cell(self) -> Column:
         """The number of a row's cell. Cells with the same codes have neighbouring numbers."""
-        bins = [if_present(name, _cuts_below(name, cuts)) for name, cuts in self.cuts.items()]
+        bins = [_cuts_below(name, cuts) for name, cuts in self.cuts.items()]
         for name, levels in self.levels.items():
             known = F.lit(list(levels)).cast("array<string>")
             bins.append(F.coalesce(F.array_position(known, F.col(name).cast("string")), F.lit(0)))
@@ -127,7 +127,15 @@ def _cuts(runs: Sequence[Row]) -> list[float]:
 
 
 def _cuts_below(name: str, cuts: Sequence[float]) -> Column:
-    """A number's bin. A comparison per cut would generate code too long for the JVM to compile."""
-    value = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
-    among_cuts = F.sort_array(F.concat(F.array(*map(F.lit, cuts)), F.array(value)))
-    return F.array_position(among_cuts, value) - 1
+    """A number's bin, by bisection. A comparison per cut would be too long for the JVM to compile.
+
+    Each step uses the one before twice. Spark computes it once as long as it is in no branch.
+    """
+    value = if_present(name, F.col(name).cast("double"))
+    bits = max(len(cuts), MAX_BINS - 1).bit_length()
+    padded = F.lit(np.pad(np.array(cuts, float), (0, 2**bits - len(cuts)), constant_values=np.inf))
+    below = F.lit(0)
+    for bit in reversed(range(bits)):
+        is_above = value > F.get(padded, below.bitwiseOR(2**bit - 1))
+        below = below.bitwiseOR(F.shiftleft(is_above.cast("int"), bit))
+    return below
