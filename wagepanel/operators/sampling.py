@@ -1,6 +1,7 @@
 """Samples and splits that depend on the rows and the seed alone, never on partitioning."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ VALIDATION_SHARE = 0.2
 _ROWS_PER_CIRCLE = 100_000
 
 
+class Split(NamedTuple):
+    """The rows that models learn from, and those held out to compare them."""
+
+    training: DataFrame
+    validation: DataFrame
+
+
 def with_side(rows: DataFrame, keep: Sequence[str] = (), seed: int = SEED) -> DataFrame:
     """Each wage earner's key, salary, predictors and ``keep``, and ``lado``: train or validation.
 
@@ -28,12 +36,10 @@ def with_side(rows: DataFrame, keep: Sequence[str] = (), seed: int = SEED) -> Da
     return numbered_copies(rows, columns).select(*columns, side.alias("lado"))
 
 
-def training_and_validation(
-    rows: DataFrame, keep: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
+def training_and_validation(rows: DataFrame, keep: Sequence[str] = ()) -> Split:
     """The two sides of the split that all model families share, from one pass over ``rows``."""
     split = staged(with_side(rows, keep))
-    return split.where("lado = 'train'"), split.where("lado = 'validation'")
+    return Split(split.where("lado = 'train'"), split.where("lado = 'validation'"))
 
 
 def with_random_partner(rows: DataFrame, columns: Sequence[str], seed: int = SEED) -> DataFrame:

@@ -13,7 +13,7 @@ from wagepanel.operators.forest import Forest, ForestShape, fit_forests
 from wagepanel.operators.frames import local_frame
 from wagepanel.operators.linear import LeastSquares, Penalty
 from wagepanel.operators.residuals import SalaryModel, evaluate
-from wagepanel.operators.sampling import training_and_validation
+from wagepanel.operators.sampling import Split, training_and_validation
 from wagepanel.storage import child, is_complete, write_table
 
 RIDGE, SMALL_FOREST, LARGE_FOREST = "lr_ridge", "rf_50_8", "rf_100_10"
@@ -80,12 +80,12 @@ def card_path(models_dir: str, family: str) -> str:
 
 
 def linear_contest(
-    rows: DataFrame,
+    rows: DataFrame | Split,
     penalties: Mapping[str, Penalty] = PENALTIES,
     predictors: Predictors = ALL_PREDICTORS,
 ) -> Contest:
     """Compare penalties on held-out rows. The training mean is scored too, but cannot win."""
-    training, validation = training_and_validation(rows, predictors.numeric + predictors.codes)
+    training, validation = _sides(rows, predictors)
     problem = LeastSquares.of(training, predictors)
     models = {name: problem.fit(penalty) for name, penalty in penalties.items()}
     baseline = {BASELINE: WageEquation({INTERCEPT: problem.mean_salary})}
@@ -93,12 +93,12 @@ def linear_contest(
 
 
 def forest_contest(
-    rows: DataFrame,
+    rows: DataFrame | Split,
     shapes: Mapping[str, ForestShape] = FOREST_SHAPES,
     predictors: Predictors = ALL_PREDICTORS,
 ) -> Contest:
     """Compare forest shapes on the same held-out rows as the linear models."""
-    training, validation = training_and_validation(rows, predictors.numeric + predictors.codes)
+    training, validation = _sides(rows, predictors)
     models, n_train = fit_forests(training, shapes, predictors)
     return _judge("forest", n_train, validation, models, {})
 
@@ -106,6 +106,13 @@ def forest_contest(
 CONTESTS = {"linear": linear_contest, "forest": forest_contest}
 
 
+def _sides(rows: DataFrame | Split, predictors: Predictors) -> Split:
+    """The split of ``rows``, unless the caller has made it already for several contests."""
+    if isinstance(rows, Split):
+        return rows
+    return training_and_validation(rows, predictors.numeric + predictors.codes)
+
+
 def _judge(
     family: str,
     n_train: int,

@@ -21,6 +21,7 @@ from wagepanel.operators.forest import fit_forests
 from wagepanel.operators.frames import local_frame, report
 from wagepanel.operators.linear import LeastSquares, Penalty, cell_moments
 from wagepanel.operators.quantiles import overall_quantiles
+from wagepanel.operators.sampling import training_and_validation
 from wagepanel.operators.selection import (
     CONTESTS,
     FAMILIES,
@@ -204,7 +205,8 @@ def models_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def _choose(rows: DataFrame) -> dict[str, Winner]:
-    return concurrently(rows.sparkSession, lambda family: CONTESTS[family](rows).winner, FAMILIES)
+    split = training_and_validation(rows)
+    return concurrently(rows.sparkSession, lambda family: CONTESTS[family](split).winner, FAMILIES)
 
 
 def _fit(rows: DataFrame, linear: str, forest: str) -> tuple[dict[str, Winner], int]:
