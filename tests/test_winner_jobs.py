@@ -4,7 +4,7 @@ import pytest
 
 from wagepanel import storage
 from wagepanel.codebook import PERSON_KEY
-from wagepanel.plans import diagnostics
+from wagepanel.plans import diagnostics, training
 
 
 @pytest.fixture
@@ -24,3 +24,8 @@ def record_tables(monkeypatch):
 def test_both_families_share_one_split(spark, constant_panel, record_tables):
     diagnostics.score_with_winners(spark, constant_panel)
     assert sum("lado" in columns for columns in record_tables) == 1
+
+
+def test_raw_waves_go_straight_into_the_split(spark, constant_panel, record_tables):
+    training.evaluate_out_of_time(spark, constant_panel)
+    assert len(record_tables) == 1

@@ -188,7 +188,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def winners(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> dict[str, Winner]:
     """Each family's best model: the one saved in ``models_dir`` or, without it, a new one."""
     if models_dir is None:
-        return _choose(training_table(spark, data_dir))
+        return _choose(population(spark, data_dir, TRAINING_YEAR))
     return concurrently(spark, lambda family: Winner.load(spark, models_dir, family), FAMILIES)
 
 
