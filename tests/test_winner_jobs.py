@@ -29,3 +29,8 @@ def test_both_families_share_one_split(spark, constant_panel, record_tables):
 def test_raw_waves_go_straight_into_the_split(spark, constant_panel, record_tables):
     training.evaluate_out_of_time(spark, constant_panel)
     assert len(record_tables) == 1
+
+
+def test_analysing_errors_stores_the_training_year_once(spark, constant_panel, record_tables):
+    diagnostics.analyse_model_errors(spark, constant_panel)
+    assert len(record_tables) == 1
