@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wagepanel.codebook import SALARY
 from wagepanel.functions.expressions import bin_start, has_spread, percent
 from wagepanel.operators.frames import position, report
-from wagepanel.operators.quantiles import Ranking
+from wagepanel.operators.quantiles import Ranking, counts_near_quantiles
 
 
 class SalaryModel(Protocol):
@@ -133,7 +133,8 @@ def residual_spread(scored: DataFrame, width: float) -> DataFrame:
     """The mean and the exact first and last decile of residuals per bin of predicted salary."""
     groups = ["modelo", "predicho_desde"]
     binned = scored.withColumn("predicho_desde", bin_start(F.col("prediction"), width))
-    totals = {"suma": F.col("n") * F.col("residuo")}
-    table = Ranking.of(binned, groups, "residuo").quantiles({"p10": 10, "p90": 90}, totals)
+    deciles, total = {"p10": 10, "p90": 90}, F.sum("residuo").alias("suma")
+    counts = counts_near_quantiles(binned, groups, "residuo", deciles.values(), total)
+    table = Ranking(counts, groups, "residuo").quantiles(deciles, {"suma": F.col("suma")})
     mean = (F.col("suma") / F.col("n")).alias("error_medio")
     return table.select(*groups, "n", mean, "p10", "p90")
