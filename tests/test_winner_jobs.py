@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.checks import final_plan
 from wagepanel import storage
 from wagepanel.codebook import PERSON_KEY
 from wagepanel.plans import diagnostics, training
@@ -34,3 +35,8 @@ def test_raw_waves_go_straight_into_the_split(spark, constant_panel, record_tabl
 def test_analysing_errors_stores_the_training_year_once(spark, constant_panel, record_tables):
     diagnostics.analyse_model_errors(spark, constant_panel)
     assert len(record_tables) == 1
+
+
+def test_reloaded_forests_score_without_a_sort_or_a_shuffle(spark, constant_panel):
+    plan = final_plan(training.model_save_reload(spark, constant_panel))
+    assert "sort_array" not in plan and "Exchange" not in plan
