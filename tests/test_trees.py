@@ -1,6 +1,7 @@
 """Trees grown from totals per cell are those of the rows, at a cost that the cells bound."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -14,7 +15,7 @@ from wagepanel.operators.copies import unfolded_in_ranges
 from wagepanel.operators.features import Predictors
 from wagepanel.operators.forest import ForestShape, fit_forests
 from wagepanel.operators.frames import fold_copies
-from wagepanel.operators.grid import MAX_BINS, fit_grid
+from wagepanel.operators.grid import MAX_BINS, Grid, fit_grid
 
 AGE_AND_AREA = Predictors(("edad",), ("dominio",))
 WITH_HOURS = Predictors(("edad", "horas_semanales"), ("dominio",))
@@ -70,6 +71,37 @@ def test_growing_moves_no_more_for_twenty_times_the_rows(spark, monkeypatch):
     assert costs[0] == costs[1]
 
 
+def test_a_level_does_not_add_every_cell_for_every_predictor(monkeypatch):
+    grid = Grid(dict.fromkeys("xyz", list(range(15))), {"code": ["1", "2"]})
+    cells = np.flatnonzero(np.arange(np.prod(grid.shape)) % 7)
+    drawn = (1 + cells % 3).astype(np.int32), cells / 4
+    packed = [[array.tobytes()] for array in (cells, *drawn)]
+    block = pa.record_batch([[0], [0], *packed], trees._names(trees._BLOCKS))
+    stump = trees.Tree.root().grown(np.array([5]), np.zeros((1, 3)))
+    terms, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *own: terms.append(len(own[0])) or bincount(*own))
+    (tallies,) = trees._Level(grid, {0: stump}, 5, SEED).tally([block])
+    assert sum(terms) < 3 * len(cells)
+
+    bins, (found, expected) = grid.bins(cells), np.zeros((2, 2, 2, sum(grid.shape)))
+    for own, slots in zip(bins, grid.slots):
+        for table, weights in zip(expected, drawn):
+            np.add.at(table, ((bins[0] >= 5).astype(int), slots.start + own), weights)
+    (line,) = tallies.to_pylist()
+    places = np.frombuffer(line["places"], np.uint32)
+    found.reshape(2, -1)[:, places] = np.frombuffer(line["sums"]).reshape(2, -1)
+    np.testing.assert_array_equal(found, expected)
+
+
+def test_drawing_in_pieces_gives_the_same_bootstrap(monkeypatch):
+    monkeypatch.setattr(trees, "_ROWS_PER_DRAW", 8)
+    pay, starts = np.arange(101.0), np.array([0, 1, 7, 8, 9, 48, 95, 100])
+    words = np.random.default_rng(SEED).bit_generator.random_raw(26)
+    draws = trees._DRAWS[words.view(np.uint16)[: len(pay)]]
+    found = trees._drawn_totals(np.random.default_rng(SEED), pay, starts)
+    np.testing.assert_array_equal(found, np.add.reduceat([draws, draws * pay], starts, axis=1))
+
+
 def test_a_number_without_repeats_gets_even_bins(spark):
     rows = spark.range(64_000).selectExpr("exp(id / 5000) AS edad")
     grid = fit_grid(rows, Predictors(("edad",), ()))

@@ -33,6 +33,9 @@ _RANGES = 4_096
 # One row of the table of totals holds this many cells and trees, a few megabytes.
 _CELLS_PER_BLOCK, _TREES_PER_BLOCK = 32_768, 10
 
+# Rows are drawn in pieces that stay in the processor's cache. Four rows share a random word.
+_ROWS_PER_DRAW = 4 * 4_096
+
 # How often a bootstrap draws a row, for each 16-bit random number: Poisson with mean 1.
 _DRAWS = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(times) for times in range(12)]),
@@ -121,7 +124,7 @@ class _Level:
         """Per block and tree, the drawn rows' count and salary total by tip and slot."""
         for batch in batches:
             for place in range(len(batch)):
-                if lines := list(self._tally_block(batch.slice(place, 1).to_pylist()[0])):
+                if lines := list(self._tally_block(*(column[place] for column in batch.columns))):
                     trees, parts, *others = zip(*lines)
                     columns = [pa.array(trees, pa.int32()), pa.array(parts, pa.int32()), *others]
                     yield pa.record_batch(columns, _names(_TALLIES))
@@ -139,28 +142,24 @@ class _Level:
         columns = [tallies["tree"][:1], [questions.tobytes()], [means.tobytes()]]
         return pa.table(columns, _names(_SPLITS))
 
-    def _tally_block(self, block: dict) -> Iterator[tuple]:
-        cells = np.frombuffer(block["cells"], np.int64)
-        counts = np.frombuffer(block["counts"], np.int32).reshape(-1, len(cells))
-        totals = np.frombuffer(block["totals"]).reshape(counts.shape)
-        bins = self.grid.bins(cells)
-        answers = self.grid.answers(bins)
+    def _tally_block(
+        self, part: pa.Scalar, first_tree: pa.Scalar, *packed: pa.Scalar
+    ) -> Iterator[tuple]:
+        buffers = (own.as_buffer() for own in packed)
+        cells, counts, totals = map(np.frombuffer, buffers, (np.int64, np.int32, float))
+        per_tree = zip(counts.reshape(-1, len(cells)), totals.reshape(-1, len(cells)))
+        answers = self.grid.answers(self.grid.bins(cells))
         is_code = ~np.isin(self.grid.features, range(len(self.grid.cuts)))
-        for number, drawn in enumerate(zip(counts.astype(float), totals), block["first_tree"]):
+        for number, drawn in enumerate(per_tree, first_tree.as_py()):
             if number not in self.trees:
                 continue
             tree, wanted = self.trees[number], self._offered(number) | is_code
             # Row 0 gathers the cells whose leaf lies above the last level.
             tips = np.maximum(tree.leaves(answers) - (tree.tips.start - 1), 0)
-            sums = np.empty((2, len(wanted) + 1, len(answers)))
-            for own, size, slots in zip(bins, self.grid.shape, self.grid.slots):
-                places = tips * size + own
-                for table, weights in zip(sums, drawn):
-                    found = np.bincount(places, weights, len(table) * size)
-                    table[:, slots] = found.reshape(-1, size)
+            sums = _sums_by_slot(self.grid, cells, tips, drawn, len(wanted) + 1)
             places = np.flatnonzero(wanted & (sums[0, 1:] > 0)).astype(np.uint32)
             filled = sums[:, 1:].reshape(2, -1)[:, places]
-            yield number, block["part"], int(cells[0]), places.tobytes(), filled.tobytes()
+            yield number, part.as_py(), int(cells[0]), places.tobytes(), filled.tobytes()
 
     def _offered(self, number: int) -> np.ndarray:
         """Which slots (columns) belong to the features drawn for each tip (rows) of a tree."""
@@ -216,17 +215,51 @@ def _draw(trees: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         own = bounds[first : first + _CELLS_PER_BLOCK + 1]
         pay, starts = salaries[own[0] : own[-1]], own[:-1] - own[0]
         for first_tree in range(0, trees, _TREES_PER_BLOCK):
-            counts, totals = [], []
-            for tree in range(first_tree, min(first_tree + _TREES_PER_BLOCK, trees)):
-                words = _generator(seed, tree, part, first).bit_generator.random_raw
-                draws = _DRAWS.take(words(len(pay) // 4 + 1).view(np.uint16)[: len(pay)])
-                counts.append(np.add.reduceat(draws, starts, dtype=np.int32))
-                totals.append(np.add.reduceat(draws * pay, starts))
+            own_trees = range(first_tree, min(first_tree + _TREES_PER_BLOCK, trees))
+            randoms = (_generator(seed, tree, part, first) for tree in own_trees)
+            counts, totals = zip(*(_drawn_totals(random, pay, starts) for random in randoms))
             numbers = [pa.array([number], pa.int32()) for number in (part, first_tree)]
             packed = [[np.array(array).tobytes()] for array in (cells[own[:-1]], counts, totals)]
             yield pa.record_batch([*numbers, *packed], _names(_BLOCKS))
 
 
+def _drawn_totals(
+    random: np.random.Generator, pay: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One bootstrap's count and salary total for the cells whose rows begin at ``starts``."""
+    counts, totals = np.zeros(len(starts), np.int32), np.zeros(len(starts))
+    for first in range(0, len(pay), _ROWS_PER_DRAW):
+        own = pay[first : first + _ROWS_PER_DRAW]
+        words = random.bit_generator.random_raw(math.ceil(len(own) / 4))
+        draws = _DRAWS.take(words.view(np.uint16)[: len(own)], mode="wrap")
+        low, high = starts.searchsorted([first, first + len(own) - 1], "right")
+        within = np.maximum(starts[low - 1 : high] - first, 0)
+        counts[low - 1 : high] += np.add.reduceat(draws, within, dtype=np.int32)
+        totals[low - 1 : high] += np.add.reduceat(draws * own, within)
+    return counts, totals
+
+
+def _sums_by_slot(
+    grid: Grid, cells: np.ndarray, tips: np.ndarray, drawn: Sequence[np.ndarray], n_tips: int
+) -> np.ndarray:
+    """The sum of each array of ``drawn`` by tip and slot, from ascending cells and their tips.
+
+    Once a predictor is summed, neighbours in a tip that differ in nothing else are merged, so each
+    further predictor has far fewer terms.
+    """
+    sums = np.empty((len(drawn), n_tips, sum(grid.shape)))
+    for size, slots in zip(grid.shape, grid.slots):
+        others = cells // size
+        places = (tips - others) * size + cells
+        for table, weights in zip(sums, drawn):
+            table[:, slots] = np.bincount(places, weights, n_tips * size).reshape(-1, size)
+        differs = (others[1:] != others[:-1]) | (tips[1:] != tips[:-1])
+        firsts = np.flatnonzero(np.concatenate([[True], differs]))
+        cells, tips = others[firsts], tips[firsts]
+        drawn = [np.add.reduceat(weights, firsts, dtype=weights.dtype) for weights in drawn]
+    return sums
+
+
 def _best_splits(
     grid: Grid, sums: np.ndarray, offered: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
