@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.checks import rows_moved
 from wagepanel.codebook import SALARY, SEED
-from wagepanel.operators import trees
+from wagepanel.operators import forest, trees
 from wagepanel.operators.copies import unfolded_in_ranges
 from wagepanel.operators.features import Predictors
-from wagepanel.operators.forest import ForestShape, fit_forests
+from wagepanel.operators.forest import Forest, ForestShape, fit_forests
 from wagepanel.operators.frames import fold_copies
 from wagepanel.operators.grid import MAX_BINS, Grid, fit_grid
 
@@ -137,3 +137,27 @@ def test_a_forest_grown_beside_a_larger_one_is_the_one_grown_alone(spark):
     assert [tree.depth for tree in together["small"].trees] == [2] * 4
     assert [tree.depth for tree in together["large"].trees] == [4] * 12
     assert together["small"].predict(rows).collect() == alone["small"].predict(rows).collect()
+
+
+def test_a_scoring_task_walks_a_cell_through_the_trees_only_once(spark):
+    walked = spark.sparkContext.accumulator(0)
+
+    class CountingTree(trees.Tree):
+        def leaves(self, answers):
+            walked.add(answers.shape[1])
+            return super().leaves(answers)
+
+    stump = trees.Tree.root().grown(np.array([2]), np.array([[2.0, 1.0, 3.0]]))
+    model = Forest(Grid({"x": [0.5, 1.5, 2.5]}, {}), [CountingTree(**vars(stump))])
+    scored = model.predict(spark.range(50_000, numPartitions=1).selectExpr("id % 4 AS x"))
+    assert sorted(scored.distinct().collect()) == [(0, 1), (1, 1), (2, 3), (3, 3)]
+    assert walked.value == 4
+
+
+def test_more_cells_than_a_task_remembers_are_all_scored_rightly(spark, monkeypatch, configure):
+    monkeypatch.setattr(forest, "_REMEMBERED_CELLS", 3)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    stump = trees.Tree.root().grown(np.array([10]), np.array([[2.0, 1.0, 3.0]]))
+    rows = spark.range(2_000, numPartitions=1).selectExpr("pmod(hash(id), 20) AS x")
+    scored = Forest(Grid({"x": list(range(19))}, {}), [stump]).predict(rows)
+    assert sorted(scored.distinct().collect()) == [(x, 1 if x < 10 else 3) for x in range(20)]

@@ -7,7 +7,7 @@ by variance. The same rows and seed give the same forest on any cluster.
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 
 import numpy as np
@@ -30,6 +30,9 @@ _TREE_SCHEMA = (
 )
 _GRID_NOTE = "_grid.json"
 
+# A scoring task keeps the predictions of at most this many cells, 16 MB. A prime spreads them.
+_REMEMBERED_CELLS = 1_048_573
+
 
 @dataclass(frozen=True)
 class ForestShape:
@@ -52,19 +55,9 @@ class Forest:
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """``rows`` with the predicted salary in ``column``. An unseen code sets no indicator."""
-        grid, trees = self.grid, self.trees
-        values = np.concatenate([tree.values for tree in trees])
-        lowest, highest = values.min(), values.max()
-
-        def mean_of_trees(cells: pa.Array) -> pa.Array:
-            distinct, places = np.unique(cells.to_numpy(), return_inverse=True)
-            answers = grid.answers(grid.bins(distinct))
-            mean = sum(tree.values[tree.leaves(answers)] for tree in trees) / len(trees)
-            # Rounding must not carry a mean of equal values beyond them.
-            return pa.array(mean.clip(lowest, highest)[places])
-
         cloudpickle.register_pickle_by_value(wagepanel)
-        return rows.select("*", F.arrow_udf(mean_of_trees, "double")(grid.cell()).alias(column))
+        mean_of_trees = F.arrow_udf(_scorer(self.grid, self.trees), "double")
+        return rows.select("*", mean_of_trees(self.grid.cell()).alias(column))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store encoding and trees, replacing an earlier model."""
@@ -117,6 +110,30 @@ def fit_forests(
     return {name: forest(shape) for name, shape in shapes.items()}, n
 
 
+def _scorer(grid: Grid, trees: Sequence[Tree]) -> Callable[[pa.Array], pa.Array]:
+    """A function from cells to the mean of the trees, which remembers the cells of its task."""
+    values = np.concatenate([tree.values for tree in trees])
+    lowest, highest = values.min(), values.max()
+    size, memory = min(math.prod(grid.shape), _REMEMBERED_CELLS), []
+
+    def mean_of_trees(batch: pa.Array) -> pa.Array:
+        if not memory:
+            memory.extend([np.full(size, -1), np.zeros(size)])
+        (known, means), cells = memory, batch.to_numpy()
+        found, is_new = means[cells % size], known[cells % size] != cells
+        distinct, places = np.unique(cells[is_new], return_inverse=True)
+        answers = grid.answers(grid.bins(distinct))
+        mean = sum(tree.values[tree.leaves(answers)] for tree in trees) / len(trees)
+        found[is_new] = mean[places]
+        # A new cell takes the entry of any earlier one with the same remainder.
+        entries, kept = np.unique(distinct % size, return_index=True)
+        known[entries], means[entries] = distinct[kept], mean[kept]
+        # Rounding must not carry a mean of equal values beyond them.
+        return pa.array(found.clip(lowest, highest))
+
+    return mean_of_trees
+
+
 def _depths(shapes: Sequence[ForestShape]) -> list[int]:
     """For each tree, the greatest depth that any of the shapes needs of it."""
     numbers = range(max((shape.num_trees for shape in shapes), default=0))
