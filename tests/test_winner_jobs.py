@@ -37,6 +37,12 @@ def test_analysing_errors_stores_the_training_year_once(spark, constant_panel, r
     assert len(record_tables) == 1
 
 
+@pytest.mark.parametrize("job", [training.model_save_reload, training.random_forest_regression])
+def test_fitting_on_the_whole_year_stores_no_person_keys(spark, constant_panel, record_tables, job):
+    assert job(spark, constant_panel).select(*PERSON_KEY).count() == 7
+    assert not record_tables
+
+
 def test_reloaded_forests_score_without_a_sort_or_a_shuffle(spark, constant_panel):
     plan = final_plan(training.model_save_reload(spark, constant_panel))
     assert "sort_array" not in plan and "Exchange" not in plan

@@ -101,7 +101,9 @@ def fit_grid(rows: DataFrame, predictors: Predictors) -> Grid:
         for name in predictors.numeric:
             cuts[name] = _cuts(sorted(run for run in runs if run.variable == name))
     if predictors.codes:
-        found = rows.agg(*(F.collect_set(F.col(name).cast("string")) for name in predictors.codes))
+        # Spark generates no code for collect_set, so it gets the few combinations, not every row.
+        codes = rows.select(*(F.col(name).cast("string") for name in predictors.codes)).distinct()
+        found = codes.agg(*map(F.collect_set, predictors.codes))
         levels = dict(zip(predictors.codes, map(sorted, found.first())))
     grid = Grid(cuts, levels)
     if math.prod(grid.shape) >= 2**63:

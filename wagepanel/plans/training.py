@@ -113,7 +113,7 @@ def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test-year record with its salary as a large forest of the training year predicts it."""
-    rows = training_table(spark, data_dir)
+    rows = training_table(spark, data_dir, keys=())
     forests, _ = fit_forests(rows, {LARGE_FOREST: FOREST_SHAPES[LARGE_FOREST]})
     return forests[LARGE_FOREST].predict(_test_records(spark, data_dir))
 
@@ -125,7 +125,7 @@ def model_save_reload(
 
     The forest's prediction from before saving stands beside it, to show that nothing was lost.
     """
-    fitted, _ = _fit(training_table(spark, data_dir), RIDGE, SMALL_FOREST)
+    fitted, _ = _fit(training_table(spark, data_dir, keys=()), RIDGE, SMALL_FOREST)
     models_dir = models_folder(spark, output_dir)
     _save(spark, fitted, models_dir)
     loaded = winners(spark, data_dir, models_dir)
