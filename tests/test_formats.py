@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 
 import pyarrow.orc
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tests import panels
 from tests.binary_files import BYTECODE, DEFLATED, PLAIN, sav_file, workbook, xlsx_file
-from tests.checks import assert_same_rows, rows_of
+from tests.checks import assert_same_rows, final_plan, rows_moved, rows_of
 from wagepanel import errors
 from wagepanel.plans.ingest import load_waves
 from wagepanel.plans.quality import numeric_coercion_audit
@@ -142,6 +143,47 @@ def test_a_damaged_record_stops_the_load_with_the_name_of_its_file(spark, tmp_pa
         load(spark, tmp_path / name).select("num_hogar").collect()
 
 
+# Made-up lines, more than the JSON reader looks at before it starts to load.
+MANY_JSON_LINES = [JSON_LINE] * 5_000
+
+
+def test_a_json_file_is_read_and_parsed_once(spark, tmp_path):
+    (tmp_path / "wave.json").write_text("\n".join(MANY_JSON_LINES))
+    with rows_moved(spark) as moved:
+        plan = final_plan(load(spark, tmp_path / "wave.json"))
+    assert moved["read"] // len(MANY_JSON_LINES) == 1
+    assert plan.count("from_json") == 1
+
+
+@pytest.mark.parametrize("damage", ["cut.json", "run-together.json"])
+def test_damage_deep_in_a_json_file_stops_any_use_of_it(spark, tmp_path, damage):
+    path = tmp_path / "wave I+II 100%.json"
+    path.write_text("\n".join([*MANY_JSON_LINES, DAMAGED[damage], JSON_LINE]))
+    message = re.escape(f"/{path.name} has a line that is not one JSON object")
+    with pytest.raises(Exception, match=message):
+        load(spark, path).count()
+    with pytest.raises(Exception, match=message):
+        load(spark, path).where("num_hogar > 0").select("edad").collect()
+    files = [WaveFile(write_file(tmp_path / "good.csv"), "2025T1"), WaveFile(str(path), "2025T2")]
+    with pytest.raises(errors.MalformedFileError, match=message):
+        import_waves(spark, files, str(tmp_path / "data"))
+    assert not (tmp_path / "data").exists()
+
+
+def test_a_json_column_is_there_if_any_line_has_it(spark, tmp_path):
+    # Made-up lines: none has a salary, one has only a null id, one has no cell and one is blank.
+    unpaid = json.dumps({name: 1 for name in panels.HEADER if name != "p05d01"})
+    lines = [*[unpaid] * len(MANY_JSON_LINES), '{"num_hogar": null}', "{}", " "]
+    path = tmp_path / "wave.json"
+    path.write_text("\n".join(lines))
+    with pytest.raises(errors.MissingColumnsError, match="wave.json lacks .* p05d01$"):
+        load(spark, path)
+    for whole in (['{"P05D01": 7}', *lines], [*lines, '{"P05D01": 7}']):
+        path.write_text("\n".join(whole))
+        counts = load(spark, path).groupBy("num_hogar", "salario_mensual").count()
+        assert_same_rows(rows_of(counts), [(1, None, 5_000), (None, None, 2), (None, 7.0, 1)])
+
+
 def test_a_binary_part_without_the_required_columns_is_named(spark, tmp_path):
     (tmp_path / "narrow.sav").write_bytes(sav_file({"num_hogar": [1]}))
     with pytest.raises(PythonException, match="narrow.sav lacks the required columns num_persona"):

load_waves_by_suffix: parse JSON waves once

Symptom: Loading a JSON wave read and parsed every line twice.
Evidence: On 8.2 million records, the first pass, which only looked for damage and column names, read 1,636,033 lines and took 35 of 178 CPU seconds.
Fix: Check each line in the pass that loads it, and search the whole file for columns only if its opening lines lack one. Damage further in now fails the action that reads it, with the same message; an import still checks before it stores anything.
Effect: at 1 GB of input CPU 2189 -> 1936 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 13.53 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10964 -> 9337 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 116.94 -> 81.71 GB, longest task 109 -> 119 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2142 -> 1912 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.36 -> 13.51 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -25,7 +25,7 @@ from wagepanel.codebook import FIELDS
 from wagepanel.errors import MalformedFileError, UnsupportedFormatError
 from wagepanel.functions.cells import quoted, read_printed_double
 from wagepanel.functions.json_lines import objects_to_end_of_line, only_object
-from wagepanel.operators.frames import pool
+from wagepanel.operators.frames import filter_parsed, pool
 from wagepanel.session import concurrently
 from wagepanel.sources import sav, xlsx
 from wagepanel.sources.lookups import registered_periods
@@ -46,8 +46,13 @@ _STRICT_CSV = {
 # How Spark's JSON parser prints numbers that are not finite, and text that means the same.
 _NOT_FINITE = {'"Infinity"': "1e999", '"-Infinity"': "-1e999", '"NaN"': "nan"}
 
+_DAMAGED_JSON = "has a line that is not one JSON object"
+
 _RAW_NAMES = [field.raw for field in FIELDS]
 
+# Where a JSON file's columns are looked for first. One that is not there is sought in all lines.
+_OPENING_LINES = 1_000
+
 
 @dataclass(frozen=True)
 class WaveFile:
@@ -95,15 +100,22 @@ def load_wave_files(
     )
 
 
-def read_wave_files(spark: SparkSession, files: Sequence[WaveFile]) -> dict[WaveFile, DataFrame]:
-    """Each file's raw rows. Fails on an unsupported suffix, an absent file or absent columns."""
+def read_wave_files(
+    spark: SparkSession, files: Sequence[WaveFile], check_first: bool = False
+) -> dict[WaveFile, DataFrame]:
+    """Each file's raw rows. Fails on an unsupported suffix, an absent file or absent columns.
+
+    A damaged JSON line fails the action that reads it. ``check_first`` spends a pass on finding it
+    beforehand, for callers that store the files one by one.
+    """
     unsupported = [file.name for file in files if file.suffix not in _READERS]
     if unsupported:
         raise UnsupportedFormatError(f"no reader for {unsupported}; known are {list(_READERS)}")
+    readers = {**_READERS, ".json": partial(_read_json, check_first=check_first)}
 
     def read(file: WaveFile) -> DataFrame:
         require(spark, file.path)
-        raw = _READERS[file.suffix](spark, file)
+        raw = readers[file.suffix](spark, file)
         required_names(raw.columns, file.name)
         return raw
 
@@ -133,31 +145,59 @@ def _require_closed_quotes(spark: SparkSession, file: WaveFile) -> None:
         raise MalformedFileError(f"{unquote(damaged)} has a quote that is never closed")
 
 
-def _read_json(spark: SparkSession, file: WaveFile) -> DataFrame:
+def _read_json(spark: SparkSession, file: WaveFile, check_first: bool = False) -> DataFrame:
     """JSON lines have no header, so every line may spell its keys in its own way or leave some out.
 
-    A first pass checks all lines and finds the required columns that any of them has.
+    A column is there if any line has it. Once the opening lines have shown all required columns,
+    no other line can change that, and the file is checked in the same pass that loads it.
     """
-    cells_by_name = only_object(F.col("objects"))
-    # Names and values are reversed, so that the last of two equal keys is the one found.
-    parsed = (
+    lines = (
         _lines(spark, file)
         .where(F.col("value").rlike(r"\S"))
         .withColumn("objects", objects_to_end_of_line(F.col("value"), "string", {}))
-        .withColumn("names", F.reverse(F.transform(F.map_keys(cells_by_name), F.lower)))
-        .withColumn("cells", F.reverse(F.map_values(cells_by_name)))
+        .select("part", only_object(F.col("objects")).alias("object"))
     )
+    is_settled = not check_first and _opens_with_all_columns(lines)
+    header = _RAW_NAMES if is_settled else _columns_of_all_lines(lines)
+    places = {name: (F.array_position("names", name) - 1).cast("int") for name in header}
+    parsed = _with_names_and_cells(_failing_on_damage(lines))
+    cells = parsed.select(*(F.get("cells", place).alias(name) for name, place in places.items()))
+    return file.typed(cells.replace(_NOT_FINITE))
+
+
+def _with_names_and_cells(lines: DataFrame) -> DataFrame:
+    """Names and values are reversed, so that the last of two equal keys is the one found."""
+    names, cells = F.transform(F.map_keys("object"), F.lower), F.map_values("object")
+    return lines.withColumns({"names": F.reverse(names), "cells": F.reverse(cells)})
+
+
+def _opens_with_all_columns(lines: DataFrame) -> bool:
+    """Whether the opening JSON lines are sound and have every required column between them."""
+    opening = _with_names_and_cells(lines).select("names").take(_OPENING_LINES)
+    names = [line.names for line in opening]
+    return None not in names and set().union(*names).issuperset(_RAW_NAMES)
+
+
+def _columns_of_all_lines(lines: DataFrame) -> list[str]:
+    """The required columns that any JSON line has; fails on a damaged line."""
+    parsed = _with_names_and_cells(lines)
     damaged, n, *found = parsed.agg(
         F.min(F.when(F.col("names").isNull(), F.col("part"))),
         F.count("*"),
         *(F.bool_or(F.array_contains("names", name)) for name in _RAW_NAMES),
     ).first()
     if damaged:
-        raise MalformedFileError(f"{unquote(damaged)} has a line that is not one JSON object")
-    header = [name for name, is_there in zip(_RAW_NAMES, found) if is_there or not n]
-    places = {name: (F.array_position("names", name) - 1).cast("int") for name in header}
-    cells = parsed.select(*(F.get("cells", place).alias(name) for name, place in places.items()))
-    return file.typed(cells.replace(_NOT_FINITE))
+        raise MalformedFileError(f"{unquote(damaged)} {_DAMAGED_JSON}")
+    return [name for name, is_there in zip(_RAW_NAMES, found) if is_there or not n]
+
+
+def _failing_on_damage(lines: DataFrame) -> DataFrame:
+    """The lines' objects. Reading a damaged line fails, even if none of its cells is asked for."""
+    # In a path a plus sign is itself, but url_decode would take it for a space.
+    part = F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B")))
+    fault = F.raise_error(F.concat(part, F.lit(f" {_DAMAGED_JSON}")))
+    objects = lines.select(F.coalesce("object", fault).alias("object"))
+    return filter_parsed(objects, F.col("object").isNotNull())
 
 
 def _lines(spark: SparkSession, file: WaveFile) -> DataFrame:

@@ -27,7 +27,7 @@ def import_waves(
     has_registry = exists(spark, registry_path)
     registry = period_registry(spark, data_dir) if has_registry else study_calendar(spark)
     registered_periods(registry, (file.period for file in files))
-    raw = read_wave_files(spark, files)
+    raw = read_wave_files(spark, files, check_first=True)
 
     def store(file: WaveFile) -> DataFrame:
         rows = with_numbers_parsed(raw[file], file.name)
