@@ -76,22 +76,35 @@ def final_plan(result: DataFrame) -> str:
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
     """Count the rows that the jobs inside the block have "read" and "shuffled"."""
+    moved = {}
+    with stages_run(spark) as stages:
+        yield moved
+    moved["read"] = sum(stage.inputRecords() for stage in stages)
+    moved["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def shuffled_bytes(stages: Iterable) -> int:
+    """How much the stages have written to shuffles and read from them."""
+    return sum(stage.shuffleWriteBytes() + stage.shuffleReadBytes() for stage in stages)
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Gather Spark's records of the stages of the jobs inside the block."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def finished_jobs() -> set[int]:
         context.listenerBus().waitUntilEmpty()
         return set(tracker.getJobIdsForGroup())
 
-    moved, earlier = {}, finished_jobs()
-    yield moved
+    stages, earlier = [], finished_jobs()
+    yield stages
     jobs, store = finished_jobs() - earlier, context.statusStore()
     numbers = {n for job in jobs for n in tracker.getJobInfo(job).stageIds}
     # In a long session Spark forgets skipped stages at once. None that ran may be missing.
-    stages = [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    stages += [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
     completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
     assert completed == sum(store.job(job).numCompletedStages() for job in jobs)
-    moved["read"] = sum(stage.inputRecords() for stage in stages)
-    moved["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
 
 
 def _sort_key(value):

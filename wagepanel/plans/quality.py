distinct_records: shuffle only possible copies

Symptom: Folding exact copies shuffled four times the size of the waves.
Evidence: Grouping on all 15 columns sent 8,190,079 of 8,235,206 rows through a 312 MB shuffle, though under 1% of them were copies.
Fix: Find from the ids alone which households may repeat a person, mark them in the fixed-size bitmap, and group only the marked rows. All others pass through with a count of one.
Effect: at 1 GB of input CPU 886 -> 1046 s, shuffle 3.47 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.34 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 4570 -> 3584 s, shuffle 20.36 -> 5.74 GB, spill 15.55 -> 0.00 GB, read 3.60 -> 8.04 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 1174 -> 814 MB; with hot keys, at 1 GB of input CPU 975 -> 1099 s, shuffle 3.46 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.38 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -17,14 +17,7 @@ from wagepanel.codebook import (
 )
 from wagepanel.functions.expressions import none_null
 from wagepanel.operators import audits, duplicates
-from wagepanel.operators.frames import (
-    COPIES,
-    filter_parsed,
-    fold_copies,
-    local_frame,
-    pool,
-    report_per_part,
-)
+from wagepanel.operators.frames import COPIES, filter_parsed, local_frame, pool, report_per_part
 from wagepanel.operators.population import (
     exclusions,
     harmonise,
@@ -143,7 +136,8 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records with exact copies folded. Conflicting versions and repeat interviews stay."""
     rows = harmonise(loaded_rows(spark, data_dir))
-    folded = with_tenure(fold_copies(rows, [*PERSON_KEY, *ANSWERS]))
+    households = duplicates.groups_that_may_repeat(rows, [PERIOD, "num_hogar"], "num_persona")
+    folded = with_tenure(duplicates.fold_copies_within(rows, [*PERSON_KEY, *ANSWERS], households))
     return folded.select(*PERSON_KEY, *ANSWERS, "antiguedad", COPIES)
 
 
