@@ -9,8 +9,9 @@ from tests.checks import assert_same_rows, rows_moved, rows_of, shuffled_bytes,
 from wagepanel.codebook import ANSWERS, PERSON_KEY
 from wagepanel.operators import joins
 from wagepanel.operators.frames import fold_copies
-from wagepanel.plans.ingest import harmonised_records
+from wagepanel.plans.ingest import harmonised_records, load_deliveries
 from wagepanel.plans.quality import distinct_records
+from wagepanel.sources import deliveries
 
 
 def grouped_records(spark, data_dir):
@@ -55,3 +56,30 @@ def test_a_hot_record_is_folded_before_the_shuffle(spark, tmp_path):
     with rows_moved(spark) as moved:
         assert [row.n_copias for row in distinct_records(spark, folder).collect()] == [10_000]
     assert moved["shuffled"] < 10
+
+
+def test_delivered_text_is_shuffled_once(spark, medium_panel, as_if_large):
+    with stages_run(spark) as once:
+        deliveries.read_lines(spark, medium_panel).distinct().collect()
+    with stages_run(spark) as loading:
+        load_deliveries(spark, medium_panel)
+    assert shuffled_bytes(loading) < 1.5 * shuffled_bytes(once)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["many files", "few files"])
+def test_only_exact_copies_of_odd_lines_are_dropped(spark, tmp_path, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    # Made-up lines: one key with several texts, null and empty texts, null keys, an unlisted file.
+    good, other = panels.csv_line(), panels.csv_line(p05d01=1)
+    lines = [(1, 1, good), (1, 1, other), (1, 1, None), (1, 2, None), (1, 3, ""), (9, 1, good)]
+    lines += [(1, None, good), (None, 1, good), (None, None, None)]
+    folder = panels.write_panel(
+        tmp_path,
+        {},
+        delivery_files=[(1, "a.csv", "2025T1", panels.HEADER, panels.START)],
+        delivery_lines=[*lines, (1, 4, good), (1, 5, None), *lines],
+    )
+    found = rows_of(deliveries.parsed_deliveries(spark, folder))
+    sent, files = deliveries.read_lines(spark, folder), deliveries.checked_files(spark, folder)
+    assert_same_rows(found, rows_of(deliveries.parse_lines(sent, files)))
+    assert len(found) == len(lines) + 2
